@@ -1,0 +1,114 @@
+"""Moving data around with its size checked: collecting, broadcasting, caching and spreading."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from flowsieve.errors import TooLargeError
+from flowsieve.sources.storage import shared_folder
+
+SMALL_ROWS = 100_000
+SMALL_BYTES = 16 << 20
+
+T = TypeVar("T")
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """``groupBy`` with each aggregate given as SQL under the name of its column."""
+    return frame.groupBy(*keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in aggregates.items()))
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    """A few rows as an Arrow table with the types of a Spark schema."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, arrow_schema)
+
+
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame whose size the optimizer knows."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of something model-sized. More than ``limit`` is an error, never a cut."""
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise TooLargeError(f"There are more than {limit:,} {what}, too many to hold in memory.")
+    return rows
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame once into the shared folder, where it survives the loss of executors."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def if_small(frame: DataFrame) -> DataFrame | None:
+    """The computed frame held in memory, or ``None`` if it turns out too large for that."""
+    if frame.isLocal():
+        return frame
+    table = frame.limit(SMALL_ROWS + 1).toArrow()
+    if table.num_rows > SMALL_ROWS or table.nbytes > SMALL_BYTES:
+        return None
+    return frame.sparkSession.createDataFrame(table.combine_chunks(), frame.schema)
+
+
+def computed_once(frame: DataFrame) -> DataFrame:
+    """An aggregate that several steps read: in memory if it is small, else checkpointed."""
+    small = if_small(frame)
+    return checkpointed(frame) if small is None else small
+
+
+def lookup_side(frame: DataFrame) -> DataFrame:
+    """The side of a join that is usually small: broadcast if it really is, else shuffled.
+
+    In the second case adaptive execution splits the partitions of hot keys.
+    """
+    small = if_small(frame)
+    return frame if small is None else F.broadcast(small)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for several passes. Its lineage stays, so lost blocks are recomputed."""
+    level = frame.storageLevel
+    if level.useMemory or level.useDisk:
+        yield frame
+        return
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def task_count(scan: DataFrame) -> int:
+    """How many tasks suit heavy work on a file scan: its splits, and at least one per core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give all cores a share of a scan that has few splits. Large inputs are not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], parallelism: int = 4
+) -> list[T]:
+    """Run independent Spark actions side by side, so that one's pauses do not idle the cluster."""
+    with ThreadPoolExecutor(parallelism) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -1,0 +1,82 @@
+"""A folder of traffic tables, one Parquet file or folder each, and the usual selections from it."""
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flowsieve.layout import FeatureLayout
+from flowsieve.models import ClusterModel
+from flowsieve.operators.frames import spread
+from flowsieve.operators.labels import with_class
+from flowsieve.operators.splits import split_by_hash
+from flowsieve.sources import storage
+from flowsieve.sources.model_store import ModelStore
+from flowsieve.sources.replay import lay_out_lines, lay_out_names
+
+MODEL_IN_USE = "23"
+
+
+class TrafficTables:
+    """The tables in ``folder``.
+
+    With ``heavy``, for work that costs much more than the scan, a ``connections`` table of only a
+    few splits is spread over all cores.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, heavy: bool = False):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+        self.heavy = heavy
+        self.models = ModelStore(spark, self.folder)
+
+    def read(self, name: str) -> DataFrame:
+        """Any table, as stored."""
+        path = f"{self.folder}/{name}.parquet"
+        storage.require(self.spark, path, f"the table {name}")
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def connections(self) -> DataFrame:
+        """The history: one row per connection, labelled or not."""
+        rows = self.read("connections")
+        return spread(rows) if self.heavy else rows
+
+    @cached_property
+    def live(self) -> DataFrame:
+        """The live feed, in which a connection may come more than once."""
+        return self.read("live_connections")
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        """Analysts' labels, in which a review may come more than once."""
+        return self.read("label_reviews")
+
+    @cached_property
+    def layout(self) -> FeatureLayout:
+        """The features of the history."""
+        return FeatureLayout.of(self.connections)
+
+    @cached_property
+    def model(self) -> ClusterModel:
+        """The saved model in use."""
+        return self.models.load(MODEL_IN_USE)
+
+    @cached_property
+    def classed(self) -> DataFrame:
+        """The connections that have a ``class_name``, whatever their features."""
+        return with_class(self.connections)
+
+    @cached_property
+    def complete(self) -> DataFrame:
+        """The connections whose numbers are all finite, labelled or not."""
+        return self.connections.where(self.layout.is_complete())
+
+    @cached_property
+    def examples(self) -> DataFrame:
+        """The complete connections that have a ``class_name``, each with its lasting ``split``."""
+        return split_by_hash(with_class(self.complete))
+
+    def lay_out_files(self, folder: str) -> tuple[str, str]:
+        """Write the archived names file and data files into ``folder`` and return their paths."""
+        names_path = lay_out_names(self.read("feature_names"), folder)
+        return names_path, lay_out_lines(self.read("connection_lines"), folder)
