@@ -1,99 +1,149 @@
 """The command line: ``python -m flowsieve <command>``, or this file under ``spark-submit``."""
 
-import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.errors import FlowsieveError
-from flowsieve.operators.frames import aggregate
+from flowsieve.frames import aggregate
+from flowsieve.models import KMeansSettings
+from flowsieve.operators.classifier import Classifier
 from flowsieve.operators.kmeans import describe_models
 from flowsieve.plans.evaluation import evaluate
+from flowsieve.plans.fitting import retrain
 from flowsieve.plans.ingest import ingest_files
 from flowsieve.plans.training import SWEEP_KS, TUNING_KS, settings_grid, train
 from flowsieve.queries.catalogue import all_queries
+from flowsieve.queries.tables import MODEL_IN_USE, TrafficTables
 from flowsieve.session import build_session
+from flowsieve.sources.feeds import stream_live_feed
 from flowsieve.sources.model_store import ModelStore
 from flowsieve.sources.names import describe_fields, read_names
 from flowsieve.sources.outputs import publish, read_output
-from flowsieve.sources.tables import MODEL_IN_USE
-
-
-def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+from flowsieve.sources.spark_ml import read_pipeline_model
+from flowsieve.streaming.verdicts import start_alerts
+
+_PATHS = {
+    "names": "the names file",
+    "data": "a data file, a folder or a file pattern",
+    "output": "the folder for what the job writes",
+    "models": "a folder of saved models, such as <training output>/models",
+    "tables": "a folder of traffic tables",
+    "feed": "a folder in which Parquet files of live connections arrive",
+    "source": "a k-means PipelineModel that Spark ML saved",
+    "table": "a table that a job wrote, such as <training output>/profiles",
+}
+
+
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Sweep and tune k-means on raw files, and save the models."""
     grid = settings_grid(args.tune_k, max_iters=args.tune_max_iter)
     report = train(spark, args.names, args.data, args.output, args.k, grid, args.parallelism)
     return report.orderBy("k", "model_name")
 
 
-def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    report = evaluate(spark, args.names, args.data, args.models, args.model, args.output)
-    return report.orderBy("method", "split", "metric")
+def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare a saved model with LDA and perceptrons."""
+    inputs = args.names, args.data, args.models, args.model
+    return evaluate(spark, *inputs, args.output, args.align).orderBy("method", "split", "metric")
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load raw files into a typed table and a quarantine."""
     _, accepted, rejected = ingest_files(spark, args.names, args.data, args.output)
     outcomes = accepted.selectExpr("'accepted' as outcome").union(rejected.select("reason"))
     return aggregate(outcomes, ["outcome"], n_lines="count(*)").orderBy("outcome")
 
 
-def _schema(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Refit on the history plus reviewed live traffic, and replace the model saved under k."""
+    tables, store = TrafficTables(spark, args.tables), ModelStore(spark, args.models)
+    feeds = tables.connections, tables.live, tables.reviews
+    return retrain(*feeds, store, KMeansSettings(args.k)).drop("centre").orderBy("cluster_no")
+
+
+def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score a live feed with a retrained model, and count alerts per sensor and hour."""
+    classifier = Classifier.load(ModelStore(spark, args.models), args.model)
+    live = stream_live_feed(spark, args.feed, read_names(spark, args.names))
+    start_alerts(live, classifier, args.output, args.every).awaitTermination()
+    return read_output(spark, f"{args.output}/alerts").orderBy("n_alerts", ascending=False)
+
+
+def _import_model(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take over a model that a plain Spark ML job saved."""
+    model = read_pipeline_model(spark, args.source, args.model)
+    ModelStore(spark, args.models).save(model)
+    return describe_models(spark, [model])
+
+
+def _schema(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print the fields that a names file declares."""
     return describe_fields(spark, read_names(spark, args.names))
 
 
-def _models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _models(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print the settings and size of saved models."""
     return describe_models(spark, ModelStore(spark, args.models).load_all())
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the queries that 'list' prints."""
     result = all_queries()[args.name](spark, args.tables)
     return publish(result, args.save_to) if args.save_to else result
 
 
-def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print a table that a job wrote."""
     return read_output(spark, args.table)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("flowsieve", description="Cluster and score network connections.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("flowsieve", description="Cluster and score network connections.")
     commands = parser.add_subparsers(dest="command", required=True)
-    paths = {
-        "names": "the names file",
-        "data": "a data file, a folder or a file pattern",
-        "output": "the folder for the job's tables and models",
-        "models": "a folder of saved models, such as <training output>/models",
-        "tables": "a folder of traffic tables",
-    }
-
-    def command(name: str, run, purpose: str, *needs: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=purpose, description=purpose)
-        for path in needs:
-            options.add_argument(f"--{path}", required=True, metavar="PATH", help=paths[path])
+
+    def command(name: str, run: Callable, *paths: str, model: bool = False) -> ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for path in paths:
+            options.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
+        if model:
+            options.add_argument("--model", default=MODEL_IN_USE, help="a name such as best or 23")
         options.add_argument("--rows", type=int, default=50, help="how many result rows to print")
         options.set_defaults(run=run)
         return options
 
-    options = command("train", _train, "sweep and tune k-means on raw files", "names", "data", "output")
-    options.add_argument("--k", type=int, nargs="+", default=SWEEP_KS, help="the sweep's cluster counts")
-    options.add_argument("--tune-k", type=int, nargs="+", default=TUNING_KS, help="cluster counts to tune over")
-    options.add_argument("--tune-max-iter", type=int, nargs="+", default=[20], help="iteration limits to tune over")
-    options.add_argument("--parallelism", type=int, default=4, help="models fitted at a time")
-
-    purpose = "compare a saved model with LDA and perceptrons"
-    options = command("evaluate", _evaluate, purpose, "names", "data", "models", "output")
-    options.add_argument("--model", default=MODEL_IN_USE, help="best, or the k of a swept model")
-
-    command("ingest", _ingest, "load raw files into a typed table", "names", "data", "output")
-    command("schema", _schema, "print the fields that a names file declares", "names")
-    command("models", _models, "print the settings and size of saved models", "models")
-
-    options = command("query", _query, "run one of the queries that 'list' prints", "tables")
+    numbers = {"type": int, "nargs": "+", "metavar": "N"}
+    options = command("train", _train, "names", "data", "output")
+    options.add_argument("--k", **numbers, default=SWEEP_KS, help="the sweep's cluster counts")
+    options.add_argument("--tune-k", **numbers, default=TUNING_KS, help="cluster counts to try")
+    options.add_argument("--tune-max-iter", **numbers, default=[20], help="iteration limits to try")
+    options.add_argument("--parallelism", type=int, default=4, help="most models fitted at a time")
+
+    options = command("evaluate", _evaluate, "names", "data", "models", "output", model=True)
+    options.add_argument(
+        "--align",
+        choices=["majority", "index"],
+        default="majority",
+        help="read a cluster as its commonest training class, or its number as a class index",
+    )
+
+    command("ingest", _ingest, "names", "data", "output")
+    options = command("retrain", _retrain, "tables", "models")
+    options.add_argument("--k", type=int, default=KMeansSettings.k, help="the number of clusters")
+    options = command("watch", _watch, "names", "feed", "models", "output", model=True)
+    options.add_argument("--every", help="keep running, with an interval such as '5 minutes'")
+    command("import-model", _import_model, "source", "models", model=True)
+    command("schema", _schema, "names")
+    command("models", _models, "models")
+    command("show", _show, "table")
+
+    options = command("query", _query, "tables")
     options.add_argument("name", choices=all_queries(), metavar="NAME")
     options.add_argument("--save-to", metavar="PATH", help="also store the whole result here")
-
-    command("show", _show, "print a table that a job wrote").add_argument("table", metavar="PATH")
-    commands.add_parser("list", help="print the names and purposes of all queries")
+    commands.add_parser("list", help="Print the names and purposes of all queries.")
     return parser
 
 
@@ -102,7 +152,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:28}{query.__doc__.splitlines()[0]}")
+            print(f"{name:30}{query.__doc__.splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")

@@ -13,17 +13,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsieve.errors import TooLargeError
-from flowsieve.sources.storage import shared_folder
+from flowsieve.session import shared_folder
 
 SMALL_ROWS = 100_000
 SMALL_BYTES = 16 << 20
 
+# With this many rows for each core, one fit keeps a cluster busy by itself.
+_BUSY_ROWS_PER_CORE = 1_000_000
+
 T = TypeVar("T")
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """``groupBy`` with each aggregate given as SQL under the name of its column."""
-    return frame.groupBy(*keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in aggregates.items()))
+    columns = [F.expr(f"{sql} as {name}") for name, sql in aggregates.items()]
+    return frame.groupBy(*keys).agg(*columns)
 
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
@@ -96,10 +100,15 @@ def task_count(scan: DataFrame) -> int:
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether an input has too few splits for the scheduler to keep all cores equally busy."""
+    return scan.rdd.getNumPartitions() < 2 * scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give all cores a share of a scan that has few splits. Large inputs are not shuffled."""
+    """Give each core an equal share of an input with few splits. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if has_few_splits(scan) else scan
 
 
 def concurrently(
@@ -112,3 +121,9 @@ def concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def fits_at_a_time(spark: SparkSession, n_rows: int, at_most: int = 4) -> int:
+    """How many Spark ML fits to run side by side. Each one caches its own copy of the rows."""
+    busy_rows = _BUSY_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(1, min(at_most, busy_rows // max(n_rows, 1)))

@@ -1,7 +1,7 @@
-"""Linear algebra on one block of rows inside a Spark task.
+"""Blocks of rows inside a Spark task, as matrices of scaled vectors.
 
-Spark SQL has no matrix product, and distances from every row to every centre are one. This
-module needs only NumPy and Arrow and travels with the tasks, so executors need no installation.
+This module needs only NumPy and Arrow and travels with the tasks, so the library does not have to
+be installed on the executors.
 """
 
 import sys
@@ -12,16 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# An encoded row is its raw numbers and the slot that each categorical feature sets, if any.
 NUMBERS = "_numbers"
 HOT_SLOTS = "_hot_slots"
 NO_SLOT = -1
-NO_CLUSTER = -1
-EUCLIDEAN = "euclidean"
-COSINE = "cosine"
 
 _BLOCK_ENTRIES = 1 << 19
-_PRODUCT_ERROR = 1e-11
-_ROUNDING_ERROR = 1e-13
 
 
 class Block(NamedTuple):
@@ -31,6 +27,28 @@ class Block(NamedTuple):
     vectors: np.ndarray
     complete: np.ndarray
 
+    def as_lists(self) -> pa.ListArray:
+        """All entries of each vector."""
+        n_rows, width = self.vectors.shape
+        return self._lists(np.full(n_rows, width), self.vectors.ravel())
+
+    def as_sparse_lists(self) -> tuple[pa.ListArray, pa.ListArray]:
+        """The places and the values of each vector's non-zero entries."""
+        kept = (self.vectors != 0) & self.complete[:, None]
+        places, lengths = np.flatnonzero(kept), np.count_nonzero(kept, axis=1)
+        slots = (places % self.vectors.shape[1]).astype("i4")
+        return self._lists(lengths, slots), self._lists(lengths, self.vectors.ravel()[places])
+
+    def as_ml_vectors(self) -> pa.StructArray:
+        """The vectors in the form in which Spark ML stores sparse ones."""
+        n_rows, width = self.vectors.shape
+        fields = [np.zeros(n_rows, "i1"), np.full(n_rows, width, "i4"), *self.as_sparse_lists()]
+        return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
+
+    def _lists(self, lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("i4")
+        return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~self.complete))
+
 
 def _matrix(column: pa.Array, dtype: str, n_rows: int) -> np.ndarray:
     if pa.types.is_list(column.type):
@@ -63,118 +81,25 @@ def read_blocks(batches: Iterable[pa.RecordBatch], std_devs: np.ndarray) -> Iter
     divisors = np.where(std_devs > 0, std_devs, np.inf)
     step = max(1, _BLOCK_ENTRIES // len(divisors))
     for batch, n_rows in _pieces(batches):
-        all_numbers = _matrix(batch[NUMBERS], "f8", n_rows)
-        all_hot_slots = _matrix(batch[HOT_SLOTS], "i4", n_rows)
+        numbers = _matrix(batch[NUMBERS], "f8", n_rows)
+        hot_slots = _matrix(batch[HOT_SLOTS], "i4", n_rows)
         columns = batch.drop_columns([NUMBERS, HOT_SLOTS])
-        n_numbers = all_numbers.shape[1]
         for start in range(0, n_rows, step):
-            numbers = all_numbers[start : start + step]
-            complete = np.isfinite(numbers).all(axis=1)
-            vectors = np.zeros((len(numbers), len(divisors)))
-            np.divide(numbers, divisors[:n_numbers], vectors[:, :n_numbers], where=complete[:, None])
-            for slots in all_hot_slots[start : start + step].T:
-                rows = np.flatnonzero(slots != NO_SLOT)
-                vectors[rows, slots[rows]] = 1 / divisors[slots[rows]]
-            yield Block(columns.slice(start, step), vectors, complete)
-
-
-def squared_lengths(vectors: np.ndarray) -> np.ndarray:
-    """The squared Euclidean length of each row."""
-    return np.einsum("ij,ij->i", vectors, vectors)
-
-
-def directions(vectors: np.ndarray) -> np.ndarray:
-    """Rows scaled to length 1; all-zero rows stay.
-
-    The squared distance between two directions is twice their cosine distance, so everything
-    that works for the one measure serves the other too.
-    """
-    lengths = np.sqrt(squared_lengths(vectors))
-    return vectors / np.where(lengths > 0, lengths, 1)[:, None]
-
-
-def squared_distances(vectors: np.ndarray, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """From each row to the centre chosen for it, summed entry by entry."""
-    gaps = centres[chosen]
-    gaps -= vectors
-    return squared_lengths(gaps)
-
-
-def nearest(
-    vectors: np.ndarray,
-    centres: np.ndarray,
-    surcharges: np.ndarray | None = None,
-    barred: np.ndarray | None = None,
-) -> np.ndarray:
-    """For each row the centre with the least squared distance plus surcharge; the first on ties.
-
-    A matrix product ranks the centres. Its rounding depends on a row's place in the block, so
-    close calls are decided by direct sums: equal rows get equal answers wherever they lie.
-    ``barred`` names one centre per row that it may not choose.
-    """
-    surcharges = np.zeros(len(centres)) if surcharges is None else surcharges
-    rows = np.arange(len(vectors))
-    constants = squared_lengths(centres) + surcharges
-    rough = vectors @ (-2 * centres.T)
-    rough += constants
-    if barred is not None:
-        rough[rows, barred] = np.inf
-    best = rough.argmin(axis=1)
-
-    margins = _PRODUCT_ERROR * (squared_lengths(vectors) + constants[best])
-    close = rough <= (rough[rows, best] + margins)[:, None]
-    close[rows, best] = False
-    contested = np.flatnonzero(close.any(axis=1))
-    if len(contested):
-        close[contested, best[contested]] = True
-        close = close[contested]
-        exact = np.full(close.shape, np.inf)
-        for centre in np.flatnonzero(close.any(axis=0)):
-            gaps = vectors[contested[close[:, centre]]] - centres[centre]
-            exact[close[:, centre], centre] = squared_lengths(gaps) + surcharges[centre]
-        tied = exact <= exact.min(axis=1, keepdims=True) * (1 + _ROUNDING_ERROR)
-        best[contested] = tied.argmax(axis=1)
-    return best
-
-
-def measured(block: Block, measure: str) -> Block:
-    """The block as a distance measure sees it: under cosine as directions, without zero rows."""
-    if measure == EUCLIDEAN:
-        return block
-    has_direction = block.complete & block.vectors.any(axis=1)
-    return Block(block.columns, directions(block.vectors), has_direction)
-
-
-class ByCentre:
-    """Groups rows by their nearest centre."""
-
-    def __init__(self, centres: np.ndarray, measure: str = EUCLIDEAN):
-        self.centres = centres if measure == EUCLIDEAN else directions(centres)
-        self.measure = measure
-        self.n_clusters = len(centres)
-
-    def clusters(self, block: Block) -> np.ndarray:
-        """Each row's cluster, if it has one."""
-        _, vectors, usable = measured(block, self.measure)
-        return np.where(usable, nearest(vectors, self.centres), NO_CLUSTER)
-
-    def costs(self, block: Block, clusters: np.ndarray) -> np.ndarray:
-        """What k-means minimises: the squared Euclidean or the cosine distance to the centre."""
-        squared = squared_distances(measured(block, self.measure).vectors, self.centres, clusters)
-        return squared if self.measure == EUCLIDEAN else squared / 2
-
-
-class ByColumn:
-    """Groups rows by a column of numbers from 0 to ``n_clusters - 1``, such as a class index."""
-
-    def __init__(self, column: str, n_clusters: int):
-        self.column = column
-        self.n_clusters = n_clusters
-
-    def clusters(self, block: Block) -> np.ndarray:
-        """Each row's cluster. Incomplete rows and nulls have none."""
-        given = block.columns[self.column].fill_null(NO_CLUSTER).to_numpy().astype("i8")
-        return np.where(block.complete, given, NO_CLUSTER)
+            rows = slice(start, start + step)
+            yield Block(columns[rows], *_expanded(numbers[rows], hot_slots[rows], divisors))
+
+
+def _expanded(
+    numbers: np.ndarray, hot_slots: np.ndarray, divisors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    n_rows, n_numbers = numbers.shape
+    complete = np.isfinite(numbers).all(axis=1)
+    vectors = np.zeros((n_rows, len(divisors)))
+    np.divide(numbers, divisors[:n_numbers], out=vectors[:, :n_numbers], where=complete[:, None])
+    for slots in hot_slots.T:
+        rows = np.flatnonzero(slots != NO_SLOT)
+        vectors[rows, slots[rows]] = 1 / divisors[slots[rows]]
+    return vectors, complete
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

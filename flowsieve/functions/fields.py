@@ -6,36 +6,38 @@ Spark's CSV reader cannot say how many fields a line had or which one was wrong,
 
 from flowsieve.functions.sql import is_finite
 
-_DECIMAL_CHARACTERS = "0.123456789 +-eE"
-
-# Possessive, so that the match stays linear on lines of any length.
+# Both are possessive, so that matching stays linear on lines of any length.
+_ONLY_DECIMAL_CHARACTERS = r"^[0-9. +eE-]*+\\z"
 _FIELD_AND_COMMA = '((?:"[^"]*+"|[^,])*+),'
 
 
 def split_fields(line: str) -> str:
     """The fields between commas outside double quotes, with enclosing quotes removed."""
-    unquoted = """if(field like '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     pieces = f"regexp_extract_all(concat({line}, ','), '{_FIELD_AND_COMMA}')"
-    return f"""if(contains({line}, '"'), transform({pieces}, field -> {unquoted}), split({line}, ','))"""
+    content = """replace(substr(piece, 2, length(piece) - 2), '""', '"')"""
+    unquoted = f"""transform({pieces}, piece -> if(piece like '"%"', {content}, piece))"""
+    return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
-def _has_only_decimal_characters(text: str) -> str:
-    return f"trim(leading '{_DECIMAL_CHARACTERS}' from {text}) = ''"
+def all_finite_decimals(texts: str, cast_values: str) -> str:
+    """One quick check of an array of texts and their lenient cast to double; true if all pass."""
+    # array_contains is null, not false, for an array with a null, that is, with a failed cast.
+    return f"""
+        not array_contains({cast_values}, double('inf'))
+        and not array_contains({cast_values}, double('-inf'))
+        and concat_ws('', {texts}) rlike '{_ONLY_DECIMAL_CHARACTERS}'"""
 
 
-def finite_decimals(texts: str, cast_values: str) -> str:
-    """``cast_values``, the lenient cast of ``texts``, with null for all but finite decimals.
+def read_one_by_one(texts: str, cast_values: str) -> str:
+    """The slow look at texts that failed that check, as a struct.
 
-    Nearly every line passes one check of all its numbers together; only the others are looked at
-    field by field.
+    ``numbers`` has null for all but finite decimals. ``first_bad`` and ``first_empty`` are the
+    places, from 1, of the first unreadable and the first empty text, or 0.
     """
-    all_fine = " and ".join(
-        [
-            _has_only_decimal_characters(f"concat_ws('', {texts})"),
-            is_finite(f"array_min({cast_values})"),
-            is_finite(f"array_max({cast_values})"),
-        ]
-    )
-    one_fine = f"{_has_only_decimal_characters('text')} and {is_finite('value')}"
-    one_by_one = f"zip_with({texts}, {cast_values}, (text, value) -> if({one_fine}, value, null))"
-    return f"if({all_fine}, {cast_values}, {one_by_one})"
+    fine = f"(text rlike '{_ONLY_DECIMAL_CHARACTERS}' and {is_finite('value')}) is true"
+    numbers = f"zip_with({texts}, {cast_values}, (text, value) -> if({fine}, value, null))"
+    are_bad = f"zip_with({texts}, {cast_values}, (text, value) -> text != '' and not ({fine}))"
+    return f"""struct(
+        {numbers} as numbers,
+        array_position({are_bad}, true) as first_bad,
+        array_position({texts}, '') as first_empty)"""

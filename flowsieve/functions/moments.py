@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from flowsieve.functions.blocks import Block, nearest, squared_distances
+from flowsieve.functions.blocks import Block
+from flowsieve.functions.distances import NO_CLUSTER, nearest, squared_distances
 
 KEY_COLUMNS = ["name", "measure", "scope", "cluster_no"]
 MOMENTS_SCHEMA = pa.schema(
@@ -105,10 +106,14 @@ class Outline:
 
     def __init__(self, moments: Mapping[int, Moments]):
         self.cluster_nos = np.array(sorted(moments))
-        self.sizes, self.means, scatters = map(np.array, zip(*map(moments.get, sorted(moments))))
-        self.spreads = scatters / self.sizes
-
-    def silhouettes(self, vectors: np.ndarray, clusters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        clusters = [moments[cluster_no] for cluster_no in self.cluster_nos]
+        self.sizes = np.array([cluster.n_rows for cluster in clusters])
+        self.means = np.array([cluster.mean for cluster in clusters])
+        self.spreads = np.array([cluster.scatter / cluster.n_rows for cluster in clusters])
+
+    def silhouettes(
+        self, vectors: np.ndarray, clusters: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The silhouette and the next best cluster of rows that are part of these clusters."""
         own = np.searchsorted(self.cluster_nos, clusters)
         other = nearest(vectors, self.means, self.spreads, barred=own)
@@ -122,4 +127,26 @@ class Outline:
         return scores, self.cluster_nos[other]
 
 
+def block_silhouettes(
+    block: Block,
+    clusters: np.ndarray,
+    block_scopes: Iterable[tuple[str | None, np.ndarray]],
+    outlines: Mapping[str | None, Outline],
+) -> list[pa.Array]:
+    """Each row's cluster, silhouette and next best cluster, by the outline of its scope, if any."""
+    placed = block.complete & (clusters != NO_CLUSTER)
+    scores, neighbours = np.zeros(len(clusters)), np.full(len(clusters), NO_CLUSTER)
+    for scope, in_scope in block_scopes:
+        if scope in outlines:
+            rows = placed & in_scope
+            found = outlines[scope].silhouettes(block.vectors[rows], clusters[rows])
+            scores[rows], neighbours[rows] = found
+    unscored = neighbours == NO_CLUSTER
+    return [
+        pa.array(clusters, mask=~placed),
+        pa.array(scores, mask=unscored),
+        pa.array(neighbours, mask=unscored),
+    ]
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

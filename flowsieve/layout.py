@@ -7,13 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType
 
-from flowsieve.functions.sql import is_finite, quoted
+from flowsieve.functions.sql import array_of, is_finite, quoted
 
 LABEL = "label"
 
 # Columns that identify, time or judge a connection and so are never features.
-RECORD_COLUMNS = frozenset(
-    {"conn_id", "sensor_id", "started_at", "received_at", "source_file", LABEL, "class_name", "split"}
+RECORD_COLUMNS = (
+    "conn_id",
+    "sensor_id",
+    "source_file",
+    "started_at",
+    "received_at",
+    LABEL,
+    "class_name",
+    "split",
 )
 
 
@@ -42,15 +49,30 @@ class FeatureLayout:
         """The features that are not numbers, in order."""
         return tuple(name for name in self.names if name not in self.numeric)
 
-    def file_schema(self) -> StructType:
-        """The fields of a line in a data file: the features, then the label."""
+    def feature_schema(self) -> StructType:
+        """The features with their types."""
         return StructType(
             [
                 StructField(name, DoubleType() if name in self.numeric else StringType())
-                for name in (*self.names, LABEL)
+                for name in self.names
             ]
         )
 
+    def file_schema(self) -> StructType:
+        """The fields of a line in a data file: the features, then the label."""
+        return self.feature_schema().add(LABEL, StringType())
+
     def is_complete(self) -> Column:
         """True if all numbers of a row are finite; otherwise false or null."""
         return F.expr(" and ".join(is_finite(quoted(name)) for name in self.numeric) or "true")
+
+    def pattern_hash(self, seed: int = 0) -> Column:
+        """64 bits that are the same for rows with equal features."""
+        # Spark's hash passes over nulls, so which features are null is hashed as well.
+        features = [quoted(name) for name in self.names]
+        nulls = array_of((f"{name} is null" for name in features), "boolean")
+        return F.expr(f"xxhash64({seed:d}, {nulls}, {', '.join(features)})")
+
+    def pattern_key(self) -> Column:
+        """128 such bits: a short stand-in for the features that stays unique among trillions."""
+        return F.struct(self.pattern_hash(0), self.pattern_hash(1))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 from flowsieve.errors import ModelError
-from flowsieve.functions.blocks import COSINE, EUCLIDEAN, ByCentre
+from flowsieve.functions.distances import COSINE, EUCLIDEAN, ByCentre
 from flowsieve.functions.draws import SEED
 
 # Models are held in memory and sent to every task, so their size is checked when they are
@@ -43,6 +43,14 @@ class Preprocessing:
         """The standard deviation of each slot."""
         return np.array([slot.std_dev for slot in self.slots], dtype=float)
 
+    def category_slots(self, feature: str) -> dict[str, int]:
+        """The slot of each known category of a feature."""
+        return {
+            slot.category: slot_no
+            for slot_no, slot in enumerate(self.slots)
+            if slot.feature == feature and slot.category is not None
+        }
+
     def unscaled(self) -> "Preprocessing":
         """The same slots, leaving numbers and indicators as they are."""
         return Preprocessing(tuple(slot._replace(std_dev=1.0) for slot in self.slots))

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowsieve.errors import ModelError
-from flowsieve.functions.blocks import EUCLIDEAN, NO_CLUSTER, Block
+from flowsieve.functions.blocks import Block
+from flowsieve.functions.distances import EUCLIDEAN, NO_CLUSTER
 from flowsieve.functions.sql import quoted, text_array
 from flowsieve.models import ClusterModel
 from flowsieve.operators.points import Points
@@ -35,8 +36,9 @@ def assign_under_each(points: Points, models: Sequence[ClusterModel]) -> DataFra
             clusters = grouping.clusters(block)
             costs = grouping.costs(block, clusters)
             distances = np.sqrt(costs) if grouping.measure == EUCLIDEAN else costs
-            results = [pa.array(a, mask=clusters == NO_CLUSTER) for a in (clusters, distances, costs)]
-            yield pa.array(np.full(len(clusters), model_no, "i4")), *results
+            unplaced = clusters == NO_CLUSTER
+            results = [pa.array(values, mask=unplaced) for values in (clusters, distances, costs)]
+            yield np.full(len(clusters), model_no, "i4"), *results
 
     schema = "model_no int, cluster_no bigint, distance double, cost double"
     return points.map_blocks(assign_block, schema).selectExpr(
@@ -56,3 +58,10 @@ def assign(points: Points, model: ClusterModel) -> DataFrame:
 def assign_rows(rows: DataFrame, model: ClusterModel, carry: Sequence[str] = ()) -> DataFrame:
     """Encode raw rows, of a table or a stream, with the model's preprocessing and assign them."""
     return assign(Points.of(rows, model.preprocessing, carry), model)
+
+
+def assign_usable_rows(
+    rows: DataFrame, model: ClusterModel, carry: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`assign_rows` without the rows that get no cluster."""
+    return assign_rows(rows, model, carry).where("cluster_no is not null")

@@ -3,15 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import aggregate, local_frame
 from flowsieve.functions.fields import split_fields
+from flowsieve.functions.labels import class_of
 from flowsieve.functions.sql import array_of, is_finite, quoted, text_array
 from flowsieve.layout import FeatureLayout
-from flowsieve.operators.frames import aggregate, local_frame
 
 # 2^15 registers give a standard error of 0.6 % in at most 32 kB per class.
 _SKETCH_BITS = 15
 
 
+def table_shape(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """One row with the size of a labelled table, and how much of it training can use."""
+    has_class, is_complete = class_of().isNotNull(), layout.is_complete()
+    flags = rows.select(has_class.alias("has_class"), is_complete.alias("is_complete"))
+    return aggregate(
+        flags,
+        [],
+        n_rows="count(*)",
+        n_columns=f"{len(rows.columns)}",
+        n_features=f"{len(layout.names)}",
+        n_classed="count_if(has_class)",
+        n_complete="count_if(is_complete)",
+        n_usable="count_if(has_class and is_complete)",
+    )
+
+
 def file_shapes(lines: DataFrame, layout: FeatureLayout, file: str = "source_file") -> DataFrame:
     """For each file, its lines and their numbers of fields against the declared width."""
     width = len(layout.names) + 1
@@ -30,7 +47,8 @@ def file_shapes(lines: DataFrame, layout: FeatureLayout, file: str = "source_fil
 
 
 def _one_row_per_value(rows: DataFrame, names: tuple[str, ...], kind: str, *keys: str) -> DataFrame:
-    return rows.selectExpr(*keys, f"posexplode({array_of(map(quoted, names), kind)}) as (place, value)")
+    values = array_of(map(quoted, names), kind)
+    return rows.selectExpr(*keys, f"posexplode({values}) as (place, value)")
 
 
 def _numbers(rows: DataFrame, layout: FeatureLayout, *keys: str) -> DataFrame:
@@ -67,7 +85,8 @@ def feature_quality(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
     measured = _named(numbers, layout.numeric).unionByName(
         _named(categories, layout.categorical), allowMissingColumns=True
     )
-    roles = [(name, "numeric" if name in layout.numeric else "categorical") for name in layout.names]
+    roles = [(name, "numeric") for name in layout.numeric]
+    roles += [(name, "categorical") for name in layout.categorical]
     features = local_frame(rows.sparkSession, roles, "feature string, field_role string")
     counts = ["n_rows", "n_null", "n_not_finite", "n_negative"]
     return features.join(measured, "feature", "left").selectExpr(
@@ -97,11 +116,29 @@ def class_statistics(classed: DataFrame, layout: FeatureLayout) -> DataFrame:
 
 def distinct_patterns(classed: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Estimate how many different feature rows each class has, with one small sketch per class."""
-    # Spark's hash passes over nulls, so which features are null is hashed as well.
-    features = [quoted(name) for name in layout.names]
-    nulls = array_of((f"{name} is null" for name in features), "boolean")
-    patterns = classed.selectExpr("class_name", f"xxhash64({nulls}, {', '.join(features)}) as pattern")
+    patterns = classed.select("class_name", layout.pattern_hash().alias("pattern"))
     estimate = f"hll_sketch_estimate(hll_sketch_agg(pattern, {_SKETCH_BITS}))"
     return aggregate(
         patterns, ["class_name"], n_rows="count(*)", n_patterns=f"least({estimate}, count(*))"
     )
+
+
+def label_conflicts(classed: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """For each class, the rows whose very features also occur under another class.
+
+    Equal rows get equal predictions, so the most accurate model possible still misses the
+    ``n_outvoted`` rows whose class is not the commonest among their equals.
+    """
+    patterns = classed.select("class_name", layout.pattern_key().alias("pattern"))
+    votes = aggregate(patterns, ["pattern", "class_name"], n_rows="count(*)").selectExpr(
+        "*",
+        "count(*) over (partition by pattern) as n_classes",
+        "row_number() over (partition by pattern order by n_rows desc, class_name) as rank_no",
+    )
+    return aggregate(
+        votes,
+        ["class_name"],
+        n_rows="sum(n_rows)",
+        n_contested="sum(if(n_classes > 1, n_rows, 0))",
+        n_outvoted="sum(if(rank_no > 1, n_rows, 0))",
+    )

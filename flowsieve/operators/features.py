@@ -4,18 +4,15 @@ import math
 from collections import Counter
 from typing import Literal, NamedTuple
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.errors import InputError
+from flowsieve.frames import aggregate, collect_at_most, local_frame
 from flowsieve.functions.blocks import HOT_SLOTS, NO_SLOT
 from flowsieve.functions.sql import array_of, double_literal, is_finite, quoted, text_array
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import MAX_SLOTS, Preprocessing, Slot
-from flowsieve.operators.frames import collect_at_most, concurrently, local_frame
 from flowsieve.operators.points import Points
 from flowsieve.operators.ranks import running_totals
 
@@ -50,44 +47,58 @@ def index_categories(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
     )
 
 
-def _ordered_categories(rows: DataFrame, layout: FeatureLayout) -> list[Row]:
-    counts = collect_at_most(category_counts(rows, layout), MAX_SLOTS - len(layout.numeric), "categories")
-    return sorted(counts, key=lambda row: (layout.names.index(row.feature), -row.n_rows, row.category))
+def _in_slot_order(counted: DataFrame, layout: FeatureLayout) -> list[Row]:
+    """The numbers first, then each feature's categories by falling count, ties by code point."""
+    places = {name: place for place, name in enumerate(layout.numeric + layout.categorical)}
+    rows = collect_at_most(counted, MAX_SLOTS, "numbers and categories")
+    return sorted(rows, key=lambda row: (places[row.feature], -row.n_rows, row.category))
 
 
 def fit_one_hot(rows: DataFrame, layout: FeatureLayout) -> Preprocessing:
     """The unscaled indicator slots alone, in the order of :func:`index_categories`."""
-    return Preprocessing(tuple(Slot(r.feature, r.category, 1.0) for r in _ordered_categories(rows, layout)))
+    categories = _in_slot_order(category_counts(rows, layout), layout)
+    return Preprocessing(tuple(Slot(row.feature, row.category, 1.0) for row in categories))
 
 
-def _summarise_numbers(rows: DataFrame, layout: FeatureLayout) -> tuple[int, list[SlotStatistics]]:
-    # The constant entry keeps the vector from being empty, and the constant key keeps the
-    # summary from being asked about no rows; Spark's summarizer refuses both.
-    numbers = array_to_vector(F.expr(array_of([*map(quoted, layout.numeric), "0D"], "double")))
-    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(numbers)
-    found = rows.groupBy(F.lit("all")).agg(summary.alias("summary")).select("summary.*").first()
-    if found is None:
-        raise InputError("There are no usable rows to fit the preprocessing on.")
-    varies = found["min"].toArray() < found["max"].toArray()
-    std_devs = np.where(varies, np.sqrt(found["variance"].toArray()), 0.0)
-    return found["count"], [
-        SlotStatistics(name, None, float(found["mean"][place]), float(std_devs[place]))
-        for place, name in enumerate(layout.numeric)
-    ]
+def _summarise_features(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """One row per number with its mean and spread, and one per category with its count."""
+    numbers = [f"double({quoted(name)})" for name in layout.numeric]
+    padded = array_of(numbers + ["double(null)"] * len(layout.categorical), "double")
+    categories = array_of(map(quoted, layout.categorical), "string")
+    cells = (
+        rows.selectExpr(f"{padded} as numbers", f"{categories} as categories")
+        .selectExpr("categories", "posexplode(numbers) as (place, value)")
+        .selectExpr("place", f"get(categories, place - {len(numbers)}) as category", "value")
+    )
+    summary = aggregate(
+        cells,
+        ["place", "category"],
+        n_rows="count(*)",
+        mean_value="avg(value)",
+        std_dev="if(min(value) < max(value), stddev_samp(value), 0)",
+    )
+    features = text_array(layout.numeric + layout.categorical)
+    return summary.selectExpr("*", f"{features}[place] as feature")
 
 
 def slot_statistics(rows: DataFrame, layout: FeatureLayout) -> list[SlotStatistics]:
     """The slots of complete rows: the numbers, then each feature's categories, commonest first.
 
-    An indicator's spread follows from its count, so no row is one-hot encoded to measure it.
+    This takes one pass. An indicator's spread follows from its count, so no row is one-hot encoded
+    to measure it.
     """
-    (n_rows, statistics), categories = concurrently(
-        rows.sparkSession,
-        [lambda: _summarise_numbers(rows, layout), lambda: _ordered_categories(rows, layout)],
-    )
-    for feature, category, n_hot in categories:
-        variance = n_hot * (n_rows - n_hot) / max(n_rows * (n_rows - 1), 1)
-        statistics.append(SlotStatistics(feature, category, n_hot / n_rows, math.sqrt(variance)))
+    summaries = _in_slot_order(_summarise_features(rows, layout), layout)
+    if not summaries:
+        raise InputError("There are no usable rows to fit the preprocessing on.")
+    n_rows = sum(row.n_rows for row in summaries if row.place == 0)
+    statistics = []
+    for row in summaries:
+        if row.feature in layout.numeric:
+            statistics.append(SlotStatistics(row.feature, None, row.mean_value, row.std_dev))
+        elif row.category is not None:
+            share = row.n_rows / n_rows
+            std_dev = math.sqrt(share * (n_rows - row.n_rows) / max(n_rows - 1, 1))
+            statistics.append(SlotStatistics(row.feature, row.category, share, std_dev))
     return statistics
 
 
@@ -101,6 +112,12 @@ def fit_preprocessing(rows: DataFrame, layout: FeatureLayout) -> Preprocessing:
     return preprocessing_from(slot_statistics(rows, layout))
 
 
+def slots_table(spark: SparkSession, preprocessing: Preprocessing) -> DataFrame:
+    """One row per ``slot`` with the ``feature`` and ``category`` that it stands for."""
+    rows = [(no, slot.feature, slot.category) for no, slot in enumerate(preprocessing.slots)]
+    return local_frame(spark, rows, "slot bigint, feature string, category string")
+
+
 def describe_scaling(spark: SparkSession, statistics: list[SlotStatistics]) -> DataFrame:
     """One row per slot with its statistics and the factor that scales it."""
     rows = [(no, *s, 1 / s.std_dev if s.std_dev else 0.0) for no, s in enumerate(statistics)]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.errors import InputError, TooLargeError
-from flowsieve.functions.blocks import COSINE, directions
+from flowsieve.frames import cached, concurrently, fits_at_a_time, local_frame
+from flowsieve.functions.distances import COSINE, directions
 from flowsieve.models import MAX_MODEL_ENTRIES, ClusterModel, KMeansSettings
-from flowsieve.operators.frames import cached, concurrently, local_frame
 from flowsieve.operators.points import FEATURES, Points
 
 # k-means|| draws its candidates in two steps by default. If a few far outliers hold nearly all
@@ -20,13 +20,8 @@ _SEEDING_STEPS = (2, 8)
 
 
 def _fit_centres(vectors: DataFrame, settings: KMeansSettings) -> np.ndarray:
-    by_cosine = settings.distance_measure == COSINE
-    if by_cosine:
-        vectors = vectors.where(F.exists(F.unwrap_udt(FEATURES)["values"], lambda entry: entry != 0))
-    if vectors.isEmpty():
-        raise InputError(f"There are no rows to fit {settings.distance_measure} k-means on.")
     for steps in _SEEDING_STEPS:
-        fitted = KMeans(
+        estimator = KMeans(
             k=settings.k,
             distanceMeasure=settings.distance_measure,
             maxIter=settings.max_iter,
@@ -34,11 +29,11 @@ def _fit_centres(vectors: DataFrame, settings: KMeansSettings) -> np.ndarray:
             seed=settings.seed,
             initSteps=steps,
             solver="block",
-        ).fit(vectors)
-        centres = np.array(fitted.clusterCenters())
+        )
+        centres = np.array(estimator.fit(vectors).clusterCenters())
         if len(centres) == settings.k:
             break
-    return directions(centres) if by_cosine else centres
+    return directions(centres) if settings.distance_measure == COSINE else centres
 
 
 def fit_each(
@@ -47,27 +42,37 @@ def fit_each(
     parallelism: int = 4,
     on_fitted: Callable[[ClusterModel], None] | None = None,
 ) -> list[ClusterModel]:
-    """Fit one model per named setting, several at a time, over one cached copy of the vectors.
+    """Fit one model per named setting, up to ``parallelism`` at a time, on the same cached vectors.
 
-    ``on_fitted`` gets each model as soon as it is ready, for example to save it.
+    Under cosine distance, all-zero rows have no direction and are passed over. ``on_fitted`` gets
+    each model as soon as it is ready, for example to save it.
     """
-    if any(s.k * points.preprocessing.width > MAX_MODEL_ENTRIES for s in settings.values()):
-        raise TooLargeError(f"k is too large for vectors of {points.preprocessing.width:,} slots.")
-
-    def fit(vectors: DataFrame, name: str) -> ClusterModel:
-        centres = _fit_centres(vectors, settings[name])
-        model = ClusterModel(name, settings[name], points.preprocessing, centres)
-        if on_fitted:
-            on_fitted(model)
-        return model
-
-    with cached(points.carrying().vectors()) as vectors:
-        fits = [partial(fit, vectors, name) for name in settings]
-        return concurrently(vectors.sparkSession, fits, parallelism)
+    if not settings:
+        return []
+    spark, width = points.frame.sparkSession, points.preprocessing.width
+    if max(setting.k for setting in settings.values()) * width > MAX_MODEL_ENTRIES:
+        raise TooLargeError(f"k is too large for vectors of {width:,} slots.")
+
+    with cached(points.carrying().spread().vectors()) as vectors:
+        has_direction = F.size(F.unwrap_udt(FEATURES)["indices"]) > 0
+        n_rows, n_directions = vectors.agg(F.count("*"), F.count_if(has_direction)).first()
+
+        def fit(name: str, setting: KMeansSettings) -> ClusterModel:
+            n_usable = n_directions if setting.distance_measure == COSINE else n_rows
+            if not n_usable:
+                raise InputError(f"There are no rows to fit {setting.distance_measure} k-means on.")
+            usable = vectors if n_usable == n_rows else vectors.where(has_direction)
+            model = ClusterModel(name, setting, points.preprocessing, _fit_centres(usable, setting))
+            if on_fitted:
+                on_fitted(model)
+            return model
+
+        fits = [partial(fit, name, setting) for name, setting in settings.items()]
+        return concurrently(spark, fits, fits_at_a_time(spark, n_rows, parallelism))
 
 
 def fit_kmeans(points: Points, settings: KMeansSettings, name: str | None = None) -> ClusterModel:
-    """Fit one model, named after its k by default. Under cosine, all-zero rows are passed over."""
+    """Fit one model, named after its k by default."""
     return fit_each(points, {name or str(settings.k): settings})[0]
 
 

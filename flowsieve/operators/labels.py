@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import aggregate, collect_at_most, lookup_side
 from flowsieve.functions.labels import NORMAL, class_of
+from flowsieve.functions.sql import quoted
+from flowsieve.layout import FeatureLayout
 from flowsieve.models import MAX_CLASSES
-from flowsieve.operators.frames import aggregate, collect_at_most, lookup_side
 from flowsieve.operators.ranks import running_totals
 
 
@@ -58,7 +60,8 @@ def label_distribution(rows: DataFrame, top: int = 23) -> DataFrame:
 
 def with_class_index(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add each row's ``class_index``, null for a class that the dictionary lacks."""
-    return rows.join(lookup_side(dictionary.select("class_name", "class_index")), "class_name", "left")
+    indices = lookup_side(dictionary.select("class_name", "class_index"))
+    return rows.join(indices, "class_name", "left")
 
 
 def encode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -83,3 +86,22 @@ def latest_reviews(classed_reviews: DataFrame) -> DataFrame:
     """
     latest = "max(struct(reviewed_at, review_id, class_name))"
     return aggregate(classed_reviews, ["conn_id"], latest=latest).select("conn_id", "latest.*")
+
+
+def with_reviewed_classes(
+    history: DataFrame, live: DataFrame, reviews: DataFrame, layout: FeatureLayout
+) -> DataFrame:
+    """The history and the reviewed part of a feed, each connection once, with ``is_live``.
+
+    A connection's ``class_name`` is that of its latest review, else that of its own label.
+    """
+    columns = ["conn_id", *map(quoted, layout.names)]
+    past = history.selectExpr(*columns, "label", "false as is_live")
+    present = live.selectExpr(*columns, "string(null) as label", "true as is_live").distinct()
+    reviewed = latest_reviews(with_class(reviews)).selectExpr("conn_id", "class_name as verdict")
+    relabelled = (
+        past.unionByName(present)
+        .join(reviewed, "conn_id", "left")
+        .selectExpr(*columns, "coalesce(verdict, label) as label", "is_live")
+    )
+    return with_class(relabelled).drop("label")

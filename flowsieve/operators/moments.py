@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowsieve.errors import TooLargeError
-from flowsieve.functions.blocks import EUCLIDEAN, NO_CLUSTER, ByCentre, ByColumn, measured, read_blocks
+from flowsieve.functions.blocks import read_blocks
+from flowsieve.functions.distances import EUCLIDEAN, NO_CLUSTER, ByCentre, ByColumn, measured
 from flowsieve.functions.moments import (
     KEY_COLUMNS,
     MOMENTS_SCHEMA,
@@ -43,7 +44,7 @@ def cluster_moments(
     n_scopes = len(_SPLITS) if per_split else 1
     entries = n_clusters * len(measures) * n_scopes * points.preprocessing.width
     if entries > MAX_MODEL_ENTRIES:
-        raise TooLargeError(f"The means of {n_clusters:,} clusters are too large to hold in memory.")
+        raise TooLargeError(f"The means of {n_clusters:,} clusters do not fit into memory.")
     std_devs, scope_column = points.preprocessing.std_devs, "split" if per_split else None
 
     def block_moments(block):
@@ -69,7 +70,8 @@ def cluster_moments(
     if summaries.rdd.getNumPartitions() * entries > DIRECT_ENTRIES:
         summaries = summaries.repartition(*KEY_COLUMNS).mapInArrow(merge, schema)
 
+    totals = merged(from_batches(summaries.toArrow().to_batches()))
     found = defaultdict(dict)
-    for (*key, cluster_no), moments in merged(from_batches(summaries.toArrow().to_batches())).items():
+    for (*key, cluster_no), moments in totals.items():
         found[tuple(key)][cluster_no] = moments
     return found

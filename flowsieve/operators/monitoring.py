@@ -1,70 +1,43 @@
-"""Holding new traffic against a saved model and the history that it was made for."""
+"""Holding a live feed against a saved model and the history that the model was made for.
 
-from collections.abc import Sequence
-from typing import NamedTuple
+A feed may deliver a connection more than once; everything here counts it once.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.functions.labels import NORMAL
+from flowsieve.frames import aggregate, computed_once, concurrently, local_frame
 from flowsieve.functions.sql import array_of, double_literal, quoted, text_array, text_literal
-from flowsieve.functions.times import traffic_date
+from flowsieve.functions.times import TRAFFIC_TIME, traffic_date
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import ClusterModel, Preprocessing
-from flowsieve.operators.assignment import assign_rows
-from flowsieve.operators.frames import aggregate, computed_once
+from flowsieve.operators.assignment import assign_usable_rows
+from flowsieve.operators.classifier import Classifier, history_counts
+from flowsieve.operators.features import slot_statistics
 from flowsieve.operators.labels import latest_reviews, with_class
-from flowsieve.operators.profiles import contingency, name_clusters
-
-
-def _assigned(rows: DataFrame, model: ClusterModel, *carry: str) -> DataFrame:
-    return assign_rows(rows, model, carry).where("cluster_no is not null")
-
-
-class Classifier(NamedTuple):
-    """A clustering with a class name for every cluster."""
+from flowsieve.operators.profiles import name_clusters
 
-    model: ClusterModel
-    cluster_names: tuple[str, ...]
+_SIZE_AND_DISTANCE = {"n_rows": "count(*)", "mean_distance": "avg(distance)"}
 
-    @classmethod
-    def from_map(cls, model: ClusterModel, names: DataFrame) -> "Classifier":
-        """From a table with the ``predicted_class`` of each ``cluster_no``."""
-        by_cluster = dict(names.select("cluster_no", "predicted_class").collect())
-        return cls(model, tuple(by_cluster[no] for no in range(len(model.centres))))
 
-    @classmethod
-    def from_history(cls, model: ClusterModel, history: DataFrame) -> "Classifier":
-        """Name each cluster after the commonest class of the labelled rows that it attracts."""
-        counts = contingency(_assigned(with_class(history), model, "class_name"))
-        return cls.from_map(model, name_clusters(counts, model))
-
-    def verdicts(self, rows: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """Cluster, distance, class and attack flag of each row; all null if it lacks a number."""
-        predicted = f"get({text_array(self.cluster_names)}, int(cluster_no))"
-        return assign_rows(rows, self.model, carry).selectExpr(
-            *map(quoted, carry),
-            "cluster_no",
-            "distance",
-            f"{predicted} as predicted_class",
-            f"{predicted} != '{NORMAL}' as is_attack",
-        )
-
-
-def unseen_categories(live: DataFrame, layout: FeatureLayout, preprocessing: Preprocessing) -> DataFrame:
+def unseen_categories(
+    live: DataFrame, layout: FeatureLayout, preprocessing: Preprocessing
+) -> DataFrame:
     """The category values of a feed that have no slot, and so are encoded as zeros.
 
     Known values are dropped at the scan; only the others are shuffled.
     """
 
-    def unknown(feature: str) -> str:
-        slots = [s for s in preprocessing.slots if s.feature == feature and s.category is not None]
-        known = ", ".join(text_literal(slot.category) for slot in slots)
-        return f"if({quoted(feature)} in ({known}), null, {quoted(feature)})" if slots else quoted(feature)
+    def if_unknown(feature: str) -> str:
+        column = quoted(feature)
+        known = ", ".join(map(text_literal, preprocessing.category_slots(feature)))
+        return f"if({column} in ({known}), null, {column})" if known else column
 
-    values = array_of(map(unknown, layout.categorical), "string")
+    values = f"posexplode({array_of(map(if_unknown, layout.categorical), 'string')})"
     sightings = (
-        live.selectExpr("conn_id", "sensor_id", "received_at", f"posexplode({values}) as (place, category)")
+        live.selectExpr("conn_id", "sensor_id", "received_at", f"{values} as (place, category)")
         .where("category is not null")
         .distinct()
     )
@@ -86,39 +59,77 @@ def unseen_categories(live: DataFrame, layout: FeatureLayout, preprocessing: Pre
     )
 
 
+def feature_drift(live: DataFrame, history: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """The mean of each number and the share of each category, in the history and in a feed.
+
+    Only complete rows count. ``shift`` is the change in standard deviations of the history, and
+    null for what was constant or absent there.
+    """
+    past = history.where(layout.is_complete())
+    present = live.where(layout.is_complete()).selectExpr("conn_id", *map(quoted, layout.names))
+    measuring = [partial(slot_statistics, side, layout) for side in (past, present.distinct())]
+    before, after = (
+        {(slot.feature, slot.category): slot for slot in statistics}
+        for statistics in concurrently(live.sparkSession, measuring)
+    )
+    rows = []
+    for slot in before | after:
+        old, new = (side[slot].mean_value if slot in side else 0.0 for side in (before, after))
+        std_dev = before[slot].std_dev if slot in before else 0.0
+        rows.append((*slot, old, new, (new - old) / std_dev if std_dev else None))
+    schema = "feature string, category string, history_mean double, live_mean double, shift double"
+    return local_frame(live.sparkSession, rows, schema)
+
+
+def _history_by_centre(history: DataFrame, model: ClusterModel) -> str:
+    """An array literal with each centre's share of the history and mean distance in it."""
+    sizes = aggregate(assign_usable_rows(history, model), ["cluster_no"], **_SIZE_AND_DISTANCE)
+    occupied = {row.cluster_no: row for row in sizes.collect()}
+    n_rows = sum(row.n_rows for row in occupied.values())
+
+    def centre(cluster_no: int) -> str:
+        if cluster_no not in occupied:
+            return f"struct({cluster_no}L, 0D, double(null))"
+        share, distance = occupied[cluster_no].n_rows / n_rows, occupied[cluster_no].mean_distance
+        return f"struct({cluster_no}L, {double_literal(share)}, {double_literal(distance)})"
+
+    return f"array({', '.join(map(centre, range(len(model.centres))))})"
+
+
 def cluster_drift(live: DataFrame, history: DataFrame, model: ClusterModel) -> DataFrame:
-    """For each day of a feed and each centre, its share and mean distance, now and in the history."""
-    sizes = {"n_rows": "count(*)", "mean_distance": "avg(distance)"}
-    past = {row.cluster_no: row for row in aggregate(_assigned(history, model), ["cluster_no"], **sizes).collect()}
-    n_past = sum(row.n_rows for row in past.values())
-    clusters = [past.get(no) for no in range(len(model.centres))]
-    shares = array_of((double_literal(c.n_rows / n_past if c else 0) for c in clusters), "double")
-    distances = array_of((double_literal(c.mean_distance) if c else "double(null)" for c in clusters), "double")
-
-    dated = _assigned(live.withColumn("traffic_date", traffic_date()), model, "conn_id", "traffic_date")
+    """For each day of a feed and each centre, its share and mean distance, then and in the past."""
+    dated = live.withColumn("traffic_date", traffic_date())
+    assigned = assign_usable_rows(dated, model, ["conn_id", "traffic_date"])
+    occupied = aggregate(
+        assigned.dropDuplicates(["conn_id"]), ["traffic_date", "cluster_no"], **_SIZE_AND_DISTANCE
+    )
     days = aggregate(
-        aggregate(dated.dropDuplicates(["conn_id"]), ["traffic_date", "cluster_no"], **sizes),
+        occupied,
         ["traffic_date"],
         n_day="sum(n_rows)",
         seen="map_from_entries(collect_list(struct(cluster_no, struct(n_rows, mean_distance))))",
     )
-    return days.selectExpr("*", f"posexplode({shares}) as (place, history_share)").selectExpr(
+    centres = f"inline({_history_by_centre(history, model)})"
+    grid = days.selectExpr("*", f"{centres} as (cluster_no, history_share, history_distance)")
+    return grid.selectExpr(
         "traffic_date",
-        "bigint(place) as cluster_no",
-        "coalesce(seen[place].n_rows, 0) as n_live",
-        "coalesce(seen[place].n_rows, 0) / n_day as live_share",
+        "cluster_no",
+        "coalesce(seen[cluster_no].n_rows, 0) as n_live",
+        "coalesce(seen[cluster_no].n_rows, 0) / n_day as live_share",
         "history_share",
-        "seen[place].mean_distance as live_distance",
-        f"{distances}[place] as history_distance",
+        "seen[cluster_no].mean_distance as live_distance",
+        "history_distance",
     )
 
 
-def alarm_rates(live: DataFrame, reviews: DataFrame, history: DataFrame, model: ClusterModel) -> DataFrame:
+def alarm_rates(
+    live: DataFrame, reviews: DataFrame, history: DataFrame, model: ClusterModel
+) -> DataFrame:
     """For each class that analysts found in a feed, how often the model raised the alarm.
 
     ``is_new`` marks the classes that the history lacks: the real test of an anomaly detector.
     """
-    counts = computed_once(contingency(_assigned(with_class(history), model, "class_name")))
+    counts = computed_once(history_counts(history, model))
     classifier = Classifier.from_map(model, name_clusters(counts, model))
     verdicts = (
         classifier.verdicts(live, ["conn_id"])
@@ -140,17 +151,33 @@ def alarm_rates(live: DataFrame, reviews: DataFrame, history: DataFrame, model:
     )
 
 
-def with_reviewed_classes(history: DataFrame, live: DataFrame, reviews: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """The history and the reviewed part of a feed, each connection once, with ``is_live``.
+def attack_episodes(live: DataFrame, classifier: Classifier, gap_minutes: int = 10) -> DataFrame:
+    """Runs of suspected attacks of one class at one sensor; a longer pause than the gap ends one.
 
-    A connection's ``class_name`` is that of its latest review, else that of its own label.
+    Alerts are counted per minute before they are put in order, so a flood adds no rows to sort.
     """
-    columns = ["conn_id", *map(quoted, layout.names)]
-    reviewed = latest_reviews(with_class(reviews)).selectExpr("conn_id", "class_name as reviewed_class")
-    connections = history.selectExpr(*columns, "label", "false as is_live").unionByName(
-        live.selectExpr(*columns).distinct().selectExpr("*", "string(null) as label", "true as is_live")
+    if gap_minutes < 1:
+        raise ValueError("gap_minutes must be at least 1")
+    timed = live.withColumn("seen_at", F.expr(TRAFFIC_TIME))
+    alerts = classifier.verdicts(timed, ["conn_id", "sensor_id", "seen_at"]).where("is_attack")
+    minute = "struct(date(seen_at), hour(seen_at), minute(seen_at)) as minute"
+    keys = ["sensor_id", "predicted_class"]
+    minutes = aggregate(
+        alerts.dropDuplicates(["conn_id"]).selectExpr("*", minute),
+        [*keys, "minute"],
+        first_seen_at="min(seen_at)",
+        last_seen_at="max(seen_at)",
+        n_connections="count(*)",
+        max_distance="max(distance)",
     )
-    relabelled = connections.join(reviewed, "conn_id", "left").selectExpr(
-        *columns, "coalesce(reviewed_class, label) as label", "is_live"
+    in_order = f"over (partition by {', '.join(keys)} order by first_seen_at)"
+    pause = f"first_seen_at - lag(last_seen_at) {in_order} as pause"
+    episode_no = f"count_if(pause > interval {gap_minutes:d} minutes) {in_order} + 1 as episode_no"
+    return aggregate(
+        minutes.selectExpr("*", pause).selectExpr("*", episode_no),
+        [*keys, "episode_no"],
+        first_seen_at="min(first_seen_at)",
+        last_seen_at="max(last_seen_at)",
+        n_connections="sum(n_connections)",
+        max_distance="max(max_distance)",
     )
-    return with_class(relabelled).drop("label")

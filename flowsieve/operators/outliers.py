@@ -2,11 +2,17 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.operators.frames import aggregate, cached, computed_once, lookup_side
-from flowsieve.operators.ranks import order_statistic, top_per_group
+from flowsieve.frames import aggregate, lookup_side
+from flowsieve.functions.blocks import Block
+from flowsieve.functions.distances import measured
+from flowsieve.models import ClusterModel
+from flowsieve.operators.features import slots_table
+from flowsieve.operators.points import Points
+from flowsieve.operators.ranks import order_statistic, place_at_percent, top_per_group
 
 _SKETCH_ACCURACY = 2_000
 
@@ -20,17 +26,15 @@ def approximate_radii(assigned: DataFrame, percents: Sequence[int] = (50, 90, 99
     """Percentiles of each cluster's distances from one pass, off by at most 0.05 % in rank."""
     levels = ", ".join(f"{percent / 100}D" for percent in percents)
     sketch = f"percentile_approx(distance, array({levels}), {_SKETCH_ACCURACY})"
-    return aggregate(assigned, ["cluster_no"], n_rows="count(*)", radii=sketch).selectExpr(
-        "cluster_no", "n_rows", *(f"radii[{no}] as p{percent}" for no, percent in enumerate(percents))
-    )
+    radii = [f"radii[{place}] as p{percent}" for place, percent in enumerate(percents)]
+    sketched = aggregate(assigned, ["cluster_no"], n_rows="count(*)", radii=sketch)
+    return sketched.selectExpr("cluster_no", "n_rows", *radii)
 
 
 def exact_radii(assigned: DataFrame, percent: int = 99) -> DataFrame:
     """Each cluster's ``radius``: the least distance that ``percent`` of its rows do not exceed."""
-    place = f"(n_rows * {percent:d} + 99) div 100"
-    with cached(assigned.select("cluster_no", "distance")) as distances:
-        found = order_statistic(distances, "cluster_no", ["distance"], place)
-        return computed_once(found.selectExpr("cluster_no", "pivot.distance as radius"))
+    found = order_statistic(assigned, "cluster_no", ["distance"], place_at_percent(percent))
+    return found.selectExpr("cluster_no", "pivot.distance as radius")
 
 
 def beyond_radius(assigned: DataFrame, radii: DataFrame) -> DataFrame:
@@ -38,3 +42,21 @@ def beyond_radius(assigned: DataFrame, radii: DataFrame) -> DataFrame:
     return assigned.join(lookup_side(radii), "cluster_no", "left").where(
         "distance is not null and (radius is null or round(distance, 6) > round(radius, 6))"
     )
+
+
+def explain_distances(points: Points, model: ClusterModel, n_reasons: int = 3) -> DataFrame:
+    """For each point, the slots in which it lies farthest from the centre of its ``cluster_no``.
+
+    One row per point and ``rank_no``, with the slot's meaning and the signed ``gap`` in it.
+    """
+    grouping = model.grouping
+
+    def explain_block(block: Block):
+        centres = grouping.centres[block.columns["cluster_no"].to_numpy()]
+        gaps = measured(block, grouping.measure).vectors - centres
+        widest = np.argsort(-np.abs(gaps).round(6), axis=1, kind="stable")[:, :n_reasons]
+        for rank_no, slots in enumerate(widest.T, start=1):
+            yield np.full(len(gaps), rank_no, "i4"), slots, gaps[np.arange(len(gaps)), slots]
+
+    reasons = points.map_blocks(explain_block, "rank_no int, slot bigint, gap double")
+    return reasons.join(lookup_side(slots_table(reasons.sparkSession, model.preprocessing)), "slot")

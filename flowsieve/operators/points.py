@@ -3,44 +3,43 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import groupby
+from typing import Self
 
 import pyarrow as pa
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from flowsieve.errors import ModelError
+from flowsieve.frames import cached, has_few_splits, spread
 from flowsieve.functions.blocks import HOT_SLOTS, NO_SLOT, NUMBERS, Block, pack, read_blocks
-from flowsieve.functions.sql import array_of, double_literal, is_finite, quoted, text_literal
+from flowsieve.functions.sql import array_of, quoted, text_literal
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import Preprocessing
-from flowsieve.operators.frames import cached
 
 FEATURES = "features"
 
 
 def _layout_in(rows: DataFrame, preprocessing: Preprocessing) -> FeatureLayout:
+    """The features that a preprocessing uses, after checking that the rows have them."""
     types = {field.name: field.dataType for field in rows.schema}
     names = tuple(dict.fromkeys(slot.feature for slot in preprocessing.slots))
     if missing := [name for name in names if name not in types]:
         raise ModelError(f"The rows lack features that the model needs: {', '.join(missing)}")
     numeric = tuple(name for name in names if isinstance(types[name], NumericType))
-    if [slot[:2] for slot in preprocessing.slots[: len(numeric)]] != [(n, None) for n in numeric]:
+    leading = [(slot.feature, slot.category) for slot in preprocessing.slots[: len(numeric)]]
+    if leading != [(name, None) for name in numeric]:
         raise ModelError("The model and the rows disagree on which features are numbers.")
     return FeatureLayout(names, numeric)
 
 
 def _slot_lookup(feature: str, preprocessing: Preprocessing) -> str:
-    pairs = [
-        f"{text_literal(slot.category)}, {slot_no}"
-        for slot_no, slot in enumerate(preprocessing.slots)
-        if slot.feature == feature and slot.category is not None
-    ]
-    return f"coalesce(map({', '.join(pairs)})[{quoted(feature)}], {NO_SLOT})" if pairs else str(NO_SLOT)
+    slots = preprocessing.category_slots(feature)
+    if not slots:
+        return str(NO_SLOT)
+    pairs = ", ".join(f"{text_literal(category)}, {slot}" for category, slot in slots.items())
+    return f"coalesce(map({pairs})[{quoted(feature)}], {NO_SLOT})"
 
 
 @dataclass(frozen=True)
@@ -55,15 +54,18 @@ class Points:
     frame: DataFrame
     preprocessing: Preprocessing
     layout: FeatureLayout
+    is_spread: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, preprocessing: Preprocessing, carry: Sequence[str] = ()) -> "Points":
+    def of(cls, rows: DataFrame, preprocessing: Preprocessing, carry: Sequence[str] = ()) -> Self:
         """Encode a table or a stream, carrying the named columns along."""
         layout = _layout_in(rows, preprocessing)
-        numbers = array_of((f"double({quoted(name)})" for name in layout.numeric), "double")
-        hot_slots = array_of((_slot_lookup(name, preprocessing) for name in layout.categorical), "int")
+        numbers = [f"double({quoted(name)})" for name in layout.numeric]
+        hot_slots = [_slot_lookup(name, preprocessing) for name in layout.categorical]
         frame = rows.selectExpr(
-            *map(quoted, carry), f"{numbers} as {NUMBERS}", f"{hot_slots} as {HOT_SLOTS}"
+            *map(quoted, carry),
+            f"{array_of(numbers, 'double')} as {NUMBERS}",
+            f"{array_of(hot_slots, 'int')} as {HOT_SLOTS}",
         )
         return cls(frame, preprocessing, layout)
 
@@ -72,66 +74,97 @@ class Points:
         """The columns carried along."""
         return [name for name in self.frame.columns if name not in (NUMBERS, HOT_SLOTS)]
 
-    def with_frame(self, frame: DataFrame) -> "Points":
+    def with_frame(self, frame: DataFrame) -> Self:
         """The same encoding on rows derived from these."""
         return replace(self, frame=frame)
 
-    def where(self, condition: Column | str) -> "Points":
+    def with_column(self, name: str, value: Column) -> Self:
+        """The same points carrying one more column."""
+        return self.with_frame(self.frame.withColumn(name, value))
+
+    def extended(self, transform: Callable[[Self], DataFrame]) -> Self:
+        """The points carrying all columns of a step that would otherwise consume them."""
+        kept = self.with_column("_encoded", F.struct(NUMBERS, HOT_SLOTS))
+        return self.with_frame(transform(kept).select("*", "_encoded.*").drop("_encoded"))
+
+    def where(self, condition: Column | str) -> Self:
         """The points whose carried columns meet a condition."""
         return self.with_frame(self.frame.where(condition))
 
-    def carrying(self, *columns: str) -> "Points":
+    def carrying(self, *columns: str) -> Self:
         """The same points with only these of the carried columns."""
         return self.with_frame(self.frame.selectExpr(*map(quoted, columns), NUMBERS, HOT_SLOTS))
 
-    def nonzero(self) -> "Points":
+    def nonzero(self) -> Self:
         """The points that are not all zero and so have a direction."""
-        slots, n_numbers = self.preprocessing.slots, len(self.layout.numeric)
-        silent = [NO_SLOT, *(no for no in range(n_numbers, len(slots)) if not slots[no].std_dev)]
-        tests = [
-            f"{HOT_SLOTS}[{place}] not in ({', '.join(map(str, silent))})"
-            for place in range(len(self.layout.categorical))
-        ]
-        tests += [f"{NUMBERS}[{no}] != 0" for no in range(n_numbers) if slots[no].std_dev]
+        constant = [no for no, slot in enumerate(self.preprocessing.slots) if not slot.std_dev]
+        silent = ", ".join(map(str, [NO_SLOT, *constant]))
+        places = range(len(self.layout.categorical))
+        tests = [f"{HOT_SLOTS}[{place}] not in ({silent})" for place in places]
+        tests += [f"{number} != 0" for number in self._varying_numbers()]
         return self.where(" or ".join(tests) or "false")
 
-    def without_negatives(self) -> "Points":
+    def without_negatives(self) -> Self:
         """The same points with 0 for every negative entry."""
-        raised = f"transform({NUMBERS}, number -> greatest(number, 0))"
-        numbers = F.expr(f"if(array_min({NUMBERS}) < 0, {raised}, {NUMBERS})")
-        return self.with_frame(self.frame.withColumn(NUMBERS, numbers))
+        raised = [f"greatest({NUMBERS}[{no}], 0)" for no in range(len(self.layout.numeric))]
+        return self.with_column(NUMBERS, F.expr(array_of(raised, "double")))
 
     def count_negatives(self) -> int:
         """How many entries of all vectors are below 0."""
-        negatives = f"size(filter({self._scaled_numbers()}, entry -> entry < 0))"
+        numbers = array_of(self._varying_numbers(), "double")
         affected = self.frame.where(f"array_min({NUMBERS}) < 0")
-        return affected.selectExpr(f"coalesce(sum({negatives}), 0)").first()[0]
+        return affected.selectExpr(f"explode({numbers}) as number").where("number < 0").count()
 
-    def packed(self) -> "Points":
-        """The bare vectors in blocks of bytes: the cheapest form to cache and scan many times."""
-        schema = f"n_rows bigint, {NUMBERS} binary, {HOT_SLOTS} binary"
-        return self.with_frame(self.carrying().frame.mapInArrow(pack, schema))
+    def spread(self) -> Self:
+        """The points ready for work that costs far more than their scan, shared among all cores."""
+        return self if self.is_spread else replace(self, frame=spread(self.frame), is_spread=True)
 
     @contextmanager
-    def cached(self) -> Iterator["Points"]:
-        """Keep the encoded rows for several passes."""
-        with cached(self.frame):
+    def reused(self) -> Iterator[Self]:
+        """The points for a few passes.
+
+        A small input is spread and cached. A large one is scanned again instead, because a cache
+        of it would be many times the size of its files and no faster to read.
+        """
+        if self.is_spread or not has_few_splits(self.frame):
             yield self
+            return
+        points = self.spread()
+        with cached(points.frame):
+            yield points
+
+    @contextmanager
+    def packed(self) -> Iterator[Self]:
+        """The bare vectors for many passes, cached as blocks of bytes that need no decoding."""
+        schema = f"n_rows bigint, {NUMBERS} binary, {HOT_SLOTS} binary"
+        bare = self.carrying().spread()
+        with cached(bare.frame.mapInArrow(pack, schema)) as blocks:
+            yield bare.with_frame(blocks)
 
     def map_blocks(
-        self, compute: Callable[[Block], Iterable[Sequence[pa.Array]]], schema: str
+        self, compute: Callable[[Block], Iterable[Sequence[pa.Array]]], schema: str | StructType
     ) -> DataFrame:
-        """The carried columns beside each set of columns that ``compute`` yields for a block."""
-        std_devs = self.preprocessing.std_devs
-        fields = [self.frame.schema[name] for name in self.carried] + StructType.fromDDL(schema).fields
-        names = [field.name for field in fields]
+        """The carried columns beside each set of columns that ``compute`` gives for a block."""
+        added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        result = StructType([*(self.frame.schema[name] for name in self.carried), *added])
+        std_devs, names = self.preprocessing.std_devs, result.names
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in read_blocks(batches, std_devs):
-                for added in compute(block):
-                    yield pa.record_batch([*block.columns.columns, *added], names=names)
+                for columns in compute(block):
+                    yield pa.record_batch([*block.columns.columns, *columns], names=names)
+
+        return self.frame.mapInArrow(run, result.toNullable())
+
+    def vectors(self) -> DataFrame:
+        """The carried columns of complete points with ``features``, for any Spark ML estimator."""
+        schema = StructType([StructField(FEATURES, VectorUDT())])
+        vectors = self.map_blocks(lambda block: [[block.as_ml_vectors()]], schema)
+        return vectors.withMetadata(FEATURES, {"ml_attr": {"num_attrs": self.preprocessing.width}})
 
-        return self.frame.mapInArrow(run, StructType(fields).toNullable())
+    def dense(self) -> DataFrame:
+        """The carried columns with ``features`` as a plain array, null if a number is missing."""
+        return self.map_blocks(lambda block: [[block.as_lists()]], f"{FEATURES} array<double>")
 
     def sparse(self) -> DataFrame:
         """The carried columns with the ``slots`` and ``entries`` of each vector's non-zeros.
@@ -139,65 +172,12 @@ class Points:
         Both are null if a number is missing. ``n_unmatched`` counts the categorical features
         whose value has no slot.
         """
-        factors = array_of(map(double_literal, self._factors()), "double")
-        number_slots = array_of(map(str, range(len(self.layout.numeric))), "int")
-        indicators = f"transform(_matched, slot -> {factors}[slot])"
-        slots = f"filter(concat({number_slots}, _matched), (slot, place) -> _entries[place] != 0)"
-        return (
-            self.frame.selectExpr(
-                "*",
-                f"sort_array(array_remove({HOT_SLOTS}, {NO_SLOT})) as _matched",
-                f"forall({NUMBERS}, number -> {is_finite('number')}) as _complete",
-            )
-            .selectExpr("*", f"concat({self._scaled_numbers()}, {indicators}) as _entries")
-            .selectExpr(
-                *map(quoted, self.carried),
-                f"if(_complete, {slots}, null) as slots",
-                "if(_complete, array_remove(_entries, 0), null) as entries",
-                f"size({HOT_SLOTS}) - size(_matched) as n_unmatched",
-            )
+        n_unmatched = F.size(HOT_SLOTS) - F.size(F.array_remove(HOT_SLOTS, NO_SLOT))
+        vectors = self.with_column("n_unmatched", n_unmatched).map_blocks(
+            lambda block: [block.as_sparse_lists()], "slots array<int>, entries array<double>"
         )
+        return vectors.selectExpr(*map(quoted, self.carried), "slots", "entries", "n_unmatched")
 
-    def vectors(self) -> DataFrame:
-        """The carried columns with the Spark ML vector ``features``, for any estimator."""
-        return self.with_vectors().drop(NUMBERS, HOT_SLOTS)
-
-    def with_vectors(self) -> DataFrame:
-        """:meth:`vectors` with the encoded form kept beside them."""
-        n_numbers = len(self.layout.numeric)
-        size = {"ml_attr": {"num_attrs": n_numbers}}
-        indices = self._category_indices()
-        indicators = [f"{name}_indicators" for name in indices]
-        frame = self.frame.select(
-            "*", array_to_vector(NUMBERS).alias("_number_block", metadata=size), *indices.values()
-        )
-        if indices:
-            # The sizes are in the column metadata, so this fit reads no data. The place that the
-            # encoder drops is the last one, which stands for null and unknown categories.
-            encoder = OneHotEncoder(inputCols=list(indices), outputCols=indicators)
-            frame = encoder.fit(frame).transform(frame)
-        assembler = VectorAssembler(inputCols=["_number_block", *indicators], outputCol="_unscaled")
-        scaler = ElementwiseProduct(
-            scalingVec=Vectors.dense(self._factors()), inputCol="_unscaled", outputCol=FEATURES
-        )
-        scaled = scaler.transform(assembler.transform(frame))
-        return scaled.selectExpr(*map(quoted, self.frame.columns), FEATURES)
-
-    def _factors(self) -> list[float]:
-        return [1 / slot.std_dev if slot.std_dev else 0.0 for slot in self.preprocessing.slots]
-
-    def _scaled_numbers(self) -> str:
-        factors = array_of(map(double_literal, self._factors()[: len(self.layout.numeric)]), "double")
-        return f"zip_with({NUMBERS}, {factors}, (number, factor) -> number * factor)"
-
-    def _category_indices(self) -> dict[str, Column]:
-        """For each run of slots that belong to one feature, the row's place within the run."""
-        indices, first = {}, len(self.layout.numeric)
-        for feature, run in groupby(self.preprocessing.slots[first:], lambda slot: slot.feature):
-            width = len(list(run))
-            slot = f"{HOT_SLOTS}[{self.layout.categorical.index(feature)}]"
-            index = f"if({slot} >= {first} and {slot} < {first + width}, {slot} - {first}, {width})"
-            size = {"ml_attr": {"type": "nominal", "num_vals": width + 1}}
-            indices[f"_from_{first}"] = F.expr(index).alias(f"_from_{first}", metadata=size)
-            first += width
-        return indices
+    def _varying_numbers(self) -> list[str]:
+        slots = self.preprocessing.slots[: len(self.layout.numeric)]
+        return [f"{NUMBERS}[{no}]" for no, slot in enumerate(slots) if slot.std_dev]

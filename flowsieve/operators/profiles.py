@@ -10,14 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import aggregate, local_frame
 from flowsieve.functions.labels import NORMAL, UNKNOWN
 from flowsieve.models import ClusterModel
 from flowsieve.operators.assignment import assign_under_each
-from flowsieve.operators.frames import aggregate, local_frame
+from flowsieve.operators.features import slots_table
 from flowsieve.operators.kmeans import for_every_centre
 from flowsieve.operators.points import Points
 from flowsieve.operators.ranks import top_per_group
 from flowsieve.operators.refinement import measure_pulls
+from flowsieve.operators.splits import IS_TRAIN
 
 
 def over(*keys: str) -> str:
@@ -62,11 +64,12 @@ def with_class_rank(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def class_profiles(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per cluster with ``class_counts``, the list of its classes, largest first."""
     ordered = "sort_array(collect_list(struct(-n_rows as order, class_name, n_rows)))"
+    entry = "struct(entry.class_name as class_name, entry.n_rows as n_rows)"
     return aggregate(
         counts,
         [*by, "cluster_no"],
         n_rows="sum(n_rows)",
-        class_counts=f"transform({ordered}, c -> struct(c.class_name as class_name, c.n_rows as n_rows))",
+        class_counts=f"transform({ordered}, entry -> {entry})",
     )
 
 
@@ -93,8 +96,9 @@ def name_clusters(counts: DataFrame, model: ClusterModel) -> DataFrame:
 
 def with_predicted_class(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to counts by ``split`` the commonest training class of each cluster, or ``unknown``."""
-    leader = f"min(if(split = 'train', struct(-n_rows, class_name), null)) {over(*by, 'cluster_no')}"
-    return counts.selectExpr("*", f"coalesce(({leader}).class_name, '{UNKNOWN}') as predicted_class")
+    candidate = f"if({IS_TRAIN}, struct(-n_rows, class_name), null)"
+    leader = f"(min({candidate}) {over(*by, 'cluster_no')}).class_name"
+    return counts.selectExpr("*", f"coalesce({leader}, '{UNKNOWN}') as predicted_class")
 
 
 def summarise_clusters(assigned: DataFrame, model: ClusterModel) -> DataFrame:
@@ -124,11 +128,7 @@ def marker_features(points: Points, model: ClusterModel, n_markers: int = 5) ->
         [(no, pull.targets[no] - overall) for no in pull.sizes.nonzero()[0]],
         "cluster_no bigint, deviations array<double>",
     ).selectExpr("cluster_no", "posexplode(deviations) as (slot, deviation)")
-    slots = local_frame(
-        spark,
-        [(no, slot.feature, slot.category) for no, slot in enumerate(model.preprocessing.slots)],
-        "slot int, feature string, category string",
-    )
+    slots = slots_table(spark, model.preprocessing)
     order = [F.expr("round(abs(deviation), 6)").desc(), "slot"]
     markers = top_per_group(deviations, ["cluster_no"], order, n_markers).join(slots, "slot")
     return markers.selectExpr(

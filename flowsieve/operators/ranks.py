@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.operators.frames import aggregate, checkpointed, computed_once, if_small, lookup_side
+from flowsieve.frames import aggregate, cached, checkpointed, computed_once, if_small, lookup_side
 
 SORT_LIMIT = 250_000
 _BUCKETS = 4096
@@ -21,38 +21,40 @@ def running_totals(
     summed by a plain window. A large one is cut into ranges that are summed apart and then offset
     by the totals of the ranges before them.
     """
-    group = Window.partitionBy(*within)
+    sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
     small = if_small(frame)
-    if small is not None:
-        so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return small.withColumns(
-            {f"{name}_so_far": F.sum(F.expr(amount)).over(so_far) for name, amount in amounts.items()}
-            | {f"{name}_total": F.sum(F.expr(amount)).over(group) for name, amount in amounts.items()}
-        )
-
-    # Range borders come from a sample, so they are fixed by a checkpoint before they are used twice.
+    if small is None:
+        return _running_totals_by_range(frame, within, order, sums)
+    group = Window.partitionBy(*within)
+    return small.select(
+        "*",
+        *(sums[name].over(group.orderBy(*order)).alias(f"{name}_so_far") for name in sums),
+        *(sums[name].over(group).alias(f"{name}_total") for name in sums),
+    )
+
+
+def _running_totals_by_range(
+    frame: DataFrame, within: Sequence[str], order: Sequence[Column], sums: Mapping[str, Column]
+) -> DataFrame:
+    # Range borders come from a sample, so a checkpoint fixes them before they are used twice.
     ranged = checkpointed(
         frame.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     )
-    keys = [*within, "_range"]
-    offsets = (
-        ranged.groupBy(*keys)
-        .agg(*(F.sum(F.expr(amount)).alias(name) for name, amount in amounts.items()))
-        .select(
-            *keys,
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
-            *(
-                (F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(f"{name}_so_far")
-                for name in amounts
-            ),
-        )
+    keys, group = [*within, "_range"], Window.partitionBy(*within)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy(*keys).agg(*(total.alias(name) for name, total in sums.items()))
+    offsets = per_range.select(
+        *keys,
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_before") for name in sums),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in sums),
     )
     in_range = Window.partitionBy(*keys).orderBy(*order)
-    totals = {
-        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(F.expr(amount)).over(in_range)
-        for name, amount in amounts.items()
-    }
-    return ranged.join(lookup_side(offsets), keys).withColumns(totals).drop("_range")
+    so_far = {name: F.col(f"{name}_before") + sums[name].over(in_range) for name in sums}
+    return ranged.join(lookup_side(offsets), keys).select(
+        *frame.columns,
+        *(so_far[name].alias(f"{name}_so_far") for name in sums),
+        *(f"{name}_total" for name in sums),
+    )
 
 
 def top_per_group(
@@ -77,14 +79,25 @@ def order_statistic(
     some thousandfold per pass, until none holds more than ``sort_limit`` rows or more than one
     value. Only what is left is shuffled and sorted, with equal rows counted first.
     """
-    values = rows.selectExpr(group, f"double({order[0]}) as value", f"struct({', '.join(order)}) as pivot")
-    extents = aggregate(values, [group], n_rows="count(*)", **_BRACKET)
-    brackets = computed_once(extents.selectExpr("*", f"{place} as place"))
-    while not brackets.where(f"n_inside > {sort_limit:d} and low < high").isEmpty():
-        brackets = computed_once(_narrowed(values, brackets, group))
-    inside = _inside(values, brackets, group)
-    counted = aggregate(inside, [group, "n_rows", "place", "pivot"], n_inside="count(*)")
-    return _holding_the_place(counted, group, "pivot").select(group, "n_rows", "pivot")
+    values = rows.selectExpr(
+        group, f"double({order[0]}) as value", f"struct({', '.join(order)}) as pivot"
+    )
+    with cached(values):
+        extents = aggregate(values, [group], n_rows="count(*)", **_BRACKET)
+        brackets = computed_once(extents.selectExpr("*", f"{place} as place"))
+        while not brackets.where(f"n_inside > {sort_limit:d} and low < high").isEmpty():
+            brackets = computed_once(_narrowed(values, brackets, group))
+        inside = _inside(values, brackets, group)
+        counted = aggregate(inside, [group, "n_rows", "place", "pivot"], n_inside="count(*)")
+        found = _holding_the_place(counted, group, "pivot")
+        return computed_once(found.select(group, "n_rows", "pivot"))
+
+
+def place_at_percent(percent: int) -> str:
+    """The ``place`` of the least value that ``percent`` of a group's rows do not exceed."""
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
+    return f"(n_rows * {percent:d} + 99) div 100"
 
 
 def _inside(values: DataFrame, brackets: DataFrame, group: str) -> DataFrame:

@@ -7,11 +7,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from flowsieve.functions.blocks import EUCLIDEAN, directions
+from flowsieve.frames import local_frame
+from flowsieve.functions.distances import EUCLIDEAN, directions
 from flowsieve.functions.moments import Moments
 from flowsieve.models import ClusterModel
 from flowsieve.operators.assignment import check_encoding
-from flowsieve.operators.frames import local_frame
 from flowsieve.operators.moments import cluster_moments
 from flowsieve.operators.points import Points
 
@@ -65,7 +65,10 @@ def update_centres_once(points: Points, model: ClusterModel) -> DataFrame:
     """For each centre: its rows, where one iteration moves it, how far, and its cost before."""
     (pull,) = measure_pulls(points, [model])
     rows = zip(range(len(pull.sizes)), pull.sizes, pull.targets, pull.shifts, pull.costs)
-    schema = "cluster_no bigint, n_rows bigint, new_centre array<double>, shift double, cost_before double"
+    schema = (
+        "cluster_no bigint, n_rows bigint, new_centre array<double>, "
+        "shift double, cost_before double"
+    )
     return local_frame(points.frame.sparkSession, rows, schema)
 
 

@@ -10,11 +10,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import aggregate, computed_once
 from flowsieve.functions.labels import NORMAL
 from flowsieve.functions.sql import array_of, double_literal, quoted
 from flowsieve.models import ClusterModel
 from flowsieve.operators.assignment import assign
-from flowsieve.operators.frames import aggregate, computed_once
 from flowsieve.operators.points import Points
 from flowsieve.operators.ranks import running_totals
 

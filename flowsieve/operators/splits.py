@@ -7,34 +7,35 @@ in every job and on every cluster.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import lookup_side
 from flowsieve.functions.draws import SEED, digest, digest_word, uniform
 from flowsieve.functions.sql import quoted
-from flowsieve.operators.frames import lookup_side
-from flowsieve.operators.ranks import order_statistic
+from flowsieve.operators.ranks import order_statistic, place_at_percent
 
 IS_TRAIN = "split = 'train'"
 IS_VALIDATION = "split = 'validation'"
 IS_TEST = "split = 'test'"
+N_BUCKETS = 10
 
-_BUCKETS = 10
 _COPIES_PER_CHUNK = 1_000
 
 
 def hash_bucket(key: str = "conn_id", word: int = 0, seed: int = SEED) -> Column:
     """One of ten buckets, by eight hex digits of the key's digest. The last one is held out."""
-    return (digest_word(key, word, seed) % _BUCKETS).cast("int")
+    return (digest_word(key, word, seed) % N_BUCKETS).cast("int")
 
 
 def split_by_hash(rows: DataFrame, key: str = "conn_id", seed: int = SEED) -> DataFrame:
     """Add the lasting 90/10 ``split`` that all training and evaluation jobs share."""
-    is_test = hash_bucket(key, 0, seed) == _BUCKETS - 1
+    is_test = hash_bucket(key, 0, seed) == N_BUCKETS - 1
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def hold_out_validation(split_rows: DataFrame, key: str = "conn_id", seed: int = SEED) -> DataFrame:
     """Move a lasting tenth of the training rows to the split ``validation``."""
-    is_held_out = F.expr(IS_TRAIN) & (hash_bucket(key, 1, seed) == _BUCKETS - 1)
-    return split_rows.withColumn("split", F.when(is_held_out, "validation").otherwise(F.col("split")))
+    is_held_out = F.expr(IS_TRAIN) & (hash_bucket(key, 1, seed) == N_BUCKETS - 1)
+    split = F.when(is_held_out, "validation").otherwise(F.col("split"))
+    return split_rows.withColumn("split", split)
 
 
 def split_at_random(
@@ -56,8 +57,10 @@ def split_at_random(
 
 
 def _with_class_pivot(ordered: DataFrame, order: list[str], place: str) -> DataFrame:
-    pivots = order_statistic(ordered, "class_name", order, place).select("class_name", "pivot")
-    return ordered.join(lookup_side(pivots), "class_name").withColumn("_order", F.struct(*order))
+    """Add a row's ``_order``, the ``pivot`` to hold it against and the class size ``n_class``."""
+    pivots = order_statistic(ordered, "class_name", order, place)
+    by_class = lookup_side(pivots).withColumnRenamed("n_rows", "n_class")
+    return ordered.join(by_class, "class_name").withColumn("_order", F.struct(*order))
 
 
 def split_exactly(
@@ -70,7 +73,9 @@ def split_exactly(
     """
     if not 0 <= train_percent < 100:
         raise ValueError("train_percent must be at least 0 and below 100")
-    ordered = classed.withColumns({"_word": digest_word(key, 0, seed), "_digest": digest(key, seed)})
+    ordered = classed.withColumns(
+        {"_word": digest_word(key, 0, seed), "_digest": digest(key, seed)}
+    )
     first_test_place = f"n_rows * {train_percent:d} div 100 + 1"
     return _with_class_pivot(ordered, ["_word", "_digest", key], first_test_place).selectExpr(
         *map(quoted, classed.columns), "if(_order < pivot, 'train', 'test') as split"
@@ -80,13 +85,13 @@ def split_exactly(
 def sample_each_class(
     classed: DataFrame, percent: int = 10, key: str = "conn_id", seed: int = SEED
 ) -> DataFrame:
-    """Draw exactly ``percent`` of each class, rounded up so that no class is lost."""
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be above 0 and at most 100")
+    """Draw exactly ``percent`` of each class, rounded up so that no class is lost.
+
+    Adds ``n_class``, how many rows the class had before.
+    """
     ordered = classed.withColumn("_draw", uniform(key, "sample", seed))
-    last_drawn_place = f"(n_rows * {percent:d} + 99) div 100"
-    drawn = _with_class_pivot(ordered, ["_draw", key], last_drawn_place).where("_order <= pivot")
-    return drawn.selectExpr(*map(quoted, classed.columns))
+    compared = _with_class_pivot(ordered, ["_draw", key], place_at_percent(percent))
+    return compared.where("_order <= pivot").selectExpr(*map(quoted, classed.columns), "n_class")
 
 
 def with_lasting_ids(rows: DataFrame, partitions: int, key: str = "conn_id") -> DataFrame:

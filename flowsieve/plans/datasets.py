@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.errors import InputError
+from flowsieve.frames import aggregate, cached, collect_at_most, computed_once
 from flowsieve.functions.labels import folder_key
 from flowsieve.functions.sql import quoted
 from flowsieve.layout import FeatureLayout
-from flowsieve.operators.frames import aggregate, computed_once
-from flowsieve.operators.labels import class_dictionary, class_names
+from flowsieve.models import MAX_CLASSES
 from flowsieve.operators.splits import sample_each_class, split_at_random
-from flowsieve.sources.data_files import read_lines, sort_lines, write_data_files
+from flowsieve.sources.data_files import accepted_rows, read_lines, sort_lines, write_data_files
 from flowsieve.sources.names import names_lines, read_names, write_names
 from flowsieve.sources.outputs import Output, publish
 
@@ -29,7 +29,8 @@ def export_by_class(classed: DataFrame, output: str) -> DataFrame:
 def select_class(exported: DataFrame, class_name: str) -> DataFrame:
     """The rows of one class of such an export. No other class's files are opened."""
     name = F.lit(class_name)
-    return exported.where((F.col("class_folder") == folder_key(name)) & (F.col("class_name") == name))
+    folder = exported.where(F.col("class_folder") == folder_key(name))
+    return folder.where(F.col("class_name") == name)
 
 
 def store_random_splits(
@@ -47,10 +48,11 @@ class ReducedSet(NamedTuple):
     classes: DataFrame
 
 
-def _fingerprints(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
+def _fingerprints(rows: DataFrame, layout: FeatureLayout, **further: str) -> DataFrame:
     numbers = ", ".join(["0", *map(quoted, layout.numeric)])
     checksum = f"sum(cast(xxhash64({numbers}) as decimal(28)))"
-    return aggregate(rows, ["class_name"], n_kept="count(*)", checksum=checksum)
+    classes = aggregate(rows, ["class_name"], **further, n_kept="count(*)", checksum=checksum)
+    return computed_once(classes)
 
 
 def write_reduced_set(
@@ -62,17 +64,18 @@ def write_reduced_set(
     classes and numbers.
     """
     spark = examples.sparkSession
-    dictionary = computed_once(class_dictionary(examples))
-    sample = sample_each_class(examples, percent)
     reduced = Output(spark, f"{output}/reduced")
     with reduced.next_version(percent=percent) as version:
-        names_path, data_path = (f"{reduced.path_of(version)}/{name}" for name in ("names.txt", "data"))
-        write_names(spark, names_path, names_lines(layout, sorted(class_names(dictionary))))
-        write_data_files(sample, layout, data_path)
+        folder = reduced.path_of(version)
+        names_path, data_path = f"{folder}/names.txt", f"{folder}/data"
+        with cached(sample_each_class(examples, percent)) as sample:
+            drawn = _fingerprints(sample, layout, n_rows="max(n_class)")
+            write_data_files(sample, layout, data_path)
+        classes = collect_at_most(drawn, MAX_CLASSES, "classes")
+        write_names(spark, names_path, names_lines(layout, sorted(c.class_name for c in classes)))
 
         lines = sort_lines(read_lines(spark, data_path), read_names(spark, names_path))
-        found = computed_once(_fingerprints(lines.where("outcome = 'accepted'"), layout))
-        if wrong := _fingerprints(sample, layout).subtract(found).first():
-            raise InputError(f"Rows of class {wrong.class_name!r} do not read back from {data_path}")
-    classes = dictionary.join(found, "class_name").select("class_name", "n_rows", "n_kept")
-    return ReducedSet(names_path, data_path, classes)
+        found = _fingerprints(accepted_rows(lines), layout)
+        if wrong := drawn.join(found, found.columns, "anti").first():
+            raise InputError(f"Class {wrong.class_name!r} does not read back from {data_path}")
+    return ReducedSet(names_path, data_path, drawn.drop("checksum"))

@@ -1,35 +1,43 @@
 """The evaluation job: a saved k-means model side by side with LDA and perceptron baselines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.frames import concurrently, fits_at_a_time, local_frame
 from flowsieve.models import ClusterModel
-from flowsieve.operators.features import fit_preprocessing
-from flowsieve.operators.frames import concurrently, local_frame
 from flowsieve.operators.labels import class_dictionary, class_names
-from flowsieve.operators.metrics import score_clustering
+from flowsieve.operators.metrics import Alignment, score_clustering
 from flowsieve.operators.perceptron import PerceptronSettings
 from flowsieve.operators.points import Points
 from flowsieve.operators.silhouette import model_silhouettes
-from flowsieve.operators.splits import IS_TRAIN
 from flowsieve.operators.topics import TopicSettings
-from flowsieve.plans.baselines import attack_detector_baseline, class_predictor_baseline, topic_baseline
+from flowsieve.plans import baselines
 from flowsieve.plans.ingest import load_examples
+from flowsieve.plans.training import prepare
 from flowsieve.sources.model_store import ModelStore
 from flowsieve.sources.outputs import publish
 
+_BOTH_SPLITS = ("train", "test")
 _CLUSTERING_METRICS = ("silhouette", "auc", "f1_binary", "f1_multi")
 
 
-def evaluate_model(examples: DataFrame, model: ClusterModel) -> DataFrame:
+def evaluate_model(
+    examples: DataFrame, model: ClusterModel, align: Alignment = "majority"
+) -> DataFrame:
     """Silhouette, area under ROC and both F1 scores of a model per split, refitting nothing."""
     points = Points.of(examples, model.preprocessing, ["class_name", "split"])
-    return score_clustering(model_silhouettes(points, [model], per_split=True))
+    return score_clustering(model_silhouettes(points, [model], per_split=True), align)
 
 
-def _report_rows(method: str, scores: DataFrame, splits: tuple[str, ...], metrics: tuple[str, ...]) -> list[tuple]:
-    found = {row.split: row.asDict() for row in scores.collect()}
+def _report_rows(
+    method: str, scores: DataFrame, splits: Sequence[str], metrics: Sequence[str]
+) -> list[tuple]:
+    """One row per split and metric; a split without rows has a size of 0 and no scores."""
+    found = {split: {"n_rows": 0} for split in splits}
+    found |= {row.split: row.asDict() for row in scores.collect()}
     return [
-        (method, split, metric, found.get(split, {}).get("n_rows", 0), found.get(split, {}).get(metric))
+        (method, split, metric, found[split]["n_rows"], found[split].get(metric))
         for split in splits
         for metric in metrics
     ]
@@ -42,34 +50,35 @@ def evaluate(
     models_folder: str,
     selector: str,
     output: str,
+    align: Alignment = "majority",
     perceptron: PerceptronSettings = PerceptronSettings(),
 ) -> DataFrame:
     """The whole evaluation job. The report, also in ``<output>/report``, has one row per score.
 
     ``selector`` names the saved model, which is applied unchanged and gives LDA its k. The three
     baselines share one preprocessing, fitted from the recipe saved with the models, or from the
-    names file if there is none.
+    names file if there is none. ``align`` says how clusters and topics are read as classes.
     """
     store = ModelStore(spark, models_folder)
     model = store.load(selector)
     layout, examples = load_examples(spark, names_path, data_path, output)
-    preprocessing = fit_preprocessing(examples.where(IS_TRAIN), store.load_recipe() or layout)
-    classes = class_names(class_dictionary(examples))
-    with Points.of(examples, preprocessing, ["conn_id", "class_name", "split"]).cached() as points:
+    classes, topics = class_names(class_dictionary(examples)), TopicSettings(model.settings.k)
+    with prepare(examples, store.load_recipe() or layout).reused() as points:
         kmeans, lda, detector, predictor = concurrently(
             spark,
             [
-                lambda: evaluate_model(examples, model),
-                lambda: topic_baseline(points, output, TopicSettings(model.settings.k)).scores,
-                lambda: attack_detector_baseline(points, output, perceptron).scores,
-                lambda: class_predictor_baseline(points, classes, output, perceptron).scores,
+                lambda: evaluate_model(examples, model, align),
+                lambda: baselines.topic_baseline(points, output, topics, align),
+                lambda: baselines.attack_detector_baseline(points, output, perceptron),
+                lambda: baselines.class_predictor_baseline(points, classes, output, perceptron),
             ],
+            fits_at_a_time(spark, examples.count()),
         )
     rows = [
-        *_report_rows("kmeans", kmeans, ("train", "test"), _CLUSTERING_METRICS),
-        *_report_rows("lda", lda, ("train", "test"), _CLUSTERING_METRICS),
-        *_report_rows("mlp", detector, ("test",), ("auc", "f1_binary")),
-        *_report_rows("mlp", predictor, ("test",), ("f1_multi",)),
+        *_report_rows("kmeans", kmeans, _BOTH_SPLITS, _CLUSTERING_METRICS),
+        *_report_rows("lda", lda.scores, _BOTH_SPLITS, _CLUSTERING_METRICS),
+        *_report_rows("mlp", detector.scores, ["test"], ["auc", "f1_binary"]),
+        *_report_rows("mlp", predictor.scores, ["test"], ["f1_multi"]),
     ]
     schema = "method string, split string, metric string, n_rows bigint, score double"
     return publish(local_frame(spark, rows, schema), f"{output}/report")

@@ -4,10 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from flowsieve.frames import computed_once, concurrently
 from flowsieve.functions.labels import is_attack
 from flowsieve.layout import FeatureLayout
-from flowsieve.operators.features import describe_scaling, fit_preprocessing, preprocessing_from, slot_statistics
-from flowsieve.operators.frames import computed_once, concurrently
+from flowsieve.operators.features import (
+    describe_scaling,
+    fit_preprocessing,
+    preprocessing_from,
+    slot_statistics,
+)
 from flowsieve.operators.labels import class_dictionary, with_class, with_class_index
 from flowsieve.operators.points import FEATURES, Points
 from flowsieve.operators.splits import IS_TRAIN, split_by_hash

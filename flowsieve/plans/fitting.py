@@ -6,16 +6,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from flowsieve.functions.blocks import COSINE
+from flowsieve.frames import aggregate, cached, computed_once, local_frame
+from flowsieve.functions.distances import COSINE
 from flowsieve.functions.draws import uniform
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import ClusterModel, KMeansSettings
 from flowsieve.operators.assignment import assign
+from flowsieve.operators.classifier import CLUSTER_NAMES
 from flowsieve.operators.features import fit_preprocessing
-from flowsieve.operators.frames import aggregate, cached, computed_once, local_frame
 from flowsieve.operators.kmeans import fit_each, fit_kmeans, for_every_centre
-from flowsieve.operators.labels import class_dictionary
-from flowsieve.operators.monitoring import with_reviewed_classes
+from flowsieve.operators.labels import class_dictionary, with_reviewed_classes
 from flowsieve.operators.points import Points
 from flowsieve.operators.profiles import contingency, name_clusters
 from flowsieve.operators.refinement import measure_pulls
@@ -41,21 +41,24 @@ def fit_directions(points: Points, k: int = 23) -> DataFrame:
 
     All-zero vectors have no direction; they are counted in the log and left out.
     """
-    with points.carrying().cached() as points:
+    with points.carrying().reused() as points:
         model = fit_kmeans(points, KMeansSettings(k, COSINE))
-        sizes = aggregate(assign(points, model), ["cluster_no"], n_rows="count(*)", cost="sum(cost)")
-        sizes = computed_once(sizes)
+        totals = {"n_rows": "count(*)", "cost": "sum(cost)"}
+        sizes = computed_once(aggregate(assign(points, model), ["cluster_no"], **totals))
     without_direction = sizes.where("cluster_no is null").first()
     log.info("Left out %d all-zero vectors", without_direction.n_rows if without_direction else 0)
     return for_every_centre(sizes, model, n_rows=0, cost=0.0)
 
 
 def fit_with_restarts(
-    points: Points, seeds: Sequence[int], store: ModelStore, settings: KMeansSettings = KMeansSettings()
+    points: Points,
+    seeds: Sequence[int],
+    store: ModelStore,
+    settings: KMeansSettings = KMeansSettings(),
 ) -> DataFrame:
     """Fit once per seed, against a poor local optimum, and save the cheapest model under its k."""
     starts = {f"seed-{seed}": replace(settings, seed=seed) for seed in sorted(seeds)}
-    with points.carrying().cached() as points:
+    with points.carrying().reused() as points:
         models = fit_each(points, starts, parallelism=len(starts))
         pulls = measure_pulls(points, models)
     costs = [pull.costs.sum() for pull in pulls]
@@ -76,7 +79,7 @@ def fit_on_sample(
 ) -> DataFrame:
     """Fit on a random share of points that carry ``conn_id``, then measure the model on all."""
     is_sampled = uniform("conn_id", "sample", settings.seed) < share
-    marked = points.with_frame(points.frame.withColumn("is_sampled", is_sampled)).carrying("is_sampled")
+    marked = points.with_column("is_sampled", is_sampled).carrying("is_sampled")
     model = fit_kmeans(marked.where("is_sampled"), settings)
     sizes = aggregate(
         assign(marked, model),
@@ -107,7 +110,7 @@ def retrain(
         model = fit_kmeans(points, settings)
         counts = computed_once(contingency(assign(points, model), n_live="count_if(is_live)"))
     names = computed_once(name_clusters(counts, model))
-    store.save(model, {"cluster_names": names})
+    store.save(model, {CLUSTER_NAMES: names})
     sizes = aggregate(counts, ["cluster_no"], n_rows="sum(n_rows)", n_live="sum(n_live)")
     clusters = for_every_centre(sizes, model, n_rows=0, n_live=0)
     return clusters.join(names.select("cluster_no", "predicted_class"), "cluster_no")

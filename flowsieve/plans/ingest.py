@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.frames import task_count
 from flowsieve.functions.sql import quoted
 from flowsieve.layout import FeatureLayout
-from flowsieve.operators.frames import spread, task_count
 from flowsieve.operators.splits import split_by_hash, with_lasting_ids
 from flowsieve.sources.data_files import accepted_rows, read_lines, rejected_rows, sort_lines
 from flowsieve.sources.names import read_names
@@ -37,7 +37,7 @@ def ingest_files(spark: SparkSession, names_path: str, data_path: str, output: s
 
 
 def quarantine_lines(lines: DataFrame, layout: FeatureLayout, output: str) -> DataFrame:
-    """Write only the unusable lines, each with its origin and reason, to ``<output>/quarantine``."""
+    """Write only the unusable lines, with their origin and reason, to ``<output>/quarantine``."""
     return publish(rejected_rows(sort_lines(lines, layout), layout), f"{output}/quarantine")
 
 
@@ -54,4 +54,4 @@ def load_examples(
     log.info("Rejected %d lines of %s; see %s/lines", n_rejected, data_path, output)
     content = accepted.selectExpr(*map(quoted, layout.names), "class_name")
     examples = split_by_hash(with_lasting_ids(content, task_count(accepted)))
-    return layout, spread(publish(examples, f"{output}/examples", n_rejected=n_rejected))
+    return layout, publish(examples, f"{output}/examples", n_rejected=n_rejected)

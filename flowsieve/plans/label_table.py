@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.frames import aggregate, cached, lookup_side
 from flowsieve.functions.labels import class_of
-from flowsieve.operators.frames import aggregate, cached, lookup_side
 from flowsieve.operators.labels import latest_reviews, with_class
 from flowsieve.sources.outputs import OutputTable
 
@@ -42,7 +42,8 @@ class LabelTable:
         if self.changes.latest() is None:
             return originals
         latest = "max(struct(reviewed_at, review_id, class_name, origin))"
-        changed = aggregate(self.changes.read(), ["conn_id"], latest=latest).select("conn_id", "latest.*")
+        winners = aggregate(self.changes.read(), ["conn_id"], latest=latest)
+        changed = winners.select("conn_id", "latest.*")
         unchanged = originals.join(changed.select("conn_id"), "conn_id", "anti")
         return unchanged.unionByName(changed.select(*originals.columns))
 

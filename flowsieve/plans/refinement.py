@@ -7,8 +7,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from flowsieve.frames import local_frame
+from flowsieve.functions.distances import EUCLIDEAN
 from flowsieve.models import ClusterModel, KMeansSettings
-from flowsieve.operators.frames import local_frame
 from flowsieve.operators.points import Points
 from flowsieve.operators.refinement import Progress, iterate, measure_pulls
 from flowsieve.operators.silhouette import mean_silhouettes
@@ -26,7 +27,9 @@ def _resume(start: ClusterModel, steps: ModelStore, run_id: str) -> Progress:
     return progress
 
 
-def refine(points: Points, model: ClusterModel, store: ModelStore, name: str | None = None) -> DataFrame:
+def refine(
+    points: Points, model: ClusterModel, store: ModelStore, name: str | None = None
+) -> DataFrame:
     """Iterate a model on current rows until it settles, and save it under a new name.
 
     The centres are saved after every iteration. A run that is started again for the same model
@@ -39,9 +42,10 @@ def refine(points: Points, model: ClusterModel, store: ModelStore, name: str | N
     run_id = f"{run_no}-{origin}"
 
     progress = _resume(start, steps, run_id)
-    with points.packed().cached() as packed:
+    with points.packed() as packed:
         for (progress,) in iterate(packed, [progress]):
-            steps.save(progress.model, run_id=run_id, progress=[progress.n_iterations, progress.settled])
+            reached = [progress.n_iterations, progress.settled]
+            steps.save(progress.model, run_id=run_id, progress=reached)
         (pull,) = measure_pulls(packed, [progress.model])
     store.save(progress.model, refinement_no=run_no, refined_from=model.name)
     return local_frame(
@@ -70,23 +74,21 @@ def compare_iteration_limits(
         for model in models
     ]
     ends: dict[tuple[str, int], Progress] = {}
-    with points.where(IS_TRAIN).packed().cached() as training:
+    with points.where(IS_TRAIN).packed() as training:
         for states in iterate(training, starts):
             for state in states:
                 ends |= {(state.model.name, n): state for n in limits if state.n_iterations <= n}
         stages = {_stage(end): replace(end.model, name=_stage(end)) for end in ends.values()}
         pulls = dict(zip(stages, measure_pulls(training, list(stages.values()))))
-    with points.where(IS_VALIDATION).carrying().cached() as validation:
+    with points.where(IS_VALIDATION).carrying().reused() as validation:
         scores = mean_silhouettes(validation, list(stages.values()))
 
-    trials = local_frame(
-        points.frame.sparkSession,
-        [
-            (name, limit, end.n_iterations, pulls[_stage(end)].costs.sum(), scores[_stage(end)])
-            for (name, limit), end in ends.items()
-        ],
-        "model_name string, max_iter int, n_rounds int, train_cost double, silhouette double",
-    )
+    rows = []
+    for (name, limit), end in ends.items():
+        cost, silhouette = pulls[_stage(end)].costs.sum(), scores[_stage(end), EUCLIDEAN]
+        rows.append((name, limit, end.n_iterations, cost, silhouette))
+    schema = "model_name string, max_iter int, n_rounds int, train_cost double, silhouette double"
+    trials = local_frame(points.frame.sparkSession, rows, schema)
     preference = "partition by model_name order by round(silhouette, 6) desc nulls last, max_iter"
     return trials.selectExpr("*", f"row_number() over ({preference}) = 1 as is_best")
 

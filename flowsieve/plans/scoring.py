@@ -6,12 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsieve.frames import arrow_table, cached, concurrently
 from flowsieve.functions.labels import NORMAL, is_attack
 from flowsieve.models import ClusterModel, KMeansSettings
-from flowsieve.operators.assignment import assign, assign_rows, assign_under_each
-from flowsieve.operators.frames import arrow_table, cached, concurrently
+from flowsieve.operators.assignment import (
+    assign,
+    assign_rows,
+    assign_under_each,
+    assign_usable_rows,
+)
 from flowsieve.operators.kmeans import fit_kmeans
-from flowsieve.operators.outliers import beyond_radius, exact_radii
+from flowsieve.operators.outliers import beyond_radius, exact_radii, explain_distances
 from flowsieve.operators.points import Points
 from flowsieve.operators.profiles import contingency, name_clusters
 from flowsieve.operators.splits import IS_TEST, IS_TRAIN
@@ -43,7 +48,7 @@ def flag_outliers(
 
     How many live connections could not be scored is noted with ``<output>/outliers``.
     """
-    past = assign_rows(history, model).where("cluster_no is not null")
+    past = assign_usable_rows(history, model)
     assigned = assign_rows(live, model, ["conn_id", "sensor_id"]).drop("cost")
     with cached(assigned.dropDuplicates(["conn_id"])) as scored:
         radii, n_unscored = concurrently(
@@ -55,19 +60,34 @@ def flag_outliers(
         return publish(flagged, f"{output}/outliers", n_unscored=n_unscored)
 
 
+def explain_outliers(
+    live: DataFrame, history: DataFrame, model: ClusterModel, percent: int = 99
+) -> DataFrame:
+    """The connections of :func:`flag_outliers`, each with the slots that put it so far out."""
+    radii = exact_radii(assign_usable_rows(history, model), percent)
+    flagged = Points.of(live, model.preprocessing, ["conn_id"]).extended(
+        lambda points: beyond_radius(assign(points, model), radii).dropDuplicates(["conn_id"])
+    )
+    return explain_distances(flagged.carrying("conn_id", "cluster_no"), model)
+
+
 def detect_from_normal_only(
-    points: Points, store: ModelStore, settings: KMeansSettings = KMeansSettings(), percent: int = 99
+    points: Points,
+    store: ModelStore,
+    settings: KMeansSettings = KMeansSettings(),
+    percent: int = 99,
 ) -> DataFrame:
     """Cluster the normal training rows alone and flag the test rows that lie far from them.
 
     The points carry ``conn_id``, ``class_name`` and ``split``. The threshold is the distance that
     ``percent`` of the normal training rows do not exceed; it is saved with the centres.
     """
-    with points.where(f"{IS_TRAIN} and class_name = '{NORMAL}'").carrying().cached() as normal:
+    with points.where(f"{IS_TRAIN} and class_name = '{NORMAL}'").carrying().reused() as normal:
         model = fit_kmeans(normal, settings, NORMAL_ONLY)
         as_one_cluster = assign(normal, model).withColumn("cluster_no", F.lit(0))
         threshold = exact_radii(as_one_cluster, percent).first().radius
-    store.save(model, {"threshold": arrow_table([(percent, threshold)], "percent int, threshold double")})
+    limit = arrow_table([(percent, threshold)], "percent int, threshold double")
+    store.save(model, {"threshold": limit})
     return assign(points.where(IS_TEST), model).select(
         "conn_id",
         is_attack().alias("is_attack"),

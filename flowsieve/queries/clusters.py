@@ -2,24 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.functions.blocks import EUCLIDEAN
 from flowsieve.layout import FeatureLayout
 from flowsieve.operators import profiles
 from flowsieve.operators.assignment import assign_rows
-from flowsieve.operators.points import Points
 from flowsieve.operators.splits import IS_TRAIN
 from flowsieve.plans.scoring import store_assignments, store_cluster_names
 from flowsieve.plans.training import BEST
-from flowsieve.sources.storage import new_run_folder
-from flowsieve.sources.tables import TrafficTables
+from flowsieve.queries.tables import TrafficTables
+from flowsieve.session import new_run_folder
 
 
 def assign_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored cluster of every connection under each saved Euclidean model."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
-    models = [m for m in tables.models.load_all() if m.settings.distance_measure == EUCLIDEAN]
-    points = Points.of(tables.connections, models[0].preprocessing, ["conn_id"])
-    stored = store_assignments(points, models, new_run_folder(spark, "assignments"))
+    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "assignments")
+    points = tables.points(tables.connections, "conn_id").spread()
+    stored = store_assignments(points, tables.euclidean_models, output)
     return stored.selectExpr("conn_id", "model_name", "cluster_no", "cost as sq_distance")
 
 
@@ -41,7 +38,7 @@ def assign_clusters_cosine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_label_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The connections of each class in each cluster, for every saved model and both splits."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
+    tables = TrafficTables(spark, sf_dir)
     counts = profiles.contingency_under_each(tables.examples, tables.models.load_all(), ["split"])
     return profiles.with_shares(counts, ["model_name", "split"])
 
@@ -70,4 +67,4 @@ def cluster_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_marker_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five features in which each cluster differs most from all traffic."""
     tables = TrafficTables(spark, sf_dir)
-    return profiles.marker_features(Points.of(tables.complete, tables.model.preprocessing), tables.model)
+    return profiles.marker_features(tables.points(tables.complete), tables.model)

@@ -1,6 +1,12 @@
 """The queries of :mod:`flowsieve.queries.clusters` in DuckDB SQL."""
 
-from flowsieve.queries.common_sql import IS_COMPLETE, assigned, assigned_under_each, statement, vectors
+from flowsieve.queries.common_sql import (
+    IS_COMPLETE,
+    assigned,
+    assigned_under_each,
+    statement,
+    vectors,
+)
 
 ASSIGN_CLUSTERS = statement(
     assigned_under_each("complete", "distance_measure = 'euclidean'"),
@@ -16,7 +22,8 @@ ASSIGN_CLUSTERS_COSINE = statement(
         SELECT conn_id, cluster_no, list_cosine_similarity(v, centre) AS similarity
         FROM complete_live_vectors, model_centres
         WHERE model_name = 'best' AND list_dot_product(v, v) > 0
-        QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY similarity DESC, cluster_no) = 1)""",
+        QUALIFY row_number() OVER (PARTITION BY conn_id ORDER BY similarity DESC, cluster_no) = 1
+    )""",
     f"""SELECT conn_id, cluster_no, similarity,
                CASE WHEN NOT {IS_COMPLETE} THEN 'bad_numbers'
                     WHEN cluster_no IS NULL THEN 'zero_vector' ELSE 'assigned' END AS outcome
@@ -38,7 +45,8 @@ CLUSTER_PROFILE = statement(
     assigned("examples"),
     """SELECT split, cluster_no, sum(n)::BIGINT AS n_rows,
               list(struct_pack(class_name, n_rows := n) ORDER BY n DESC, class_name) AS class_counts
-       FROM (SELECT split, cluster_no, class_name, count(*) AS n FROM examples_assigned GROUP BY ALL)
+       FROM (SELECT split, cluster_no, class_name, count(*) AS n
+             FROM examples_assigned GROUP BY ALL)
        GROUP BY split, cluster_no""",
 )
 

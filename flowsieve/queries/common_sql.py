@@ -116,7 +116,7 @@ def assigned_under_each(rows: str, condition: str = "list_dot_product(v, v) > 0"
 
 
 def cluster_names(rows: str) -> str:
-    """``cluster_names``: every centre of model 23 with the commonest class of some assigned rows."""
+    """``cluster_names``: each centre of model 23 with the commonest class of its given rows."""
     return f"""
     cluster_names AS (
         SELECT cluster_no,
@@ -127,7 +127,23 @@ def cluster_names(rows: str) -> str:
         WHERE model_name = '23' GROUP BY cluster_no)"""
 
 
-def silhouettes(name: str, rows: str, scope: str = "0", group: str = "cluster_no", v: str = "v") -> str:
+# ``verdicts``: each live connection judged by model 23 with its clusters named after the history.
+VERDICTS = (
+    assigned("examples"),
+    assigned("complete_live"),
+    cluster_names("examples_assigned"),
+    """verdicts AS (
+        SELECT conn_id, live.sensor_id, cluster_no, distance, predicted_class,
+               predicted_class != 'normal' AS is_attack,
+               coalesce(live.started_at, live.received_at) AS seen_at
+        FROM live LEFT JOIN complete_live_assigned USING (conn_id)
+        LEFT JOIN cluster_names USING (cluster_no))""",
+)
+
+
+def silhouettes(
+    name: str, rows: str, scope: str = "0", group: str = "cluster_no", v: str = "v"
+) -> str:
     """``<name>``: each row's ``silhouette`` and ``neighbour`` among the rows of its ``scope``."""
     return f"""
     {name}_rows AS MATERIALIZED (
@@ -148,7 +164,8 @@ def silhouettes(name: str, rows: str, scope: str = "0", group: str = "cluster_no
         FROM (SELECT conn_id, scope, own,
                      max(gap * n / nullif(n - 1, 0)) FILTER (own = other) AS a,
                      min(struct_pack(gap, other)) FILTER (own != other) AS b
-              FROM (SELECT conn_id, scope, own, other, n, list_distance(x, mean) ** 2 + spread AS gap
+              FROM (SELECT conn_id, scope, own, other, n,
+                           list_distance(x, mean) ** 2 + spread AS gap
                     FROM {name}_rows JOIN {name}_groups USING (scope))
               GROUP BY ALL))"""
 
@@ -174,7 +191,8 @@ def weighted_f1(name: str, rows: str, keys: str, truth: str, guess: str) -> str:
 def _number(place: int) -> str:
     decimal = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast(fields[{place}] AS DOUBLE)"
-    return f"if(regexp_full_match(fields[{place}], '{decimal}') AND isfinite({value}), {value}, NULL)"
+    is_decimal = f"regexp_full_match(fields[{place}], '{decimal}')"
+    return f"if({is_decimal} AND isfinite({value}), {value}, NULL)"
 
 
 _TYPED_FIELDS = ", ".join(

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import monitoring, outliers, roc
 from flowsieve.operators.assignment import assign_rows
-from flowsieve.operators.points import Points
-from flowsieve.plans.scoring import detect_from_normal_only, flag_outliers
+from flowsieve.plans import scoring
+from flowsieve.queries.tables import TrafficTables
+from flowsieve.session import new_run_folder
 from flowsieve.sources.model_store import ModelStore
-from flowsieve.sources.storage import new_run_folder
-from flowsieve.sources.tables import TrafficTables
 
 
 def _distances_from_normal(spark: SparkSession, sf_dir: str, *carry: str) -> DataFrame:
     tables = TrafficTables(spark, sf_dir)
-    points = Points.of(tables.examples, tables.model.preprocessing, [*carry, "class_name"])
+    points = tables.points(tables.examples, *carry, "class_name")
     return roc.distance_from_normal(points, tables.model)
 
 
@@ -48,16 +47,22 @@ def approx_cluster_radii(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distance_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live connections farther from their centre than 99 % of that cluster's past traffic."""
+    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "outliers")
+    return scoring.flag_outliers(tables.live, tables.connections, tables.model, output)
+
+
+def explain_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each such outlier, the three features in which it lies farthest from its centre."""
     tables = TrafficTables(spark, sf_dir)
-    return flag_outliers(tables.live, tables.connections, tables.model, new_run_folder(spark, "outliers"))
+    reasons = scoring.explain_outliers(tables.live, tables.connections, tables.model)
+    return reasons.select("conn_id", "cluster_no", "rank_no", "slot", "feature", "category", "gap")
 
 
 def normal_only_detector(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn clusters from normal traffic alone, and flag the test rows that lie far from them."""
-    tables = TrafficTables(spark, sf_dir)
-    carry = ["conn_id", "class_name", "split"]
-    points = Points.of(tables.examples, tables.models.load_preprocessing(), carry)
-    return detect_from_normal_only(points, ModelStore(spark, new_run_folder(spark, "models")))
+    tables, store = TrafficTables(spark, sf_dir), ModelStore(spark, new_run_folder(spark, "models"))
+    points = tables.points(tables.examples, "conn_id", "class_name", "split")
+    return scoring.detect_from_normal_only(points, store)
 
 
 def cluster_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,3 +75,15 @@ def new_class_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often the saved model raises the alarm for each reviewed class, new ones marked."""
     tables = TrafficTables(spark, sf_dir)
     return monitoring.alarm_rates(tables.live, tables.reviews, tables.connections, tables.model)
+
+
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each number and category of the live traffic has moved from the history."""
+    tables = TrafficTables(spark, sf_dir)
+    return monitoring.feature_drift(tables.live, tables.connections, tables.layout)
+
+
+def attack_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Suspected live attacks merged into episodes per sensor, so that a flood is one alert."""
+    tables = TrafficTables(spark, sf_dir)
+    return monitoring.attack_episodes(tables.live, tables.classifier)

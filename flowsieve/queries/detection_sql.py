@@ -1,6 +1,6 @@
 """The exact queries of :mod:`flowsieve.queries.detection` in DuckDB SQL."""
 
-from flowsieve.queries.common_sql import assigned, cluster_names, statement
+from flowsieve.queries.common_sql import VERDICTS, assigned, cluster_names, fitted_slots, statement
 
 _DISTANCES_FROM_NORMAL = (
     assigned("examples"),
@@ -16,7 +16,8 @@ _DISTANCES_FROM_NORMAL = (
 
 DISTANCE_ROC_CURVE = statement(
     *_DISTANCES_FROM_NORMAL,
-    """SELECT *, sum(n_attack) OVER falling / nullif(sum(n_attack) OVER (), 0) AS true_positive_rate,
+    """SELECT *,
+              sum(n_attack) OVER falling / nullif(sum(n_attack) OVER (), 0) AS true_positive_rate,
               sum(n_normal) OVER falling / nullif(sum(n_normal) OVER (), 0) AS false_positive_rate
        FROM (SELECT round(score * 1000)::BIGINT AS threshold_milli,
                     count(*) FILTER (attack) AS n_attack, count(*) FILTER (NOT attack) AS n_normal
@@ -47,15 +48,32 @@ FARTHEST_CONNECTIONS = statement(
        FROM complete_assigned QUALIFY rank_no <= 10""",
 )
 
-DISTANCE_OUTLIERS = statement(
+_OUTLIERS = (
     assigned("complete"),
     assigned("complete_live"),
     """radii AS (
         SELECT cluster_no, list(distance ORDER BY distance)[(99 * count(*) + 99) // 100] AS radius
         FROM complete_assigned GROUP BY cluster_no)""",
-    """SELECT conn_id, sensor_id, cluster_no, distance, radius
-       FROM complete_live_assigned LEFT JOIN radii USING (cluster_no)
-       WHERE radius IS NULL OR round(distance, 6) > round(radius, 6)""",
+    """outliers AS (
+        SELECT * FROM complete_live_assigned LEFT JOIN radii USING (cluster_no)
+        WHERE radius IS NULL OR round(distance, 6) > round(radius, 6))""",
+)
+
+DISTANCE_OUTLIERS = statement(
+    *_OUTLIERS, "SELECT conn_id, sensor_id, cluster_no, distance, radius FROM outliers"
+)
+
+EXPLAIN_OUTLIERS = statement(
+    *_OUTLIERS,
+    """gaps AS (
+        SELECT conn_id, cluster_no, slot, feature, category, v[slot + 1] - centre[slot + 1] AS gap
+        FROM outliers JOIN model_centres USING (cluster_no), model_slots
+        WHERE model_name = '23')""",
+    """SELECT conn_id, cluster_no,
+              row_number() OVER (PARTITION BY conn_id
+                                 ORDER BY round(abs(gap), 6) DESC, slot)::INTEGER AS rank_no,
+              slot, feature, category, gap
+       FROM gaps QUALIFY rank_no <= 3""",
 )
 
 CLUSTER_DRIFT = statement(
@@ -89,3 +107,28 @@ NEW_CLASS_DETECTION = statement(
        FROM complete_live_assigned JOIN cluster_names USING (cluster_no)
        JOIN latest_reviews USING (conn_id) GROUP BY class_name""",
 )
+
+FEATURE_DRIFT = f"""
+WITH past AS ({statement(fitted_slots("complete"), "FROM fitted_slots")}),
+     present AS ({statement(fitted_slots("complete_live"), "FROM fitted_slots")})
+SELECT coalesce(past.feature, present.feature) AS feature,
+       coalesce(past.category, present.category) AS category,
+       coalesce(past.mean_value, 0) AS history_mean, coalesce(present.mean_value, 0) AS live_mean,
+       (live_mean - history_mean) / nullif(past.std_dev, 0) AS shift
+FROM past FULL JOIN present
+    ON past.feature = present.feature AND past.category IS NOT DISTINCT FROM present.category
+"""
+
+ATTACK_EPISODES = statement(
+    *VERDICTS,
+    """alerts AS (
+        SELECT *, seen_at - lag(seen_at) OVER (PARTITION BY sensor_id, predicted_class
+                                               ORDER BY seen_at) AS pause
+        FROM verdicts WHERE is_attack)""",
+    """SELECT sensor_id, predicted_class, episode_no, min(seen_at) AS first_seen_at,
+              max(seen_at) AS last_seen_at, count(*) AS n_connections, max(distance) AS max_distance
+       FROM (SELECT *, 1 + count(*) FILTER (pause > INTERVAL 10 MINUTES) OVER (
+                 PARTITION BY sensor_id, predicted_class ORDER BY seen_at) AS episode_no
+             FROM alerts)
+       GROUP BY ALL""",
+)

@@ -6,15 +6,16 @@ from flowsieve.operators import metrics
 from flowsieve.operators.assignment import assign_rows
 from flowsieve.operators.kmeans import describe_models
 from flowsieve.operators.profiles import contingency, contingency_under_each, with_predicted_class
-from flowsieve.operators.splits import IS_TEST
+from flowsieve.operators.splits import IS_TEST, N_BUCKETS, hash_bucket
 from flowsieve.plans.evaluation import evaluate, evaluate_model
-from flowsieve.sources.storage import new_run_folder
-from flowsieve.sources.tables import MODEL_IN_USE, TrafficTables
+from flowsieve.queries.tables import MODEL_IN_USE, TrafficTables
+from flowsieve.session import new_run_folder
 
 
 def _counts_by_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = TrafficTables(spark, sf_dir)
-    return contingency(assign_rows(tables.examples, tables.model, ["split", "class_name"]), ["split"])
+    assigned = assign_rows(tables.examples, tables.model, ["split", "class_name"])
+    return contingency(assigned, ["split"])
 
 
 def evaluate_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,12 +33,14 @@ def evaluate_saved_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which classes the saved model mistakes for which on the test rows."""
-    return metrics.confusion_matrix(with_predicted_class(_counts_by_split(spark, sf_dir)).where(IS_TEST))
+    counts = with_predicted_class(_counts_by_split(spark, sf_dir))
+    return metrics.confusion_matrix(counts.where(IS_TEST))
 
 
 def per_class_f1(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Precision, recall and F1 per class and split, exposing what the weighted average hides."""
-    return metrics.per_class_scores(with_predicted_class(_counts_by_split(spark, sf_dir)), ["split"])
+    counts = with_predicted_class(_counts_by_split(spark, sf_dir))
+    return metrics.per_class_scores(counts, ["split"])
 
 
 def literal_index_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def literal_index_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All saved models ranked by how well their clusters predict the classes of test rows."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
+    tables = TrafficTables(spark, sf_dir)
     models = tables.models.load_all()
     counts = contingency_under_each(tables.examples, models, ["split"])
     return metrics.rank_models(counts, describe_models(spark, models))
@@ -55,6 +58,22 @@ def compare_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def clustering_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each saved model's clusters agree with the classes, without matching the two."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
+    tables = TrafficTables(spark, sf_dir)
     counts = contingency_under_each(tables.examples, tables.models.load_all())
     return metrics.agreement_scores(counts, ["model_name"])
+
+
+def evaluate_on_novel_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved model's test scores on truly unseen rows, beside those on repeats of training."""
+    tables = TrafficTables(spark, sf_dir)
+    rows = tables.examples.withColumn("pattern", tables.layout.pattern_key())
+    assigned = assign_rows(rows, tables.model, ["pattern", "split", "class_name"])
+    return metrics.scores_by_novelty(assigned)
+
+
+def cross_validate_cluster_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved model's scores on each of ten folds, which show how much one split is chance."""
+    tables = TrafficTables(spark, sf_dir)
+    rows = tables.examples.withColumn("bucket_no", hash_bucket())
+    assigned = assign_rows(rows, tables.model, ["bucket_no", "class_name"])
+    return metrics.cross_validated_scores(contingency(assigned, ["bucket_no"]), N_BUCKETS)

@@ -1,6 +1,8 @@
 """The exact queries of :mod:`flowsieve.queries.evaluation` in DuckDB SQL."""
 
 from flowsieve.queries.common_sql import (
+    BUCKET,
+    FEATURES,
     assigned,
     assigned_under_each,
     class_tallies,
@@ -14,11 +16,22 @@ _PREDICTED = (
     assigned("examples"),
     cluster_names("examples_assigned WHERE split = 'train'"),
     """predicted AS (
-        SELECT split, class_name, predicted_class, class_name != 'normal' AS attack,
-               predicted_class != 'normal' AS alarm
+        SELECT *, class_name != 'normal' AS attack, predicted_class != 'normal' AS alarm
         FROM examples_assigned JOIN cluster_names USING (cluster_no))""",
 )
 
+
+def _scores_of_tested(key: str) -> str:
+    return f"""
+    FROM (SELECT {key}, count(*) AS n_rows,
+                 avg((class_name = predicted_class)::INTEGER) AS accuracy,
+                 (avg(alarm::INTEGER) FILTER (attack)
+                  + avg((NOT alarm)::INTEGER) FILTER (NOT attack)) / 2 AS auc
+          FROM tested GROUP BY {key})
+    JOIN {weighted_f1("f1_binary", "tested", key, "attack", "alarm")} USING ({key})
+    JOIN {weighted_f1("f1_multi", "tested", key, "class_name", "predicted_class")} USING ({key})"""
+
+
 EVALUATE_SAVED_KMEANS = statement(
     *_PREDICTED,
     silhouettes("scored", "examples_assigned", "split"),
@@ -62,8 +75,8 @@ LITERAL_INDEX_METRICS = statement(
         FROM examples GROUP BY class_name)""",
     """flagged AS (
         SELECT split, cluster_no, class_index,
-               if(cluster_no = (SELECT class_index FROM dictionary WHERE class_name = 'normal'), 0, 1)
-                   AS flag
+               if(cluster_no = (SELECT class_index FROM dictionary WHERE class_name = 'normal'),
+                  0, 1) AS flag
         FROM examples_assigned JOIN dictionary USING (class_name))""",
     f"""SELECT split, n_rows, auc, f1_gross, f1_multi
         FROM (SELECT split, count(*) AS n_rows,
@@ -87,8 +100,8 @@ COMPARE_SAVED_MODELS = statement(
         FROM each_assigned LEFT JOIN leaders USING (model_name, cluster_no))""",
     "tested AS (SELECT * FROM predicted WHERE split = 'test')",
     f"""SELECT model_name, n_occupied, train_purity, test_accuracy, test_f1,
-               row_number() OVER (ORDER BY round(test_f1, 6) DESC NULLS LAST, k, model_name)::INTEGER
-                   AS rank_no
+               row_number() OVER (ORDER BY round(test_f1, 6) DESC NULLS LAST,
+                                           k, model_name)::INTEGER AS rank_no
         FROM (SELECT model_name, count(DISTINCT cluster_no) FILTER (split = 'train') AS n_occupied,
                      avg((class_name = guess)::INTEGER) FILTER (split = 'train') AS train_purity,
                      avg((class_name = guess)::INTEGER) FILTER (split = 'test') AS test_accuracy
@@ -118,3 +131,27 @@ CLUSTERING_AGREEMENT = statement(
               information / nullif(of_clusters, 0) AS completeness
        FROM totals""",
 )
+
+EVALUATE_ON_NOVEL_ROWS = statement(
+    *_PREDICTED,
+    f"""tested AS (
+        SELECT *, bool_and(split = 'test') OVER (PARTITION BY {", ".join(FEATURES)}) AS is_novel
+        FROM predicted QUALIFY split = 'test')""",
+    _scores_of_tested("is_novel"),
+)
+
+CROSS_VALIDATE_CLUSTER_NAMES = statement(
+    assigned("examples"),
+    f"folded AS (SELECT {BUCKET} AS fold_no, cluster_no, class_name FROM examples_assigned)",
+    """leaders AS (
+        SELECT held_out AS fold_no, cluster_no,
+               first(class_name ORDER BY n DESC, class_name) AS leader
+        FROM (SELECT held_out, cluster_no, class_name, count(*) AS n
+              FROM folded, range(10) folds(held_out) WHERE fold_no != held_out GROUP BY ALL)
+        GROUP BY held_out, cluster_no)""",
+    """tested AS (
+        SELECT fold_no, class_name, coalesce(leader, 'unknown') AS predicted_class,
+               class_name != 'normal' AS attack, predicted_class != 'normal' AS alarm
+        FROM folded LEFT JOIN leaders USING (fold_no, cluster_no))""",
+    _scores_of_tested("fold_no"),
+)

@@ -2,23 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.operators.exploration import class_statistics, distinct_patterns, feature_quality
-from flowsieve.sources.tables import TrafficTables
+from flowsieve.operators import exploration
+from flowsieve.queries.tables import TrafficTables
+
+
+def table_shape(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and columns of the history, and how many of its rows training can use."""
+    tables = TrafficTables(spark, sf_dir)
+    return exploration.table_shape(tables.connections, tables.layout)
 
 
 def feature_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, non-finite and negative values, range and constancy of every feature."""
     tables = TrafficTables(spark, sf_dir)
-    return feature_quality(tables.connections, tables.layout)
+    return exploration.feature_quality(tables.connections, tables.layout)
 
 
 def class_feature_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean, spread and range of every number in every class."""
     tables = TrafficTables(spark, sf_dir)
-    return class_statistics(tables.classed, tables.layout)
+    return exploration.class_statistics(tables.classed, tables.layout)
 
 
 def approx_distinct_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many different feature rows each class has, which limits its clusters."""
     tables = TrafficTables(spark, sf_dir)
-    return distinct_patterns(tables.classed, tables.layout)
+    return exploration.distinct_patterns(tables.classed, tables.layout)
+
+
+def label_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of each class that have equals in another class, which no model can tell apart."""
+    tables = TrafficTables(spark, sf_dir)
+    return exploration.label_conflicts(tables.classed, tables.layout)

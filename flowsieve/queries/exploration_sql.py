@@ -1,6 +1,6 @@
 """The exact queries of :mod:`flowsieve.queries.exploration` in DuckDB SQL."""
 
-from flowsieve.queries.common_sql import CATEGORICAL, NUMBERS, statement, unpivoted
+from flowsieve.queries.common_sql import CATEGORICAL, FEATURES, NUMBERS, statement, unpivoted
 
 FEATURE_QUALITY_REPORT = f"""
 SELECT feature, 'numeric' AS field_role, count(*) AS n_rows,
@@ -27,3 +27,23 @@ CLASS_FEATURE_STATISTICS = statement(
               min(x) AS min_value, max(x) AS max_value
        FROM finite GROUP BY class_name, feature""",
 )
+
+TABLE_SHAPE = statement(
+    f"""SELECT (SELECT count(*) FROM connections) AS n_rows,
+               (SELECT count(*) FROM (DESCRIBE connections))::INTEGER AS n_columns,
+               {len(FEATURES)} AS n_features, (SELECT count(*) FROM classed) AS n_classed,
+               (SELECT count(*) FROM complete) AS n_complete,
+               (SELECT count(*) FROM examples) AS n_usable"""
+)
+
+LABEL_CONFLICTS = statement(
+    f"""votes AS (
+        SELECT class_name, count(*) AS n, count(*) OVER equal_rows AS n_classes,
+               row_number() OVER (equal_rows ORDER BY count(*) DESC, class_name) AS rank_no
+        FROM classed GROUP BY class_name, {", ".join(FEATURES)}
+        WINDOW equal_rows AS (PARTITION BY {", ".join(FEATURES)}))""",
+    """SELECT class_name, sum(n)::BIGINT AS n_rows,
+              sum(if(n_classes > 1, n, 0))::BIGINT AS n_contested,
+              sum(if(rank_no > 1, n, 0))::BIGINT AS n_outvoted
+       FROM votes GROUP BY class_name""",
+)

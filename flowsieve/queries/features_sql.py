@@ -51,7 +51,8 @@ PREPARE_FEATURE_TABLE = statement(
     """SELECT conn_id, split, class_index, class_name != 'normal' AS is_attack, v AS features
        FROM examples_vectors JOIN (
            SELECT class_name,
-                  (row_number() OVER (ORDER BY count(*) DESC, class_name) - 1)::INTEGER AS class_index
+                  (row_number() OVER (ORDER BY count(*) DESC, class_name) - 1)::INTEGER
+                      AS class_index
            FROM examples GROUP BY class_name
        ) USING (class_name)""",
 )
@@ -65,8 +66,8 @@ APPLY_SAVED_PREPROCESSING = statement(
     vectors("live"),
     _LIVE_CATEGORIES,
     f"""SELECT conn_id,
-               if({IS_COMPLETE}, list_filter(range(len(v)), lambda s: v[s + 1] != 0)::INTEGER[], NULL)
-                   AS slots,
+               if({IS_COMPLETE}, list_filter(range(len(v)), lambda s: v[s + 1] != 0)::INTEGER[],
+                  NULL) AS slots,
                if({IS_COMPLETE}, list_filter(v, lambda entry: entry != 0), NULL) AS entries,
                n_unmatched
         FROM live_vectors JOIN (

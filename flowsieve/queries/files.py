@@ -2,32 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.layout import FeatureLayout
+from flowsieve.frames import aggregate
 from flowsieve.operators.exploration import file_shapes
-from flowsieve.operators.frames import aggregate, spread
 from flowsieve.plans.datasets import export_by_class, write_reduced_set
 from flowsieve.plans.ingest import ingest_files, quarantine_lines
+from flowsieve.queries.tables import TrafficTables
+from flowsieve.session import new_run_folder
 from flowsieve.sources.data_files import read_data_files
 from flowsieve.sources.names import describe_fields, parse_names, read_names
-from flowsieve.sources.replay import lay_out_names, stored_names, with_file_id
-from flowsieve.sources.storage import new_run_folder
-from flowsieve.sources.tables import TrafficTables
-
-
-def _declared_layout(tables: TrafficTables) -> FeatureLayout:
-    return parse_names(stored_names(tables.read("feature_names")))
+from flowsieve.sources.replay import with_file_id
 
 
 def schema_from_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields of a data line, with their types and roles, as the names file declares them."""
-    stored = TrafficTables(spark, sf_dir).read("feature_names")
-    names_path = lay_out_names(stored, new_run_folder(spark, "names"))
+    names_path = TrafficTables(spark, sf_dir).lay_out_names(new_run_folder(spark, "names"))
     return describe_fields(spark, read_names(spark, names_path))
 
 
 def read_files_permissive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every non-blank line as a typed row, with nulls for what cannot be read."""
-    names_path, data_path = TrafficTables(spark, sf_dir).lay_out_files(new_run_folder(spark, "files"))
+    folder = new_run_folder(spark, "files")
+    names_path, data_path = TrafficTables(spark, sf_dir).lay_out_files(folder)
     return with_file_id(read_data_files(spark, data_path, read_names(spark, names_path)))
 
 
@@ -40,15 +35,15 @@ def ingest_connection_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every unusable line with its place and the reason, so that the source can be repaired."""
-    tables = TrafficTables(spark, sf_dir)
-    lines = spread(tables.read("connection_lines"))
-    return quarantine_lines(lines, _declared_layout(tables), new_run_folder(spark, "quarantine"))
+    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "quarantine")
+    layout = parse_names(tables.names_lines)
+    return quarantine_lines(tables.read("connection_lines"), layout, output)
 
 
 def file_shape_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows and fields of each data file against the width that the names file declares."""
     tables = TrafficTables(spark, sf_dir)
-    return file_shapes(tables.read("connection_lines"), _declared_layout(tables), file="file_id")
+    return file_shapes(tables.read("connection_lines"), parse_names(tables.names_lines), "file_id")
 
 
 def export_class_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,4 +63,4 @@ def reduced_data_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a tenth of every class as raw files, and count the lines kept of each."""
     tables = TrafficTables(spark, sf_dir)
     output = new_run_folder(spark, "reduced")
-    return write_reduced_set(tables.examples, _declared_layout(tables), output).classes
+    return write_reduced_set(tables.examples, parse_names(tables.names_lines), output).classes

@@ -41,7 +41,8 @@ FILE_SHAPE_REPORT = statement(
         SELECT (count(*) + 1)::INTEGER AS n_columns FROM feature_names
         WHERE contains(line_text, ':') AND line_no > (SELECT min(line_no) FROM feature_names))""",
     """SELECT file_id, count(*) AS n_lines, count(*) - count(n_fields) AS n_blank,
-              count(n_fields) AS n_rows, n_columns, count(*) FILTER (n_fields = n_columns) AS n_full,
+              count(n_fields) AS n_rows, n_columns,
+              count(*) FILTER (n_fields = n_columns) AS n_full,
               min(n_fields) AS min_fields, max(n_fields) AS max_fields
        FROM connection_lines LEFT JOIN parsed USING (file_id, line_no), declared
        GROUP BY file_id, n_columns""",

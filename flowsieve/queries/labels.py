@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import labels
 from flowsieve.plans.label_table import LabelTable
+from flowsieve.queries.tables import TrafficTables
+from flowsieve.session import new_run_folder
 from flowsieve.sources.replay import deliveries
-from flowsieve.sources.storage import new_run_folder
-from flowsieve.sources.tables import TrafficTables
 
 
 def label_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:

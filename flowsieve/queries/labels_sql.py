@@ -17,7 +17,8 @@ LABEL_DISTRIBUTION = statement(
 
 ENCODE_LABELS = statement(
     _DICTIONARY,
-    f"""SELECT review_id, class_name, class_index, (class_name != 'normal')::INTEGER AS binary_label,
+    f"""SELECT review_id, class_name, class_index,
+               (class_name != 'normal')::INTEGER AS binary_label,
                CASE WHEN class_name IS NULL THEN 'no_class'
                     WHEN class_index IS NULL THEN 'unseen' ELSE 'known' END AS outcome
         FROM (SELECT DISTINCT review_id, {CLASS_NAME} AS class_name FROM label_reviews)

@@ -6,12 +6,11 @@ from flowsieve.operators import silhouette
 from flowsieve.operators.features import fit_preprocessing
 from flowsieve.operators.labels import class_dictionary
 from flowsieve.operators.points import Points
-from flowsieve.sources.tables import TrafficTables
+from flowsieve.queries.tables import TrafficTables
 
 
 def _under_model_in_use(tables: TrafficTables, *carry: str) -> DataFrame:
-    points = Points.of(tables.complete, tables.model.preprocessing, carry)
-    return silhouette.model_silhouettes(points, [tables.model])
+    return silhouette.model_silhouettes(tables.points(tables.complete, *carry), [tables.model])
 
 
 def silhouette_per_connection(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,15 +27,16 @@ def silhouette_by_cluster(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silhouette_by_measure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every saved model's mean silhouette by squared Euclidean and by cosine distance."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
+    tables = TrafficTables(spark, sf_dir)
     models = tables.models.load_all()
-    return silhouette.silhouettes_by_measure(Points.of(tables.complete, models[0].preprocessing), models)
+    return silhouette.silhouettes_by_measure(tables.points(tables.complete), models)
 
 
 def silhouette_of_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the true classes separate at all: the yardstick for any clustering."""
     tables = TrafficTables(spark, sf_dir)
-    points = Points.of(tables.examples, fit_preprocessing(tables.examples, tables.layout), ["class_name"])
+    preprocessing = fit_preprocessing(tables.examples, tables.layout)
+    points = Points.of(tables.examples, preprocessing, ["class_name"])
     scored = silhouette.class_silhouettes(points, class_dictionary(tables.classed))
     summary = silhouette.summarise_silhouettes(scored, ["class_name"])
     return summary.select("class_name", "n_rows", "mean_silhouette", "n_negative")

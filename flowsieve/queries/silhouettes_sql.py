@@ -28,7 +28,9 @@ SILHOUETTE_BY_MEASURE = statement(
     assigned_under_each("complete"),
     "with_length AS (SELECT *, sqrt(list_dot_product(v, v)) AS length FROM each_assigned)",
     silhouettes("plain", "each_assigned", "model_name"),
-    silhouettes("angular", "with_length", "model_name", v="list_transform(v, lambda e: e / length)"),
+    silhouettes(
+        "angular", "with_length", "model_name", v="list_transform(v, lambda entry: entry / length)"
+    ),
     """SELECT scope AS model_name, count(*) AS n_rows, count(DISTINCT own) AS n_occupied,
               avg(plain.silhouette) AS euclidean_silhouette,
               avg(angular.silhouette) AS cosine_silhouette

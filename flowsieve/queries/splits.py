@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import splits
 from flowsieve.plans.datasets import store_random_splits
-from flowsieve.sources.storage import new_run_folder
-from flowsieve.sources.tables import TrafficTables
+from flowsieve.queries.tables import TrafficTables
+from flowsieve.session import new_run_folder
 
 
 def split_by_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,11 +22,12 @@ def split_stratified_random(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_stratified_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every class split exactly 90/10, however large or rare it is."""
-    rows = splits.split_exactly(TrafficTables(spark, sf_dir).classed.select("conn_id", "class_name"))
-    return rows.select("conn_id", "class_name", "split")
+    rows = TrafficTables(spark, sf_dir).classed.select("conn_id", "class_name")
+    return splits.split_exactly(rows)
 
 
 def split_train_validation_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All connections stored as random training, validation and test sets of 81, 9 and 10 %."""
     connections = TrafficTables(spark, sf_dir).connections
-    return store_random_splits(connections, new_run_folder(spark, "splits")).select("conn_id", "split")
+    stored = store_random_splits(connections, new_run_folder(spark, "splits"))
+    return stored.select("conn_id", "split")

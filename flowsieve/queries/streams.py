@@ -4,18 +4,17 @@ Each table is played back in three deliveries. The stream stops after every one
 from its checkpoint for the next; the result is read from the table that the stream keeps.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.frames import aggregate, local_frame
 from flowsieve.functions.labels import NORMAL
-from flowsieve.operators.frames import aggregate, local_frame
-from flowsieve.operators.monitoring import Classifier
+from flowsieve.queries.tables import TrafficTables
+from flowsieve.session import new_run_folder
+from flowsieve.sources.feeds import stream_labelled_feed, stream_live_feed, stream_reviews
 from flowsieve.sources.outputs import read_output
-from flowsieve.sources.replay import deliver, deliveries, lay_out_lines, lay_out_names, with_file_id
-from flowsieve.sources.storage import new_run_folder
-from flowsieve.sources.tables import TrafficTables
+from flowsieve.sources.replay import deliver, deliveries, lay_out_lines, with_file_id
 from flowsieve.streaming.centres import DailyCentres, WeightedModel
 from flowsieve.streaming.confusion import start_confusion
 from flowsieve.streaming.ingest import read_ingested, start_ingest
@@ -23,22 +22,20 @@ from flowsieve.streaming.profile import start_profile
 from flowsieve.streaming.verdicts import start_alerts, start_scoring
 
 
-def _play(
-    feeds: Sequence[tuple[DataFrame, str]], output: str, start: Callable[..., StreamingQuery]
-) -> None:
-    for delivery in deliveries(feeds):
-        streams = [deliver(rows, f"{output}/inbox-{no}") for no, rows in enumerate(delivery)]
-        start(*streams).awaitTermination()
+def _live_feed_by_stages(tables: TrafficTables, output: str) -> Iterator[DataFrame]:
+    """The live feed as a stream, once after each delivery."""
+    for (rows,) in deliveries([(tables.live, "received_at")]):
+        yield stream_live_feed(tables.spark, deliver(rows, f"{output}/live"), tables.layout)
 
 
 def stream_ingest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the data files as they arrive, and count what each one added to the tables."""
     tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-ingest")
-    names_path = lay_out_names(tables.read("feature_names"), output)
+    names_path = tables.lay_out_names(output)
     for (lines,) in deliveries([(tables.read("connection_lines"), "file_id")]):
         start_ingest(spark, names_path, lay_out_lines(lines, output), output).awaitTermination()
     return aggregate(
-        with_file_id(read_ingested(spark, output)),
+        with_file_id(read_ingested(spark, names_path, output)),
         ["file_id"],
         n_accepted="count_if(outcome = 'accepted')",
         n_rejected="count_if(outcome = 'rejected')",
@@ -50,33 +47,37 @@ def stream_ingest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_score_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One stored verdict per live connection, however late or often it came."""
     tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-verdicts")
-    classifier = Classifier.from_history(tables.model, tables.connections)
-    _play([(tables.live, "received_at")], output, lambda live: start_scoring(live, classifier, output))
-    verdicts = read_output(spark, f"{output}/verdicts")
-    return verdicts.select("conn_id", "sensor_id", "cluster_no", "distance", "predicted_class", "is_attack")
+    for live in _live_feed_by_stages(tables, output):
+        start_scoring(live, tables.classifier, output).awaitTermination()
+    return read_output(spark, f"{output}/verdicts").select(
+        "conn_id", "sensor_id", "cluster_no", "distance", "predicted_class", "is_attack"
+    )
 
 
 def stream_sensor_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suspected attacks per sensor and hour, with past hours corrected by late connections."""
     tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-alerts")
-    classifier = Classifier.from_history(tables.model, tables.connections)
-    _play([(tables.live, "received_at")], output, lambda live: start_alerts(live, classifier, output))
+    for live in _live_feed_by_stages(tables, output):
+        start_alerts(live, tables.classifier, output).awaitTermination()
     return read_output(spark, f"{output}/alerts").drop("traffic_date")
 
 
 def stream_cluster_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class counts of each cluster, kept current while labelled connections arrive."""
     tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-profile")
-    _play([(tables.connections, "conn_id")], output, lambda rows: start_profile(rows, tables.model, output))
+    for (rows,) in deliveries([(tables.connections, "conn_id")]):
+        labelled = stream_labelled_feed(spark, deliver(rows, f"{output}/labelled"), tables.layout)
+        start_profile(labelled, tables.model, output).awaitTermination()
     return read_output(spark, f"{output}/profile")
 
 
 def stream_review_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The running confusion matrix of live verdicts against analysts' reviews."""
     tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-confusion")
-    classifier = Classifier.from_history(tables.model, tables.connections)
-    feeds = [(tables.live, "received_at"), (tables.reviews, "reviewed_at")]
-    _play(feeds, output, lambda live, reviews: start_confusion(live, reviews, classifier, output))
+    for rows, labels in deliveries([(tables.live, "received_at"), (tables.reviews, "reviewed_at")]):
+        live = stream_live_feed(spark, deliver(rows, f"{output}/live"), tables.layout)
+        reviews = stream_reviews(spark, deliver(labels, f"{output}/reviews"))
+        start_confusion(live, reviews, tables.classifier, output).awaitTermination()
     return read_output(spark, f"{output}/confusion")
 
 
@@ -85,7 +86,9 @@ def stream_centre_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-centres")
     origin = WeightedModel.from_history(tables.model, tables.connections)
     centres = DailyCentres(spark, origin, output)
-    _play([(tables.live, "received_at")], output, centres.start)
+    for live in _live_feed_by_stages(tables, output):
+        centres.start(live).awaitTermination()
     model, weights = centres.close_day()
     rows = zip(range(len(weights)), model.centres, weights, weights - origin.weights)
-    return local_frame(spark, rows, "cluster_no bigint, centre array<double>, weight bigint, n_live bigint")
+    schema = "cluster_no bigint, centre array<double>, weight bigint, n_live bigint"
+    return local_frame(spark, rows, schema)

@@ -1,18 +1,6 @@
 """The final results of :mod:`flowsieve.queries.streams`, computed at once in DuckDB SQL."""
 
-from flowsieve.queries.common_sql import PARSED_LINES, assigned, cluster_names, statement
-
-_VERDICTS = (
-    assigned("examples"),
-    assigned("complete_live"),
-    cluster_names("examples_assigned"),
-    """verdicts AS (
-        SELECT conn_id, live.sensor_id, cluster_no, distance, predicted_class,
-               predicted_class != 'normal' AS is_attack,
-               date_trunc('hour', coalesce(live.started_at, live.received_at)) AS hour_start
-        FROM live LEFT JOIN complete_live_assigned USING (conn_id)
-        LEFT JOIN cluster_names USING (cluster_no))""",
-)
+from flowsieve.queries.common_sql import PARSED_LINES, VERDICTS, assigned, statement
 
 STREAM_INGEST_FILES = statement(
     PARSED_LINES,
@@ -22,11 +10,11 @@ STREAM_INGEST_FILES = statement(
        FROM parsed GROUP BY file_id""",
 )
 
-STREAM_SCORE_CONNECTIONS = statement(*_VERDICTS, "SELECT * EXCLUDE (hour_start) FROM verdicts")
+STREAM_SCORE_CONNECTIONS = statement(*VERDICTS, "SELECT * EXCLUDE (seen_at) FROM verdicts")
 
 STREAM_SENSOR_ALERTS = statement(
-    *_VERDICTS,
-    """SELECT sensor_id, hour_start, count(*) AS n_connections,
+    *VERDICTS,
+    """SELECT sensor_id, date_trunc('hour', seen_at) AS hour_start, count(*) AS n_connections,
               count(*) - count(cluster_no) AS n_unscored, count(*) FILTER (is_attack) AS n_alerts,
               max(distance) AS max_distance
        FROM verdicts GROUP BY sensor_id, hour_start""",
@@ -36,13 +24,13 @@ STREAM_CLUSTER_PROFILE = statement(
     assigned("examples"),
     """SELECT cluster_no, class_name, count(*) AS n_rows, min(started_at) AS first_started_at,
               max(started_at) AS last_started_at,
-              row_number() OVER (PARTITION BY cluster_no ORDER BY count(*) DESC, class_name)::INTEGER
-                  AS rank_no
+              row_number() OVER (PARTITION BY cluster_no
+                                 ORDER BY count(*) DESC, class_name)::INTEGER AS rank_no
        FROM examples_assigned GROUP BY cluster_no, class_name""",
 )
 
 STREAM_REVIEW_CONFUSION = statement(
-    *_VERDICTS,
+    *VERDICTS,
     """SELECT class_name, predicted_class, count(*) AS n_connections
        FROM verdicts JOIN latest_reviews USING (conn_id)
        WHERE cluster_no IS NOT NULL GROUP BY class_name, predicted_class""",

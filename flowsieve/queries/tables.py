@@ -4,42 +4,43 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsieve.functions.distances import EUCLIDEAN
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import ClusterModel
-from flowsieve.operators.frames import spread
+from flowsieve.operators.classifier import Classifier
 from flowsieve.operators.labels import with_class
+from flowsieve.operators.points import Points
 from flowsieve.operators.splits import split_by_hash
 from flowsieve.sources import storage
 from flowsieve.sources.model_store import ModelStore
-from flowsieve.sources.replay import lay_out_lines, lay_out_names
+from flowsieve.sources.names import write_names
+from flowsieve.sources.replay import lay_out_lines
 
 MODEL_IN_USE = "23"
 
 
 class TrafficTables:
-    """The tables in ``folder``.
+    """The tables in ``folder``."""
 
-    With ``heavy``, for work that costs much more than the scan, a ``connections`` table of only a
-    few splits is spread over all cores.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, heavy: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.heavy = heavy
         self.models = ModelStore(spark, self.folder)
 
-    def read(self, name: str) -> DataFrame:
-        """Any table, as stored."""
+    def path(self, name: str) -> str:
+        """Where a table lies."""
         path = f"{self.folder}/{name}.parquet"
         storage.require(self.spark, path, f"the table {name}")
-        return self.spark.read.parquet(path)
+        return path
+
+    def read(self, name: str) -> DataFrame:
+        """Any table, as stored."""
+        return self.spark.read.parquet(self.path(name))
 
     @cached_property
     def connections(self) -> DataFrame:
         """The history: one row per connection, labelled or not."""
-        rows = self.read("connections")
-        return spread(rows) if self.heavy else rows
+        return self.read("connections")
 
     @cached_property
     def live(self) -> DataFrame:
@@ -61,6 +62,17 @@ class TrafficTables:
         """The saved model in use."""
         return self.models.load(MODEL_IN_USE)
 
+    @cached_property
+    def classifier(self) -> Classifier:
+        """That model with its clusters named after the classes of the history."""
+        return Classifier.from_history(self.model, self.connections)
+
+    @cached_property
+    def euclidean_models(self) -> list[ClusterModel]:
+        """The saved models that use the Euclidean distance."""
+        saved = self.models.load_all()
+        return [model for model in saved if model.settings.distance_measure == EUCLIDEAN]
+
     @cached_property
     def classed(self) -> DataFrame:
         """The connections that have a ``class_name``, whatever their features."""
@@ -76,7 +88,22 @@ class TrafficTables:
         """The complete connections that have a ``class_name``, each with its lasting ``split``."""
         return split_by_hash(with_class(self.complete))
 
+    def points(self, rows: DataFrame, *carry: str) -> Points:
+        """Rows encoded by the preprocessing that the saved models share."""
+        return Points.of(rows, self.models.load_preprocessing(), carry)
+
+    @cached_property
+    def names_lines(self) -> list[str]:
+        """The lines of the archived names file."""
+        stored = storage.read_small_table(self.spark, self.path("feature_names"))
+        return stored.sort_by("line_no")["line_text"].to_pylist()
+
+    def lay_out_names(self, folder: str) -> str:
+        """Write the archived names file into ``folder`` and return its path."""
+        path = f"{folder}/names.txt"
+        write_names(self.spark, path, self.names_lines)
+        return path
+
     def lay_out_files(self, folder: str) -> tuple[str, str]:
         """Write the archived names file and data files into ``folder`` and return their paths."""
-        names_path = lay_out_names(self.read("feature_names"), folder)
-        return names_path, lay_out_lines(self.read("connection_lines"), folder)
+        return self.lay_out_names(folder), lay_out_lines(self.read("connection_lines"), folder)

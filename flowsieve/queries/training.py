@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.functions.blocks import EUCLIDEAN
 from flowsieve.functions.draws import SEED
 from flowsieve.models import KMeansSettings
 from flowsieve.operators import kmeans
@@ -13,9 +12,9 @@ from flowsieve.operators.points import Points
 from flowsieve.operators.refinement import update_centres_once
 from flowsieve.operators.splits import hold_out_validation, split_by_hash
 from flowsieve.plans import fitting, refinement, training
+from flowsieve.queries.tables import TrafficTables
+from flowsieve.session import new_run_folder
 from flowsieve.sources.model_store import ModelStore
-from flowsieve.sources.storage import new_run_folder
-from flowsieve.sources.tables import TrafficTables
 
 
 def _new_store(spark: SparkSession) -> ModelStore:
@@ -31,77 +30,78 @@ def train_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def kmeans_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit, save and score k-means for 2, 23, 100 and 150 clusters."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
-    report = training.sweep(tables.examples, tables.layout, new_run_folder(spark, "sweep"))
+    tables = TrafficTables(spark, sf_dir)
+    prepared = training.prepare(tables.examples, tables.layout)
+    report = training.sweep(prepared, new_run_folder(spark, "sweep"))
     return report.select("k", "n_train", "n_test", "centres", "train_cost", "test_silhouette")
 
 
 def tune_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The validation silhouette of each distance measure and k; the best is refitted and saved."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
+    tables = TrafficTables(spark, sf_dir)
     tuning = training.tune(tables.examples, tables.layout, new_run_folder(spark, "tuning"))
-    return tuning.trials.drop("max_iter", "cosine_silhouette")
+    return tuning.trials.select(
+        "distance_measure", "k", "n_train", "n_validation", "centres", "silhouette", "is_best"
+    )
 
 
 def fit_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cluster all complete connections into 23 groups, without labels; one row per connection."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
-    points = Points.of(tables.complete, fit_preprocessing(tables.complete, tables.layout), ["conn_id"])
+    tables = TrafficTables(spark, sf_dir)
+    preprocessing = fit_preprocessing(tables.complete, tables.layout)
+    points = Points.of(tables.complete, preprocessing, ["conn_id"])
     model = kmeans.fit_kmeans(points, KMeansSettings())
     return assign(points, model).selectExpr("conn_id", "cluster_no", "cost as sq_distance")
 
 
 def fit_kmeans_cosine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cluster connections by the direction of their vectors; one row per centre."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
+    tables = TrafficTables(spark, sf_dir)
     preprocessing = fit_preprocessing(tables.complete, tables.layout)
     return fitting.fit_directions(Points.of(tables.complete, preprocessing))
 
 
 def kmeans_restarts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit k-means from five random starts and save the cheapest model; one row per start."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
-    points = Points.of(tables.complete, tables.models.load_preprocessing())
+    tables = TrafficTables(spark, sf_dir)
+    points = tables.points(tables.complete)
     return fitting.fit_with_restarts(points, range(SEED, SEED + 5), _new_store(spark))
 
 
 def fit_reduced_score_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit k-means on a tenth of the connections and measure each centre on all of them."""
     tables = TrafficTables(spark, sf_dir)
-    points = Points.of(tables.complete, tables.models.load_preprocessing(), ["conn_id"])
-    return fitting.fit_on_sample(points)
+    return fitting.fit_on_sample(tables.points(tables.complete, "conn_id"))
 
 
 def centre_update_step(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where one iteration on the current connections moves each saved centre, and how far."""
     tables = TrafficTables(spark, sf_dir)
-    return update_centres_once(Points.of(tables.complete, tables.model.preprocessing), tables.model)
+    return update_centres_once(tables.points(tables.complete), tables.model)
 
 
 def refine_saved_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Continue the saved model on the current connections until it settles, as a new model."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
-    points = Points.of(tables.complete, tables.model.preprocessing)
-    return refinement.refine(points, tables.model, _new_store(spark))
+    tables = TrafficTables(spark, sf_dir)
+    return refinement.refine(tables.points(tables.complete), tables.model, _new_store(spark))
 
 
 def tune_iteration_limit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The validation silhouette of each Euclidean model after 5, 10 and 20 more iterations."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
-    models = [m for m in tables.models.load_all() if m.settings.distance_measure == EUCLIDEAN]
-    rows = hold_out_validation(split_by_hash(tables.complete))
-    return refinement.compare_iteration_limits(Points.of(rows, models[0].preprocessing, ["split"]), models)
+    tables = TrafficTables(spark, sf_dir)
+    points = tables.points(hold_out_validation(split_by_hash(tables.complete)), "split")
+    return refinement.compare_iteration_limits(points, tables.euclidean_models)
 
 
 def retrain_after_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refit and rename the clusters on the history plus reviewed live traffic."""
-    tables = TrafficTables(spark, sf_dir, heavy=True)
+    tables = TrafficTables(spark, sf_dir)
     return fitting.retrain(tables.connections, tables.live, tables.reviews, _new_store(spark))
 
 
 def model_save_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each connection's cluster under a freshly fitted model and under its copy from storage."""
-    tables, store = TrafficTables(spark, sf_dir, heavy=True), _new_store(spark)
+    tables, store = TrafficTables(spark, sf_dir), _new_store(spark)
     fitted = fitting.fit_and_save(tables.examples, tables.layout, KMeansSettings(k=2), store)
     before = assign_rows(tables.examples, fitted, ["conn_id"]).selectExpr(
         "conn_id", "cluster_no as cluster_before", "cost as distance_before"

@@ -1,8 +1,15 @@
-"""A Spark session set up for these jobs. The library itself works with any session."""
+"""The Spark session and its shared folder. The library works with any session."""
+
+import tempfile
+import uuid
+from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from flowsieve.errors import InputError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 RECOMMENDED_SETTINGS = {
     # Streaming state on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,7 +22,30 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "flowsieve", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "flowsieve", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session. Master, memory and checkpoint folder are left to ``spark-submit``."""
-    conf = SparkConf().setAll(list((RECOMMENDED_SETTINGS | (settings or {})).items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder, which every executor can reach and none takes with it.
+
+    Only a local session without that setting gets a temporary folder instead.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="flowsieve-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_run_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a fresh folder inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

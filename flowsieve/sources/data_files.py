@@ -1,9 +1,10 @@
 """Headerless CSV files of labelled connections, typed by the names file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowsieve.functions.fields import finite_decimals, split_fields
+from flowsieve.functions.fields import all_finite_decimals, read_one_by_one, split_fields
 from flowsieve.functions.labels import class_of
 from flowsieve.functions.sql import array_of, quoted, text_array
 from flowsieve.layout import LABEL, FeatureLayout
@@ -30,6 +31,34 @@ def has_text(lines: DataFrame) -> DataFrame:
     return lines.where("ltrim(line_text) != ''")
 
 
+def _cut_lines(lines: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Add ``n_fields``, the categories and label as ``_words``, and the numbers as ``_read``."""
+    places = {name: place for place, name in enumerate((*layout.names, LABEL))}
+
+    def texts_of(names: Sequence[str]) -> str:
+        return array_of((f"get(_fields, {places[name]})" for name in names), "string")
+
+    faultless = "struct(_cast as numbers, 0L as first_bad, 0L as first_empty)"
+    read = f"if(_suspects is null, {faultless}, {read_one_by_one('_suspects', '_cast')})"
+    return (
+        lines.selectExpr("*", f"{split_fields('line_text')} as _fields")
+        .selectExpr(
+            "*",
+            "size(_fields) as _size",
+            f"{texts_of([*layout.categorical, LABEL])} as _others",
+            f"{texts_of(layout.numeric)} as _texts",
+        )
+        .selectExpr("*", "try_cast(_texts as array<double>) as _cast")
+        .selectExpr("*", f"if({all_finite_decimals('_texts', '_cast')}, null, _texts) as _suspects")
+        # A filter cannot be pushed below a generator. Without this one-row generator, a filter
+        # on a parsed column would get its own copy of the parser for every field it touches.
+        .selectExpr(
+            *map(quoted, lines.columns),
+            f"inline(array(struct(_size as n_fields, _others as _words, {read} as _read)))",
+        )
+    )
+
+
 def parse_lines(lines: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Parse the column ``line_text`` of a table or a stream, keeping every non-blank line.
 
@@ -40,46 +69,25 @@ def parse_lines(lines: DataFrame, layout: FeatureLayout) -> DataFrame:
     * ``reason``: why the line is of no use for training, or null if it is fine;
     * ``feature``: the leftmost number to which that reason applies.
     """
-    width = len(layout.names) + 1
-    places = {name: place for place, name in enumerate((*layout.names, LABEL))}
-    number_texts = array_of((f"get(_fields, {places[name]})" for name in layout.numeric), "string")
-    values = {name: f"nullif(get(_fields, {place}), '')" for name, place in places.items()}
-    values |= {name: f"_numbers[{place}]" for place, name in enumerate(layout.numeric)}
-
-    is_bad = "zip_with(_texts, _numbers, (text, value) -> value is null and text != '')"
+    fields, words = (*layout.names, LABEL), (*layout.categorical, LABEL)
+    values = {name: f"nullif(_words[{place}], '')" for place, name in enumerate(words)}
+    values |= {name: f"_read.numbers[{place}]" for place, name in enumerate(layout.numeric)}
     reason = f"""
-        case when size(_fields) < {width} then 'too_few_fields'
-             when size(_fields) > {width} then 'too_many_fields'
-             when _first_bad > 0 then 'bad_number'
-             when _first_empty > 0 then 'missing_number'
-             when btrim(_fields[{width - 1}], '.') = '' then 'no_class'
+        case when n_fields < {len(fields)} then 'too_few_fields'
+             when n_fields > {len(fields)} then 'too_many_fields'
+             when _read.first_bad > 0 then 'bad_number'
+             when _read.first_empty > 0 then 'missing_number'
+             when btrim(_words[{len(words) - 1}], '.') = '' then 'no_class'
         end"""
-    first_fault = "int(if(_first_bad > 0, _first_bad, _first_empty)) - 1"
-
-    kept = [quoted(name) for name in lines.columns]
-    return (
-        has_text(lines)
-        .selectExpr("*", f"{split_fields('line_text')} as _fields")
-        .selectExpr("*", f"{number_texts} as _texts")
-        .selectExpr("*", "try_cast(_texts as array<double>) as _numbers_as_cast")
-        .selectExpr("*", f"{finite_decimals('_texts', '_numbers_as_cast')} as _numbers")
-        # A filter cannot be pushed below a generator. Without this one-row generator, a filter
-        # on a parsed column would get its own copy of the parser for every field it touches.
-        .selectExpr(
-            *kept,
-            f"""inline(array(struct(
-                    _fields, _numbers, array_position({is_bad}, true) as _first_bad,
-                    array_position(_texts, '') as _first_empty)))""",
-        )
-        .selectExpr(
-            *kept,
-            *(f"{value} as {quoted(name)}" for name, value in values.items()),
-            "size(_fields) as n_fields",
-            f"size(_fields) != {width} or _first_bad > 0 as is_damaged",
-            f"{reason} as reason",
-            f"if(size(_fields) = {width}, get({text_array(layout.numeric)}, {first_fault}), null)"
-            " as feature",
-        )
+    first_fault = "int(if(_read.first_bad > 0, _read.first_bad, _read.first_empty)) - 1"
+    faulty_number = f"get({text_array(layout.numeric)}, {first_fault})"
+    return _cut_lines(has_text(lines), layout).selectExpr(
+        *map(quoted, lines.columns),
+        *(f"{values[name]} as {quoted(name)}" for name in fields),
+        "n_fields",
+        f"n_fields != {len(fields)} or _read.first_bad > 0 as is_damaged",
+        f"{reason} as reason",
+        f"if(n_fields = {len(fields)}, {faulty_number}, null) as feature",
     )
 
 
@@ -100,7 +108,7 @@ def read_data_files(
     if strict:
         message = "concat('Damaged line (', reason, ') in ', source_file, ': ', line_text)"
         parsed = parsed.where(f"assert_true(not is_damaged, {message}) is null")
-    return parsed.selectExpr(*origin_columns(lines), *map(quoted, layout.names), LABEL, "is_damaged")
+    return parsed.selectExpr("source_file", *map(quoted, layout.names), LABEL, "is_damaged")
 
 
 def sort_lines(lines: DataFrame, layout: FeatureLayout) -> DataFrame:
@@ -143,7 +151,8 @@ def write_data_files(rows: DataFrame, layout: FeatureLayout, folder: str) -> Non
     """
 
     def field(name: str) -> str:
-        return quoted(name) if name in layout.numeric else rf"translate({quoted(name)}, '\r\n', '  ')"
+        column = quoted(name)
+        return column if name in layout.numeric else rf"translate({column}, '\r\n', '  ')"
 
     rows.selectExpr(*map(field, layout.names), f"concat({field('class_name')}, '.')").write.csv(
         folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False

@@ -7,52 +7,43 @@ it. Saving a name again replaces the older model only once the new one is comple
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import astuple, fields
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from flowsieve.errors import ModelError
+from flowsieve.frames import arrow_table
 from flowsieve.layout import FeatureLayout
-from flowsieve.models import (
-    MAX_MODEL_ENTRIES,
-    MAX_SLOTS,
-    ClusterModel,
-    KMeansSettings,
-    Preprocessing,
-    Slot,
-)
-from flowsieve.operators.frames import arrow_table, collect_at_most, concurrently
+from flowsieve.models import ClusterModel, KMeansSettings, Preprocessing, Slot
 from flowsieve.sources import storage
 from flowsieve.sources.outputs import Output
 
+SLOTS = "model_slots"
+SETTINGS = "saved_models"
+CENTRES = "model_centres"
 RECIPE = "recipe"
 
 _SCHEMAS = {
-    "model_slots": "slot bigint, feature string, category string, std_dev double",
-    "saved_models": (
+    SLOTS: "slot bigint, feature string, category string, std_dev double",
+    SETTINGS: (
         "model_name string, k int, distance_measure string, max_iter int, tol double, seed bigint"
     ),
-    "model_centres": "model_name string, cluster_no bigint, centre array<double>",
+    CENTRES: "model_name string, cluster_no bigint, centre array<double>",
     RECIPE: "field_no int, feature string, is_numeric boolean",
 }
-_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_MAX_MODELS = 1_000
+_FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 Tables = Mapping[str, DataFrame | DataFrameWriter | pa.Table]
 
 
-def _table(name: str, rows) -> dict[str, pa.Table]:
+def _table(name: str, rows: Iterable[Sequence]) -> dict[str, pa.Table]:
     return {name: arrow_table(rows, _SCHEMAS[name])}
 
 
-def _slots_table(preprocessing: Preprocessing) -> dict[str, pa.Table]:
-    return _table("model_slots", [(no, *slot) for no, slot in enumerate(preprocessing.slots)])
-
-
 class ModelStore:
     """Saves and loads models, preprocessings and recipes by name."""
 
@@ -62,19 +53,17 @@ class ModelStore:
 
     def save(self, model: ClusterModel, tables: Tables | None = None, **notes) -> None:
         """Save a model with its preprocessing, its settings and any further tables."""
-        settings = model.settings
-        described = [
-            (model.name, settings.k, settings.distance_measure, settings.max_iter, settings.tol, settings.seed)
-        ]
-        centres = [(model.name, no, centre) for no, centre in enumerate(model.centres)]
-        own = _table("saved_models", described) | _table("model_centres", centres)
-        self.save_preprocessing(model.name, model.preprocessing, own | dict(tables or {}), **notes)
+        settings = _table(SETTINGS, [(model.name, *astuple(model.settings))])
+        centres = _table(CENTRES, [(model.name, *centre) for centre in enumerate(model.centres)])
+        tables = {**settings, **centres, **(tables or {})}
+        self.save_preprocessing(model.name, model.preprocessing, tables, **notes)
 
     def save_preprocessing(
         self, name: str, preprocessing: Preprocessing, tables: Tables | None = None, **notes
     ) -> None:
         """Save a fitted preprocessing without a clusterer."""
-        self.save_tables(name, _slots_table(preprocessing) | dict(tables or {}), **notes)
+        slots = _table(SLOTS, [(no, *slot) for no, slot in enumerate(preprocessing.slots)])
+        self.save_tables(name, {**slots, **(tables or {})}, **notes)
 
     def save_recipe(self, layout: FeatureLayout) -> None:
         """Save the unfitted preprocessing, from which another job can fit its own."""
@@ -83,44 +72,52 @@ class ModelStore:
 
     def save_tables(self, name: str, tables: Tables, **notes) -> None:
         """Save tables that belong together under one name: all of them or none."""
-        if not _NAME.fullmatch(name):
-            raise ModelError(f"{name!r} cannot name a folder; use letters, digits, '.', '_' and '-'.")
+        if not _FOLDER_NAME.fullmatch(name):
+            raise ModelError(f"{name!r} cannot name a folder; use letters, digits and '._-'.")
         output = self._output(name)
         with output.next_version(**notes) as version:
             for table_name, table in tables.items():
-                self._write(table, f"{output.path_of(version)}/{table_name}.parquet")
+                path = f"{output.path_of(version)}/{table_name}.parquet"
+                if isinstance(table, pa.Table):
+                    storage.write_small_table(self.spark, table, path)
+                else:
+                    (table.write if isinstance(table, DataFrame) else table).parquet(path)
 
     def load(self, name: str) -> ClusterModel:
         """The model saved under ``name``."""
-        models = self._load_models(self._location(name, "saved_models"), name)
+        models = self._load_models(self._location(name, SETTINGS), name)
         if not models:
             raise self._unknown(name)
         return models[0]
 
     def load_all(self) -> list[ClusterModel]:
         """Every model of the store, by name."""
-        found = self._load_models(self.folder) if self._has(self.folder, "saved_models") else []
-        found += map(self.load, self._subfolder_names())
+        found = [model for place in self._locations() for model in self._load_models(place)]
         by_name = {model.name: model for model in found}
         return [by_name[name] for name in sorted(by_name)]
 
     def load_preprocessing(self, name: str | None = None) -> Preprocessing:
         """The preprocessing saved under ``name``, or the one that lies in the folder itself."""
-        return self._load_slots(self.folder if name is None else self._location(name, "model_slots"))
+        return self._load_slots(self.folder if name is None else self._location(name, SLOTS))
 
     def load_recipe(self) -> FeatureLayout | None:
         """The saved recipe, if there is one."""
-        if self._output(RECIPE).latest() is None:
+        location = self._subfolder(RECIPE)
+        if location is None:
             return None
-        rows = sorted(collect_at_most(self.table(RECIPE, RECIPE), MAX_SLOTS, "features"))
+        rows = self._read(location, RECIPE).sort_by("field_no").to_pylist()
         return FeatureLayout(
-            names=tuple(row.feature for row in rows),
-            numeric=tuple(row.feature for row in rows if row.is_numeric),
+            names=tuple(row["feature"] for row in rows),
+            numeric=tuple(row["feature"] for row in rows if row["is_numeric"]),
         )
 
     def table(self, name: str, table_name: str) -> DataFrame:
         """A table that was saved under ``name``."""
-        return self._read(self._location(name, table_name), table_name)
+        return self.spark.read.parquet(self._path(self._location(name, table_name), table_name))
+
+    def as_saved(self, name: str) -> "ModelStore":
+        """A store with the present version of ``name``, which a later save does not change."""
+        return ModelStore(self.spark, self._location(name, SLOTS))
 
     def note(self, name: str, key: str):
         """What was noted under ``key`` when ``name`` was last saved, if anything."""
@@ -128,34 +125,21 @@ class ModelStore:
 
     def names(self) -> list[str]:
         """The names of all models."""
-        names = set(self._subfolder_names())
-        if self._has(self.folder, "saved_models"):
-            listed = collect_at_most(self._read(self.folder, "saved_models"), _MAX_MODELS, "models")
-            names.update(row.model_name for row in listed)
-        return sorted(names)
-
-    def _write(self, table: DataFrame | DataFrameWriter | pa.Table, path: str) -> None:
-        if isinstance(table, pa.Table):
-            content = pa.BufferOutputStream()
-            pq.write_table(table, content)
-            storage.create_file(self.spark, path, content.getvalue().to_pybytes())
-        else:
-            (table.write if isinstance(table, DataFrame) else table).parquet(path)
+        tables = [self._read(location, SETTINGS) for location in self._locations()]
+        return sorted({name for table in tables for name in table["model_name"].to_pylist()})
 
     def _output(self, name: str) -> Output:
         return Output(self.spark, f"{self.folder}/{name}")
 
     def _subfolder(self, name: str) -> str | None:
-        commit = self._output(name).latest() if _NAME.fullmatch(name) else None
+        commit = self._output(name).latest() if _FOLDER_NAME.fullmatch(name) else None
         return self._output(name).path_of(commit) if commit else None
 
-    def _subfolder_names(self) -> list[str]:
+    def _locations(self) -> list[str]:
+        """Every place that holds models; one saved by name comes after the folder's own set."""
         entries = storage.list_names(self.spark, self.folder)
-        locations = {name: self._subfolder(name) for name in entries if not name.endswith(".parquet")}
-        return [name for name, at in locations.items() if at and self._has(at, "saved_models")]
-
-    def _has(self, location: str, table_name: str) -> bool:
-        return storage.exists(self.spark, f"{location}/{table_name}.parquet")
+        places = [self._subfolder(name) for name in entries if not name.endswith(".parquet")]
+        return [place for place in (self.folder, *places) if place and self._has(place, SETTINGS)]
 
     def _location(self, name: str, table_name: str) -> str:
         location = self._subfolder(name)
@@ -167,49 +151,52 @@ class ModelStore:
         known = ", ".join(self.names()) or "none"
         return ModelError(f"There is no model {name!r} in {self.folder}. Saved models: {known}.")
 
-    def _read(self, location: str, table_name: str) -> DataFrame:
+    def _has(self, location: str, table_name: str) -> bool:
+        return storage.exists(self.spark, f"{location}/{table_name}.parquet")
+
+    def _path(self, location: str, table_name: str) -> str:
         if not self._has(location, table_name):
             raise ModelError(f"The table {table_name} is missing from {location}")
-        reader = self.spark.read
-        if table_name in _SCHEMAS:
-            reader = reader.schema(_SCHEMAS[table_name])
-        return reader.parquet(f"{location}/{table_name}.parquet")
+        return f"{location}/{table_name}.parquet"
+
+    def _read(self, location: str, table_name: str) -> pa.Table:
+        return storage.read_small_table(self.spark, self._path(location, table_name))
 
     def _load_slots(self, location: str) -> Preprocessing:
-        rows = collect_at_most(self._read(location, "model_slots"), MAX_SLOTS, "slots")
-        rows.sort(key=lambda row: row.slot)
-        if not rows or [row.slot for row in rows] != list(range(len(rows))):
-            raise ModelError(f"The slots saved in {location} are not numbered 0, 1, 2, ...")
-        return Preprocessing(tuple(Slot(row.feature, row.category, row.std_dev) for row in rows))
-
-    def _load_models(self, location: str, name: str | None = None) -> list[ClusterModel]:
-        def rows_of(table_name: str, limit: int) -> list:
-            table = self._read(location, table_name)
-            chosen = table if name is None else table.where(F.col("model_name") == name)
-            return collect_at_most(chosen, limit, f"rows in {table_name}")
-
-        preprocessing, described = concurrently(
-            self.spark,
-            [lambda: self._load_slots(location), lambda: rows_of("saved_models", _MAX_MODELS)],
-        )
-        all_centres = sorted(rows_of("model_centres", MAX_MODEL_ENTRIES // preprocessing.width))
+        table = self._read(location, SLOTS).sort_by("slot")
+        _check_numbering(table["slot"].to_pylist(), f"The slots saved in {location}")
+        return Preprocessing(tuple(Slot(**row) for row in table.select(Slot._fields).to_pylist()))
+
+    def _load_models(self, location: str, only: str | None = None) -> list[ClusterModel]:
+        preprocessing = self._load_slots(location)
+        all_centres = self._read(location, CENTRES).sort_by("cluster_no")
         models = []
-        for row in described:
-            settings = {key: value for key, value in row.asDict().items() if value is not None}
-            model_name = settings.pop("model_name")
-            centres = [centre for centre in all_centres if centre.model_name == model_name]
-            _check_centres(model_name, centres, preprocessing.width)
-            matrix = np.array([centre.centre for centre in centres], dtype=float)
-            models.append(ClusterModel(model_name, KMeansSettings(**settings), preprocessing, matrix))
+        for row in self._read(location, SETTINGS).to_pylist():
+            name = row["model_name"]
+            if only is None or name == only:
+                centres = all_centres.filter(pc.equal(all_centres["model_name"], name))
+                matrix = _centre_matrix(name, centres, preprocessing.width)
+                models.append(ClusterModel(name, _settings(row), preprocessing, matrix))
         return models
 
 
-def _check_centres(name: str, centres: list, width: int) -> None:
-    if not centres or [row.cluster_no for row in centres] != list(range(len(centres))):
-        raise ModelError(f"The centres of model {name!r} are missing or not numbered 0, 1, 2, ...")
-    for row in centres:
-        if len(row.centre) != width:
+def _settings(row: dict) -> KMeansSettings:
+    names = [field.name for field in fields(KMeansSettings)]
+    return KMeansSettings(**{name: row[name] for name in names if name in row})
+
+
+def _check_numbering(numbers: list[int], what: str) -> None:
+    if not numbers or numbers != list(range(len(numbers))):
+        raise ModelError(f"{what} are missing or not numbered 0, 1, 2, ...")
+
+
+def _centre_matrix(name: str, centres: pa.Table, width: int) -> np.ndarray:
+    _check_numbering(centres["cluster_no"].to_pylist(), f"The centres of model {name!r}")
+    rows = centres["centre"].to_numpy()
+    for cluster_no, centre in enumerate(rows):
+        if len(centre) != width:
             raise ModelError(
-                f"Model {name!r} does not fit its preprocessing: centre {row.cluster_no} has "
-                f"{len(row.centre)} entries, but there are {width} slots."
+                f"Model {name!r} does not fit its preprocessing: centre {cluster_no} has "
+                f"{len(centre)} entries, but there are {width} slots."
             )
+    return np.stack(rows)

@@ -6,9 +6,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.errors import InputError
+from flowsieve.frames import local_frame
 from flowsieve.layout import LABEL, FeatureLayout
-from flowsieve.models import MAX_SLOTS
-from flowsieve.operators.frames import collect_at_most, local_frame
 from flowsieve.sources import storage
 
 # The kind that marks a number, and the kind written for any other feature.
@@ -29,20 +28,24 @@ def parse_names(lines: Sequence[str]) -> FeatureLayout:
         kinds[name] = rest.partition(":")[0].strip(" \t.")
     if not kinds:
         raise InputError("The names file describes no feature; expected lines like 'name: kind.'")
-    return FeatureLayout(tuple(kinds), tuple(n for n, kind in kinds.items() if kind == NUMERIC_KIND))
+    numeric = tuple(name for name, kind in kinds.items() if kind == NUMERIC_KIND)
+    return FeatureLayout(tuple(kinds), numeric)
 
 
 def read_names(spark: SparkSession, path: str) -> FeatureLayout:
     """The layout of the data files, from the names file at ``path``."""
     storage.require(spark, path, "the names file")
-    rows = collect_at_most(spark.read.text(path), MAX_SLOTS, f"lines in the names file {path}")
-    return parse_names([row.value for row in rows])
+    lines = storage.read_bytes(spark, path).splitlines()
+    return parse_names([line.decode(errors="replace") for line in lines])
 
 
 def names_lines(layout: FeatureLayout, classes: Iterable[str]) -> list[str]:
     """The lines of a names file for ``layout``."""
-    kinds = {name: NUMERIC_KIND if name in layout.numeric else CATEGORICAL_KIND for name in layout.names}
-    return [",".join(classes) + ".", *(f"{name}: {kind}." for name, kind in kinds.items())]
+    features = [
+        f"{name}: {NUMERIC_KIND if name in layout.numeric else CATEGORICAL_KIND}."
+        for name in layout.names
+    ]
+    return [",".join(classes) + ".", *features]
 
 
 def write_names(spark: SparkSession, path: str, lines: Iterable[str]) -> None:

@@ -8,6 +8,7 @@ nothing is ever deleted. Each output has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -38,13 +39,22 @@ class Output:
         self.path = path.rstrip("/")
 
     def latest(self) -> Commit | None:
-        """The last commit, if there is one."""
-        names = storage.list_names(self.spark, f"{self.path}/_commits")
-        committed = [name for name in names if name.endswith(".json")]
-        if not committed:
+        """The last commit, if there is one.
+
+        Commits are numbered without gaps, so a search finds the last of a long-running stream's
+        many thousands without listing them.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not storage.exists(self.spark, self._commit_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if last == 0:
             return None
-        content = storage.read_bytes(self.spark, f"{self.path}/_commits/{committed[-1]}")
-        return Commit(**json.loads(content))
+        return Commit(**json.loads(storage.read_bytes(self.spark, self._commit_file(last))))
 
     def note(self, name: str, default=None):
         """What the last commit noted under ``name``."""
@@ -64,7 +74,10 @@ class Output:
         commit.parts = previous.parts if previous else []
         yield commit
         content = json.dumps(asdict(commit)).encode()
-        storage.create_file(self.spark, f"{self.path}/_commits/{number:012d}.json", content)
+        storage.create_file(self.spark, self._commit_file(number), content)
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
 
 
 def _partition_of(part: str) -> str:

@@ -9,23 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.models import MAX_SLOTS
-from flowsieve.operators.frames import collect_at_most
-from flowsieve.sources.names import write_names
-
-
-def stored_names(feature_names: DataFrame) -> list[str]:
-    """The lines of a names file that is stored as ``line_no`` and ``line_text``."""
-    rows = collect_at_most(feature_names.select("line_no", "line_text"), MAX_SLOTS, "lines of names")
-    return [row.line_text for row in sorted(rows)]
-
-
-def lay_out_names(feature_names: DataFrame, folder: str) -> str:
-    """Write the stored names file into ``folder`` and return its path."""
-    path = f"{folder}/names.txt"
-    write_names(feature_names.sparkSession, path, stored_names(feature_names))
-    return path
-
 
 def lay_out_lines(lines: DataFrame, folder: str) -> str:
     """Write stored data lines into ``folder`` and return the path of the data files.
@@ -40,8 +23,9 @@ def lay_out_lines(lines: DataFrame, folder: str) -> str:
 
 def with_file_id(rows: DataFrame) -> DataFrame:
     """Turn the ``source_file`` of rows read from laid-out files back into their ``file_id``."""
-    file_id = F.expr("bigint(substring_index(substring_index(source_file, 'file_id=', -1), '/', 1))")
-    return rows.withColumn("source_file", file_id).withColumnRenamed("source_file", "file_id")
+    file_id = F.substring_index(F.substring_index("source_file", "file_id=", -1), "/", 1)
+    numbered = rows.withColumn("source_file", file_id.cast("bigint"))
+    return numbered.withColumnRenamed("source_file", "file_id")
 
 
 def deliveries(feeds: Sequence[tuple[DataFrame, str]], n: int = 3) -> list[list[DataFrame]]:
@@ -66,7 +50,7 @@ def deliveries(feeds: Sequence[tuple[DataFrame, str]], n: int = 3) -> list[list[
     return [[between(feed, order, step) for feed, order in feeds] for step in range(n)]
 
 
-def deliver(rows: DataFrame, inbox: str) -> DataFrame:
-    """Add rows to an inbox folder and return the folder as a stream with their schema."""
+def deliver(rows: DataFrame, inbox: str) -> str:
+    """Add rows to the Parquet files of an inbox folder, and return its path."""
     rows.write.mode("append").parquet(inbox)
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(inbox)
+    return inbox

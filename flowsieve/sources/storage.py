@@ -1,13 +1,14 @@
 """Small files and folders on any file system that Spark can reach."""
 
-import tempfile
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
-from flowsieve.errors import InputError
+from flowsieve.errors import InputError, TooLargeError
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_SMALL_BYTES = 256 << 20
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -40,6 +41,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def read_bytes(spark: SparkSession, file: str) -> bytes:
     """The content of a small file."""
     file_system, path = _resolve(spark, file)
+    status = file_system.getFileStatus(path)
+    if status.isDirectory() or status.getLen() > MAX_SMALL_BYTES:
+        raise InputError(f"{file} should be one small file.")
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes())
@@ -60,19 +64,20 @@ def create_file(spark: SparkSession, file: str, content: bytes) -> None:
         raise FileExistsError(f"{file} has been written by another job in the meantime.")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, which every executor can reach and none takes with it."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise InputError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="flowsieve-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a fresh folder inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def read_small_table(spark: SparkSession, path: str) -> pa.Table:
+    """A Parquet file or folder of checked size, such as a part of a model, without a Spark job."""
+    file_system, location = _resolve(spark, path)
+    if file_system.getContentSummary(location).getLength() > MAX_SMALL_BYTES:
+        raise TooLargeError(f"{path} is too large to hold in memory.")
+    files = [path]
+    if file_system.getFileStatus(location).isDirectory():
+        files = [f"{path}/{name}" for name in list_names(spark, path) if name[0] not in "._"]
+    parts = [pq.ParquetFile(pa.BufferReader(read_bytes(spark, file))).read() for file in files]
+    return pa.concat_tables(parts, promote_options="default")
+
+
+def write_small_table(spark: SparkSession, table: pa.Table, file: str) -> None:
+    """Write a table that is already in memory as one new Parquet file."""
+    content = pa.BufferOutputStream()
+    pq.write_table(table, content)
+    create_file(spark, file, content.getvalue().to_pybytes())

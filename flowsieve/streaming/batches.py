@@ -1,11 +1,9 @@
 """What all streaming jobs share: triggers, exactly-once writes and the removal of redeliveries."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flowsieve.operators.frames import aggregate, cached, collect_at_most
+from flowsieve.frames import aggregate, cached, collect_at_most
 from flowsieve.sources.outputs import OutputTable
 
 MAX_DATES = 100_000
@@ -50,7 +48,10 @@ class Arrivals(OutputTable):
 
     def _ids_received_with(self, rows: DataFrame) -> DataFrame:
         spans = aggregate(
-            rows, ["received_date"], earliest="string(min(received_at))", latest="string(max(received_at))"
+            rows,
+            ["received_date"],
+            earliest="string(min(received_at))",
+            latest="string(max(received_at))",
         )
         days = sorted(collect_at_most(spans, MAX_DATES, "dates in one batch"))
         stored = self.read(day.received_date for day in days)

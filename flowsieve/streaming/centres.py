@@ -37,7 +37,7 @@ class WeightedModel(NamedTuple):
 
 
 class DailyCentres:
-    """Stores a feed in ``<output>/arrivals`` and saves a model for each date in ``<output>/models``.
+    """Stores a feed in ``<output>/arrivals`` and a model for each date in ``<output>/models``.
 
     A date is applied once a later one has begun, as a whole, so batch borders do not matter. Each
     model notes how many writes of arrivals it covers. That tells a restarted job what is done, and
@@ -60,7 +60,7 @@ class DailyCentres:
         return start(live.writeStream.foreachBatch(update), self.output, every)
 
     def close_day(self) -> WeightedModel:
-        """Apply the newest date as well, while the stream is stopped, and return the final model."""
+        """Apply the newest date as well, while the stream is stopped; returns the final model."""
         return self._apply(self._dates()) or self._saved(self._dates())
 
     def _name(self, date: str) -> str:

@@ -6,34 +6,32 @@ each cell of the matrix changes. A review may come at any time, so that state ne
 it on disk with the RocksDB state store.
 """
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from flowsieve.operators.frames import aggregate
+from flowsieve.frames import aggregate
+from flowsieve.operators.classifier import Classifier
 from flowsieve.operators.labels import with_class
-from flowsieve.operators.monitoring import Classifier
 from flowsieve.sources.outputs import OutputTable
+from flowsieve.streaming import opinions
 from flowsieve.streaming.batches import has_batch, start
 
-# State is kept per range of 8,192 ids. That bounds an entry, and lets pandas handle neighbouring
-# connections, which tend to arrive together, in one call.
-_RANGE_BITS = 13
-_STATE_SCHEMA = (
-    "conn_id array<bigint>, is_review array<boolean>, reviewed_at array<bigint>, "
-    "review_id array<bigint>, class_name array<string>"
-)
-_CHANGES_SCHEMA = "class_name string, predicted_class string, n_connections bigint"
+# State is kept per range of 4,096 ids. That bounds an entry, and lets one call handle neighbouring
+# connections, which tend to arrive together.
+_RANGE_BITS = 12
 
 
 def _opinions(live: DataFrame, reviews: DataFrame, classifier: Classifier) -> DataFrame:
     """Verdicts and reviews as one stream of opinions on a connection's class."""
     verdicts = classifier.verdicts(live, ["conn_id"]).where("cluster_no is not null")
     by_model = verdicts.selectExpr(
-        "conn_id", "false as is_review", "0L as reviewed_at", "0L as review_id", "predicted_class as class_name"
+        "conn_id",
+        "false as is_review",
+        "0L as reviewed_at",
+        "0L as review_id",
+        "predicted_class as class_name",
     )
     by_analysts = with_class(reviews).selectExpr(
         "conn_id",
@@ -42,45 +40,29 @@ def _opinions(live: DataFrame, reviews: DataFrame, classifier: Classifier) -> Da
         "review_id",
         "class_name",
     )
-    return by_model.unionByName(by_analysts).selectExpr("*", f"conn_id >> {_RANGE_BITS} as id_range")
-
-
-def _matcher() -> Callable:
-    """The stateful step, built as a closure so that it travels with the tasks."""
-    columns = ["conn_id", "is_review", "reviewed_at", "review_id", "class_name"]
-
-    def cell_counts(opinions: pd.DataFrame) -> pd.Series:
-        verdicts = opinions[~opinions["is_review"]].rename(columns={"class_name": "predicted_class"})
-        pairs = opinions[opinions["is_review"]].merge(verdicts, on="conn_id")
-        return pairs.groupby(["class_name", "predicted_class"]).size()
-
-    def match(id_range: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        known = pd.DataFrame(dict(zip(columns, state.get))) if state.exists else None
-        latest = known
-        for chunk in chunks:
-            latest = pd.concat([latest, chunk[columns]]).sort_values(["reviewed_at", "review_id"])
-            latest = latest.drop_duplicates(["conn_id", "is_review"], keep="last")
-        state.update(tuple(latest[name].tolist() for name in columns))
-
-        changes = cell_counts(latest)
-        if known is not None:
-            changes = changes.sub(cell_counts(known), fill_value=0).astype("int64")
-        if changes.any():
-            yield changes[changes != 0].reset_index(name="n_connections")
-
-    return match
+    both = by_model.unionByName(by_analysts)
+    return both.mapInPandas(opinions.keep_latest, both.schema)
 
 
 def start_confusion(
-    live: DataFrame, reviews: DataFrame, classifier: Classifier, output: str, every: str | None = None
+    live: DataFrame,
+    reviews: DataFrame,
+    classifier: Classifier,
+    output: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``<output>/confusion`` current: connections per reviewed and predicted class."""
     matrix = OutputTable(live.sparkSession, f"{output}/confusion")
     changes = (
         _opinions(live, reviews, classifier)
+        .withColumn("id_range", F.shiftright("conn_id", _RANGE_BITS))
         .groupBy("id_range")
         .applyInPandasWithState(
-            _matcher(), _CHANGES_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            opinions.match,
+            outputStructType=opinions.CHANGES_SCHEMA,
+            stateStructType=opinions.STATE_SCHEMA,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
         )
     )
 
@@ -90,7 +72,8 @@ def start_confusion(
             batch.write.format("noop").mode("append").save()
             return
         cells = batch if matrix.latest() is None else batch.unionByName(matrix.read())
-        totals = aggregate(cells, ["class_name", "predicted_class"], n_connections="sum(n_connections)")
+        keys = ["class_name", "predicted_class"]
+        totals = aggregate(cells, keys, n_connections="sum(n_connections)")
         matrix.replace(totals.where("n_connections > 0"), batch_id=batch_id)
 
     return start(changes.writeStream.foreachBatch(apply_changes), output, every)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.frames import local_frame
 from flowsieve.sources.data_files import sort_lines, stream_lines
 from flowsieve.sources.names import read_names
 from flowsieve.streaming.batches import start
@@ -23,10 +24,12 @@ def start_ingest(
     """
     layout = read_names(spark, names_path)
     lines = sort_lines(stream_lines(spark, data_folder, **source_options), layout)
-    writer = lines.writeStream.format("parquet").partitionBy("outcome").option("path", f"{output}/lines")
-    return start(writer, output, every)
+    writer = lines.writeStream.format("parquet").partitionBy("outcome")
+    return start(writer.option("path", f"{output}/lines"), output, every)
 
 
-def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    """All lines committed so far, each with its ``outcome``."""
-    return spark.read.parquet(f"{output}/lines")
+def read_ingested(spark: SparkSession, names_path: str, output: str) -> DataFrame:
+    """All lines committed so far, maybe none, each with its ``outcome``."""
+    no_lines = local_frame(spark, [], "source_file string, line_text string")
+    schema = sort_lines(no_lines, read_names(spark, names_path)).schema
+    return spark.read.schema(schema).parquet(f"{output}/lines")

@@ -1,0 +1,64 @@
+"""The steps of :mod:`flowsieve.streaming.confusion` that run inside tasks and travel with them.
+
+An opinion on a connection's class is either the model's verdict or an analyst's review.
+"""
+
+import sys
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+COLUMNS = ("conn_id", "is_review", "reviewed_at", "review_id", "class_name")
+STATE_SCHEMA = (
+    "conn_id array<bigint>, is_review array<boolean>, reviewed_at array<bigint>, "
+    "review_id array<bigint>, class_name array<string>"
+)
+CHANGES_SCHEMA = "class_name string, predicted_class string, n_connections bigint"
+
+# (conn_id, is_review) -> (reviewed_at, review_id, class_name)
+Latest = dict[tuple[int, bool], tuple[int, int, str]]
+
+
+def keep_latest(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Thin out each chunk before the shuffle, so that a much-repeated connection floods no task."""
+    for chunk in chunks:
+        in_order = chunk.sort_values(["reviewed_at", "review_id"])
+        yield in_order.drop_duplicates(["conn_id", "is_review"], keep="last")
+
+
+def match(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new opinions to those in the state, and give the resulting changes to the matrix."""
+    latest: Latest = {}
+    if state.exists:
+        _absorb(latest, state.get)
+    before = _cells(latest)
+    for chunk in chunks:
+        _absorb(latest, [chunk[name].tolist() for name in COLUMNS])
+    rows = [whose + opinion for whose, opinion in latest.items()]
+    state.update(tuple(list(column) for column in zip(*rows)))
+
+    after = _cells(latest)
+    after.subtract(before)
+    if changes := [(*cell, change) for cell, change in after.items() if change]:
+        yield pd.DataFrame(changes, columns=["class_name", "predicted_class", "n_connections"])
+
+
+def _absorb(latest: Latest, columns: Iterable[list]) -> None:
+    for row in zip(*columns):
+        whose, opinion = row[:2], row[2:]
+        latest[whose] = max(opinion, latest.get(whose, opinion))
+
+
+def _cells(latest: Latest) -> Counter[tuple[str, str]]:
+    """The connections with both a review and a verdict, by reviewed and predicted class."""
+    return Counter(
+        (class_name, latest[conn_id, False][-1])
+        for (conn_id, is_review), (_, _, class_name) in latest.items()
+        if is_review and (conn_id, False) in latest
+    )
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

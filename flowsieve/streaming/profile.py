@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.frames import aggregate
 from flowsieve.models import ClusterModel
-from flowsieve.operators.assignment import assign_rows
-from flowsieve.operators.frames import aggregate
+from flowsieve.operators.assignment import assign_usable_rows
 from flowsieve.operators.labels import with_class
 from flowsieve.operators.profiles import contingency, with_class_rank
 from flowsieve.sources.outputs import OutputTable
@@ -20,9 +20,8 @@ def start_profile(
     The state has one entry per cluster and class, so it needs no watermark and late rows count.
     """
     profile = OutputTable(connections.sparkSession, f"{output}/profile")
-    assigned = assign_rows(with_class(connections), model, ["class_name", "started_at"])
     totals = contingency(
-        assigned.where("cluster_no is not null"),
+        assign_usable_rows(with_class(connections), model, ["class_name", "started_at"]),
         first_started_at="min(started_at)",
         last_started_at="max(started_at)",
     )

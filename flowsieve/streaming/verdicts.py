@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsieve.frames import aggregate, collect_at_most
 from flowsieve.functions.times import traffic_hour
-from flowsieve.operators.frames import aggregate, collect_at_most
-from flowsieve.operators.monitoring import Classifier
+from flowsieve.operators.classifier import Classifier
 from flowsieve.sources.outputs import OutputTable
 from flowsieve.streaming.batches import MAX_DATES, Arrivals, has_batch, start
 
@@ -34,7 +34,8 @@ def _count_in(alerts: OutputTable, fresh: DataFrame, batch_id: int) -> None:
         "distance as max_distance",
     )
     if alerts.latest() is not None:
-        days = collect_at_most(hours.select("traffic_date").distinct(), MAX_DATES, "dates in one batch")
+        dates = hours.select("traffic_date").distinct()
+        days = collect_at_most(dates, MAX_DATES, "dates in one batch")
         hours = hours.unionByName(alerts.read(day.traffic_date for day in days))
     totals = aggregate(
         hours,
