@@ -3,15 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TRAFFIC_TIME = "coalesce(started_at, received_at)"
+TRAFFIC_TIME = "coalesce(started_at, received_at)"
 
 
 def traffic_date() -> Column:
     """The date by the sensor's clock, or by the collector's if the sensor gave none."""
-    return F.expr(f"cast({_TRAFFIC_TIME} as date)")
+    return F.expr(f"cast({TRAFFIC_TIME} as date)")
 
 
 def traffic_hour() -> Column:
     """The start of that clock hour. ``date_trunc`` would take a detour through local time."""
-    midnight = f"cast(cast({_TRAFFIC_TIME} as date) as timestamp_ntz)"
-    return F.expr(f"{midnight} + make_dt_interval(0, hour({_TRAFFIC_TIME}))")
+    midnight = f"cast(cast({TRAFFIC_TIME} as date) as timestamp_ntz)"
+    return F.expr(f"{midnight} + make_dt_interval(0, hour({TRAFFIC_TIME}))")

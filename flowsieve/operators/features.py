@@ -51,7 +51,7 @@ def _in_slot_order(counted: DataFrame, layout: FeatureLayout) -> list[Row]:
     """The numbers first, then each feature's categories by falling count, ties by code point."""
     places = {name: place for place, name in enumerate(layout.numeric + layout.categorical)}
     rows = collect_at_most(counted, MAX_SLOTS, "numbers and categories")
-    return sorted(rows, key=lambda row: (places[row.feature], -row.n_rows, row.category))
+    return sorted(rows, key=lambda row: (places[row.feature], -row.n_rows, row.category or ""))
 
 
 def fit_one_hot(rows: DataFrame, layout: FeatureLayout) -> Preprocessing:
