@@ -22,7 +22,7 @@ from flowsieve.session import build_session
 from flowsieve.sources.feeds import stream_live_feed
 from flowsieve.sources.model_store import ModelStore
 from flowsieve.sources.names import describe_fields, read_names
-from flowsieve.sources.outputs import publish, read_output
+from flowsieve.sources.outputs import Output, publish, read_output
 from flowsieve.sources.spark_ml import read_pipeline_model
 from flowsieve.streaming.verdicts import start_alerts
 
@@ -101,6 +101,12 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_output(spark, args.table)
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a table's older versions, which can be removed."""
+    for folder in Output(spark, args.table).superseded():
+        print(folder)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("flowsieve", description="Cluster and score network connections.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -139,6 +145,7 @@ def _parser() -> ArgumentParser:
     command("schema", _schema, "names")
     command("models", _models, "models")
     command("show", _show, "table")
+    command("superseded", _superseded, "table")
 
     options = command("query", _query, "tables")
     options.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -158,7 +165,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("flowsieve").setLevel(logging.INFO)
     try:
-        args.run(build_session(f"flowsieve {args.command}"), args).show(args.rows, truncate=120)
+        result = args.run(build_session(f"flowsieve {args.command}"), args)
+        if result is not None:
+            result.show(args.rows, truncate=120)
     except FlowsieveError as error:
         print(f"flowsieve: {error}", file=sys.stderr)
         return 1

@@ -75,10 +75,11 @@ def computed_once(frame: DataFrame) -> DataFrame:
 def lookup_side(frame: DataFrame) -> DataFrame:
     """The side of a join that is usually small: broadcast if it really is, else shuffled.
 
-    In the second case adaptive execution splits the partitions of hot keys.
+    In the second case adaptive execution splits the partitions of hot keys. It does that only
+    where both sides come straight from a shuffle, which the checkpoint sees to.
     """
     small = if_small(frame)
-    return frame if small is None else F.broadcast(small)
+    return checkpointed(frame) if small is None else F.broadcast(small)
 
 
 @contextmanager

@@ -76,7 +76,9 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch, batch.num_rows
 
 
-def read_blocks(batches: Iterable[pa.RecordBatch], std_devs: np.ndarray) -> Iterator[Block]:
+def read_blocks(
+    batches: Iterable[pa.RecordBatch], std_devs: np.ndarray, nonzero_only: bool = False
+) -> Iterator[Block]:
     """Expand encoded rows, packed or not, into scaled vectors, a few megabytes at a time."""
     divisors = np.where(std_devs > 0, std_devs, np.inf)
     step = max(1, _BLOCK_ENTRIES // len(divisors))
@@ -86,7 +88,10 @@ def read_blocks(batches: Iterable[pa.RecordBatch], std_devs: np.ndarray) -> Iter
         columns = batch.drop_columns([NUMBERS, HOT_SLOTS])
         for start in range(0, n_rows, step):
             rows = slice(start, start + step)
-            yield Block(columns[rows], *_expanded(numbers[rows], hot_slots[rows], divisors))
+            vectors, complete = _expanded(numbers[rows], hot_slots[rows], divisors)
+            if nonzero_only:
+                complete &= vectors.any(axis=1)
+            yield Block(columns[rows], vectors, complete)
 
 
 def _expanded(

@@ -1,14 +1,29 @@
-"""SQL that cuts a CSV line into fields and reads its numbers.
+"""SQL that inspects the fields of a CSV line.
 
-Spark's CSV reader cannot say how many fields a line had or which one was wrong, and it takes
-``NaN``, ``Inf`` and ``5d`` for numbers. Ingest has to know all of that.
+Spark's CSV parser is fast, but it cannot say how many fields a line had or which one was wrong,
+and it takes ``NaN``, ``Inf`` and ``5d`` for numbers. So one pattern lets the plain lines through
+to it, and only the few others are inspected field by field.
 """
 
-from flowsieve.functions.sql import is_finite
+from collections.abc import Sequence
 
-# Both are possessive, so that matching stays linear on lines of any length.
-_ONLY_DECIMAL_CHARACTERS = r"^[0-9. +eE-]*+\\z"
+from flowsieve.functions.sql import array_of, is_finite
+
+BAD_NUMBER = "bad_number"
+MISSING_NUMBER = "missing_number"
+
+# All patterns are possessive, so that matching stays linear on lines of any length.
 _FIELD_AND_COMMA = '((?:"[^"]*+"|[^,])*+),'
+_DECIMAL = r"^ *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\\z"
+_PLAIN_NUMBER = "[0-9]{1,300}+(?:[.][0-9]*+)?+"
+_PLAIN_TEXT = '[^,"]*+'
+_PLAIN_LABEL = '[.]*+[^,"]++'
+
+
+def is_plain(line: str, are_numbers: Sequence[bool]) -> str:
+    """True for a faultless line without quotes, signs or exponents, as nearly all are."""
+    features = [_PLAIN_NUMBER if is_number else _PLAIN_TEXT for is_number in are_numbers]
+    return rf"{line} rlike '^{','.join([*features, _PLAIN_LABEL])}\\z'"
 
 
 def split_fields(line: str) -> str:
@@ -19,25 +34,18 @@ def split_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
-def all_finite_decimals(texts: str, cast_values: str) -> str:
-    """One quick check of an array of texts and their lenient cast to double; true if all pass."""
-    # array_contains is null, not false, for an array with a null, that is, with a failed cast.
-    return f"""
-        not array_contains({cast_values}, double('inf'))
-        and not array_contains({cast_values}, double('-inf'))
-        and concat_ws('', {texts}) rlike '{_ONLY_DECIMAL_CHARACTERS}'"""
-
-
-def read_one_by_one(texts: str, cast_values: str) -> str:
-    """The slow look at texts that failed that check, as a struct.
-
-    ``numbers`` has null for all but finite decimals. ``first_bad`` and ``first_empty`` are the
-    places, from 1, of the first unreadable and the first empty text, or 0.
-    """
-    fine = f"(text rlike '{_ONLY_DECIMAL_CHARACTERS}' and {is_finite('value')}) is true"
-    numbers = f"zip_with({texts}, {cast_values}, (text, value) -> if({fine}, value, null))"
-    are_bad = f"zip_with({texts}, {cast_values}, (text, value) -> text != '' and not ({fine}))"
-    return f"""struct(
-        {numbers} as numbers,
-        array_position({are_bad}, true) as first_bad,
-        array_position({texts}, '') as first_empty)"""
+def field_faults(fields: str, are_numbers: Sequence[bool]) -> str:
+    """For each field ``bad_number``, ``missing_number`` or null."""
+    is_number = f"get({array_of(map(str, are_numbers), 'boolean')}, place)"
+    is_decimal = f"text rlike '{_DECIMAL}' and {is_finite('try_cast(text as double)')}"
+    return f"""transform({fields}, (text, place) -> case
+        when {is_number} and text = '' then '{MISSING_NUMBER}'
+        when {is_number} and not ({is_decimal}) then '{BAD_NUMBER}'
+    end)"""
+
+
+def line_without_faults(fields: str, faults: str) -> str:
+    """The fields as a well-formed line in which the faulty ones are empty."""
+    enclosed = """concat('"', replace(text, '"', '""'), '"')"""
+    kept = f"if(fault is null and text != '', {enclosed}, '')"
+    return f"array_join(zip_with({fields}, {faults}, (text, fault) -> {kept}), ',')"

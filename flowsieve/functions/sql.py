@@ -41,3 +41,12 @@ def text_array(values: Iterable[str]) -> str:
 def is_finite(expression: str) -> str:
     """True for a finite number, null for null. Spark orders NaN above infinity."""
     return f"abs({expression}) < double('inf')"
+
+
+def evaluated_once(struct: str) -> str:
+    """The fields of a costly struct as columns.
+
+    A later filter would get its own copy of the expression for every field that it touches, were
+    it not that no filter can be pushed below this one-row generator.
+    """
+    return f"inline(array({struct}))"

@@ -15,6 +15,7 @@ LABEL = "label"
 RECORD_COLUMNS = (
     "conn_id",
     "sensor_id",
+    "file_id",
     "source_file",
     "started_at",
     "received_at",
@@ -22,6 +23,8 @@ RECORD_COLUMNS = (
     "class_name",
     "split",
 )
+# Columns with which ingest describes a line.
+LINE_COLUMNS = ("line_text", "n_fields", "is_damaged", "reason", "feature", "outcome")
 
 
 @dataclass(frozen=True)
@@ -75,4 +78,5 @@ class FeatureLayout:
 
     def pattern_key(self) -> Column:
         """128 such bits: a short stand-in for the features that stays unique among trillions."""
-        return F.struct(self.pattern_hash(0), self.pattern_hash(1))
+        # The one-row generator splits code that would be too long for the JVM to compile.
+        return F.explode(F.array(F.struct(self.pattern_hash(0), self.pattern_hash(1))))

@@ -184,6 +184,7 @@ def _fill_with_means(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
         name: f"if({is_finite(name)}, {name}, {double_literal(means.get(place, 0))}) as {name}"
         for place, name in enumerate(numbers)
     }
-    n_filled = " + ".join(f"if({is_finite(name)}, 0, 1)" for name in numbers) or "0"
+    missing = f"filter({array_of(numbers, 'double')}, value -> ({is_finite('value')}) is not true)"
+    n_filled = F.when(layout.is_complete(), 0).otherwise(F.size(F.expr(missing)))
     columns = [filled.get(name, name) for name in map(quoted, rows.columns)]
-    return rows.selectExpr(*columns, f"{n_filled} as n_filled")
+    return rows.withColumn("n_filled", n_filled).selectExpr(*columns, "n_filled")

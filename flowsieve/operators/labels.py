@@ -1,12 +1,12 @@
 """Classes, their stable numbering, and labels that analysts gave afterwards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.frames import aggregate, collect_at_most, lookup_side
 from flowsieve.functions.labels import NORMAL, class_of
-from flowsieve.functions.sql import quoted
-from flowsieve.layout import FeatureLayout
 from flowsieve.models import MAX_CLASSES
 from flowsieve.operators.ranks import running_totals
 
@@ -79,29 +79,26 @@ def encode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def latest_reviews(classed_reviews: DataFrame) -> DataFrame:
+def latest_reviews(classed_reviews: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """For each connection the review that counts: the latest, then the one with the highest id.
 
     An aggregate rather than a window, so a much-reviewed connection shrinks before the shuffle.
     """
-    latest = "max(struct(reviewed_at, review_id, class_name))"
-    return aggregate(classed_reviews, ["conn_id"], latest=latest).select("conn_id", "latest.*")
+    fields = ", ".join(["reviewed_at", "review_id", "class_name", *carry])
+    latest = aggregate(classed_reviews, ["conn_id"], latest=f"max(struct({fields}))")
+    return latest.select("conn_id", "latest.*")
 
 
-def with_reviewed_classes(
-    history: DataFrame, live: DataFrame, reviews: DataFrame, layout: FeatureLayout
-) -> DataFrame:
-    """The history and the reviewed part of a feed, each connection once, with ``is_live``.
+def reviewed_only(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows, each once, to which some review gives a class."""
+    return rows.distinct().join(with_class(reviews).select("conn_id").distinct(), "conn_id", "semi")
 
-    A connection's ``class_name`` is that of its latest review, else that of its own label.
-    """
-    columns = ["conn_id", *map(quoted, layout.names)]
-    past = history.selectExpr(*columns, "label", "false as is_live")
-    present = live.selectExpr(*columns, "string(null) as label", "true as is_live").distinct()
-    reviewed = latest_reviews(with_class(reviews)).selectExpr("conn_id", "class_name as verdict")
-    relabelled = (
-        past.unionByName(present)
-        .join(reviewed, "conn_id", "left")
-        .selectExpr(*columns, "coalesce(verdict, label) as label", "is_live")
+
+def with_reviewed_class(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Replace each connection's ``class_name`` by that of its latest review, if it has one."""
+    latest = latest_reviews(with_class(reviews)).selectExpr("conn_id", "class_name as _reviewed")
+    return (
+        rows.join(latest, "conn_id", "left")
+        .withColumn("class_name", F.coalesce("_reviewed", "class_name"))
+        .drop("_reviewed")
     )
-    return with_class(relabelled).drop("label")

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowsieve.errors import TooLargeError
-from flowsieve.functions.blocks import read_blocks
 from flowsieve.functions.distances import EUCLIDEAN, NO_CLUSTER, ByCentre, ByColumn, measured
 from flowsieve.functions.moments import (
     KEY_COLUMNS,
@@ -45,7 +44,7 @@ def cluster_moments(
     entries = n_clusters * len(measures) * n_scopes * points.preprocessing.width
     if entries > MAX_MODEL_ENTRIES:
         raise TooLargeError(f"The means of {n_clusters:,} clusters do not fit into memory.")
-    std_devs, scope_column = points.preprocessing.std_devs, "split" if per_split else None
+    blocks_of, scope_column = points.block_reader(), "split" if per_split else None
 
     def block_moments(block):
         block_scopes = scopes(block, scope_column)
@@ -59,7 +58,7 @@ def cluster_moments(
                         yield (name, measure, scope, cluster_no), Moments.of(vectors[rows])
 
     def summarise(batches):
-        blocks = read_blocks(batches, std_devs)
+        blocks = blocks_of(batches)
         yield to_batch(merged(keyed for block in blocks for keyed in block_moments(block)))
 
     def merge(batches):
@@ -67,7 +66,7 @@ def cluster_moments(
 
     schema = from_arrow_schema(MOMENTS_SCHEMA)
     summaries = points.frame.mapInArrow(summarise, schema)
-    if summaries.rdd.getNumPartitions() * entries > DIRECT_ENTRIES:
+    if points.frame.rdd.getNumPartitions() * entries > DIRECT_ENTRIES:
         summaries = summaries.repartition(*KEY_COLUMNS).mapInArrow(merge, schema)
 
     totals = merged(from_batches(summaries.toArrow().to_batches()))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import pyarrow as pa
@@ -28,8 +29,8 @@ def _layout_in(rows: DataFrame, preprocessing: Preprocessing) -> FeatureLayout:
     if missing := [name for name in names if name not in types]:
         raise ModelError(f"The rows lack features that the model needs: {', '.join(missing)}")
     numeric = tuple(name for name in names if isinstance(types[name], NumericType))
-    leading = [(slot.feature, slot.category) for slot in preprocessing.slots[: len(numeric)]]
-    if leading != [(name, None) for name in numeric]:
+    expected = {no: s.feature for no, s in enumerate(preprocessing.slots) if s.category is None}
+    if dict(enumerate(numeric)) != expected:
         raise ModelError("The model and the rows disagree on which features are numbers.")
     return FeatureLayout(names, numeric)
 
@@ -55,6 +56,7 @@ class Points:
     preprocessing: Preprocessing
     layout: FeatureLayout
     is_spread: bool = False
+    nonzero_only: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, preprocessing: Preprocessing, carry: Sequence[str] = ()) -> Self:
@@ -96,13 +98,8 @@ class Points:
         return self.with_frame(self.frame.selectExpr(*map(quoted, columns), NUMBERS, HOT_SLOTS))
 
     def nonzero(self) -> Self:
-        """The points that are not all zero and so have a direction."""
-        constant = [no for no, slot in enumerate(self.preprocessing.slots) if not slot.std_dev]
-        silent = ", ".join(map(str, [NO_SLOT, *constant]))
-        places = range(len(self.layout.categorical))
-        tests = [f"{HOT_SLOTS}[{place}] not in ({silent})" for place in places]
-        tests += [f"{number} != 0" for number in self._varying_numbers()]
-        return self.where(" or ".join(tests) or "false")
+        """The same points, with all-zero ones passed over like those that lack a number."""
+        return replace(self, nonzero_only=True)
 
     def without_negatives(self) -> Self:
         """The same points with 0 for every negative entry."""
@@ -111,7 +108,8 @@ class Points:
 
     def count_negatives(self) -> int:
         """How many entries of all vectors are below 0."""
-        numbers = array_of(self._varying_numbers(), "double")
+        slots = enumerate(self.preprocessing.slots[: len(self.layout.numeric)])
+        numbers = array_of((f"{NUMBERS}[{no}]" for no, slot in slots if slot.std_dev), "double")
         affected = self.frame.where(f"array_min({NUMBERS}) < 0")
         return affected.selectExpr(f"explode({numbers}) as number").where("number < 0").count()
 
@@ -141,16 +139,21 @@ class Points:
         with cached(bare.frame.mapInArrow(pack, schema)) as blocks:
             yield bare.with_frame(blocks)
 
+    def block_reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Block]]:
+        """The function with which a task turns its batches of ``frame`` into vectors."""
+        std_devs = self.preprocessing.std_devs
+        return partial(read_blocks, std_devs=std_devs, nonzero_only=self.nonzero_only)
+
     def map_blocks(
         self, compute: Callable[[Block], Iterable[Sequence[pa.Array]]], schema: str | StructType
     ) -> DataFrame:
         """The carried columns beside each set of columns that ``compute`` gives for a block."""
         added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         result = StructType([*(self.frame.schema[name] for name in self.carried), *added])
-        std_devs, names = self.preprocessing.std_devs, result.names
+        blocks_of, names = self.block_reader(), result.names
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in read_blocks(batches, std_devs):
+            for block in blocks_of(batches):
                 for columns in compute(block):
                     yield pa.record_batch([*block.columns.columns, *columns], names=names)
 
@@ -177,7 +180,3 @@ class Points:
             lambda block: [block.as_sparse_lists()], "slots array<int>, entries array<double>"
         )
         return vectors.selectExpr(*map(quoted, self.carried), "slots", "entries", "n_unmatched")
-
-    def _varying_numbers(self) -> list[str]:
-        slots = self.preprocessing.slots[: len(self.layout.numeric)]
-        return [f"{NUMBERS}[{no}]" for no, slot in enumerate(slots) if slot.std_dev]

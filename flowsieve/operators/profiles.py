@@ -41,7 +41,8 @@ def contingency_under_each(
     are judged on the same rows.
     """
     points = Points.of(examples, models[0].preprocessing, [*by, "class_name"]).nonzero()
-    return contingency(assign_under_each(points, models), ["model_name", *by])
+    assigned = assign_under_each(points, models).where("cluster_no is not null")
+    return contingency(assigned, ["model_name", *by])
 
 
 def with_shares(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -33,9 +33,9 @@ def split_by_hash(rows: DataFrame, key: str = "conn_id", seed: int = SEED) -> Da
 
 def hold_out_validation(split_rows: DataFrame, key: str = "conn_id", seed: int = SEED) -> DataFrame:
     """Move a lasting tenth of the training rows to the split ``validation``."""
-    is_held_out = F.expr(IS_TRAIN) & (hash_bucket(key, 1, seed) == N_BUCKETS - 1)
-    split = F.when(is_held_out, "validation").otherwise(F.col("split"))
-    return split_rows.withColumn("split", split)
+    part = F.when(hash_bucket(key, 1, seed) == N_BUCKETS - 1, "validation").otherwise("train")
+    # Naming the old split only once keeps a later filter from computing its digest again.
+    return split_rows.withColumn("split", F.replace("split", F.lit("train"), part))
 
 
 def split_at_random(

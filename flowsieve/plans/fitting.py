@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from flowsieve.frames import aggregate, cached, computed_once, local_frame
 from flowsieve.functions.distances import COSINE
 from flowsieve.functions.draws import uniform
+from flowsieve.functions.labels import class_of
+from flowsieve.functions.sql import quoted
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import ClusterModel, KMeansSettings
 from flowsieve.operators.assignment import assign
 from flowsieve.operators.classifier import CLUSTER_NAMES
 from flowsieve.operators.features import fit_preprocessing
 from flowsieve.operators.kmeans import fit_each, fit_kmeans, for_every_centre
-from flowsieve.operators.labels import class_dictionary, with_reviewed_classes
+from flowsieve.operators.labels import class_dictionary, reviewed_only, with_reviewed_class
 from flowsieve.operators.points import Points
 from flowsieve.operators.profiles import contingency, name_clusters
 from flowsieve.operators.refinement import measure_pulls
@@ -101,14 +103,22 @@ def retrain(
     """Refit on the history plus reviewed live traffic, and replace the model saved under its k.
 
     Preprocessing, centres and ``cluster_names`` are saved in one step, so readers see either the
-    old model or all of the new one.
+    old model or all of the new one. The fit needs no classes, so the labelled history meets the
+    reviews only once it is reduced to ids and clusters; its features are never shuffled.
     """
     layout = FeatureLayout.of(history)
-    complete = [rows.where(layout.is_complete()) for rows in (history, live)]
-    with cached(with_reviewed_classes(*complete, reviews, layout).drop("conn_id")) as rows:
-        points = Points.of(rows, fit_preprocessing(rows, layout), ["class_name", "is_live"])
+    columns, is_complete = ["conn_id", *map(quoted, layout.names)], layout.is_complete()
+    past = history.where(is_complete).withColumn("class_name", class_of())
+    past = past.selectExpr(*columns, "class_name", "false as is_live")
+    present = live.where(is_complete).selectExpr(*columns, "true as is_live")
+    unlabelled = past.where("class_name is null").unionByName(present, allowMissingColumns=True)
+    with cached(reviewed_only(unlabelled, reviews)) as newly_labelled:
+        rows = past.where("class_name is not null").unionByName(newly_labelled)
+        preprocessing = fit_preprocessing(rows, layout)
+        points = Points.of(rows, preprocessing, ["conn_id", "class_name", "is_live"])
         model = fit_kmeans(points, settings)
-        counts = computed_once(contingency(assign(points, model), n_live="count_if(is_live)"))
+        assigned = with_reviewed_class(assign(points, model), reviews)
+        counts = computed_once(contingency(assigned, n_live="count_if(is_live)"))
     names = computed_once(name_clusters(counts, model))
     store.save(model, {CLUSTER_NAMES: names})
     sizes = aggregate(counts, ["cluster_no"], n_rows="sum(n_rows)", n_live="sum(n_live)")

@@ -2,24 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.frames import aggregate, cached, lookup_side
+from flowsieve.frames import aggregate, lookup_side
 from flowsieve.functions.labels import class_of
 from flowsieve.operators.labels import latest_reviews, with_class
 from flowsieve.sources.outputs import OutputTable
 
+_APPLIED = ("updated", "inserted")
+_SET_ASIDE = "set_aside"
+
 
 class LabelTable:
     """The original labels plus the reviews that override them, merged when the table is read.
 
-    A batch appends only its own winners, so its cost in writes does not grow with the history.
-    Reviews of connections that nobody knows go to ``set_aside``; merging that table again later
-    picks up those whose connection has arrived since.
+    A batch appends only its own reviews, in one step, so what it writes does not grow with the
+    history and a stop leaves all of the batch or none.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.originals = OutputTable(spark, f"{folder}/originals")
-        self.changes = OutputTable(spark, f"{folder}/changes")
-        self.set_aside = OutputTable(spark, f"{folder}/set_aside")
+        self.reviews = OutputTable(spark, f"{folder}/reviews", partition_by="origin")
 
     def start(self, history: DataFrame) -> None:
         """Write the labels that the connections came with."""
@@ -28,36 +29,31 @@ class LabelTable:
     def merge(self, reviews: DataFrame, live: DataFrame) -> None:
         """Merge a batch of reviews. Batches may come in any order, and a repeat changes nothing."""
         classed = with_class(reviews)
-        with cached(self._with_origin(latest_reviews(classed), live)) as winners:
-            strangers = lookup_side(winners.where("origin is null").select("conn_id"))
-            unmatched = classed.join(strangers, "conn_id", "semi").distinct()
-            self._append_new(self.set_aside, unmatched)
-            self._append_new(self.changes, winners.where("origin is not null"))
+        origins = self._origins(classed.select("conn_id").distinct(), live)
+        placed = classed.distinct().join(lookup_side(origins), "conn_id", "left")
+        self.reviews.append(placed.fillna({"origin": _SET_ASIDE}))
 
     def current(self) -> DataFrame:
         """One row per connection: its ``class_name``, its ``origin`` and the deciding review."""
         originals = self.originals.read().selectExpr(
             "conn_id", "class_name", "'original' as origin", "bigint(null) as review_id"
         )
-        if self.changes.latest() is None:
+        if self.reviews.latest() is None:
             return originals
-        latest = "max(struct(reviewed_at, review_id, class_name, origin))"
-        winners = aggregate(self.changes.read(), ["conn_id"], latest=latest)
-        changed = winners.select("conn_id", "latest.*")
-        unchanged = originals.join(changed.select("conn_id"), "conn_id", "anti")
-        return unchanged.unionByName(changed.select(*originals.columns))
-
-    def _with_origin(self, winners: DataFrame, live: DataFrame) -> DataFrame:
-        known = self.originals.read().selectExpr("conn_id", "true as in_history").unionByName(
-            live.selectExpr("conn_id", "false as in_history")
-        )
+        winners = latest_reviews(self.reviews.read(_APPLIED), carry=["origin"])
+        unchanged = originals.join(winners.select("conn_id"), "conn_id", "anti")
+        return unchanged.unionByName(winners.select(*originals.columns))
+
+    def set_aside(self) -> DataFrame:
+        """The reviews of unknown connections. Merge them again once more connections have come."""
+        waiting = self.reviews.read([_SET_ASIDE]).drop("class_name", "origin").distinct()
+        return waiting.join(self.reviews.read(_APPLIED), "review_id", "anti")
+
+    def _origins(self, reviewed: DataFrame, live: DataFrame) -> DataFrame:
+        """For each known connection among the reviewed, whether a review updates or inserts it."""
+        past = self.originals.read().selectExpr("conn_id", "true as in_history")
+        known = past.unionByName(live.selectExpr("conn_id", "false as in_history"))
         origin = "if(bool_or(in_history), 'updated', 'inserted')"
-        reviewed = known.join(winners.select("conn_id"), "conn_id", "semi")
-        return winners.join(aggregate(reviewed, ["conn_id"], origin=origin), "conn_id", "left")
-
-    @staticmethod
-    def _append_new(table: OutputTable, reviews: DataFrame) -> None:
-        if table.latest() is not None:
-            stored = table.read().select("review_id")
-            reviews = reviews.join(stored, "review_id", "anti").select(*reviews.columns)
-        table.append(reviews)
+        # For a small batch, the optimizer moves this join below the shuffle.
+        origins = aggregate(known, ["conn_id"], origin=origin)
+        return origins.join(lookup_side(reviewed), "conn_id", "semi")

@@ -1,61 +1,65 @@
 """Headerless CSV files of labelled connections, typed by the names file."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-
-from flowsieve.functions.fields import all_finite_decimals, read_one_by_one, split_fields
+from pyspark.sql import functions as F
+
+from flowsieve.functions.fields import (
+    BAD_NUMBER,
+    MISSING_NUMBER,
+    field_faults,
+    is_plain,
+    line_without_faults,
+    split_fields,
+)
 from flowsieve.functions.labels import class_of
-from flowsieve.functions.sql import array_of, quoted, text_array
-from flowsieve.layout import LABEL, FeatureLayout
+from flowsieve.functions.sql import evaluated_once, quoted, text_array
+from flowsieve.layout import LABEL, LINE_COLUMNS, FeatureLayout
 from flowsieve.sources import storage
 
-_LINE_COLUMNS = ("_metadata.file_path as source_file", "value as line_text")
+_FILE_AND_TEXT = ("_metadata.file_path as source_file", "value as line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``source_file`` and ``line_text`` of each line in a file, a folder tree or a file pattern."""
     storage.require(spark, path, "the data files")
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(*_FILE_AND_TEXT)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """:func:`read_lines` for files that keep arriving, with options of Spark's file source."""
     storage.require(spark, folder, "the folder of data files")
     text = spark.readStream.options(**options).text(folder, recursiveFileLookup=True)
-    return text.selectExpr(*_LINE_COLUMNS)
-
-
-def has_text(lines: DataFrame) -> DataFrame:
-    """The lines that are neither empty nor only spaces."""
-    return lines.where("ltrim(line_text) != ''")
+    return text.selectExpr(*_FILE_AND_TEXT)
 
 
-def _cut_lines(lines: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """Add ``n_fields``, the categories and label as ``_words``, and the numbers as ``_read``."""
-    places = {name: place for place, name in enumerate((*layout.names, LABEL))}
-
-    def texts_of(names: Sequence[str]) -> str:
-        return array_of((f"get(_fields, {places[name]})" for name in names), "string")
-
-    faultless = "struct(_cast as numbers, 0L as first_bad, 0L as first_empty)"
-    read = f"if(_suspects is null, {faultless}, {read_one_by_one('_suspects', '_cast')})"
+def _inspect_lines(lines: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """The non-blank lines with what is wrong with them, and the ``_readable`` rest of each."""
+    are_numbers, width = [name in layout.numeric for name in layout.names], len(layout.names) + 1
+    has_bad_number = f"array_contains(_faults, '{BAD_NUMBER}')"
+    reason = f"""
+        case when n_fields < {width} then 'too_few_fields'
+             when n_fields > {width} then 'too_many_fields'
+             when {has_bad_number} then '{BAD_NUMBER}'
+             when array_contains(_faults, '{MISSING_NUMBER}') then '{MISSING_NUMBER}'
+             when btrim(get(_fields, {width - 1}), '.') = '' then 'no_class'
+        end"""
+    findings = f"""struct(
+        n_fields,
+        (n_fields != {width} or {has_bad_number}) is true as is_damaged,
+        reason,
+        get({text_array(layout.names)}, int(array_position(_faults, reason)) - 1) as feature,
+        coalesce({line_without_faults("_fields", "_faults")}, line_text) as _readable)"""
+    unless_plain = f"if({is_plain('line_text', are_numbers)}, null, {split_fields('line_text')})"
     return (
-        lines.selectExpr("*", f"{split_fields('line_text')} as _fields")
+        lines.where("ltrim(line_text) != ''")
+        .selectExpr("*", f"{unless_plain} as _fields")
         .selectExpr(
             "*",
-            "size(_fields) as _size",
-            f"{texts_of([*layout.categorical, LABEL])} as _others",
-            f"{texts_of(layout.numeric)} as _texts",
-        )
-        .selectExpr("*", "try_cast(_texts as array<double>) as _cast")
-        .selectExpr("*", f"if({all_finite_decimals('_texts', '_cast')}, null, _texts) as _suspects")
-        # A filter cannot be pushed below a generator. Without this one-row generator, a filter
-        # on a parsed column would get its own copy of the parser for every field it touches.
-        .selectExpr(
-            *map(quoted, lines.columns),
-            f"inline(array(struct(_size as n_fields, _others as _words, {read} as _read)))",
+            f"coalesce(array_size(_fields), {width}) as n_fields",
+            f"{field_faults('_fields', are_numbers)} as _faults",
         )
+        .selectExpr("*", f"{reason} as reason")
+        .selectExpr(*map(quoted, lines.columns), evaluated_once(findings))
     )
 
 
@@ -69,26 +73,9 @@ def parse_lines(lines: DataFrame, layout: FeatureLayout) -> DataFrame:
     * ``reason``: why the line is of no use for training, or null if it is fine;
     * ``feature``: the leftmost number to which that reason applies.
     """
-    fields, words = (*layout.names, LABEL), (*layout.categorical, LABEL)
-    values = {name: f"nullif(_words[{place}], '')" for place, name in enumerate(words)}
-    values |= {name: f"_read.numbers[{place}]" for place, name in enumerate(layout.numeric)}
-    reason = f"""
-        case when n_fields < {len(fields)} then 'too_few_fields'
-             when n_fields > {len(fields)} then 'too_many_fields'
-             when _read.first_bad > 0 then 'bad_number'
-             when _read.first_empty > 0 then 'missing_number'
-             when btrim(_words[{len(words) - 1}], '.') = '' then 'no_class'
-        end"""
-    first_fault = "int(if(_read.first_bad > 0, _read.first_bad, _read.first_empty)) - 1"
-    faulty_number = f"get({text_array(layout.numeric)}, {first_fault})"
-    return _cut_lines(has_text(lines), layout).selectExpr(
-        *map(quoted, lines.columns),
-        *(f"{values[name]} as {quoted(name)}" for name in fields),
-        "n_fields",
-        f"n_fields != {len(fields)} or _read.first_bad > 0 as is_damaged",
-        f"{reason} as reason",
-        f"if(n_fields = {len(fields)}, {faulty_number}, null) as feature",
-    )
+    typed = F.from_csv("_readable", layout.file_schema().toDDL(), {"escape": '"'})
+    parsed = _inspect_lines(lines, layout).withColumn("_typed", typed)
+    return parsed.selectExpr("* except (_readable, _typed)", evaluated_once("_typed"))
 
 
 def origin_columns(lines: DataFrame) -> list[str]:
@@ -134,9 +121,7 @@ def sort_lines(lines: DataFrame, layout: FeatureLayout) -> DataFrame:
 
 def accepted_rows(sorted_lines: DataFrame) -> DataFrame:
     """The typed, labelled rows among the result of :func:`sort_lines`."""
-    return sorted_lines.where("outcome = 'accepted'").drop(
-        "line_text", "n_fields", "reason", "feature", "outcome"
-    )
+    return sorted_lines.where("outcome = 'accepted'").drop(*LINE_COLUMNS)
 
 
 def rejected_rows(sorted_lines: DataFrame, layout: FeatureLayout) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.errors import InputError
 from flowsieve.frames import local_frame
-from flowsieve.layout import LABEL, FeatureLayout
+from flowsieve.layout import LABEL, LINE_COLUMNS, RECORD_COLUMNS, FeatureLayout
 from flowsieve.sources import storage
 
 # The kind that marks a number, and the kind written for any other feature.
@@ -18,13 +18,15 @@ CATEGORICAL_KIND = "symbolic"
 def parse_names(lines: Sequence[str]) -> FeatureLayout:
     """The layout that the lines describe. Blanks, tabs, stray dots and empty lines are forgiven."""
     kinds: dict[str, str] = {}
+    taken = {"", *RECORD_COLUMNS, *LINE_COLUMNS}
     for line in lines[1:]:
         name, colon, rest = line.partition(":")
         if not colon:
             continue
         name = name.strip(" \t")
-        if not name or name == LABEL or name in kinds:
+        if name.lower() in taken:
             raise InputError(f"The names file has an empty, reserved or repeated name: {line!r}")
+        taken.add(name.lower())
         kinds[name] = rest.partition(":")[0].strip(" \t.")
     if not kinds:
         raise InputError("The names file describes no feature; expected lines like 'name: kind.'")

@@ -3,7 +3,8 @@
 Spark's overwrite mode deletes the old output before the new one exists, and its append mode may
 publish the files of a crashed attempt. Here every write goes to a new folder and counts only
 once a small commit file names it. A rerun replaces what readers see, a stop changes nothing, and
-nothing is ever deleted. Each output has one writer at a time.
+nothing is ever deleted: :meth:`Output.superseded` lists what a retention job may remove. Each
+output has one writer at a time.
 """
 
 import json
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from flowsieve.errors import InputError
 from flowsieve.sources import storage
 
+_VERSION = "output_version="
+
 
 @dataclass
 class Commit:
@@ -70,16 +73,39 @@ class Output:
         """Start a version, to be committed when the block ends without an error."""
         previous = self.latest()
         number = previous.number + 1 if previous else 1
-        commit = Commit(number, f"output_version={number:06d}-{uuid.uuid4().hex[:8]}", notes)
+        commit = Commit(number, f"{_VERSION}{number:06d}-{uuid.uuid4().hex[:8]}", notes)
         commit.parts = previous.parts if previous else []
         yield commit
         content = json.dumps(asdict(commit)).encode()
         storage.create_file(self.spark, self._commit_file(number), content)
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced or stopped writes, of which no new reader opens any file.
+
+        A write that is still going on has a higher number than the last commit and is not listed.
+        """
+        commit = self._require_commit()
+        in_use = {commit.folder, *(part.partition("/")[0] for part in commit.parts)}
+        return [
+            f"{self.path}/{name}"
+            for name in storage.list_names(self.spark, self.path)
+            if name.startswith(_VERSION) and name not in in_use and _number(name) <= commit.number
+        ]
+
+    def _require_commit(self) -> Commit:
+        commit = self.latest()
+        if commit is None:
+            raise InputError(f"Nothing has been written to {self.path}")
+        return commit
+
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/_commits/{number:012d}.json"
 
 
+def _number(folder: str) -> int:
+    return int(folder.removeprefix(_VERSION).partition("-")[0])
+
+
 def _partition_of(part: str) -> str:
     return part.partition("/")[2].partition("=")[2]
 
@@ -121,12 +147,6 @@ class OutputTable(Output):
         commit = self.latest()
         return [_partition_of(part) for part in commit.parts] if commit else []
 
-    def _require_commit(self) -> Commit:
-        commit = self.latest()
-        if commit is None:
-            raise InputError(f"No table has been written to {self.path}")
-        return commit
-
     def _write(self, rows: DataFrame, notes: dict, stays: Callable[[str, set[str]], bool]) -> None:
         with self.next_version(**notes) as commit:
             path = self.path_of(commit)

@@ -1,6 +1,6 @@
 """Exchanging recipes and models with jobs that use plain Spark ML pipelines."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import (
     OneHotEncoder,
     OneHotEncoderModel,
+    SQLTransformer,
     StandardScaler,
     StandardScalerModel,
     StringIndexer,
@@ -18,10 +19,19 @@ from pyspark.sql import SparkSession
 
 from flowsieve.errors import ModelError
 from flowsieve.functions.distances import EUCLIDEAN
+from flowsieve.functions.sql import quoted
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import ClusterModel, KMeansSettings, Preprocessing, Slot
 from flowsieve.sources import storage
 
+# Spark's encoder refuses the empty category, so it gets copies with this before name and value.
+_MARK = "_"
+
+
+def _marking(features: Iterable[str]) -> str:
+    marked = [f"concat('{_MARK}', {quoted(name)}) as {quoted(_MARK + name)}" for name in features]
+    return f"select *, {', '.join(marked)} from __THIS__"
+
 
 def as_pipeline(layout: FeatureLayout, estimator: Estimator | None = None) -> Pipeline:
     """The recipe as an unfitted Spark ML pipeline, with any estimator as its last stage.
@@ -30,8 +40,10 @@ def as_pipeline(layout: FeatureLayout, estimator: Estimator | None = None) -> Pi
     """
     indices = [f"{name}_index" for name in layout.categorical]
     indicators = [f"{name}_indicators" for name in layout.categorical]
+    marked = [_MARK + name for name in layout.categorical]
     encoding = [
-        StringIndexer(inputCols=list(layout.categorical), outputCols=indices, handleInvalid="keep"),
+        SQLTransformer(statement=_marking(layout.categorical)),
+        StringIndexer(inputCols=marked, outputCols=indices, handleInvalid="keep"),
         OneHotEncoder(inputCols=indices, outputCols=indicators),
     ]
     return Pipeline(
@@ -97,15 +109,24 @@ def _columns(stage: StringIndexerModel | OneHotEncoderModel) -> list[tuple[str,
     return [(stage.getInputCol(), stage.getOutputCol())]
 
 
+def _starts_with_marking(encoding: list[Transformer]) -> bool:
+    match encoding:
+        case [SQLTransformer() as first, StringIndexerModel() as indexer, *_]:
+            features = [column.removeprefix(_MARK) for column, _ in _columns(indexer)]
+            return first.getStatement() == _marking(features)
+    return False
+
+
 def _slot_meanings(
     encoding: list[Transformer], assembler: VectorAssembler
 ) -> list[tuple[str, str | None]]:
     """The feature and category behind each entry that the assembler lays down."""
     made: dict[str, list[tuple[str, str | None]]] = {}
-    for stage in encoding:
+    skip = len(_MARK) if _starts_with_marking(encoding) else 0
+    for stage in encoding[1:] if skip else encoding:
         if isinstance(stage, StringIndexerModel):
             for (feature, column), categories in zip(_columns(stage), stage.labelsArray):
-                made[column] = [(feature, category) for category in categories]
+                made[column] = [(feature[skip:], category[skip:]) for category in categories]
         elif isinstance(stage, OneHotEncoderModel):
             dropped = stage.getDropLast() and stage.getHandleInvalid() != "keep"
             for (index, column), size in zip(_columns(stage), stage.categorySizes):

@@ -17,15 +17,16 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a file, a folder or a file pattern names anything."""
-    file_system, path = _resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
 
 
 def require(spark: SparkSession, pattern: str, what: str) -> None:
-    """Stop now, rather than in the middle of a job, if an input is missing."""
-    if not exists(spark, pattern):
+    """Stop now, rather than in the middle of a job, if a path or pattern names nothing."""
+    file_system, path = _resolve(spark, pattern)
+    if not file_system.globStatus(path):
         raise InputError(f"Cannot find {what}: there is nothing at {pattern}")
 
 

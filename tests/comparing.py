@@ -20,6 +20,12 @@ def records(frame: DataFrame, *order: str) -> list[dict]:
     return sorted(rows, key=lambda row: [row[name] for name in order])
 
 
+def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or only the given columns of them, sorted with nulls first."""
+    rows = [tuple(row.values()) for row in records(frame.select(*columns or "*"))]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def _agree(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

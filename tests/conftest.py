@@ -1,10 +1,17 @@
-"""One local Spark session for all tests, and the folders of tables that they read."""
+"""One local Spark session for all tests, and the tables that they read."""
 
 import os
+from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from flowsieve.session import build_session
+from tests.brute_force import Traffic
+from tests.odd_rows import copy_with_odd_rows
+
+settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
+settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")
@@ -12,9 +19,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "flowsieve-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Half an hour off and with daylight saving: any use of local time shows.
@@ -28,10 +35,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
+def plain_tables() -> str:
+    """The smallest traffic tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tables(plain_tables, tmp_path_factory) -> str:
+    """Those tables with odd rows and a flood added."""
+    folder = tmp_path_factory.mktemp("tables")
+    copy_with_odd_rows(Path(plain_tables), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def traffic(tables) -> Traffic:
+    """The same tables in memory, for the brute-force versions."""
+    return Traffic(tables)
