@@ -17,7 +17,7 @@ from flowsieve.operators.assignment import assign_usable_rows
 from flowsieve.operators.classifier import Classifier, history_counts
 from flowsieve.operators.features import slot_statistics
 from flowsieve.operators.labels import latest_reviews, with_class
-from flowsieve.operators.profiles import name_clusters
+from flowsieve.operators.profiles import name_clusters, over
 
 _SIZE_AND_DISTANCE = {"n_rows": "count(*)", "mean_distance": "avg(distance)"}
 
@@ -122,6 +122,31 @@ def cluster_drift(live: DataFrame, history: DataFrame, model: ClusterModel) -> D
     )
 
 
+def sensor_drift(live: DataFrame, history: DataFrame, model: ClusterModel) -> DataFrame:
+    """For each sensor, how far its mix of clusters in a feed has moved from that in the history.
+
+    ``moved_share`` is the share of its live rows that would have to change cluster to restore the
+    old mix. It is null for a sensor that is new or has gone silent.
+    """
+    past = assign_usable_rows(history, model, ["sensor_id"])
+    present = assign_usable_rows(live, model, ["conn_id", "sensor_id"]).dropDuplicates(["conn_id"])
+    keys = ["sensor_id", "cluster_no"]
+    cells = aggregate(
+        past.selectExpr(*keys, "false as is_live").union(present.selectExpr(*keys, "true")),
+        keys,
+        n_history="count_if(not is_live)",
+        n_live="count_if(is_live)",
+    )
+    now, then = (f"try_divide({n}, sum({n}) {over('sensor_id')})" for n in ("n_live", "n_history"))
+    return aggregate(
+        cells.selectExpr("*", f"{now} - {then} as gain"),
+        ["sensor_id"],
+        n_history="sum(n_history)",
+        n_live="sum(n_live)",
+        moved_share="sum(abs(gain)) / 2",
+    )
+
+
 def alarm_rates(
     live: DataFrame, reviews: DataFrame, history: DataFrame, model: ClusterModel
 ) -> DataFrame:

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.frames import aggregate, local_frame
+from flowsieve.frames import aggregate, local_frame, lookup_side
 from flowsieve.functions.labels import NORMAL, UNKNOWN
 from flowsieve.models import ClusterModel
-from flowsieve.operators.assignment import assign_under_each
+from flowsieve.operators.assignment import assign, assign_under_each
 from flowsieve.operators.features import slots_table
 from flowsieve.operators.kmeans import for_every_centre
 from flowsieve.operators.points import Points
@@ -102,6 +102,24 @@ def with_predicted_class(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return counts.selectExpr("*", f"coalesce({leader}, '{UNKNOWN}') as predicted_class")
 
 
+def against_the_majority(points: Points, model: ClusterModel, percent: int = 95) -> DataFrame:
+    """The points whose class differs from the one that ``percent`` of their cluster share.
+
+    They are the likeliest to be mislabelled. Adds ``cluster_no``, ``distance``, the cluster's
+    ``majority_class`` and its ``purity``.
+    """
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50 and at most 100")
+    majorities = (
+        contingency(assign(points.carrying("class_name"), model))
+        .selectExpr("*", f"sum(n_rows) {over('cluster_no')} as n_cluster")
+        .where(f"n_rows * 100 >= n_cluster * {percent:d}")
+        .selectExpr("cluster_no", "class_name as majority_class", "n_rows / n_cluster as purity")
+    )
+    compared = assign(points, model).join(lookup_side(majorities), "cluster_no")
+    return compared.where("class_name != majority_class").drop("cost")
+
+
 def summarise_clusters(assigned: DataFrame, model: ClusterModel) -> DataFrame:
     """Size, purity, share of normal traffic, class entropy and tightness of every centre."""
     counts = contingency(assigned, total_distance="sum(distance)", max_distance="max(distance)")

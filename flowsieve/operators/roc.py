@@ -10,13 +10,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.frames import aggregate, computed_once
+from flowsieve.frames import aggregate, computed_once, lookup_side
 from flowsieve.functions.labels import NORMAL
 from flowsieve.functions.sql import array_of, double_literal, quoted
 from flowsieve.models import ClusterModel
 from flowsieve.operators.assignment import assign
 from flowsieve.operators.points import Points
-from flowsieve.operators.ranks import running_totals
+from flowsieve.operators.ranks import order_statistic, running_totals
+from flowsieve.operators.splits import IS_TEST, IS_TRAIN
 
 _BY_KIND = {
     "n_attack": f"count_if(class_name != '{NORMAL}')",
@@ -27,12 +28,16 @@ _QUANTILES = 200
 _SKETCH_ACCURACY = 2_000
 
 
-def distance_from_normal(points: Points, model: ClusterModel) -> DataFrame:
+def distance_from_normal(
+    points: Points, model: ClusterModel, learn_from: str = "true"
+) -> DataFrame:
     """Give each point, as ``score``, its distance to the nearest mostly normal cluster's centre.
 
-    The points carry ``class_name``. If no cluster is more than half normal, there are no scores.
+    The points carry ``class_name``, and those that meet the condition ``learn_from`` decide which
+    clusters are more than half normal. If none is, there are no scores.
     """
-    clusters = aggregate(assign(points.carrying("class_name"), model), ["cluster_no"], **_BY_KIND)
+    deciding = points.where(learn_from).carrying("class_name")
+    clusters = aggregate(assign(deciding, model), ["cluster_no"], **_BY_KIND)
     normal = sorted(row.cluster_no for row in clusters.where("n_normal > n_attack").collect())
     if normal:
         scored = assign(points, replace(model, centres=model.centres[normal]))
@@ -109,3 +114,24 @@ def approximate_auc_by_class(scored: DataFrame) -> DataFrame:
         f"{n_normal}L as n_normal",
         f"try_divide({wins}, {_QUANTILES * len(normal_scores)}) as auc",
     )
+
+
+def detection_within_budgets(scored: DataFrame, percents: Sequence[int] = (1, 5, 10)) -> DataFrame:
+    """For each budget of false alarms, its threshold and the flagged test rows of each class.
+
+    The rows have a ``split``. A threshold is the lowest score that at most ``budget_percent`` of
+    the normal training rows exceed; without such rows there is no result.
+    """
+    if not all(0 <= percent < 100 for percent in percents):
+        raise ValueError("a budget must be at least 0 and below 100 percent")
+    budgets = f"explode({array_of(map(str, percents), 'int')}) as budget_percent"
+    normal = scored.where(f"{IS_TRAIN} and class_name = '{NORMAL}'").selectExpr("score", budgets)
+    place = "n_rows - n_rows * budget_percent div 100"
+    found = order_statistic(normal, "budget_percent", ["score"], place)
+    thresholds = lookup_side(found.selectExpr("budget_percent", "pivot.score as threshold"))
+    return aggregate(
+        scored.where(IS_TEST).selectExpr("*", budgets).join(thresholds, "budget_percent"),
+        ["budget_percent", "threshold", "class_name"],
+        n_rows="count(*)",
+        n_flagged="count_if(round(score, 6) > round(threshold, 6))",
+    ).selectExpr("*", "n_flagged / n_rows as flagged_share")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import monitoring, outliers, roc
 from flowsieve.operators.assignment import assign_rows
+from flowsieve.operators.splits import IS_TRAIN
 from flowsieve.plans import scoring
 from flowsieve.queries.tables import TrafficTables
 from flowsieve.session import new_run_folder
@@ -31,6 +32,13 @@ def approx_distance_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     return roc.approximate_auc_by_class(_distances_from_normal(spark, sf_dir))
 
 
+def detection_within_budgets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What that distance catches of each class if 1, 5 or 10 % of false alarms are accepted."""
+    tables = TrafficTables(spark, sf_dir)
+    points = tables.points(tables.examples, "class_name", "split")
+    return roc.detection_within_budgets(roc.distance_from_normal(points, tables.model, IS_TRAIN))
+
+
 def farthest_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each sensor, the ten connections that fit their cluster worst."""
     tables = TrafficTables(spark, sf_dir)
@@ -71,6 +79,12 @@ def cluster_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitoring.cluster_drift(tables.live, tables.connections, tables.model)
 
 
+def sensor_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each sensor's live traffic lies in other clusters than its own history does."""
+    tables = TrafficTables(spark, sf_dir)
+    return monitoring.sensor_drift(tables.live, tables.connections, tables.model)
+
+
 def new_class_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often the saved model raises the alarm for each reviewed class, new ones marked."""
     tables = TrafficTables(spark, sf_dir)

@@ -2,20 +2,21 @@
 
 from flowsieve.queries.common_sql import VERDICTS, assigned, cluster_names, fitted_slots, statement
 
-_DISTANCES_FROM_NORMAL = (
-    assigned("examples"),
-    """scored AS (
-        SELECT conn_id, sensor_id, class_name != 'normal' AS attack,
+
+def _distances_from_normal(learn_from: str = "true") -> str:
+    return f"""{assigned("examples")},
+    scored AS (
+        SELECT conn_id, sensor_id, split, class_name, class_name != 'normal' AS attack,
                min(list_distance(v, centre)) AS score
         FROM examples_vectors, model_centres
         WHERE model_name = '23' AND cluster_no IN (
-            SELECT cluster_no FROM examples_assigned GROUP BY cluster_no
+            SELECT cluster_no FROM examples_assigned WHERE {learn_from} GROUP BY cluster_no
             HAVING 2 * count(*) FILTER (class_name = 'normal') > count(*))
-        GROUP BY ALL)""",
-)
+        GROUP BY ALL)"""
+
 
 DISTANCE_ROC_CURVE = statement(
-    *_DISTANCES_FROM_NORMAL,
+    _distances_from_normal(),
     """SELECT *,
               sum(n_attack) OVER falling / nullif(sum(n_attack) OVER (), 0) AS true_positive_rate,
               sum(n_normal) OVER falling / nullif(sum(n_normal) OVER (), 0) AS false_positive_rate
@@ -26,7 +27,7 @@ DISTANCE_ROC_CURVE = statement(
 )
 
 DISTANCE_AUC_BY_SENSOR = statement(
-    *_DISTANCES_FROM_NORMAL,
+    _distances_from_normal(),
     """ranked AS (
         SELECT sensor_id, attack,
                rank() OVER (PARTITION BY sensor_id ORDER BY round(score, 6))
@@ -39,6 +40,21 @@ DISTANCE_AUC_BY_SENSOR = statement(
        FROM ranked GROUP BY sensor_id""",
 )
 
+DETECTION_WITHIN_BUDGETS = statement(
+    _distances_from_normal("split = 'train'"),
+    """thresholds AS (
+        SELECT budget_percent, min(score) AS threshold
+        FROM (SELECT score, count(*) OVER () AS n, count(*) OVER (ORDER BY score) AS n_passed
+              FROM scored WHERE split = 'train' AND NOT attack),
+             (VALUES (1), (5), (10)) budgets(budget_percent)
+        WHERE 100 * (n - n_passed) <= budget_percent * n GROUP BY budget_percent)""",
+    """SELECT budget_percent, threshold, class_name, count(*) AS n_rows,
+              count(*) FILTER (round(score, 6) > round(threshold, 6)) AS n_flagged,
+              n_flagged / n_rows AS flagged_share
+       FROM scored, thresholds WHERE split = 'test'
+       GROUP BY budget_percent, threshold, class_name""",
+)
+
 FARTHEST_CONNECTIONS = statement(
     assigned("complete"),
     """SELECT sensor_id,
@@ -97,6 +113,25 @@ CLUSTER_DRIFT = statement(
        LEFT JOIN past USING (cluster_no)""",
 )
 
+SENSOR_DRIFT = statement(
+    assigned("complete"),
+    assigned("complete_live"),
+    *(
+        f"""{rows}_mix AS (
+            SELECT sensor_id, cluster_no, count(*) AS n,
+                   n / sum(n) OVER (PARTITION BY sensor_id) AS share
+            FROM {rows}_assigned GROUP BY sensor_id, cluster_no)"""
+        for rows in ("complete", "complete_live")
+    ),
+    """SELECT sensor_id, coalesce(sum(past.n), 0)::BIGINT AS n_history,
+              coalesce(sum(present.n), 0)::BIGINT AS n_live,
+              CASE WHEN n_history > 0 AND n_live > 0
+                   THEN 1 - sum(least(coalesce(past.share, 0), coalesce(present.share, 0)))
+              END AS moved_share
+       FROM complete_mix past FULL JOIN complete_live_mix present USING (sensor_id, cluster_no)
+       GROUP BY sensor_id""",
+)
+
 NEW_CLASS_DETECTION = statement(
     assigned("examples"),
     assigned("complete_live"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import metrics
 from flowsieve.operators.assignment import assign_rows
+from flowsieve.operators.classifier import history_counts
 from flowsieve.operators.kmeans import describe_models
 from flowsieve.operators.profiles import contingency, contingency_under_each, with_predicted_class
 from flowsieve.operators.splits import IS_TEST, N_BUCKETS, hash_bucket
@@ -77,3 +78,9 @@ def cross_validate_cluster_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = tables.examples.withColumn("bucket_no", hash_bucket())
     assigned = assign_rows(rows, tables.model, ["bucket_no", "class_name"])
     return metrics.cross_validated_scores(contingency(assigned, ["bucket_no"]), N_BUCKETS)
+
+
+def leave_one_attack_out(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each attack the saved model would flag if nobody had ever labelled it."""
+    tables = TrafficTables(spark, sf_dir)
+    return metrics.alarms_if_unlabelled(history_counts(tables.connections, tables.model))

@@ -155,3 +155,20 @@ CROSS_VALIDATE_CLUSTER_NAMES = statement(
         FROM folded LEFT JOIN leaders USING (fold_no, cluster_no))""",
     _scores_of_tested("fold_no"),
 )
+
+LEAVE_ONE_ATTACK_OUT = statement(
+    assigned("examples"),
+    cluster_names("examples_assigned"),
+    """leaders AS (
+        SELECT left_out AS class_name, cluster_no, first(known ORDER BY n DESC, known) AS leader
+        FROM (SELECT left_out, cluster_no, class_name AS known, count(*) AS n
+              FROM examples_assigned, (SELECT DISTINCT class_name AS left_out FROM examples)
+              WHERE class_name != left_out GROUP BY ALL)
+        GROUP BY left_out, cluster_no)""",
+    """SELECT class_name, count(*) AS n_rows,
+              avg((predicted_class != 'normal')::INTEGER) AS flagged_share,
+              avg((leader IS DISTINCT FROM 'normal')::INTEGER) AS flagged_share_if_unlabelled
+       FROM examples_assigned JOIN cluster_names USING (cluster_no)
+       LEFT JOIN leaders USING (class_name, cluster_no)
+       WHERE class_name != 'normal' GROUP BY class_name""",
+)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.operators import labels
+from flowsieve.operators.profiles import against_the_majority
 from flowsieve.plans.label_table import LabelTable
 from flowsieve.queries.tables import TrafficTables
 from flowsieve.session import new_run_folder
@@ -30,3 +31,12 @@ def merge_label_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     for (batch,) in deliveries([(tables.reviews, "reviewed_at")]):
         label_table.merge(batch, tables.live)
     return label_table.current()
+
+
+def suspect_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The connections whose label contradicts 95 % of their cluster, for analysts to check."""
+    tables = TrafficTables(spark, sf_dir)
+    points = tables.points(tables.examples, "conn_id", "class_name")
+    return against_the_majority(points, tables.model).select(
+        "conn_id", "class_name", "cluster_no", "distance", "majority_class", "purity"
+    )

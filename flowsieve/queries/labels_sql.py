@@ -1,6 +1,6 @@
 """The queries of :mod:`flowsieve.queries.labels` in DuckDB SQL."""
 
-from flowsieve.queries.common_sql import CLASS_NAME, statement
+from flowsieve.queries.common_sql import CLASS_NAME, assigned, statement
 
 _DICTIONARY = """
 dictionary AS (
@@ -34,3 +34,14 @@ MERGE_LABEL_REVIEWS = statement(
        WHERE conn_id IN (SELECT conn_id FROM live_connections)
          AND conn_id NOT IN (SELECT conn_id FROM connections)"""
 )
+
+SUSPECT_LABELS = statement(
+    assigned("examples"),
+    """majorities AS (
+        SELECT cluster_no, class_name AS majority_class,
+               count(*) / sum(count(*)) OVER (PARTITION BY cluster_no) AS purity
+        FROM examples_assigned GROUP BY cluster_no, class_name QUALIFY purity >= 0.95)""",
+    """SELECT conn_id, class_name, cluster_no, distance, majority_class, purity
+       FROM examples_assigned JOIN majorities USING (cluster_no)
+       WHERE class_name != majority_class""",
+)
