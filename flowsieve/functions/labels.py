@@ -14,6 +14,11 @@ def class_of(label: str = "label") -> Column:
     return F.expr(f"nullif(btrim({quoted(label)}, '.'), '')")
 
 
+def has_class(label: str = "label") -> Column:
+    """True if the label holds more than dots; a cheaper test than :func:`class_of` being null."""
+    return F.expr(f"trim(leading '.' from {quoted(label)}) != ''")
+
+
 def is_attack(class_name: str = "class_name") -> Column:
     """True for every class but the harmless one; null without a class."""
     return F.expr(f"{quoted(class_name)} != '{NORMAL}'")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import aggregate, local_frame
 from flowsieve.functions.fields import split_fields
-from flowsieve.functions.labels import class_of
+from flowsieve.functions.labels import has_class
 from flowsieve.functions.sql import array_of, is_finite, quoted, text_array
 from flowsieve.layout import FeatureLayout
 
@@ -15,8 +15,7 @@ _SKETCH_BITS = 15
 
 def table_shape(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
     """One row with the size of a labelled table, and how much of it training can use."""
-    has_class, is_complete = class_of().isNotNull(), layout.is_complete()
-    flags = rows.select(has_class.alias("has_class"), is_complete.alias("is_complete"))
+    flags = rows.select(has_class().alias("has_class"), layout.is_complete().alias("is_complete"))
     return aggregate(
         flags,
         [],

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -47,59 +48,68 @@ def index_categories(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
     )
 
 
-def _in_slot_order(counted: DataFrame, layout: FeatureLayout) -> list[Row]:
-    """The numbers first, then each feature's categories by falling count, ties by code point."""
-    places = {name: place for place, name in enumerate(layout.numeric + layout.categorical)}
-    rows = collect_at_most(counted, MAX_SLOTS, "numbers and categories")
-    return sorted(rows, key=lambda row: (places[row.feature], -row.n_rows, row.category or ""))
+def _categories_in_order(counted: Iterable[Row], layout: FeatureLayout) -> list[Row]:
+    """Feature by feature, the non-null categories by falling count, ties by code point."""
+    places = {name: place for place, name in enumerate(layout.categorical)}
+    categories = [row for row in counted if row.category is not None]
+    return sorted(categories, key=lambda row: (places[row.feature], -row.n_rows, row.category))
 
 
 def fit_one_hot(rows: DataFrame, layout: FeatureLayout) -> Preprocessing:
     """The unscaled indicator slots alone, in the order of :func:`index_categories`."""
-    categories = _in_slot_order(category_counts(rows, layout), layout)
+    counted = collect_at_most(category_counts(rows, layout), MAX_SLOTS, "categories")
+    categories = _categories_in_order(counted, layout)
     return Preprocessing(tuple(Slot(row.feature, row.category, 1.0) for row in categories))
 
 
-def _summarise_features(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """One row per number with its mean and spread, and one per category with its count."""
+def _summarise_nonzeros(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """Count, mean and variance of the non-zero entries of each number and each category.
+
+    One more entry, which is 1 in every row and has no ``feature``, counts the rows.
+    """
     numbers = [f"double({quoted(name)})" for name in layout.numeric]
-    padded = array_of(numbers + ["double(null)"] * len(layout.categorical), "double")
+    values = array_of(numbers + ["1D"] * (len(layout.categorical) + 1), "double")
     categories = array_of(map(quoted, layout.categorical), "string")
-    cells = (
-        rows.selectExpr(f"{padded} as numbers", f"{categories} as categories")
-        .selectExpr("categories", "posexplode(numbers) as (place, value)")
+    entries = (
+        rows.selectExpr(f"{values} as entries", f"{categories} as categories")
+        .selectExpr("categories", "posexplode(entries) as (place, value)")
+        .where("value != 0")
         .selectExpr("place", f"get(categories, place - {len(numbers)}) as category", "value")
     )
     summary = aggregate(
-        cells,
+        entries,
         ["place", "category"],
         n_rows="count(*)",
         mean_value="avg(value)",
-        std_dev="if(min(value) < max(value), stddev_samp(value), 0)",
+        variance="if(min(value) < max(value), var_pop(value), 0)",
     )
     features = text_array(layout.numeric + layout.categorical)
-    return summary.selectExpr("*", f"{features}[place] as feature")
+    return summary.selectExpr("*", f"get({features}, place) as feature")
+
+
+def _with_zeros(nonzeros: Row, n_rows: int) -> SlotStatistics:
+    share, n_zeros = nonzeros.n_rows / n_rows, n_rows - nonzeros.n_rows
+    scatter = nonzeros.n_rows * nonzeros.variance + share * n_zeros * nonzeros.mean_value**2
+    std_dev = math.sqrt(scatter / max(n_rows - 1, 1))
+    return SlotStatistics(nonzeros.feature, nonzeros.category, share * nonzeros.mean_value, std_dev)
 
 
 def slot_statistics(rows: DataFrame, layout: FeatureLayout) -> list[SlotStatistics]:
     """The slots of complete rows: the numbers, then each feature's categories, commonest first.
 
-    This takes one pass. An indicator's spread follows from its count, so no row is one-hot encoded
-    to measure it.
+    This takes one pass. Most entries of a vector are 0, and what they add to a slot's spread
+    follows from their count, so only the others are aggregated.
     """
-    summaries = _in_slot_order(_summarise_features(rows, layout), layout)
+    summaries = collect_at_most(_summarise_nonzeros(rows, layout), MAX_SLOTS, "slots")
     if not summaries:
         raise InputError("There are no usable rows to fit the preprocessing on.")
-    n_rows = sum(row.n_rows for row in summaries if row.place == 0)
-    statistics = []
+    (n_rows,) = (row.n_rows for row in summaries if row.feature is None)
+    numbers = {name: SlotStatistics(name, None, 0.0, 0.0) for name in layout.numeric}
     for row in summaries:
-        if row.feature in layout.numeric:
-            statistics.append(SlotStatistics(row.feature, None, row.mean_value, row.std_dev))
-        elif row.category is not None:
-            share = row.n_rows / n_rows
-            std_dev = math.sqrt(share * (n_rows - row.n_rows) / max(n_rows - 1, 1))
-            statistics.append(SlotStatistics(row.feature, row.category, share, std_dev))
-    return statistics
+        if row.feature in numbers:
+            numbers[row.feature] = _with_zeros(row, n_rows)
+    categories = [_with_zeros(row, n_rows) for row in _categories_in_order(summaries, layout)]
+    return [*numbers.values(), *categories]
 
 
 def preprocessing_from(statistics: list[SlotStatistics]) -> Preprocessing:

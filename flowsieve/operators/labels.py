@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.frames import aggregate, collect_at_most, lookup_side
-from flowsieve.functions.labels import NORMAL, class_of
+from flowsieve.functions.labels import NORMAL, class_of, has_class
 from flowsieve.models import MAX_CLASSES
 from flowsieve.operators.ranks import running_totals
 
 
 def with_class(rows: DataFrame) -> DataFrame:
     """The rows whose label names a class, with that ``class_name``."""
-    return rows.withColumn("class_name", class_of()).where("class_name is not null")
+    return rows.where(has_class()).withColumn("class_name", class_of())
 
 
 def _numbered(counts: DataFrame) -> DataFrame:

@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 from flowsieve.frames import aggregate, cached, checkpointed, computed_once, if_small, lookup_side
 
 SORT_LIMIT = 250_000
-_BUCKETS = 4096
+_FEW_ROWS = 1_000
+_BUCKETS = 4_096
 _BRACKET = {"n_inside": "count(*)", "low": "min(value)", "high": "max(value)"}
 
 
+def _sums(amounts: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
+
+
 def running_totals(
     frame: DataFrame, within: Sequence[str], order: Sequence[Column], amounts: Mapping[str, str]
 ) -> DataFrame:
     """Add ``<name>_so_far`` and ``<name>_total`` for each named SQL amount.
 
-    ``frame`` is an aggregate in which ``order`` is unique within each group. A small one is
-    summed by a plain window. A large one is cut into ranges that are summed apart and then offset
-    by the totals of the ranges before them.
+    ``frame`` is an aggregate in which ``order`` is unique within each group. If it turns out
+    small, as expected, a plain window sums it.
     """
-    sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
     small = if_small(frame)
     if small is None:
-        return _running_totals_by_range(frame, within, order, sums)
-    group = Window.partitionBy(*within)
+        return running_totals_by_range(frame, within, order, amounts)
+    sums, group = _sums(amounts), Window.partitionBy(*within)
     return small.select(
         "*",
         *(sums[name].over(group.orderBy(*order)).alias(f"{name}_so_far") for name in sums),
@@ -33,9 +36,11 @@ def running_totals(
     )
 
 
-def _running_totals_by_range(
-    frame: DataFrame, within: Sequence[str], order: Sequence[Column], sums: Mapping[str, Column]
+def running_totals_by_range(
+    frame: DataFrame, within: Sequence[str], order: Sequence[Column], amounts: Mapping[str, str]
 ) -> DataFrame:
+    """:func:`running_totals` at any size: ranges are summed apart, then offset by those before."""
+    sums = _sums(amounts)
     # Range borders come from a sample, so a checkpoint fixes them before they are used twice.
     ranged = checkpointed(
         frame.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
@@ -76,8 +81,8 @@ def order_statistic(
 
     ``place`` is SQL over ``n_rows`` and counts from 1. The first ``order`` column is a number.
     Each group keeps a bracket of values that holds the wanted row. Histograms narrow the brackets,
-    some thousandfold per pass, until none holds more than ``sort_limit`` rows or more than one
-    value. Only what is left is shuffled and sorted, with equal rows counted first.
+    some thousandfold per pass, until each holds a single value, or a small part of its group and
+    at most ``sort_limit`` rows. Only these are shuffled and sorted, with equal rows counted first.
     """
     values = rows.selectExpr(
         group, f"double({order[0]}) as value", f"struct({', '.join(order)}) as pivot"
@@ -85,7 +90,8 @@ def order_statistic(
     with cached(values):
         extents = aggregate(values, [group], n_rows="count(*)", **_BRACKET)
         brackets = computed_once(extents.selectExpr("*", f"{place} as place"))
-        while not brackets.where(f"n_inside > {sort_limit:d} and low < high").isEmpty():
+        too_full = f"n_inside > least({sort_limit:d}, greatest(n_rows div 100, {_FEW_ROWS}))"
+        while not brackets.where(f"{too_full} and low < high").isEmpty():
             brackets = computed_once(_narrowed(values, brackets, group))
         inside = _inside(values, brackets, group)
         counted = aggregate(inside, [group, "n_rows", "place", "pivot"], n_inside="count(*)")

@@ -16,7 +16,7 @@ from flowsieve.functions.sql import array_of, double_literal, quoted
 from flowsieve.models import ClusterModel
 from flowsieve.operators.assignment import assign
 from flowsieve.operators.points import Points
-from flowsieve.operators.ranks import order_statistic, running_totals
+from flowsieve.operators.ranks import order_statistic, running_totals_by_range
 from flowsieve.operators.splits import IS_TEST, IS_TRAIN
 
 _BY_KIND = {
@@ -49,7 +49,7 @@ def distance_from_normal(
 def roc_curve(scored: DataFrame) -> DataFrame:
     """Detection and false alarm rate at every score that occurs, in thousandths."""
     rounded = scored.selectExpr("class_name", "floor(score * 1000 + 0.5) as threshold_milli")
-    totals = running_totals(
+    totals = running_totals_by_range(
         aggregate(rounded, ["threshold_milli"], **_BY_KIND),
         within=[],
         order=[F.desc("threshold_milli")],

@@ -11,19 +11,24 @@ from flowsieve.functions.labels import folder_key
 from flowsieve.functions.sql import quoted
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import MAX_CLASSES
+from flowsieve.operators.labels import class_dictionary, class_names
 from flowsieve.operators.splits import sample_each_class, split_at_random
 from flowsieve.sources.data_files import accepted_rows, read_lines, sort_lines, write_data_files
 from flowsieve.sources.names import names_lines, read_names, write_names
 from flowsieve.sources.outputs import Output, publish
 
 
-def export_by_class(classed: DataFrame, output: str) -> DataFrame:
+def export_by_class(classed: DataFrame, output: str, rare_share: float = 0.01) -> DataFrame:
     """Store rows in ``<output>/classes``, one folder per class, and return them read back.
 
-    Rebalancing splits a huge class over many tasks and gathers a rare one into one file.
+    The few common classes are written by the tasks that read them. Only the rows of classes below
+    ``rare_share`` are shuffled, so that they do not end up as one tiny file per task.
     """
+    common = class_names(class_dictionary(classed).where(F.col("share") >= rare_share))
+    is_common = F.col("class_name").isin(common)
     keyed = classed.withColumn("class_folder", folder_key(F.col("class_name")))
-    return publish(keyed.hint("rebalance", "class_folder"), f"{output}/classes", "class_folder")
+    gathered = keyed.where(~is_common).hint("rebalance", "class_folder")
+    return publish(keyed.where(is_common).union(gathered), f"{output}/classes", "class_folder")
 
 
 def select_class(exported: DataFrame, class_name: str) -> DataFrame:

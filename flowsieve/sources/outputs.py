@@ -129,6 +129,10 @@ class OutputTable(Output):
         """Replace the partitions that occur in ``rows`` and leave the others."""
         self._write(rows, notes, lambda part, written: _partition_of(part) not in written)
 
+    def compact(self, partitions: Iterable[object] | None = None) -> None:
+        """Rewrite what many small appends have left, keeping the rows and the last notes."""
+        self.replace_partitions(self.read(partitions), **self._require_commit().notes)
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The table, or only the given partitions without even listing the others."""
         commit = self._require_commit()
@@ -142,10 +146,12 @@ class OutputTable(Output):
         commit = self._require_commit()
         return self._load(commit, [part for part in commit.parts if part.startswith(commit.folder)])
 
-    def partition_writes(self) -> list[str]:
-        """Each partition's value, once for every write that has rows in it."""
-        commit = self.latest()
-        return [_partition_of(part) for part in commit.parts] if commit else []
+    def writes(self) -> dict[str, list[int]]:
+        """Each partition, in rising order, with the numbers of the commits that hold its rows."""
+        commit, writes = self.latest(), {}
+        for part in sorted(commit.parts if commit else [], key=_partition_of):
+            writes.setdefault(_partition_of(part), []).append(_number(part))
+        return writes
 
     def _write(self, rows: DataFrame, notes: dict, stays: Callable[[str, set[str]], bool]) -> None:
         with self.next_version(**notes) as commit:

@@ -7,6 +7,7 @@ from flowsieve.frames import aggregate, cached, collect_at_most
 from flowsieve.sources.outputs import OutputTable
 
 MAX_DATES = 100_000
+MAX_WRITES_PER_PAST_DATE = 16
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
@@ -39,6 +40,7 @@ class Arrivals(OutputTable):
         """Append the connections of a batch that are not stored yet."""
         if has_batch(self, batch_id):
             return
+        self._compact_past_dates()
         dated = batch.selectExpr("*", "cast(received_at as date) as received_date")
         with cached(dated) as rows:
             fresh = rows.dropDuplicates(["conn_id"])
@@ -46,6 +48,12 @@ class Arrivals(OutputTable):
                 fresh = fresh.join(self._ids_received_with(rows), "conn_id", "anti")
             self.append(fresh, batch_id=batch_id)
 
+    def _compact_past_dates(self) -> None:
+        """Let the number of folders grow with the days that a stream runs, not with its batches."""
+        past = list(self.writes().items())[:-1]
+        if scattered := [date for date, writes in past if len(writes) > MAX_WRITES_PER_PAST_DATE]:
+            self.compact(scattered)
+
     def _ids_received_with(self, rows: DataFrame) -> DataFrame:
         spans = aggregate(
             rows,

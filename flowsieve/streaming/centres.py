@@ -1,6 +1,5 @@
 """Centres that follow the live feed by one update per day of arrivals."""
 
-from collections import Counter
 from dataclasses import replace
 from itertools import accumulate
 from typing import NamedTuple
@@ -40,8 +39,8 @@ class DailyCentres:
     """Stores a feed in ``<output>/arrivals`` and a model for each date in ``<output>/models``.
 
     A date is applied once a later one has begun, as a whole, so batch borders do not matter. Each
-    model notes how many writes of arrivals it covers. That tells a restarted job what is done, and
-    makes a row that arrives out of order redo the dates from its own on.
+    model notes the last write of arrivals that it covers. That tells a restarted job what is done,
+    and makes a row that arrives out of order redo the dates from its own on.
     """
 
     def __init__(self, spark: SparkSession, origin: WeightedModel, output: str):
@@ -67,9 +66,9 @@ class DailyCentres:
         return f"{self.origin.model.name}-{date}"
 
     def _dates(self) -> list[tuple[str, int]]:
-        """Each date in rising order, with the number of writes to it and to all earlier dates."""
-        writes = Counter(self.arrivals.partition_writes())
-        return list(zip(sorted(writes), accumulate(writes[date] for date in sorted(writes))))
+        """Each date in rising order, with the last write to it or to an earlier date."""
+        writes = self.arrivals.writes()
+        return list(zip(writes, accumulate(map(max, writes.values()), max)))
 
     def _saved(self, dates: list[tuple[str, int]]) -> WeightedModel:
         if not dates:
@@ -80,10 +79,10 @@ class DailyCentres:
     def _apply(self, dates: list[tuple[str, int]]) -> WeightedModel | None:
         """Bring the models of these dates up to date; returns the last one if any was due."""
         done, due = list(dates), []
-        while done and self.store.note(self._name(done[-1][0]), "n_writes") != done[-1][1]:
+        while done and self.store.note(self._name(done[-1][0]), "last_write") != done[-1][1]:
             due.insert(0, done.pop())
         state = self._saved(done) if due else None
-        for date, n_writes in due:
+        for date, last_write in due:
             state = state.after(self.arrivals.read([date]), self._name(date))
-            self.store.save(state.model, n_writes=n_writes, weights=state.weights.tolist())
+            self.store.save(state.model, last_write=last_write, weights=state.weights.tolist())
         return state

@@ -18,9 +18,9 @@ from flowsieve.sources.outputs import OutputTable
 from flowsieve.streaming import opinions
 from flowsieve.streaming.batches import has_batch, start
 
-# State is kept per range of 4,096 ids. That bounds an entry, and lets one call handle neighbouring
+# State is kept per range of 1,024 ids. That bounds an entry, and lets one call handle neighbouring
 # connections, which tend to arrive together.
-_RANGE_BITS = 12
+_RANGE_BITS = 10
 
 
 def _opinions(live: DataFrame, reviews: DataFrame, classifier: Classifier) -> DataFrame:

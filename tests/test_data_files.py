@@ -151,6 +151,13 @@ def test_any_class_can_be_selected_from_its_own_folder(spark, tmp_path):
         assert tuples(select_class(exported, name), "conn_id") == [(names.index(name),)]
 
 
+def test_only_rare_classes_are_gathered_before_they_are_exported(spark, tmp_path):
+    classed = spark.range(0, 4_000, 1, 5).selectExpr("if(id % 200 = 0, 'rare', 'flood') class_name")
+    files = export_by_class(classed, str(tmp_path)).inputFiles()
+
+    assert [sum(f"={name}-" in file for file in files) for name in ("flood", "rare")] == [5, 1]
+
+
 def test_a_reduced_set_reads_back_unchanged(spark, tmp_path):
     rows = [
         (0.1 + 0.2, 'a,"b"', 5.2e19, -1.0, "o'x, y"),

@@ -8,6 +8,7 @@ from flowsieve.sources.feeds import stream_labelled_feed, stream_live_feed, stre
 from flowsieve.sources.model_store import ModelStore
 from flowsieve.sources.outputs import OutputTable, read_output
 from flowsieve.sources.replay import deliver
+from flowsieve.streaming import batches
 from flowsieve.streaming.centres import DailyCentres, WeightedModel
 from flowsieve.streaming.confusion import start_confusion
 from flowsieve.streaming.ingest import read_ingested, start_ingest
@@ -70,6 +71,18 @@ def test_alerts_count_late_and_repeated_connections_once(spark, tmp_path):
     ]
 
 
+def test_past_dates_are_compacted_without_changing_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_WRITES_PER_PAST_DATE", 1)
+    arrivals = batches.Arrivals(spark, str(tmp_path))
+    rows = [(conn_id, 1.0, None, at(day)) for conn_id, day in enumerate([1, 1, 2, 2])]
+    for batch_id in range(len(rows)):
+        arrivals.add(live_rows(spark, rows[: batch_id + 1]), batch_id)
+
+    assert arrivals.writes() == {"2025-03-01": [4], "2025-03-02": [3, 5]}
+    assert tuples(arrivals.read(), "conn_id") == [(0,), (1,), (2,), (3,)]
+    assert tuples(arrivals.read_last_write(), "conn_id") == [(3,)]
+
+
 def test_the_profile_does_not_count_a_repeated_batch(spark, tmp_path):
     inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/out"
 
