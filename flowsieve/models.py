@@ -29,6 +29,7 @@ class Preprocessing:
     """How a row becomes a vector: each slot's value over its standard deviation, uncentred.
 
     The numbers come first. Constant slots are 0, and null or unknown categories match no slot.
+    An indicator that has lost its category keeps its place and is never set.
     """
 
     slots: tuple[Slot, ...]

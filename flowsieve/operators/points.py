@@ -1,9 +1,11 @@
 """Rows seen as feature vectors under a fitted preprocessing."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import takewhile
 from typing import Self
 
 import pyarrow as pa
@@ -25,12 +27,13 @@ FEATURES = "features"
 def _layout_in(rows: DataFrame, preprocessing: Preprocessing) -> FeatureLayout:
     """The features that a preprocessing uses, after checking that the rows have them."""
     types = {field.name: field.dataType for field in rows.schema}
-    names = tuple(dict.fromkeys(slot.feature for slot in preprocessing.slots))
+    widths = Counter(slot.feature for slot in preprocessing.slots)
+    names = tuple(widths)
     if missing := [name for name in names if name not in types]:
         raise ModelError(f"The rows lack features that the model needs: {', '.join(missing)}")
     numeric = tuple(name for name in names if isinstance(types[name], NumericType))
-    expected = {no: s.feature for no, s in enumerate(preprocessing.slots) if s.category is None}
-    if dict(enumerate(numeric)) != expected:
+    leading = takewhile(lambda slot: slot.category is None, preprocessing.slots)
+    if numeric != tuple(slot.feature for slot in leading if widths[slot.feature] == 1):
         raise ModelError("The model and the rows disagree on which features are numbers.")
     return FeatureLayout(names, numeric)
 

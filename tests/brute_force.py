@@ -50,8 +50,9 @@ def column(rows: list[dict], name: str) -> np.ndarray:
 
 
 def _entries(rows: list[dict], feature: str, category: str | None) -> np.ndarray:
-    values = [row[feature] if category is None else row[feature] == category for row in rows]
-    return np.array(values, float)
+    if feature in NUMBERS:
+        return column(rows, feature)
+    return np.array([category is not None and row[feature] == category for row in rows], float)
 
 
 def fit_slots(rows: list[dict]) -> Slots:

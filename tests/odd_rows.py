@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from tests.brute_force import CATEGORICAL, FEATURES, NUMBERS, is_complete
 
-UNCHANGED = ("feature_names", "model_slots", "saved_models", "model_centres")
+UNCHANGED = ("feature_names", "saved_models", "model_centres")
 HISTORY_ID, LIVE_ID, STRANGER_ID, REVIEW_ID = 7 << 40, 8 << 40, 9 << 40, 5 << 40
 
 ODD_FEATURES = [
@@ -98,6 +98,12 @@ def _embeddings(table: pa.Table) -> list[dict]:
     return [{"vec_id": -1 - no, "embedding": vector} for no, vector in enumerate(vectors)]
 
 
+def _with_a_category_lost(slots: pa.Table) -> pa.Table:
+    rows = slots.sort_by("slot").to_pylist()
+    rows[len(NUMBERS)]["category"] = None
+    return pa.Table.from_pylist(rows, slots.schema)
+
+
 ADDITIONS = {
     "connections": _connections,
     "live_connections": _live_connections,
@@ -111,6 +117,8 @@ def copy_with_odd_rows(source: Path, target: Path) -> None:
     """Afterwards a third of the history, and a third of the live feed, are copies of one row."""
     for name in UNCHANGED:
         shutil.copyfile(source / f"{name}.parquet", target / f"{name}.parquet")
+    slots = pq.read_table(source / "model_slots.parquet")
+    pq.write_table(_with_a_category_lost(slots), target / "model_slots.parquet")
     for name, make_rows in ADDITIONS.items():
         table = pq.read_table(source / f"{name}.parquet")
         added = pa.Table.from_pylist(make_rows(table), table.schema)
