@@ -7,7 +7,7 @@ in every job and on every cluster.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.frames import lookup_side
+from flowsieve.frames import aggregate, lookup_side
 from flowsieve.functions.draws import SEED, digest, digest_word, uniform
 from flowsieve.functions.sql import quoted
 from flowsieve.operators.ranks import order_statistic, place_at_percent
@@ -17,7 +17,7 @@ IS_VALIDATION = "split = 'validation'"
 IS_TEST = "split = 'test'"
 N_BUCKETS = 10
 
-_COPIES_PER_CHUNK = 1_000
+_LEAST_CHUNK = 1_000
 
 
 def hash_bucket(key: str = "conn_id", word: int = 0, seed: int = SEED) -> Column:
@@ -98,21 +98,23 @@ def with_lasting_ids(rows: DataFrame, partitions: int, key: str = "conn_id") ->
     """Give rows without a key one to draw on, however they are ordered or cut into files.
 
     The key is a hash of the row's content and of its number among its copies, so the copies of a
-    flood are placed independently. Copies are counted, not gathered, and are made again in chunks
-    spread over ``partitions`` tasks: no task sees a whole flood.
+    flood are placed independently. Copies are counted, not gathered, and then made again: a few
+    on the spot, and a flood in chunks that ``partitions`` tasks share.
     """
     columns = [quoted(name) for name in rows.columns]
-    last_copy = f"least(_first_copy + {_COPIES_PER_CHUNK}, _copies) - 1"
+    counted = aggregate(rows, columns, _copies="count(*)").selectExpr(
+        "*",
+        f"xxhash64({', '.join(columns)}) as _content",
+        f"greatest({_LEAST_CHUNK}, _copies div {partitions:d} + 1) as _chunk",
+    )
+    few = counted.where(f"_copies <= {_LEAST_CHUNK}").selectExpr("*", "0L as _first")
+    floods = (
+        counted.where(f"_copies > {_LEAST_CHUNK}")
+        .selectExpr("*", "explode(sequence(0L, _copies - 1, _chunk)) as _first")
+        .repartition(partitions, "_content", "_first")
+    )
     return (
-        rows.groupBy(*columns)
-        .agg(F.expr("count(*) as _copies"))
-        .selectExpr(
-            "*",
-            f"xxhash64({', '.join(columns)}) as _content",
-            f"explode(sequence(0L, _copies - 1, {_COPIES_PER_CHUNK})) as _first_copy",
-        )
-        .repartition(partitions, "_content", "_first_copy")
-        .sortWithinPartitions("_content", "_first_copy")
-        .selectExpr("*", f"explode(sequence(_first_copy, {last_copy})) as _copy")
+        few.union(floods)
+        .selectExpr("*", "explode(sequence(_first, least(_first + _chunk, _copies) - 1)) as _copy")
         .selectExpr(f"xxhash64(_content, _copy) as {quoted(key)}", *columns)
     )

@@ -56,6 +56,11 @@ def write_names_file(folder: Path) -> str:
     return write_lines(folder / "names.txt", names_lines(LAYOUT, CLASSES))
 
 
+def write_data_file(folder: Path, *further_lines: str) -> str:
+    lines = [",".join(map(str, row)) + "." for row in separate_rows()]
+    return write_lines(folder / "data.csv", [*lines, *further_lines])
+
+
 def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
     return datetime(2025, 3, day, hour, minute)
 

@@ -7,12 +7,19 @@ import pytest
 
 from flowsieve.frames import local_frame
 from flowsieve.models import KMeansSettings
+from flowsieve.operators.classifier import Classifier
 from flowsieve.operators.points import Points
+from flowsieve.plans import training
 from flowsieve.plans.feature_table import FEATURE_TABLE, build_feature_table
 from flowsieve.plans.label_table import LabelTable
 from flowsieve.plans.refinement import refine
-from flowsieve.plans.scoring import NORMAL_ONLY, detect_from_normal_only, store_assignments
-from flowsieve.plans.training import models_in, prepare, sweep
+from flowsieve.plans.scoring import (
+    NORMAL_ONLY,
+    detect_from_normal_only,
+    store_assignments,
+    store_cluster_names,
+)
+from flowsieve.plans.training import models_in, prepare, settings_grid, sweep, train, tune
 from flowsieve.sources.model_store import ModelStore
 from flowsieve.sources.outputs import Output, read_output
 from tests import brute_force as bf
@@ -25,6 +32,8 @@ from tests.small_data import (
     at,
     review_rows,
     separate_classes,
+    write_data_file,
+    write_names_file,
 )
 from tests.stopping import stopped_after
 
@@ -54,6 +63,34 @@ def test_a_stopped_sweep_fits_only_the_missing_models(spark, prepared, tmp_path)
     assert times_saved() == [2, 2]
 
 
+def test_tuning_saves_and_reports_the_simplest_of_the_best_settings(spark, tmp_path):
+    grid = settings_grid([2, 3], ["euclidean"], max_iters=[20, 5])
+    trials, best = tune(separate_classes(spark), LAYOUT, str(tmp_path), grid)
+
+    assert tuples(trials.where("is_best"), "k", "max_iter") == [(3, 5)]
+    assert tuples(best.selectExpr("n_train + n_test", "test_silhouette > 0.99")) == [(600, True)]
+    assert models_in(spark, str(tmp_path)).load("best").settings == KMeansSettings(3, max_iter=5)
+    profiled = tuples(read_output(spark, f"{tmp_path}/profiles"), "model_name", "split")
+    assert set(profiled) == {("best", "train"), ("best", "test")}
+
+
+def test_training_does_not_refit_a_winner_that_the_sweep_has_fitted(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(training, "fit_kmeans")
+    paths = write_names_file(tmp_path), write_data_file(tmp_path), f"{tmp_path}/out"
+    report = train(spark, *paths, ks=[3], grid=[KMeansSettings(3)])
+
+    assert tuples(report, "model_name", "k", "train_purity") == [("3", 3, 1.0), ("best", 3, 1.0)]
+
+
+def test_stored_cluster_names_turn_a_model_into_a_classifier(spark, tmp_path):
+    rows = separate_classes(spark)
+    store_cluster_names(rows, MODEL, str(tmp_path))
+    store_cluster_names(rows.where("class_name = 'scan'"), MODEL, str(tmp_path))
+    names = read_output(spark, f"{tmp_path}/cluster_names/2")
+
+    assert Classifier.from_map(MODEL, names).cluster_names == ("scan", "unknown")
+
+
 def test_a_stopped_refinement_goes_on_from_its_last_iteration(spark, tmp_path):
     rows = local_frame(spark, [(float(no), "web", 0.0, 0.0) for no in range(301)], FEATURES)
     points, store = Points.of(rows, PREPROCESSING), ModelStore(spark, f"{tmp_path}/stopped")

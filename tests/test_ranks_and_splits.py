@@ -73,6 +73,16 @@ def test_exact_shares_round_in_favour_of_the_smaller_side(classed):
         assert sizes == {"flood": 101, "normal": 1, "scan": 1, "rare": 1}
 
 
+def test_a_flood_gets_the_same_ids_however_many_tasks_share_it(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, id, -1) as sent")
+    few, many = (splits.with_lasting_ids(rows, partitions) for partitions in (3, 50))
+    per_task = many.where("sent = -1").groupBy(F.spark_partition_id()).count()
+
+    assert tuples(few) == tuples(many)
+    assert many.select("conn_id").distinct().count() == 30_000
+    assert max(n_rows for _, n_rows in per_task.collect()) <= 5_000
+
+
 def test_validation_rows_come_out_of_training_alone(classed):
     before = splits.split_by_hash(classed).withColumn("before", F.col("split"))
 
