@@ -11,7 +11,7 @@ from flowsieve.functions.sql import array_of, is_finite, quoted
 
 LABEL = "label"
 
-# Columns that identify, time or judge a connection and so are never features.
+# Columns that identify, time or label a connection and so are never features.
 RECORD_COLUMNS = (
     "conn_id",
     "sensor_id",

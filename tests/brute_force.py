@@ -50,7 +50,7 @@ def column(rows: list[dict], name: str) -> np.ndarray:
 
 
 def _entries(rows: list[dict], feature: str, category: str | None) -> np.ndarray:
-    if feature in NUMBERS:
+    if category is None and feature not in CATEGORICAL:
         return column(rows, feature)
     return np.array([category is not None and row[feature] == category for row in rows], float)
 
