@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from flowsieve.errors import TooLargeError
 from flowsieve.session import shared_folder
@@ -18,6 +18,8 @@ from flowsieve.session import shared_folder
 SMALL_ROWS = 100_000
 SMALL_BYTES = 16 << 20
 
+_FIXED_WIDTH = (BooleanType, NumericType)
+
 # With this many rows for each core, one fit keeps a cluster busy by itself.
 _BUSY_ROWS_PER_CORE = 1_000_000
 
@@ -56,6 +58,21 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _measure(frame: DataFrame) -> tuple[int, int]:
+    """The rows of a frame and roughly their bytes in memory, counted on the executors."""
+    width = F.lit(8 * (len(frame.columns) + 1))
+    for field in frame.schema:
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            width += F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
+    n_rows, n_bytes = frame.agg(F.count("*"), F.sum(width)).collect()[0]
+    return n_rows, n_bytes or 0
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcasting if it measures small enough for that."""
+    return F.broadcast(table) if _measure(table)[1] <= SMALL_BYTES else table
+
+
 def if_small(frame: DataFrame) -> DataFrame | None:
     """The computed frame held in memory, or ``None`` if it turns out too large for that."""
     if frame.isLocal():

@@ -1,12 +1,15 @@
 """Small files and folders on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 from flowsieve.errors import InputError, TooLargeError
+from flowsieve.session import new_run_folder
 
 MAX_SMALL_BYTES = 256 << 20
 
@@ -39,6 +42,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[place].getPath().getName() for place in range(len(entries)))
 
 
+def create_empty_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure of a folder with nothing in it, and return its full URI."""
+    if list_names(spark, folder):
+        raise InputError(f"{folder} is not empty. Choose a new folder.")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A folder made here, inside the shared folder, and removed again after the block."""
+    folder = new_run_folder(spark, purpose)
+    create_empty_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+
+
 def read_bytes(spark: SparkSession, file: str) -> bytes:
     """The content of a small file."""
     file_system, path = _resolve(spark, file)
