@@ -24,6 +24,8 @@ from flowsieve.llm.workspace import identified_texts, stored
 CAPACITY = 2048
 SHARD_PIECES = 4096
 
+_PIECE_ORDER = ["n_tokens", "doc_id", "first_token", "source", "cluster_id"]
+
 
 @dataclass(slots=True)
 class _Bin:
@@ -83,6 +85,25 @@ def best_fit(
         yield bin_.number, capacity - room
 
 
+def _tightest_packing(pieces: pa.Table, capacity: int) -> tuple[pa.Table, tuple, tuple]:
+    """The pieces in the better of two orders, with their bins and offsets.
+
+    One is by falling size. The other starts with the commonest source, whose pieces each need a
+    bin of their own: coming last, its small ones would find every bin full or barred.
+    """
+    ties = [(name, "ascending") for name in _PIECE_ORDER[1:]]
+    by_size = pieces.sort_by([("n_tokens", "descending"), *ties])
+    sources = by_size["source"].to_pylist()
+    ((commonest, _),) = Counter(sources).most_common(1)
+    by_source = by_size.take(sorted(range(len(sources)), key=lambda no: sources[no] != commonest))
+
+    def packed(order: pa.Table) -> tuple[pa.Table, tuple, tuple]:
+        columns = (order[name].to_pylist() for name in ("n_tokens", "source", "cluster_id"))
+        return order, *zip(*best_fit(*columns, capacity))
+
+    return min(packed(by_size), packed(by_source), key=lambda packing: max(packing[1]))
+
+
 def pack(items: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Place ``items`` (doc_id, n_tokens, source, cluster_id) into bins of ``capacity`` tokens.
 
@@ -107,17 +128,13 @@ def pack(items: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_P
         .withColumn("n_tokens", F.least(n_tokens - first, F.lit(capacity)))
     )
     n_shards = max(1, ceil(pieces.count() / shard_pieces))
-    order = ["n_tokens", "doc_id", "first_token", "source", "cluster_id"]
 
     def pack_shard(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        ascending = [(name, "ascending") for name in order[1:]]
-        shard = shard.select(order).sort_by([("n_tokens", "descending"), *ascending])
-        columns = (shard[name].to_pylist() for name in ("n_tokens", "source", "cluster_id"))
-        numbers, offsets = zip(*best_fit(*columns, capacity))
+        shard, numbers, offsets = _tightest_packing(shard.select(_PIECE_ORDER), capacity)
         bin_ids = [number * n_shards + key[0].as_py() for number in numbers]
         return shard.append_column("bin_id", [bin_ids]).append_column("offset", [offsets])
 
-    schema = pieces.select(order).schema.add("bin_id", "long").add("offset", "long")
+    schema = pieces.select(_PIECE_ORDER).schema.add("bin_id", "long").add("offset", "long")
     return (
         pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", first), F.lit(n_shards)))
         .groupBy("shard")
