@@ -55,7 +55,7 @@ class Calibration(NamedTuple):
             determinant = h00 * h11 - h01**2
             intercept -= (h11 * g0 - h01 * g1) / determinant
             slope -= (h00 * g1 - h01 * g0) / determinant
-        return cls(slope, intercept) if slope > 0 else cls()
+        return cls(slope, intercept) if slope > 1e-6 else cls()
 
     def probability(self, difference: Column) -> Column:
         """The calibrated probability."""
