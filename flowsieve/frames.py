@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -73,20 +73,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _measure(table)[1] <= SMALL_BYTES else table
 
 
-def if_small(frame: DataFrame) -> DataFrame | None:
-    """The computed frame held in memory, or ``None`` if it turns out too large for that."""
+def computed_once(frame: DataFrame) -> DataFrame:
+    """A frame that several steps read: in memory if it is small, else checkpointed.
+
+    It is computed once either way, and no row leaves the executors before it has been measured.
+    """
     if frame.isLocal():
         return frame
-    table = frame.limit(SMALL_ROWS + 1).toArrow()
-    if table.num_rows > SMALL_ROWS or table.nbytes > SMALL_BYTES:
-        return None
-    return frame.sparkSession.createDataFrame(table.combine_chunks(), frame.schema)
-
-
-def computed_once(frame: DataFrame) -> DataFrame:
-    """An aggregate that several steps read: in memory if it is small, else checkpointed."""
-    small = if_small(frame)
-    return checkpointed(frame) if small is None else small
+    with cached(frame):
+        n_rows, n_bytes = _measure(frame)
+        if n_rows > SMALL_ROWS or n_bytes > SMALL_BYTES:
+            return checkpointed(frame)
+        return frame.sparkSession.createDataFrame(frame.toArrow().combine_chunks(), frame.schema)
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:
@@ -95,18 +93,20 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     In the second case adaptive execution splits the partitions of hot keys. It does that only
     where both sides come straight from a shuffle, which the checkpoint sees to.
     """
-    small = if_small(frame)
-    return checkpointed(frame) if small is None else F.broadcast(small)
+    computed = computed_once(frame)
+    return F.broadcast(computed) if computed.isLocal() else computed
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep a frame for several passes. Its lineage stays, so lost blocks are recomputed."""
-    level = frame.storageLevel
-    if level.useMemory or level.useDisk:
+    present = frame.storageLevel
+    if present.useMemory or present.useDisk:
         yield frame
         return
-    frame.persist()
+    frame.persist(level)
     try:
         yield frame
     finally:

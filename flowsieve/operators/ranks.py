@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsieve.frames import aggregate, cached, checkpointed, computed_once, if_small, lookup_side
+from flowsieve.frames import aggregate, cached, checkpointed, computed_once, lookup_side
 
 SORT_LIMIT = 250_000
 _FEW_ROWS = 1_000
@@ -25,11 +25,11 @@ def running_totals(
     ``frame`` is an aggregate in which ``order`` is unique within each group. If it turns out
     small, as expected, a plain window sums it.
     """
-    small = if_small(frame)
-    if small is None:
+    frame = computed_once(frame)
+    if not frame.isLocal():
         return running_totals_by_range(frame, within, order, amounts)
     sums, group = _sums(amounts), Window.partitionBy(*within)
-    return small.select(
+    return frame.select(
         "*",
         *(sums[name].over(group.orderBy(*order)).alias(f"{name}_so_far") for name in sums),
         *(sums[name].over(group).alias(f"{name}_total") for name in sums),
