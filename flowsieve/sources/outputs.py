@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 from flowsieve.errors import InputError
 from flowsieve.sources import storage
 
-_VERSION = "output_version="
+# Not of the form key=value: a plain Spark read would take that for a partition and return the rows
+# of all versions together. With this name it stops with an error instead.
+_VERSION = "version-"
 
 
 @dataclass
@@ -167,7 +169,9 @@ class OutputTable(Output):
 
     def _load(self, commit: Commit, parts: list[str]) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        # The second option lets partitions lie under the folders of several versions.
+        options = {"basePath": self.path, "ignoreInvalidPartitionPaths": True}
+        reader = self.spark.read.schema(schema).options(**options)
         return reader.parquet(*(f"{self.path}/{part}" for part in parts)).to(schema.toNullable())
 
 

@@ -63,6 +63,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, location: str) -> Iterator[str]:
+    """A draft path that takes the place of ``location`` when the block ends without an error.
+
+    This is for outputs that other programs open by a fixed path. What was there before is kept
+    in the folder ``_superseded`` beside it.
+    """
+    folder, _, name = location.rstrip("/").rpartition("/")
+    unique = f"{name}-{uuid.uuid4().hex}"
+    yield f"{folder}/_drafts/{unique}"
+    if exists(spark, location):
+        _move(spark, location, f"{folder}/_superseded/{unique}")
+    _move(spark, f"{folder}/_drafts/{unique}", location)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def read_bytes(spark: SparkSession, file: str) -> bytes:
     """The content of a small file."""
     file_system, path = _resolve(spark, file)
