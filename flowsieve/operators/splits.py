@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.frames import aggregate, lookup_side
 from flowsieve.functions.draws import SEED, digest, digest_word, uniform
-from flowsieve.functions.sql import quoted
+from flowsieve.functions.sql import array_of, quoted
 from flowsieve.operators.ranks import order_statistic, place_at_percent
 
 IS_TRAIN = "split = 'train'"
@@ -102,9 +102,11 @@ def with_lasting_ids(rows: DataFrame, partitions: int, key: str = "conn_id") ->
     on the spot, and a flood in chunks that ``partitions`` tasks share.
     """
     columns = [quoted(name) for name in rows.columns]
+    # Spark's hash passes over nulls, so which columns are null is hashed as well.
+    nulls = array_of((f"{name} is null" for name in columns), "boolean")
     counted = aggregate(rows, columns, _copies="count(*)").selectExpr(
         "*",
-        f"xxhash64({', '.join(columns)}) as _content",
+        f"xxhash64({nulls}, {', '.join(columns)}) as _content",
         f"greatest({_LEAST_CHUNK}, _copies div {partitions:d} + 1) as _chunk",
     )
     few = counted.where(f"_copies <= {_LEAST_CHUNK}").selectExpr("*", "0L as _first")
