@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.errors import InputError
-from flowsieve.frames import aggregate, collect_at_most, local_frame
+from flowsieve.frames import aggregate, collect_at_most, computed_once, local_frame
 from flowsieve.functions.blocks import HOT_SLOTS, NO_SLOT
 from flowsieve.functions.sql import array_of, double_literal, is_finite, quoted, text_array
 from flowsieve.layout import FeatureLayout
@@ -112,6 +112,23 @@ def slot_statistics(rows: DataFrame, layout: FeatureLayout) -> list[SlotStatisti
     return [*numbers.values(), *categories]
 
 
+def slot_moments(rows: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """:func:`slot_statistics` as a table, for any number of categories and for no rows at all."""
+    summaries = computed_once(_summarise_nonzeros(rows, layout))
+    n = summaries.where("feature is null").agg(F.sum("n_rows")).first()[0] or 1
+    scatter = f"n_rows * variance + n_rows / {n}L * ({n}L - n_rows) * mean_value * mean_value"
+    seen = summaries.where(f"category is not null or place < {len(layout.numeric)}").selectExpr(
+        "feature",
+        "category",
+        f"n_rows / {n}L * mean_value as mean_value",
+        f"sqrt(({scatter}) / {max(n - 1, 1)}L) as std_dev",
+    )
+    schema = "feature string, category string, mean_value double, std_dev double"
+    zeros = local_frame(rows.sparkSession, [(name, None, 0, 0) for name in layout.numeric], schema)
+    totals = {name: f"sum({name})" for name in ("mean_value", "std_dev")}
+    return aggregate(seen.union(zeros), ["feature", "category"], **totals)
+
+
 def preprocessing_from(statistics: list[SlotStatistics]) -> Preprocessing:
     """The preprocessing that scales each slot to a standard deviation of 1."""
     return Preprocessing(tuple(Slot(s.feature, s.category, s.std_dev) for s in statistics))

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsieve.frames import aggregate, computed_once, concurrently, local_frame
+from flowsieve.frames import aggregate, computed_once, concurrently
 from flowsieve.functions.sql import array_of, double_literal, quoted, text_array, text_literal
 from flowsieve.functions.times import TRAFFIC_TIME, traffic_date
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import ClusterModel, Preprocessing
 from flowsieve.operators.assignment import assign_usable_rows
 from flowsieve.operators.classifier import Classifier, history_counts
-from flowsieve.operators.features import slot_statistics
+from flowsieve.operators.features import slot_moments
 from flowsieve.operators.labels import latest_reviews, with_class
 from flowsieve.operators.profiles import name_clusters, over
 
@@ -67,18 +67,18 @@ def feature_drift(live: DataFrame, history: DataFrame, layout: FeatureLayout) ->
     """
     past = history.where(layout.is_complete())
     present = live.where(layout.is_complete()).selectExpr("conn_id", *map(quoted, layout.names))
-    measuring = [partial(slot_statistics, side, layout) for side in (past, present.distinct())]
-    before, after = (
-        {(slot.feature, slot.category): slot for slot in statistics}
-        for statistics in concurrently(live.sparkSession, measuring)
+    measuring = [partial(slot_moments, side, layout) for side in (past, present.distinct())]
+    before, after = concurrently(live.sparkSession, measuring)
+    sides = before.selectExpr("* except (mean_value)", "mean_value as old", "0D as new").union(
+        after.selectExpr("feature", "category", "0D", "0D", "mean_value")
+    )
+    return aggregate(
+        sides,
+        ["feature", "category"],
+        history_mean="sum(old)",
+        live_mean="sum(new)",
+        shift="try_divide(sum(new) - sum(old), sum(std_dev))",
     )
-    rows = []
-    for slot in before | after:
-        old, new = (side[slot].mean_value if slot in side else 0.0 for side in (before, after))
-        std_dev = before[slot].std_dev if slot in before else 0.0
-        rows.append((*slot, old, new, (new - old) / std_dev if std_dev else None))
-    schema = "feature string, category string, history_mean double, live_mean double, shift double"
-    return local_frame(live.sparkSession, rows, schema)
 
 
 def _history_by_centre(history: DataFrame, model: ClusterModel) -> str:
