@@ -75,7 +75,7 @@ def write_reduced_set(
         names_path, data_path = f"{folder}/names.txt", f"{folder}/data"
         with cached(sample_each_class(examples, percent)) as sample:
             drawn = _fingerprints(sample, layout, n_rows="max(n_class)")
-            write_data_files(sample, layout, data_path)
+            version.notes["n_line_breaks_replaced"] = write_data_files(sample, layout, data_path)
         classes = collect_at_most(drawn, MAX_CLASSES, "classes")
         write_names(spark, names_path, names_lines(layout, sorted(c.class_name for c in classes)))
 

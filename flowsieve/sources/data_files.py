@@ -15,6 +15,7 @@ from flowsieve.functions.labels import class_of
 from flowsieve.functions.sql import evaluated_once, quoted, text_array
 from flowsieve.layout import LABEL, LINE_COLUMNS, FeatureLayout
 from flowsieve.sources import storage
+from flowsieve.sources.feeds import with_batch_limit
 
 _FILE_AND_TEXT = ("_metadata.file_path as source_file", "value as line_text")
 
@@ -28,8 +29,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """:func:`read_lines` for files that keep arriving, with options of Spark's file source."""
     storage.require(spark, folder, "the folder of data files")
-    text = spark.readStream.options(**options).text(folder, recursiveFileLookup=True)
-    return text.selectExpr(*_FILE_AND_TEXT)
+    reader = spark.readStream.options(**with_batch_limit(options))
+    return reader.text(folder, recursiveFileLookup=True).selectExpr(*_FILE_AND_TEXT)
 
 
 def _inspect_lines(lines: DataFrame, layout: FeatureLayout) -> DataFrame:
@@ -129,10 +130,11 @@ def rejected_rows(sorted_lines: DataFrame, layout: FeatureLayout) -> DataFrame:
     return sorted_lines.where("outcome = 'rejected'").drop(*layout.names, "class_name", "outcome")
 
 
-def write_data_files(rows: DataFrame, layout: FeatureLayout, folder: str) -> None:
+def write_data_files(rows: DataFrame, layout: FeatureLayout, folder: str) -> int:
     """Write rows with a ``class_name`` to a new folder as data files, one line per row.
 
-    The format has no place for a line break inside a field, so one is written as a space.
+    The format has no place for a line break inside a field, so one is written as a space. Returns
+    the number of rows that were changed in this way.
     """
 
     def field(name: str) -> str:
@@ -142,3 +144,5 @@ def write_data_files(rows: DataFrame, layout: FeatureLayout, folder: str) -> Non
     rows.selectExpr(*map(field, layout.names), f"concat({field('class_name')}, '.')").write.csv(
         folder, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    texts = ", ".join(map(quoted, [*layout.categorical, "class_name"]))
+    return rows.where(rf"concat_ws('', {texts}) rlike '[\r\n]'").count()

@@ -1,6 +1,7 @@
 """Folders in which Parquet files keep arriving, read as streams with declared schemas.
 
-``options`` go to Spark's file source; ``maxBytesPerTrigger``, for one, bounds a batch.
+``options`` go to Spark's file source. Unless they bound a batch otherwise, it takes files up to
+``BATCH_BYTES``; the rest of a backlog waits for the next batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,18 @@ from flowsieve.sources import storage
 _CONNECTION = "conn_id bigint, sensor_id bigint, started_at timestamp_ntz"
 _REVIEW = f"review_id bigint, conn_id bigint, reviewed_at timestamp_ntz, {LABEL} string"
 
+BATCH_BYTES = 1 << 30
+
+
+def with_batch_limit(options: dict) -> dict:
+    """The options of a file source, with a bound on the size of a batch."""
+    is_bounded = "maxFilesPerTrigger" in options
+    return options if is_bounded else {"maxBytesPerTrigger": BATCH_BYTES, **options}
+
 
 def _stream(spark: SparkSession, folder: str, schema: StructType | str, options: dict) -> DataFrame:
     storage.require(spark, folder, "the feed")
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(**with_batch_limit(options)).parquet(folder)
 
 
 def _with_features(columns: str, layout: FeatureLayout) -> StructType:
