@@ -1,7 +1,5 @@
 """Classes, their stable numbering, and labels that analysts gave afterwards."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +8,9 @@ from flowsieve.functions.labels import NORMAL, class_of, has_class
 from flowsieve.models import MAX_CLASSES
 from flowsieve.operators.ranks import running_totals
 
+# A review as one value. The greatest counts: the latest, then the one with the highest id.
+REVIEW = "struct(reviewed_at, review_id, class_name)"
+
 
 def with_class(rows: DataFrame) -> DataFrame:
     """The rows whose label names a class, with that ``class_name``."""
@@ -79,13 +80,12 @@ def encode_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def latest_reviews(classed_reviews: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def latest_reviews(classed_reviews: DataFrame) -> DataFrame:
     """For each connection the review that counts: the latest, then the one with the highest id.
 
     An aggregate rather than a window, so a much-reviewed connection shrinks before the shuffle.
     """
-    fields = ", ".join(["reviewed_at", "review_id", "class_name", *carry])
-    latest = aggregate(classed_reviews, ["conn_id"], latest=f"max(struct({fields}))")
+    latest = aggregate(classed_reviews, ["conn_id"], latest=f"max({REVIEW})")
     return latest.select("conn_id", "latest.*")
 
 

@@ -1,26 +1,26 @@
 """The table of current training labels, kept up to date with analysts' reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowsieve.frames import aggregate, lookup_side
+from flowsieve.frames import aggregate, computed_once, lookup_side
 from flowsieve.functions.labels import class_of
-from flowsieve.operators.labels import latest_reviews, with_class
+from flowsieve.operators.labels import REVIEW, with_class
+from flowsieve.sources.by_connection import ByConnection
 from flowsieve.sources.outputs import OutputTable
 
-_APPLIED = ("updated", "inserted")
-_SET_ASIDE = "set_aside"
-
 
 class LabelTable:
-    """The original labels plus the reviews that override them, merged when the table is read.
+    """The original labels, plus the winning review of each connection that has one.
 
-    A batch appends only its own reviews, in one step, so what it writes does not grow with the
-    history and a stop leaves all of the batch or none.
+    A batch stores only the reviews that win, so what it writes does not grow with the history,
+    and a batch that is repeated, whole or after a stop, stores no review again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.originals = OutputTable(spark, f"{folder}/originals")
-        self.reviews = OutputTable(spark, f"{folder}/reviews", partition_by="origin")
+        self.winners = ByConnection(spark, f"{folder}/winners")
+        self.waiting = OutputTable(spark, f"{folder}/set_aside")
 
     def start(self, history: DataFrame) -> None:
         """Write the labels that the connections came with."""
@@ -29,31 +29,41 @@ class LabelTable:
     def merge(self, reviews: DataFrame, live: DataFrame) -> None:
         """Merge a batch of reviews. Batches may come in any order, and a repeat changes nothing."""
         classed = with_class(reviews)
-        origins = self._origins(classed.select("conn_id").distinct(), live)
-        placed = classed.distinct().join(lookup_side(origins), "conn_id", "left")
-        self.reviews.append(placed.fillna({"origin": _SET_ASIDE}))
+        latest = computed_once(aggregate(classed, ["conn_id"], review=f"max({REVIEW})"))
+        unplaced = latest.selectExpr("*", "string(null) as origin")
+        known = computed_once(self.winners.look_up(unplaced))
+        new_ids = latest.join(known, "conn_id", "anti").select("conn_id")
+        origins = lookup_side(known.drop("review").unionByName(self._origins(new_ids, live)))
+        self.winners.add(self.winners.changes(latest.join(origins, "conn_id"), known))
+
+        unknown = classed.join(origins, "conn_id", "anti").select(*reviews.columns).distinct()
+        if self.waiting.latest() is not None:
+            others = self.waiting.read().join(reviews.select("review_id"), "review_id", "anti")
+            unknown = unknown.unionByName(others)
+        self.waiting.replace(unknown)
 
     def current(self) -> DataFrame:
         """One row per connection: its ``class_name``, its ``origin`` and the deciding review."""
         originals = self.originals.read().selectExpr(
             "conn_id", "class_name", "'original' as origin", "bigint(null) as review_id"
         )
-        if self.reviews.latest() is None:
+        if self.winners.table.latest() is None:
             return originals
-        winners = latest_reviews(self.reviews.read(_APPLIED), carry=["origin"])
+        winners = self.winners.read().select("conn_id", "origin", "review.*")
         unchanged = originals.join(winners.select("conn_id"), "conn_id", "anti")
         return unchanged.unionByName(winners.select(*originals.columns))
 
     def set_aside(self) -> DataFrame:
         """The reviews of unknown connections. Merge them again once more connections have come."""
-        waiting = self.reviews.read([_SET_ASIDE]).drop("class_name", "origin").distinct()
-        return waiting.join(self.reviews.read(_APPLIED), "review_id", "anti")
+        return self.waiting.read()
 
-    def _origins(self, reviewed: DataFrame, live: DataFrame) -> DataFrame:
-        """For each known connection among the reviewed, whether a review updates or inserts it."""
+    def _origins(self, ids: DataFrame, live: DataFrame) -> DataFrame:
+        """For each known connection among the ids, whether a review updates or inserts it."""
+        ids = lookup_side(ids)
+        low, high = ids.agg(F.min("conn_id"), F.max("conn_id")).first()
         past = self.originals.read().selectExpr("conn_id", "true as in_history")
-        known = past.unionByName(live.selectExpr("conn_id", "false as in_history"))
+        everyone = past.unionByName(live.selectExpr("conn_id", "false as in_history"))
+        # Ids rise with time, so this filter lets the scans pass over most files.
+        nearby = everyone.where(F.col("conn_id").between(F.lit(low), F.lit(high)))
         origin = "if(bool_or(in_history), 'updated', 'inserted')"
-        # For a small batch, the optimizer moves this join below the shuffle.
-        origins = aggregate(known, ["conn_id"], origin=origin)
-        return origins.join(lookup_side(reviewed), "conn_id", "semi")
+        return aggregate(nearby.join(ids, "conn_id", "semi"), ["conn_id"], origin=origin)

@@ -1,47 +1,25 @@
 """A running confusion matrix of live verdicts against analysts' reviews.
 
-A stream-stream join cannot take back a pair when a later review replaces an earlier one. So a
-stateful step remembers each connection's verdict and latest review, and emits only by how much
-each cell of the matrix changes. A review may come at any time, so that state never expires; keep
-it on disk with the RocksDB state store.
+A stream-stream join cannot take back a pair when a later review replaces an earlier one, and as a
+review may come at any time, its state could never expire. So the stream keeps no state. Each
+connection's verdict and latest review lie in a table; a batch looks up its own ids there and
+moves the connections that it changes from their old cell of the matrix to the new one.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from flowsieve.frames import aggregate
+from flowsieve.frames import aggregate, cached, computed_once
 from flowsieve.operators.classifier import Classifier
-from flowsieve.operators.labels import with_class
+from flowsieve.operators.labels import REVIEW, with_class
+from flowsieve.sources.by_connection import ByConnection
 from flowsieve.sources.outputs import OutputTable
-from flowsieve.streaming import opinions
 from flowsieve.streaming.batches import has_batch, start
 
-# State is kept per range of 1,024 ids. That bounds an entry, and lets one call handle neighbouring
-# connections, which tend to arrive together.
-_RANGE_BITS = 10
 
-
-def _opinions(live: DataFrame, reviews: DataFrame, classifier: Classifier) -> DataFrame:
-    """Verdicts and reviews as one stream of opinions on a connection's class."""
-    verdicts = classifier.verdicts(live, ["conn_id"]).where("cluster_no is not null")
-    by_model = verdicts.selectExpr(
-        "conn_id",
-        "false as is_review",
-        "0L as reviewed_at",
-        "0L as review_id",
-        "predicted_class as class_name",
-    )
-    by_analysts = with_class(reviews).selectExpr(
-        "conn_id",
-        "true as is_review",
-        "unix_micros(to_timestamp(concat(string(reviewed_at), 'Z'))) as reviewed_at",
-        "review_id",
-        "class_name",
-    )
-    both = by_model.unionByName(by_analysts)
-    return both.mapInPandas(opinions.keep_latest, both.schema)
+def _cells(opinions: DataFrame, sign: int) -> DataFrame:
+    cells = opinions.selectExpr("review.class_name", "predicted_class", f"{sign}L as n_connections")
+    return cells.dropna()
 
 
 def start_confusion(
@@ -53,27 +31,24 @@ def start_confusion(
 ) -> StreamingQuery:
     """Keep ``<output>/confusion`` current: connections per reviewed and predicted class."""
     matrix = OutputTable(live.sparkSession, f"{output}/confusion")
-    changes = (
-        _opinions(live, reviews, classifier)
-        .withColumn("id_range", F.shiftright("conn_id", _RANGE_BITS))
-        .groupBy("id_range")
-        .applyInPandasWithState(
-            opinions.match,
-            outputStructType=opinions.CHANGES_SCHEMA,
-            stateStructType=opinions.STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+    opinions = ByConnection(live.sparkSession, f"{output}/opinions")
+    verdicts = classifier.verdicts(live, ["conn_id"]).select("conn_id", "predicted_class").dropna()
+    both = verdicts.unionByName(
+        with_class(reviews).selectExpr("conn_id", f"{REVIEW} as review"), allowMissingColumns=True
     )
 
-    def apply_changes(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(matrix, batch_id):
-            # The matrix has this batch, but the state advances only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
-        cells = batch if matrix.latest() is None else batch.unionByName(matrix.read())
-        keys = ["class_name", "predicted_class"]
-        totals = aggregate(cells, keys, n_connections="sum(n_connections)")
-        matrix.replace(totals.where("n_connections > 0"), batch_id=batch_id)
-
-    return start(changes.writeStream.foreachBatch(apply_changes), output, every)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            known = computed_once(opinions.look_up(batch))
+            changed = computed_once(opinions.changes(batch, known))
+        # The matrix comes first: once the opinions are stored, a repeated batch changes nothing.
+        if not has_batch(matrix, batch_id):
+            cells = _cells(changed, 1).union(_cells(known.join(changed, "conn_id", "semi"), -1))
+            if matrix.latest() is not None:
+                cells = cells.union(matrix.read())
+            keys = ["class_name", "predicted_class"]
+            totals = aggregate(cells, keys, n_connections="sum(n_connections)")
+            matrix.replace(totals.where("n_connections > 0"), batch_id=batch_id)
+        opinions.add(changed)
+
+    return start(both.writeStream.foreachBatch(update), output, every)
