@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 NUMBERS = "_numbers"
 HOT_SLOTS = "_hot_slots"
 NO_SLOT = -1
+# How many equal rows an encoded row stands for, where rows have been counted.
+WEIGHT = "weight"
 
 _BLOCK_ENTRIES = 1 << 19
 
@@ -27,27 +29,20 @@ class Block(NamedTuple):
     vectors: np.ndarray
     complete: np.ndarray
 
+    def weights(self) -> np.ndarray:
+        """How much each row counts: its ``WEIGHT`` or else 1, and 0 if it has no vector."""
+        is_counted = WEIGHT in self.columns.column_names
+        return self.complete * (self.columns[WEIGHT].to_numpy() if is_counted else 1.0)
+
     def as_lists(self) -> pa.ListArray:
         """All entries of each vector."""
         n_rows, width = self.vectors.shape
-        return self._lists(np.full(n_rows, width), self.vectors.ravel())
-
-    def as_sparse_lists(self) -> tuple[pa.ListArray, pa.ListArray]:
-        """The places and the values of each vector's non-zero entries."""
-        kept = (self.vectors != 0) & self.complete[:, None]
-        places, lengths = np.flatnonzero(kept), np.count_nonzero(kept, axis=1)
-        slots = (places % self.vectors.shape[1]).astype("i4")
-        return self._lists(lengths, slots), self._lists(lengths, self.vectors.ravel()[places])
+        return _lists(np.full(n_rows, width), self.vectors.ravel(), self.complete)
 
-    def as_ml_vectors(self) -> pa.StructArray:
-        """The vectors in the form in which Spark ML stores sparse ones."""
-        n_rows, width = self.vectors.shape
-        fields = [np.zeros(n_rows, "i1"), np.full(n_rows, width, "i4"), *self.as_sparse_lists()]
-        return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
 
-    def _lists(self, lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("i4")
-        return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~self.complete))
+def _lists(lengths: np.ndarray, values: np.ndarray, complete: np.ndarray) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype("i4")
+    return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~complete))
 
 
 def _matrix(column: pa.Array, dtype: str, n_rows: int) -> np.ndarray:
@@ -62,9 +57,14 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each batch into one row of raw bytes, which Spark moves without looking inside."""
     for batch in batches:
         if n_rows := batch.num_rows:
-            numbers = _matrix(batch[NUMBERS], "f8", n_rows).tobytes()
-            hot_slots = _matrix(batch[HOT_SLOTS], "i4", n_rows).tobytes()
-            yield pa.record_batch({"n_rows": [n_rows], NUMBERS: [numbers], HOT_SLOTS: [hot_slots]})
+            packed = {
+                "n_rows": [n_rows],
+                NUMBERS: [_matrix(batch[NUMBERS], "f8", n_rows).tobytes()],
+                HOT_SLOTS: [_matrix(batch[HOT_SLOTS], "i4", n_rows).tobytes()],
+            }
+            if WEIGHT in batch.column_names:
+                packed[WEIGHT] = [batch[WEIGHT].to_numpy().tobytes()]
+            yield pa.record_batch(packed)
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int]]:
@@ -86,6 +86,8 @@ def read_blocks(
         numbers = _matrix(batch[NUMBERS], "f8", n_rows)
         hot_slots = _matrix(batch[HOT_SLOTS], "i4", n_rows)
         columns = batch.drop_columns([NUMBERS, HOT_SLOTS])
+        if WEIGHT in columns.column_names and not pa.types.is_list(batch[NUMBERS].type):
+            columns = pa.record_batch({WEIGHT: _matrix(batch[WEIGHT], "f8", n_rows).ravel()})
         for start in range(0, n_rows, step):
             rows = slice(start, start + step)
             vectors, complete = _expanded(numbers[rows], hot_slots[rows], divisors)
@@ -107,4 +109,39 @@ def _expanded(
     return vectors, complete
 
 
+def sparse_lists(batch: pa.RecordBatch, std_devs: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """The slots and values of each scaled vector's non-zero entries; null if it lacks a number.
+
+    No full vector is built, so the cost does not depend on the number of categories.
+    """
+    numbers = _matrix(batch[NUMBERS], "f8", batch.num_rows)
+    hot_slots = np.sort(_matrix(batch[HOT_SLOTS], "i4", batch.num_rows), axis=1)
+    number_slots = np.broadcast_to(np.arange(numbers.shape[1], dtype="i4"), numbers.shape)
+    slots, complete = np.hstack([number_slots, hot_slots]), np.isfinite(numbers).all(axis=1)
+    values = np.where(complete[:, None], np.hstack([numbers, hot_slots != NO_SLOT]), 0)
+    values /= np.where(std_devs > 0, std_devs, np.inf)[slots]
+    kept = values != 0
+    lengths = np.count_nonzero(kept, axis=1)
+    return _lists(lengths, slots[kept], complete), _lists(lengths, values[kept], complete)
+
+
+def ml_vectors(batch: pa.RecordBatch, std_devs: np.ndarray) -> tuple[pa.StructArray]:
+    """The scaled vectors in the form in which Spark ML stores sparse ones."""
+    fields = [np.zeros(batch.num_rows, "i1"), np.full(batch.num_rows, len(std_devs), "i4")]
+    names = ["type", "size", "indices", "values"]
+    return (pa.StructArray.from_arrays([*fields, *sparse_lists(batch, std_devs)], names),)
+
+
+def add_up(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The sum of some arrays as one row of bytes, or no row if there are none."""
+    total = sum(np.ravel(array).astype("f8") for array in arrays)
+    if np.ndim(total):
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+
+def totals_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The sums that :func:`add_up` has made."""
+    return (np.frombuffer(total.as_py()) for batch in batches for total in batch["total"])
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

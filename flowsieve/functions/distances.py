@@ -106,6 +106,31 @@ class ByCentre:
         return squared if self.measure == EUCLIDEAN else squared / 2
 
 
+class ByDescent:
+    """Groups rows by the leaf of a tree that they reach, going always to the nearer child.
+
+    A node's number is higher than its parent's, and the root is node 0.
+    """
+
+    def __init__(self, centres: np.ndarray, parents: list[int | None]):
+        self.centres = centres
+        self.parents = parents
+        self.n_clusters = len(centres)
+
+    def path_to(self, node: int | None) -> list[int]:
+        """The nodes from the root down to this one."""
+        return [] if node is None else [*self.path_to(self.parents[node]), node]
+
+    def clusters(self, block: Block) -> np.ndarray:
+        """Each complete row's leaf."""
+        nodes = np.where(block.complete, 0, NO_CLUSTER)
+        for parent in sorted(set(self.parents[1:])):
+            children = np.flatnonzero(np.equal(self.parents, parent))
+            rows = nodes == parent
+            nodes[rows] = children[nearest(block.vectors[rows], self.centres[children])]
+        return nodes
+
+
 class ByColumn:
     """Groups rows by a column of numbers from 0 to ``n_clusters - 1``, such as a class index."""
 

@@ -1,6 +1,6 @@
 """Fitted models as plain values. Their size depends on k and the vector width, not on the rows."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -64,13 +64,28 @@ class Preprocessing:
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """What a k-means fit is asked for. ``tol`` is the largest move of a centre that ends it."""
+    """What a k-means fit is asked for, or in a fitted model, what it really used.
+
+    ``tol`` is the largest move of a centre that ends the fit. The last two are the fit's to settle:
+    it takes more ``init_steps`` if it gets too few centres, and without ``n_partitions`` derives
+    that from the number of rows.
+    """
 
     k: int = 23
     distance_measure: str = EUCLIDEAN
     max_iter: int = 20
     tol: float = 1e-4
     seed: int = SEED
+    init_mode: str = "k-means||"
+    # Spark's block solver fails when the seeding finds fewer than k centres.
+    solver: str = "row"
+    init_steps: int = field(default=2, compare=False)
+    n_partitions: int | None = field(default=None, compare=False)
+
+    def fulfil(self, asked: "KMeansSettings") -> bool:
+        """Whether a fit that was ``asked`` for could have used these settings."""
+        same_partitions = asked.n_partitions in (None, self.n_partitions)
+        return self == asked and same_partitions and self.init_steps >= asked.init_steps
 
     def __post_init__(self) -> None:
         if self.distance_measure not in (EUCLIDEAN, COSINE):

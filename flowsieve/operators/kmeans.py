@@ -1,40 +1,44 @@
 """Fitting k-means from scratch with Spark ML, on vectors that are prepared once for all fits."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.errors import InputError, TooLargeError
+from flowsieve.errors import InputError, ModelError, TooLargeError
 from flowsieve.frames import cached, concurrently, fits_at_a_time, local_frame
+from flowsieve.functions.blocks import WEIGHT
 from flowsieve.functions.distances import COSINE, directions
 from flowsieve.models import MAX_MODEL_ENTRIES, ClusterModel, KMeansSettings
-from flowsieve.operators.points import FEATURES, Points
+from flowsieve.operators.points import FEATURES, Points, partitions_for
 
 # k-means|| draws its candidates in two steps by default. If a few far outliers hold nearly all
 # the cost, two steps can yield fewer than k of them; the fit is then repeated with more steps.
-_SEEDING_STEPS = (2, 8)
-
-
-def _fit_centres(vectors: DataFrame, settings: KMeansSettings) -> np.ndarray:
-    for steps in _SEEDING_STEPS:
-        estimator = KMeans(
-            k=settings.k,
-            distanceMeasure=settings.distance_measure,
-            maxIter=settings.max_iter,
-            tol=settings.tol,
-            seed=settings.seed,
-            initSteps=steps,
-            # The block solver fails when the seeding finds fewer than k centres.
-            solver="row",
-        )
-        centres = np.array(estimator.fit(vectors).clusterCenters())
-        if len(centres) == settings.k:
-            break
-    return directions(centres) if settings.distance_measure == COSINE else centres
+_MORE_SEEDING_STEPS = 8
+
+
+def _fit_centres(vectors: DataFrame, settings: KMeansSettings) -> tuple[np.ndarray, KMeansSettings]:
+    """The centres, and the settings that gave them."""
+    estimator = KMeans(
+        k=settings.k,
+        distanceMeasure=settings.distance_measure,
+        maxIter=settings.max_iter,
+        tol=settings.tol,
+        seed=settings.seed,
+        initMode=settings.init_mode,
+        initSteps=settings.init_steps,
+        solver=settings.solver,
+        weightCol=WEIGHT,
+    )
+    centres = np.array(estimator.fit(vectors).clusterCenters())
+    if len(centres) < settings.k and settings.init_steps < _MORE_SEEDING_STEPS:
+        return _fit_centres(vectors, replace(settings, init_steps=_MORE_SEEDING_STEPS))
+    return directions(centres) if settings.distance_measure == COSINE else centres, settings
 
 
 def fit_each(
@@ -45,6 +49,7 @@ def fit_each(
 ) -> list[ClusterModel]:
     """Fit one model per named setting, up to ``parallelism`` at a time, on the same cached vectors.
 
+    Equal rows are fitted as one weighted row, in an order that depends on nothing but the rows.
     Under cosine distance, all-zero rows have no direction and are passed over. ``on_fitted`` gets
     each model as soon as it is ready, for example to save it.
     """
@@ -54,7 +59,13 @@ def fit_each(
     if max(setting.k for setting in settings.values()) * width > MAX_MODEL_ENTRIES:
         raise TooLargeError(f"k is too large for vectors of {width:,} slots.")
 
-    with cached(points.carrying().spread().vectors()) as vectors:
+    asked = {setting.n_partitions for setting in settings.values()}
+    if len(asked) > 1:
+        raise ModelError("Models that are fitted together must agree on n_partitions.")
+    n_partitions = asked.pop() or partitions_for(points.frame.count())
+
+    # Spark ML keeps its own decoded copy in memory, so the shared one is only kept on disk.
+    with cached(points.counted(n_partitions).vectors(), StorageLevel.DISK_ONLY) as vectors:
         has_direction = F.size(F.unwrap_udt(FEATURES)["indices"]) > 0
         n_rows, n_directions = vectors.agg(F.count("*"), F.count_if(has_direction)).first()
 
@@ -65,7 +76,8 @@ def fit_each(
             # Given a view rather than the cached frame itself, Spark ML keeps the rows decoded
             # between iterations, which more than halves the time of a large fit.
             usable = vectors.where(has_direction if by_direction else F.lit(True))
-            model = ClusterModel(name, setting, points.preprocessing, _fit_centres(usable, setting))
+            centres, used = _fit_centres(usable, replace(setting, n_partitions=n_partitions))
+            model = ClusterModel(name, used, points.preprocessing, centres)
             if on_fitted:
                 on_fitted(model)
             return model
@@ -91,7 +103,7 @@ def for_every_centre(per_cluster: DataFrame, model: ClusterModel, **defaults) ->
 
 
 def describe_models(spark: SparkSession, models: list[ClusterModel]) -> DataFrame:
-    """The settings and the real size of each model."""
+    """Every setting, defaults included, and the real size of each model."""
     rows = [
         (
             model.name,
@@ -99,6 +111,11 @@ def describe_models(spark: SparkSession, models: list[ClusterModel]) -> DataFram
             model.settings.distance_measure,
             model.settings.max_iter,
             model.settings.tol,
+            model.settings.seed,
+            model.settings.init_mode,
+            model.settings.init_steps,
+            model.settings.n_partitions,
+            model.settings.solver,
             len(model.centres),
             len(np.unique(model.centres, axis=0)),
             model.preprocessing.width,
@@ -109,6 +126,7 @@ def describe_models(spark: SparkSession, models: list[ClusterModel]) -> DataFram
     ]
     schema = (
         "model_name string, k int, distance_measure string, max_iter int, tol double, "
+        "seed bigint, init_mode string, init_steps int, n_partitions int, solver string, "
         "n_centres bigint, n_distinct_centres bigint, "
         "n_slots bigint, n_numeric_slots bigint, n_constant_slots bigint"
     )

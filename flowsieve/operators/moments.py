@@ -6,7 +6,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowsieve.errors import TooLargeError
-from flowsieve.functions.distances import EUCLIDEAN, NO_CLUSTER, ByCentre, ByColumn, measured
+from flowsieve.functions.distances import (
+    EUCLIDEAN,
+    NO_CLUSTER,
+    ByCentre,
+    ByColumn,
+    ByDescent,
+    measured,
+)
 from flowsieve.functions.moments import (
     KEY_COLUMNS,
     MOMENTS_SCHEMA,
@@ -20,7 +27,7 @@ from flowsieve.functions.moments import (
 from flowsieve.models import MAX_MODEL_ENTRIES
 from flowsieve.operators.points import Points
 
-Grouping = ByCentre | ByColumn
+Grouping = ByCentre | ByColumn | ByDescent
 
 # Up to this many numbers from all tasks together, a shuffle to merge them costs more than it saves.
 DIRECT_ENTRIES = 4_000_000

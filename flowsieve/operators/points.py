@@ -6,8 +6,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import takewhile
+from math import ceil
 from typing import Self
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -16,13 +19,29 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from flowsieve.errors import ModelError
 from flowsieve.frames import cached, has_few_splits, spread
-from flowsieve.functions.blocks import HOT_SLOTS, NO_SLOT, NUMBERS, Block, pack, read_blocks
+from flowsieve.functions.blocks import (
+    HOT_SLOTS,
+    NO_SLOT,
+    NUMBERS,
+    WEIGHT,
+    Block,
+    add_up,
+    ml_vectors,
+    pack,
+    read_blocks,
+    sparse_lists,
+    totals_in,
+)
 from flowsieve.functions.sql import array_of, quoted, text_literal
 from flowsieve.layout import FeatureLayout
 from flowsieve.models import Preprocessing
 
 FEATURES = "features"
 
+_CATEGORIES_PER_MAP = 8
+_LEAST_PARTITIONS, _ROWS_PER_PARTITION = 8, 250_000
+_SUMS_PER_TASK = 64
+
 
 def _layout_in(rows: DataFrame, preprocessing: Preprocessing) -> FeatureLayout:
     """The features that a preprocessing uses, after checking that the rows have them."""
@@ -39,11 +58,21 @@ def _layout_in(rows: DataFrame, preprocessing: Preprocessing) -> FeatureLayout:
 
 
 def _slot_lookup(feature: str, preprocessing: Preprocessing) -> str:
-    slots = preprocessing.category_slots(feature)
+    """Spark searches a map entry by entry, so the categories are hashed into many small maps."""
+    slots, column = preprocessing.category_slots(feature), quoted(feature)
     if not slots:
         return str(NO_SLOT)
-    pairs = ", ".join(f"{text_literal(category)}, {slot}" for category, slot in slots.items())
-    return f"coalesce(map({pairs})[{quoted(feature)}], {NO_SLOT})"
+    buckets = [[] for _ in range(ceil(len(slots) / _CATEGORIES_PER_MAP))]
+    for category, slot in slots.items():
+        buckets[crc32(category.encode()) % len(buckets)].append(f"{text_literal(category)}, {slot}")
+    maps = ", ".join(f"map({', '.join(pairs)})" for pairs in buckets)
+    digest = f"crc32(coalesce(string({column}), ''))" if len(buckets) > 1 else 0
+    return f"coalesce(array({maps})[int({digest} % {len(buckets)})][{column}], {NO_SLOT})"
+
+
+def partitions_for(n_rows: int) -> int:
+    """A fit's default partition count. It grows with the rows and never depends on the cores."""
+    return max(_LEAST_PARTITIONS, ceil(n_rows / _ROWS_PER_PARTITION))
 
 
 @dataclass(frozen=True)
@@ -136,12 +165,30 @@ class Points:
 
     @contextmanager
     def packed(self) -> Iterator[Self]:
-        """The bare vectors for many passes, cached as blocks of bytes that need no decoding."""
-        schema = f"n_rows bigint, {NUMBERS} binary, {HOT_SLOTS} binary"
-        bare = self.carrying().spread()
-        with cached(bare.frame.mapInArrow(pack, schema)) as blocks:
+        """The vectors and any weights for many passes, cached as bytes that need no decoding."""
+        weight = [WEIGHT] if WEIGHT in self.carried else []
+        schema = ", ".join(f"{name} binary" for name in (NUMBERS, HOT_SLOTS, *weight))
+        bare = self.carrying(*weight).spread()
+        with cached(bare.frame.mapInArrow(pack, f"n_rows bigint, {schema}")) as blocks:
             yield bare.with_frame(blocks)
 
+    def arranged(self, key: Column | str, n_partitions: int | None = None) -> Self:
+        """The points dealt out and ordered by a key that tells them apart.
+
+        Seeded fits draw per partition and in row order. After this they give the same model
+        whatever the files, the order of the rows and the number of cores.
+        """
+        n_partitions = n_partitions or partitions_for(self.frame.count())
+        keyed = self.frame.withColumn("_key", F.xxhash64(key))
+        frame = keyed.repartition(n_partitions, "_key").sortWithinPartitions("_key").drop("_key")
+        return replace(self, frame=frame, is_spread=True)
+
+    def counted(self, n_partitions: int | None = None) -> Self:
+        """Each distinct point once, :meth:`arranged`, carrying only its count as ``weight``."""
+        counts = self.frame.groupBy(NUMBERS, HOT_SLOTS).agg(F.sum(F.lit(1.0)).alias(WEIGHT))
+        n_partitions = n_partitions or partitions_for(self.frame.count())
+        return self.with_frame(counts).arranged(F.struct(NUMBERS, HOT_SLOTS), n_partitions)
+
     def block_reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Block]]:
         """The function with which a task turns its batches of ``frame`` into vectors."""
         std_devs = self.preprocessing.std_devs
@@ -162,10 +209,41 @@ class Points:
 
         return self.frame.mapInArrow(run, result.toNullable())
 
+    def weighted_sum(
+        self, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> np.ndarray | None:
+        """The flattened sum of ``statistic(vectors, weights)`` over all blocks, if there are any.
+
+        Each task adds up its own blocks. The sums of many tasks are added up as a tree.
+        """
+        blocks_of = self.block_reader()
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return add_up(statistic(block.vectors, block.weights()) for block in blocks_of(batches))
+
+        sums = self.frame.mapInArrow(run, "total binary")
+        n_tasks = self.frame.rdd.getNumPartitions()
+        while n_tasks > _SUMS_PER_TASK:
+            n_tasks = ceil(n_tasks / _SUMS_PER_TASK)
+            sums = sums.repartition(n_tasks).mapInArrow(lambda b: add_up(totals_in(b)), sums.schema)
+        totals = list(totals_in(sums.toArrow().to_batches()))
+        return sum(totals) if totals else None
+
+    def _map_sparse(self, compute: Callable, added: StructType) -> DataFrame:
+        result = StructType([*(self.frame.schema[name] for name in self.carried), *added])
+        std_devs, carried, names = self.preprocessing.std_devs, self.carried, result.names
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    columns = [*batch.select(carried).columns, *compute(batch, std_devs)]
+                    yield pa.record_batch(columns, names=names)
+
+        return self.frame.mapInArrow(run, result.toNullable())
+
     def vectors(self) -> DataFrame:
         """The carried columns of complete points with ``features``, for any Spark ML estimator."""
-        schema = StructType([StructField(FEATURES, VectorUDT())])
-        vectors = self.map_blocks(lambda block: [[block.as_ml_vectors()]], schema)
+        vectors = self._map_sparse(ml_vectors, StructType([StructField(FEATURES, VectorUDT())]))
         return vectors.withMetadata(FEATURES, {"ml_attr": {"num_attrs": self.preprocessing.width}})
 
     def dense(self) -> DataFrame:
@@ -179,7 +257,7 @@ class Points:
         whose value has no slot.
         """
         n_unmatched = F.size(HOT_SLOTS) - F.size(F.array_remove(HOT_SLOTS, NO_SLOT))
-        vectors = self.with_column("n_unmatched", n_unmatched).map_blocks(
-            lambda block: [block.as_sparse_lists()], "slots array<int>, entries array<double>"
+        vectors = self.with_column("n_unmatched", n_unmatched)._map_sparse(
+            sparse_lists, StructType.fromDDL("slots array<int>, entries array<double>")
         )
         return vectors.selectExpr(*map(quoted, self.carried), "slots", "entries", "n_unmatched")

@@ -30,7 +30,8 @@ RECIPE = "recipe"
 _SCHEMAS = {
     SLOTS: "slot bigint, feature string, category string, std_dev double",
     SETTINGS: (
-        "model_name string, k int, distance_measure string, max_iter int, tol double, seed bigint"
+        "model_name string, k int, distance_measure string, max_iter int, tol double, "
+        "seed bigint, init_mode string, solver string, init_steps int, n_partitions int"
     ),
     CENTRES: "model_name string, cluster_no bigint, centre array<double>",
     RECIPE: "field_no int, feature string, is_numeric boolean",

@@ -79,6 +79,9 @@ def test_the_mixture_flags_rare_traffic_more_than_normal_traffic(spark, tables,
     assert np.isfinite(surprise).all()
     assert all(row["is_flagged"] == (row["log_likelihood"] < threshold) for row in rows)
     assert bf.auc(surprise[is_rare], surprise[bf.column(rows, "class_name") == "normal"]) > 0.7
+    # Floods are the densest traffic of all, so over all attacks the mixture is worse than chance.
+    is_normal = bf.column(rows, "class_name") == "normal"
+    assert bf.auc(surprise[~is_normal], surprise[is_normal]) < 0.5
 
 
 def test_the_perceptron_detects_held_out_attacks(spark, tables, traffic):
