@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsieve.errors import FlowsieveError
 from flowsieve.frames import aggregate
@@ -15,15 +16,16 @@ from flowsieve.operators.kmeans import describe_models
 from flowsieve.plans.evaluation import evaluate
 from flowsieve.plans.fitting import retrain
 from flowsieve.plans.ingest import ingest_files
+from flowsieve.plans.reports import Reports
 from flowsieve.plans.training import SWEEP_KS, TUNING_KS, settings_grid, train
 from flowsieve.queries.catalogue import all_queries
 from flowsieve.queries.tables import MODEL_IN_USE, TrafficTables
 from flowsieve.session import build_session
-from flowsieve.sources.feeds import stream_live_feed
+from flowsieve.sources.feeds import BATCH_BYTES, stream_live_feed
 from flowsieve.sources.model_store import ModelStore
 from flowsieve.sources.names import describe_fields, read_names
 from flowsieve.sources.outputs import Output, publish, read_output
-from flowsieve.sources.spark_ml import read_pipeline_model
+from flowsieve.sources.spark_ml import export_models, read_pipeline_model
 from flowsieve.streaming.verdicts import start_alerts
 
 _PATHS = {
@@ -40,8 +42,9 @@ _PATHS = {
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sweep and tune k-means on raw files, and save the models."""
-    grid = settings_grid(args.tune_k, max_iters=args.tune_max_iter)
-    report = train(spark, args.names, args.data, args.output, args.k, grid, args.parallelism)
+    grid = settings_grid(args.tune_k, max_iters=args.tune_max_iter, n_partitions=args.partitions)
+    paths = args.names, args.data, args.output
+    report = train(spark, *paths, args.k, grid, args.parallelism, args.partitions)
     return report.orderBy("k", "model_name")
 
 
@@ -68,7 +71,8 @@ def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a live feed with a retrained model, and count alerts per sensor and hour."""
     classifier = Classifier.load(ModelStore(spark, args.models), args.model)
-    live = stream_live_feed(spark, args.feed, read_names(spark, args.names))
+    layout = read_names(spark, args.names)
+    live = stream_live_feed(spark, args.feed, layout, maxBytesPerTrigger=args.batch_bytes)
     start_alerts(live, classifier, args.output, args.every).awaitTermination()
     return read_output(spark, f"{args.output}/alerts").orderBy("n_alerts", ascending=False)
 
@@ -80,6 +84,19 @@ def _import_model(spark: SparkSession, args: Namespace) -> DataFrame:
     return describe_models(spark, [model])
 
 
+def _export_models(spark: SparkSession, args: Namespace) -> None:
+    """Save every model, and the unfitted recipe, in the format of plain Spark ML."""
+    models, layout = ModelStore(spark, args.models).load_all(), read_names(spark, args.names)
+    for path in export_models(spark, models, layout, args.output).values():
+        print(path)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Print the classes in every cluster of a model that 'train' wrote to --output."""
+    for line in Reports(spark, args.output).lines(args.model):
+        print(line)
+
+
 def _schema(spark: SparkSession, args: Namespace) -> DataFrame:
     """Print the fields that a names file declares."""
     return describe_fields(spark, read_names(spark, args.names))
@@ -107,6 +124,14 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _in_cluster_order(table: DataFrame) -> DataFrame:
+    """A table of cluster profiles by model, split and cluster; any other table as it is."""
+    if "class_counts" not in table.columns:
+        return table
+    order = {"model_name": F.asc, "split": F.desc, "cluster_no": F.asc}
+    return table.orderBy(*(way(name) for name, way in order.items() if name in table.columns))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("flowsieve", description="Cluster and score network connections.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -117,7 +142,8 @@ def _parser() -> ArgumentParser:
             options.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATHS[path])
         if model:
             options.add_argument("--model", default=MODEL_IN_USE, help="a name such as best or 23")
-        options.add_argument("--rows", type=int, default=50, help="how many result rows to print")
+        options.add_argument("--rows", type=int, default=1000, help="how many result rows to print")
+        options.add_argument("--width", type=int, default=0, help="cut printed cells to this width")
         options.set_defaults(run=run)
         return options
 
@@ -127,6 +153,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--tune-k", **numbers, default=TUNING_KS, help="cluster counts to try")
     options.add_argument("--tune-max-iter", **numbers, default=[20], help="iteration limits to try")
     options.add_argument("--parallelism", type=int, default=4, help="most models fitted at a time")
+    options.add_argument("--partitions", type=int, help="of each fit; by default from the rows")
 
     options = command("evaluate", _evaluate, "names", "data", "models", "output", model=True)
     options.add_argument(
@@ -141,6 +168,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("--k", type=int, default=KMeansSettings.k, help="the number of clusters")
     options = command("watch", _watch, "names", "feed", "models", "output", model=True)
     options.add_argument("--every", help="keep running, with an interval such as '5 minutes'")
+    options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
+    command("export-models", _export_models, "names", "models", "output")
+    command("report", _report, "output", model=True)
     command("import-model", _import_model, "source", "models", model=True)
     command("schema", _schema, "names")
     command("models", _models, "models")
@@ -167,7 +197,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = args.run(build_session(f"flowsieve {args.command}"), args)
         if result is not None:
-            result.show(args.rows, truncate=120)
+            _in_cluster_order(result).show(args.rows, truncate=args.width)
     except FlowsieveError as error:
         print(f"flowsieve: {error}", file=sys.stderr)
         return 1

@@ -16,7 +16,7 @@ from flowsieve.models import ClusterModel, KMeansSettings
 from flowsieve.operators.assignment import assign
 from flowsieve.operators.classifier import CLUSTER_NAMES
 from flowsieve.operators.features import fit_preprocessing
-from flowsieve.operators.kmeans import fit_each, fit_kmeans, for_every_centre
+from flowsieve.operators.kmeans import describe_models, fit_each, fit_kmeans, for_every_centre
 from flowsieve.operators.labels import class_dictionary, reviewed_only, with_reviewed_class
 from flowsieve.operators.points import Points
 from flowsieve.operators.profiles import contingency, name_clusters
@@ -38,6 +38,28 @@ def fit_and_save(
     return model
 
 
+def refit_from_record(rows: DataFrame, store: ModelStore, name: str, new_name: str) -> ClusterModel:
+    """Fit complete rows anew with the settings and preprocessing that a model was saved with.
+
+    On the same rows this gives the same centres, whatever their order, their files or the cores.
+    """
+    record = store.load(name)
+    model = fit_kmeans(Points.of(rows, record.preprocessing), record.settings, new_name)
+    store.save(model)
+    return model
+
+
+def describe_fit(points: Points, model: ClusterModel) -> DataFrame:
+    """One row with all of a model's settings, its centres, and its ``n_rows`` and ``cost``."""
+    spark, (pull,) = points.frame.sparkSession, measure_pulls(points, [model])
+    outcome = local_frame(
+        spark,
+        [(model.name, pull.sizes.sum(), list(model.centres), pull.costs.sum())],
+        "model_name string, n_rows bigint, centres array<array<double>>, cost double",
+    )
+    return describe_models(spark, [model]).join(outcome, "model_name")
+
+
 def fit_directions(points: Points, k: int = 23) -> DataFrame:
     """Fit cosine k-means and give each centre, of length 1, with its rows and their cost.
 

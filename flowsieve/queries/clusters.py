@@ -1,20 +1,23 @@
 """Applying the saved models, and what their clusters hold."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsieve.layout import FeatureLayout
 from flowsieve.operators import profiles
 from flowsieve.operators.assignment import assign_rows
 from flowsieve.operators.splits import IS_TRAIN
+from flowsieve.plans.reports import Reports
 from flowsieve.plans.scoring import store_assignments, store_cluster_names
 from flowsieve.plans.training import BEST
 from flowsieve.queries.tables import TrafficTables
-from flowsieve.session import new_run_folder
+from flowsieve.session import new_output_folder
 
 
 def assign_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored cluster of every connection under each saved Euclidean model."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "assignments")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "assignments")
     points = tables.points(tables.connections, "conn_id").spread()
     stored = store_assignments(points, tables.euclidean_models, output)
     return stored.selectExpr("conn_id", "model_name", "cluster_no", "cost as sq_distance")
@@ -53,7 +56,7 @@ def cluster_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def majority_label_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored map from each cluster to its commonest training class."""
     tables = TrafficTables(spark, sf_dir)
-    output = new_run_folder(spark, "cluster-names")
+    output = new_output_folder(spark, "cluster-names")
     return store_cluster_names(tables.examples.where(IS_TRAIN), tables.model, output)
 
 
@@ -68,3 +71,13 @@ def cluster_marker_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five features in which each cluster differs most from all traffic."""
     tables = TrafficTables(spark, sf_dir)
     return profiles.marker_features(tables.points(tables.complete), tables.model)
+
+
+def cluster_report_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every saved model's cluster profiles as text, and read the lines back."""
+    tables = TrafficTables(spark, sf_dir)
+    models, reports = tables.models.load_all(), Reports(spark, new_output_folder(spark, "reports"))
+    counts = profiles.contingency_under_each(tables.examples, models, ["split"])
+    names = [model.name for model in models]
+    reports.write(profiles.class_profiles(counts, ["model_name", "split"]), names)
+    return reduce(DataFrame.union, map(reports.read, names))

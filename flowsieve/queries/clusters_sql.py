@@ -95,3 +95,16 @@ CLUSTER_MARKER_FEATURES = statement(
               slot, feature, category, deviation
        FROM deviations JOIN model_slots USING (slot) QUALIFY rank_no <= 5""",
 )
+
+CLUSTER_REPORT_TEXT = statement(
+    assigned_under_each("examples"),
+    """SELECT model_name,
+              row_number() OVER (PARTITION BY model_name ORDER BY split DESC, cluster_no)
+                  AS line_no,
+              split || ' ' || cluster_no || ': ' || string_agg(
+                  '[' || translate(class_name, chr(13) || chr(10), '  ') || ', ' || n || ']', ', '
+                  ORDER BY n DESC, class_name) AS line_text
+       FROM (SELECT model_name, split, cluster_no, class_name, count(*) AS n
+             FROM each_assigned GROUP BY ALL)
+       GROUP BY model_name, split, cluster_no""",
+)

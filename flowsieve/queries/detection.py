@@ -7,7 +7,7 @@ from flowsieve.operators.assignment import assign_rows
 from flowsieve.operators.splits import IS_TRAIN
 from flowsieve.plans import scoring
 from flowsieve.queries.tables import TrafficTables
-from flowsieve.session import new_run_folder
+from flowsieve.session import new_output_folder
 from flowsieve.sources.model_store import ModelStore
 
 
@@ -55,7 +55,7 @@ def approx_cluster_radii(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distance_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live connections farther from their centre than 99 % of that cluster's past traffic."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "outliers")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "outliers")
     return scoring.flag_outliers(tables.live, tables.connections, tables.model, output)
 
 
@@ -68,7 +68,8 @@ def explain_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def normal_only_detector(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn clusters from normal traffic alone, and flag the test rows that lie far from them."""
-    tables, store = TrafficTables(spark, sf_dir), ModelStore(spark, new_run_folder(spark, "models"))
+    tables = TrafficTables(spark, sf_dir)
+    store = ModelStore(spark, new_output_folder(spark, "models"))
     points = tables.points(tables.examples, "conn_id", "class_name", "split")
     return scoring.detect_from_normal_only(points, store)
 

@@ -10,7 +10,7 @@ from flowsieve.operators.profiles import contingency, contingency_under_each, wi
 from flowsieve.operators.splits import IS_TEST, N_BUCKETS, hash_bucket
 from flowsieve.plans.evaluation import evaluate, evaluate_model
 from flowsieve.queries.tables import MODEL_IN_USE, TrafficTables
-from flowsieve.session import new_run_folder
+from flowsieve.session import new_output_folder
 
 
 def _counts_by_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _counts_by_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def evaluate_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole evaluation job on the raw files: the saved model against LDA and perceptrons."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "evaluation")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "evaluation")
     names_path, data_path = tables.lay_out_files(output)
     return evaluate(spark, names_path, data_path, tables.folder, MODEL_IN_USE, output)
 

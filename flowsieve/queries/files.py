@@ -7,7 +7,7 @@ from flowsieve.operators.exploration import file_shapes
 from flowsieve.plans.datasets import export_by_class, write_reduced_set
 from flowsieve.plans.ingest import ingest_files, quarantine_lines
 from flowsieve.queries.tables import TrafficTables
-from flowsieve.session import new_run_folder
+from flowsieve.session import new_output_folder
 from flowsieve.sources.data_files import read_data_files
 from flowsieve.sources.names import describe_fields, parse_names, read_names
 from flowsieve.sources.replay import with_file_id
@@ -15,27 +15,27 @@ from flowsieve.sources.replay import with_file_id
 
 def schema_from_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields of a data line, with their types and roles, as the names file declares them."""
-    names_path = TrafficTables(spark, sf_dir).lay_out_names(new_run_folder(spark, "names"))
+    names_path = TrafficTables(spark, sf_dir).lay_out_names(new_output_folder(spark, "names"))
     return describe_fields(spark, read_names(spark, names_path))
 
 
 def read_files_permissive(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every non-blank line as a typed row, with nulls for what cannot be read."""
-    folder = new_run_folder(spark, "files")
+    folder = new_output_folder(spark, "files")
     names_path, data_path = TrafficTables(spark, sf_dir).lay_out_files(folder)
     return with_file_id(read_data_files(spark, data_path, read_names(spark, names_path)))
 
 
 def ingest_connection_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed, labelled table that ingest makes of the data files, as stored."""
-    output = new_run_folder(spark, "ingest")
+    output = new_output_folder(spark, "ingest")
     names_path, data_path = TrafficTables(spark, sf_dir).lay_out_files(output)
     return with_file_id(ingest_files(spark, names_path, data_path, output).accepted)
 
 
 def rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every unusable line with its place and the reason, so that the source can be repaired."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "quarantine")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "quarantine")
     layout = parse_names(tables.names_lines)
     return quarantine_lines(tables.read("connection_lines"), layout, output)
 
@@ -48,7 +48,8 @@ def file_shape_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def export_class_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the connections in one folder per class, and sum up what is read back from them."""
-    stored = export_by_class(TrafficTables(spark, sf_dir).classed, new_run_folder(spark, "classes"))
+    classed = TrafficTables(spark, sf_dir).classed
+    stored = export_by_class(classed, new_output_folder(spark, "classes"))
     return aggregate(
         stored,
         ["class_name"],
@@ -62,5 +63,5 @@ def export_class_folders(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reduced_data_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write a tenth of every class as raw files, and count the lines kept of each."""
     tables = TrafficTables(spark, sf_dir)
-    output = new_run_folder(spark, "reduced")
+    output = new_output_folder(spark, "reduced")
     return write_reduced_set(tables.examples, parse_names(tables.names_lines), output).classes

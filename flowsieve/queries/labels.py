@@ -6,7 +6,7 @@ from flowsieve.operators import labels
 from flowsieve.operators.profiles import against_the_majority
 from flowsieve.plans.label_table import LabelTable
 from flowsieve.queries.tables import TrafficTables
-from flowsieve.session import new_run_folder
+from flowsieve.session import new_output_folder
 from flowsieve.sources.replay import deliveries
 
 
@@ -26,7 +26,7 @@ def encode_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_label_reviews(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current label of every connection, after merging the reviews batch by batch."""
     tables = TrafficTables(spark, sf_dir)
-    label_table = LabelTable(spark, new_run_folder(spark, "labels"))
+    label_table = LabelTable(spark, new_output_folder(spark, "labels"))
     label_table.start(tables.connections)
     for (batch,) in deliveries([(tables.reviews, "reviewed_at")]):
         label_table.merge(batch, tables.live)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsieve.operators import splits
 from flowsieve.plans.datasets import store_random_splits
 from flowsieve.queries.tables import TrafficTables
-from flowsieve.session import new_run_folder
+from flowsieve.session import new_output_folder
 
 
 def split_by_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,5 +29,5 @@ def split_stratified_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
 def split_train_validation_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All connections stored as random training, validation and test sets of 81, 9 and 10 %."""
     connections = TrafficTables(spark, sf_dir).connections
-    stored = store_random_splits(connections, new_run_folder(spark, "splits"))
+    stored = store_random_splits(connections, new_output_folder(spark, "splits"))
     return stored.select("conn_id", "split")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsieve.frames import aggregate, local_frame
 from flowsieve.functions.labels import NORMAL
 from flowsieve.queries.tables import TrafficTables
-from flowsieve.session import new_run_folder
+from flowsieve.session import new_output_folder
 from flowsieve.sources.feeds import stream_labelled_feed, stream_live_feed, stream_reviews
 from flowsieve.sources.outputs import read_output
 from flowsieve.sources.replay import deliver, deliveries, lay_out_lines, with_file_id
@@ -30,7 +30,7 @@ def _live_feed_by_stages(tables: TrafficTables, output: str) -> Iterator[DataFra
 
 def stream_ingest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the data files as they arrive, and count what each one added to the tables."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-ingest")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "stream-ingest")
     names_path = tables.lay_out_names(output)
     for (lines,) in deliveries([(tables.read("connection_lines"), "file_id")]):
         start_ingest(spark, names_path, lay_out_lines(lines, output), output).awaitTermination()
@@ -46,7 +46,7 @@ def stream_ingest_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_score_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One stored verdict per live connection, however late or often it came."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-verdicts")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "stream-verdicts")
     for live in _live_feed_by_stages(tables, output):
         start_scoring(live, tables.classifier, output).awaitTermination()
     return read_output(spark, f"{output}/verdicts").select(
@@ -56,7 +56,7 @@ def stream_score_connections(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_sensor_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suspected attacks per sensor and hour, with past hours corrected by late connections."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-alerts")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "stream-alerts")
     for live in _live_feed_by_stages(tables, output):
         start_alerts(live, tables.classifier, output).awaitTermination()
     return read_output(spark, f"{output}/alerts").drop("traffic_date")
@@ -64,7 +64,7 @@ def stream_sensor_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_cluster_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class counts of each cluster, kept current while labelled connections arrive."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-profile")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "stream-profile")
     for (rows,) in deliveries([(tables.connections, "conn_id")]):
         labelled = stream_labelled_feed(spark, deliver(rows, f"{output}/labelled"), tables.layout)
         start_profile(labelled, tables.model, output).awaitTermination()
@@ -73,7 +73,7 @@ def stream_cluster_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_review_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The running confusion matrix of live verdicts against analysts' reviews."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-confusion")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "stream-confusion")
     for rows, labels in deliveries([(tables.live, "received_at"), (tables.reviews, "reviewed_at")]):
         live = stream_live_feed(spark, deliver(rows, f"{output}/live"), tables.layout)
         reviews = stream_reviews(spark, deliver(labels, f"{output}/reviews"))
@@ -83,7 +83,7 @@ def stream_review_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_centre_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved centres after following the live feed day by day, with their weights."""
-    tables, output = TrafficTables(spark, sf_dir), new_run_folder(spark, "stream-centres")
+    tables, output = TrafficTables(spark, sf_dir), new_output_folder(spark, "stream-centres")
     origin = WeightedModel.from_history(tables.model, tables.connections)
     centres = DailyCentres(spark, origin, output)
     for live in _live_feed_by_stages(tables, output):

@@ -1,29 +1,40 @@
 """Fitting, tuning, refining and saving k-means models."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flowsieve.frames import concurrently
 from flowsieve.functions.draws import SEED
+from flowsieve.layout import FeatureLayout
 from flowsieve.models import KMeansSettings
 from flowsieve.operators import kmeans
 from flowsieve.operators.assignment import assign, assign_rows
 from flowsieve.operators.features import fit_preprocessing
-from flowsieve.operators.labels import with_class_index
+from flowsieve.operators.hierarchy import describe_hierarchy, fit_hierarchy
+from flowsieve.operators.labels import with_class, with_class_index
 from flowsieve.operators.points import Points
 from flowsieve.operators.refinement import update_centres_once
 from flowsieve.operators.splits import hold_out_validation, split_by_hash
 from flowsieve.plans import fitting, refinement, training
+from flowsieve.plans.backtest import backtest_weekly
 from flowsieve.queries.tables import TrafficTables
-from flowsieve.session import new_run_folder
+from flowsieve.session import new_output_folder, new_run_folder
 from flowsieve.sources.model_store import ModelStore
+from flowsieve.sources.outputs import publish
+from flowsieve.sources.spark_ml import export_models, score_with_export
+
+_FIT_DETAILS = ("seed", "init_mode", "init_steps", "n_partitions", "solver")
 
 
 def _new_store(spark: SparkSession) -> ModelStore:
-    return ModelStore(spark, new_run_folder(spark, "models"))
+    return ModelStore(spark, new_output_folder(spark, "models"))
 
 
 def train_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole training job on the raw files: one row for each model that it saves."""
-    output = new_run_folder(spark, "training")
+    output = new_output_folder(spark, "training")
     names_path, data_path = TrafficTables(spark, sf_dir).lay_out_files(output)
     return training.train(spark, names_path, data_path, output)
 
@@ -32,14 +43,14 @@ def kmeans_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit, save and score k-means for 2, 23, 100 and 150 clusters."""
     tables = TrafficTables(spark, sf_dir)
     prepared = training.prepare(tables.examples, tables.layout)
-    report = training.sweep(prepared, new_run_folder(spark, "sweep"))
+    report = training.sweep(prepared, new_output_folder(spark, "sweep"))
     return report.select("k", "n_train", "n_test", "centres", "train_cost", "test_silhouette")
 
 
 def tune_kmeans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The validation silhouette of each distance measure and k; the best is refitted and saved."""
     tables = TrafficTables(spark, sf_dir)
-    tuning = training.tune(tables.examples, tables.layout, new_run_folder(spark, "tuning"))
+    tuning = training.tune(tables.examples, tables.layout, new_output_folder(spark, "tuning"))
     return tuning.trials.select(
         "distance_measure", "k", "n_train", "n_validation", "centres", "silhouette", "is_best"
     )
@@ -103,13 +114,15 @@ def model_save_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each connection's cluster under a freshly fitted model and under its copy from storage."""
     tables, store = TrafficTables(spark, sf_dir), _new_store(spark)
     fitted = fitting.fit_and_save(tables.examples, tables.layout, KMeansSettings(k=2), store)
-    before = assign_rows(tables.examples, fitted, ["conn_id"]).selectExpr(
-        "conn_id", "cluster_no as cluster_before", "cost as distance_before"
-    )
     rows = tables.classed.where(store.load_recipe().is_complete())
-    after = assign_rows(rows, store.load(fitted.name), ["conn_id", "class_name"])
-    indexed = with_class_index(after, store.table(fitted.name, "class_dictionary"))
-    return indexed.join(before, "conn_id").selectExpr(
+    # The raw features ride along, so that both models are applied in one pass.
+    carried = ["conn_id", "class_name"]
+    before = assign_rows(rows, fitted, [*carried, *tables.layout.names]).withColumnsRenamed(
+        {"cluster_no": "cluster_before", "cost": "distance_before"}
+    )
+    loaded = store.load(fitted.name)
+    after = assign_rows(before, loaded, [*carried, "cluster_before", "distance_before"])
+    return with_class_index(after, store.table(fitted.name, "class_dictionary")).selectExpr(
         "conn_id",
         "class_index",
         "cluster_before",
@@ -119,6 +132,54 @@ def model_save_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def reproduce_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A fit in 100 partitions, and its replay from the saved settings on reshuffled files."""
+    tables, store = TrafficTables(spark, sf_dir), _new_store(spark)
+    points = tables.points(tables.complete)
+    original = kmeans.fit_kmeans(points, KMeansSettings(n_partitions=100), "original")
+    store.save(original)
+    shuffled = tables.complete.repartition(8).sortWithinPartitions(F.xxhash64("conn_id"))
+    rewritten = publish(shuffled, new_run_folder(spark, "rewritten"))
+    replay = fitting.refit_from_record(rewritten, store, original.name, "replay")
+    runs = fitting.describe_fit(points, original).union(
+        fitting.describe_fit(tables.points(rewritten), replay)
+    )
+    return runs.selectExpr(
+        "model_name as run_name",
+        *("k", "distance_measure", "max_iter", "tol", *_FIT_DETAILS),
+        *("n_rows", "centres", "cost"),
+    )
+
+
+def export_portable_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export every saved model for plain Spark ML, and score live traffic with the copies."""
+    tables = TrafficTables(spark, sf_dir)
+    layout, folder = FeatureLayout.of(tables.live), new_output_folder(spark, "exports")
+    paths = export_models(spark, tables.models.load_all(), layout, folder)
+    rows = tables.live.where(layout.is_complete())
+
+    def score(name: str) -> DataFrame:
+        scored = score_with_export(rows, paths[name], ["conn_id"])
+        return scored.select(F.lit(name).alias("model_name"), "*")
+
+    scores = concurrently(spark, [partial(score, name) for name in paths])
+    return reduce(DataFrame.union, scores).distinct()
+
+
+def backtest_weekly_refit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a model refitted each Monday on the past alone does in the week that follows."""
+    tables = TrafficTables(spark, sf_dir)
+    return backtest_weekly(with_class(tables.complete), tables.layout)
+
+
+def cluster_hierarchy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All connections split top-down into a tree with 23 leaves; one row per node."""
+    tables = TrafficTables(spark, sf_dir)
+    points = tables.points(tables.complete)
+    return describe_hierarchy(points, fit_hierarchy(points))
+
+
 def saved_model_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The settings and the real size of every saved model."""
-    return kmeans.describe_models(spark, TrafficTables(spark, sf_dir).models.load_all())
+    models = TrafficTables(spark, sf_dir).models.load_all()
+    return kmeans.describe_models(spark, models).drop(*_FIT_DETAILS)

@@ -1,5 +1,6 @@
 """The Spark session and its shared folder. The library works with any session."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -22,9 +23,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let Spark remove a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 def build_session(
     app_name: str = "flowsieve", settings: Mapping[str, str] | None = None
@@ -53,3 +58,10 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a fresh folder inside the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def new_output_folder(spark: SparkSession, purpose: str) -> str:
+    """:func:`new_run_folder` for reports and models that someone will look for: it is logged."""
+    folder = new_run_folder(spark, purpose)
+    log.info("Writing %s to %s", purpose, folder)
+    return folder

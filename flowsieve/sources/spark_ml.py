@@ -1,10 +1,13 @@
 """Exchanging recipes and models with jobs that use plain Spark ML pipelines."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby
+from urllib.parse import quote
 
 import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import (
     OneHotEncoder,
     OneHotEncoderModel,
@@ -15,9 +18,13 @@ from pyspark.ml.feature import (
     StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.sql import SparkSession
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.wrapper import JavaModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsieve.errors import ModelError
+from flowsieve.frames import concurrently
 from flowsieve.functions.distances import EUCLIDEAN
 from flowsieve.functions.sql import quoted
 from flowsieve.layout import FeatureLayout
@@ -56,6 +63,110 @@ def as_pipeline(layout: FeatureLayout, estimator: Estimator | None = None) -> Pi
     )
 
 
+def _fitted(kind: type[JavaModel], *state) -> JavaModel:
+    """A Spark ML model with a given state. Python offers no way to make one but a fit."""
+    name = f"{kind.__module__.replace('pyspark', 'org.apache.spark')}.{kind.__name__}"
+    return JavaModel._from_java(JavaModel._new_java_obj(name, kind._randomUID(), *state))
+
+
+def _fitted_indexer(spark: SparkSession, labels: list[list[str]]) -> StringIndexerModel:
+    """``from_arrays_of_labels`` would pad the shorter lists with nulls."""
+    gateway = spark.sparkContext._gateway
+    arrays = gateway.new_array(gateway.jvm.String, len(labels), 0)
+    for place, own in enumerate(labels):
+        arrays[place] = JavaModel._new_java_array(own, gateway.jvm.String)
+    return _fitted(StringIndexerModel, arrays).setHandleInvalid("keep")
+
+
+def _fitted_kmeans(spark: SparkSession, model: ClusterModel) -> KMeansModel:
+    mllib, settings = spark.sparkContext._jvm.org.apache.spark.mllib, model.settings
+    centres = [mllib.linalg.Vectors.parse(str(centre)) for centre in model.centres.tolist()]
+    inner = mllib.clustering.KMeansModel(
+        JavaModel._new_java_array(centres, mllib.linalg.Vector), settings.distance_measure, 0.0, 0
+    )
+    return _fitted(KMeansModel, inner)._set(
+        k=settings.k,
+        distanceMeasure=settings.distance_measure,
+        maxIter=settings.max_iter,
+        tol=settings.tol,
+        seed=settings.seed,
+        initMode=settings.init_mode,
+        initSteps=settings.init_steps,
+        solver=settings.solver,
+    )
+
+
+def as_pipeline_model(
+    spark: SparkSession, model: ClusterModel, layout: FeatureLayout
+) -> PipelineModel:
+    """A model as a pipeline of Spark ML's own stages, with nothing fitted again.
+
+    It takes raw rows with finite numbers, and adds ``features`` and the cluster as ``prediction``.
+    """
+    numbers = [slot.feature for slot in model.preprocessing.slots if slot.feature in layout.numeric]
+    indicator_slots = list(enumerate(model.preprocessing.slots))[len(numbers) :]
+    features, labels = [], []
+    for feature, slots in groupby(indicator_slots, key=lambda numbered: numbered[1].feature):
+        features.append(feature)
+        # Every value gets the mark, so none matches the slot that has lost its category.
+        labels.append([str(no) if s.category is None else _MARK + s.category for no, s in slots])
+    indices = [f"{name}_index_{no}" for no, name in enumerate(features)]
+    indicators = [f"{name}_indicators_{no}" for no, name in enumerate(features)]
+    encoding = []
+    if features:
+        indexer = _fitted_indexer(spark, labels).setOutputCols(indices)
+        indexer.setInputCols([_MARK + name for name in features])
+        # The encoder drops its last category, which is the index of null and unknown values.
+        sizes = JavaModel._new_java_array([len(x) + 1 for x in labels], spark.sparkContext._jvm.int)
+        encoder = _fitted(OneHotEncoderModel, sizes).setInputCols(indices).setOutputCols(indicators)
+        encoding = [SQLTransformer(statement=_marking(dict.fromkeys(features))), indexer, encoder]
+
+    std_devs = model.preprocessing.std_devs
+    scaler = _fitted(StandardScalerModel, Vectors.dense(std_devs), Vectors.dense(0 * std_devs))
+    return PipelineModel(
+        [
+            *encoding,
+            VectorAssembler(inputCols=[*numbers, *indicators], outputCol="unscaled"),
+            scaler.setInputCol("unscaled").setOutputCol("features"),
+            _fitted_kmeans(spark, model),
+        ]
+    )
+
+
+def export_models(
+    spark: SparkSession, models: Sequence[ClusterModel], layout: FeatureLayout, folder: str
+) -> dict[str, str]:
+    """Save models for ``PipelineModel.load``, each under its name, and return their paths.
+
+    The unfitted recipe, ending in k-means, goes to ``<folder>/recipe`` for ``Pipeline.load``.
+    Older exports are replaced.
+    """
+    paths = {model.name: f"{folder}/models/{quote(model.name, safe='')}" for model in models}
+    exports = {paths[model.name]: as_pipeline_model(spark, model, layout) for model in models}
+    usual = KMeansSettings()
+    exports[f"{folder}/recipe"] = as_pipeline(layout, KMeans(k=usual.k, seed=usual.seed))
+
+    def save(path: str) -> None:
+        with storage.replacing(spark, path) as draft:
+            exports[path].save(draft)
+
+    concurrently(spark, [partial(save, path) for path in exports])
+    return paths
+
+
+def score_with_export(rows: DataFrame, path: str, carry: Sequence[str]) -> DataFrame:
+    """``cluster_no`` and ``vector_length`` of complete rows, by Spark ML alone.
+
+    All-zero vectors, on which its cosine distance would fail, are left out.
+    """
+    entries = F.unwrap_udt("features")["values"]
+    length = F.sqrt(F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry * entry))
+    scored = PipelineModel.load(path).transform(rows)
+    return scored.where(F.exists(entries, lambda entry: entry != 0)).select(
+        *carry, F.col("prediction").cast("long").alias("cluster_no"), length.alias("vector_length")
+    )
+
+
 def read_pipeline_model(spark: SparkSession, path: str, name: str) -> ClusterModel:
     """:func:`from_pipeline_model` for a model that Spark ML saved at ``path``."""
     storage.require(spark, path, "the Spark ML model")
@@ -93,6 +204,8 @@ def from_pipeline_model(pipeline: PipelineModel, name: str) -> ClusterModel:
         max_iter=kmeans.getMaxIter(),
         tol=kmeans.getTol(),
         seed=kmeans.getSeed(),
+        init_mode=kmeans.getInitMode(),
+        init_steps=kmeans.getInitSteps(),
     )
     slots = tuple(Slot(*meaning, float(std_dev)) for meaning, std_dev in zip(meanings, std_devs))
     return ClusterModel(name, settings, Preprocessing(slots), centres)
@@ -126,7 +239,10 @@ def _slot_meanings(
     for stage in encoding[1:] if skip else encoding:
         if isinstance(stage, StringIndexerModel):
             for (feature, column), categories in zip(_columns(stage), stage.labelsArray):
-                made[column] = [(feature[skip:], category[skip:]) for category in categories]
+                made[column] = [
+                    (feature[skip:], label[skip:] if label.startswith(_MARK[:skip]) else None)
+                    for label in categories
+                ]
         elif isinstance(stage, OneHotEncoderModel):
             dropped = stage.getDropLast() and stage.getHandleInvalid() != "keep"
             for (index, column), size in zip(_columns(stage), stage.categorySizes):

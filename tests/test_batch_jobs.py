@@ -74,6 +74,16 @@ def test_tuning_saves_and_reports_the_simplest_of_the_best_settings(spark, tmp_p
     assert set(profiled) == {("best", "train"), ("best", "test")}
 
 
+def test_a_stopped_tuning_fits_only_the_missing_settings(spark, tmp_path):
+    grid, output = settings_grid([2, 3], ["euclidean"]), str(tmp_path)
+    with stopped_after(ModelStore, "save"):
+        tune(separate_classes(spark), LAYOUT, output, grid, parallelism=1)
+    trials, _ = tune(separate_classes(spark), LAYOUT, output, grid)
+
+    assert tuples(trials, "k", "is_best") == [(2, False), (3, True)]
+    assert [Output(spark, f"{output}/_trials/trial-{n}").latest().number for n in (0, 1)] == [1, 1]
+
+
 def test_training_does_not_refit_a_winner_that_the_sweep_has_fitted(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(training, "fit_kmeans")
     paths = write_names_file(tmp_path), write_data_file(tmp_path), f"{tmp_path}/out"
