@@ -57,7 +57,12 @@ class Scanner:
                     floors[number] = candidate.end
                     if candidate.valid:
                         found.append((candidate.start, number, candidate.end))
-        return [Span(self._detectors[n].kind, start, end) for start, n, end in sorted(found)]
+        spans, covered = [], 0
+        for start, number, end in sorted(found):
+            if end > covered or not self._detectors[number].fallback:
+                spans.append(Span(self._detectors[number].kind, start, end))
+            covered = max(covered, end)
+        return spans
 
     def redact(self, text: str) -> str:
         """The text with a tag such as ``[EMAIL]`` in place of each finding."""

@@ -25,11 +25,15 @@ Parser = Callable[[str, int, int, int], Candidate | None]
 
 
 class Detector(NamedTuple):
-    """A kind of personal data, the lower-case anchors that may point to it, and their parser."""
+    """A kind of personal data, the lower-case anchors that may point to it, and their parser.
+
+    What a ``fallback`` finds is reported only if it does not lie inside another finding.
+    """
 
     kind: str
     anchors: Iterable[str]
     parse: Parser
+    fallback: bool = False
 
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
@@ -39,6 +43,8 @@ _SPELLED_DOMAIN = re.compile(r" ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]
 _DOTTED_QUAD = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _DIGIT_GROUPS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _INTERNATIONAL_NUMBER = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_CARD_LAYOUT = re.compile(r"[3-6][0-9]{3}(?:[0-9]{9,15}|([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})")
+_PHONE_BEFORE_SPACE = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?=\.? )")
 _USER_AND_PASSWORD = re.compile(r"[^\s:/@]*+:[^\s/@]++(?=@)")
 _HEX_GROUPS = re.compile(r"[0-9A-Fa-f:]*+")
 _IBAN_CHARACTERS = r"(?: ?[A-Z0-9])"
@@ -99,11 +105,26 @@ def _ipv6(text: str, start: int, end: int, floor: int) -> Candidate:
     return Candidate(*groups.span())
 
 
+def _is_card_number(number: str) -> bool:
+    digits = _digits(number)
+    luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
+
+
 def _card(text: str, start: int, end: int, floor: int) -> Candidate:
     number = _DIGIT_GROUPS.match(text, start)
-    digits = _digits(number[0])
-    luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return Candidate(*number.span(), 12 <= len(digits) <= 19 and luhn_sum % 10 == 0)
+    return Candidate(*number.span(), _is_card_number(number[0]))
+
+
+def _adjoining_card(text: str, start: int, end: int, floor: int) -> Candidate | None:
+    number = _CARD_LAYOUT.match(text, start)
+    is_card = number and _stands_alone(text, *number.span()) and _is_card_number(number[0])
+    return Candidate(*number.span()) if is_card else None
+
+
+def _adjoining_phone(text: str, start: int, end: int, floor: int) -> Candidate | None:
+    number = _PHONE_BEFORE_SPACE.match(text, start)
+    return number and Candidate(*number.span())
 
 
 def _phone(text: str, start: int, end: int, floor: int) -> Candidate | None:
@@ -159,16 +180,21 @@ def _each(*choices: Iterable[str]) -> list[str]:
     return ["".join(parts) for parts in product(*choices)]
 
 
+_DIGIT_PAIRS = _each(string.digits, ["", " ", "-"], string.digits)
+
 # Kinds that their shape alone gives away.
 BASE_DETECTORS = (
     Detector("email", ["@"], _email),
     Detector("ip", _each(string.digits, ".", string.digits), _ipv4),
-    Detector("card", _each(string.digits, ["", " ", "-"], string.digits), _card),
+    Detector("card", _DIGIT_PAIRS, _card),
     Detector("phone", _each("+", string.digits), _phone),
 )
 
 DETECTORS = (
     *BASE_DETECTORS,
+    # A number that runs into its neighbour fails the checks above, but is no less personal.
+    Detector("adjoining_card", _DIGIT_PAIRS, _adjoining_card, fallback=True),
+    Detector("adjoining_phone", _each("+", string.digits), _adjoining_phone, fallback=True),
     Detector("spelled_email", ["[at]", "(at)"], _spelled_email),
     Detector("ipv6", _each(string.hexdigits[:16], ":"), _ipv6),
     Detector("url_credentials", ["://"], _url_credentials),
