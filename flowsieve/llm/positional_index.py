@@ -118,9 +118,10 @@ class PositionalIndex:
         probes = (
             starts.select(keys).join(wanted, "phrase_id").withColumn("block", F.explode(blocks))
         )
+        # Terms first: they stay few, while the open documents may be too many to broadcast.
         lists = (
-            self.postings.join(workspace.lookup(starts.select("doc_id").distinct()), "doc_id")
-            .join(workspace.lookup(wanted.select("term").distinct()), "term")
+            self.postings.join(workspace.lookup(wanted.select("term").distinct()), "term")
+            .join(workspace.lookup(starts.select("doc_id").distinct()), "doc_id")
             .withColumn("block", F.shiftright(position, _BLOCK_BITS))
         )
         # The starts that a posting fits are a run of bits, the highest for the earliest start.
