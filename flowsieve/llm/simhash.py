@@ -27,7 +27,7 @@ SEED = 42
 SLICE_ROWS = 2048
 
 _SHINGLES_AT_ONCE = (1 << 16) - 1
-_FINGERPRINTS_AT_ONCE = 4096
+_FINGERPRINTS_AT_ONCE, _FINGERPRINTS_PER_TASK = 4096, 100_000
 # Up to this size, all buckets of a batch are compared together rather than one by one.
 _SMALL_BUCKET = 32
 _ROWS_AT_ONCE = 256
@@ -130,7 +130,10 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tiles(distinct: DataFrame, slice_rows: int, workspace: Workspace) -> DataFrame:
     """(key, tile, fingerprint). Most buckets are one tile; else each pair of slices is one."""
-    keyed = distinct.select("fingerprint").mapInArrow(_keyed, "key long, fingerprint long")
+    # Keys take a hundred times the space of fingerprints, so a file split is too much for a task.
+    n_tasks = distinct.count() // _FINGERPRINTS_PER_TASK + 1
+    spread = distinct.select("fingerprint").repartition(n_tasks)
+    keyed = spread.mapInArrow(_keyed, "key long, fingerprint long")
     crowded = (
         keyed.groupBy("key")
         .agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
