@@ -5,6 +5,8 @@ tables. Its result is stored before the next stage reads it, so a lost executor
 than one stage's tasks. All stages but the last return the columns they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from flowsieve.llm.simhash import drop_near_duplicates
 from flowsieve.llm.tokens import Tokenizer
 from flowsieve.llm.toxicity import drop_toxic
 from flowsieve.llm.workspace import stored
+from flowsieve.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the stages from the command line, keeping the result of each one."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder; gets a table per stage")
+    args, spark = parser.parse_args(), build_session("corpus pipeline")
+    docs = read_table(spark, args.tables, "documents")
+    for name, stage in STAGES:
+        stage(spark, docs, args.tables).write.parquet(f"{args.output}/{name}")
+        docs = spark.read.parquet(f"{args.output}/{name}")
+        print(f"{name}: {docs.count():,} rows")
+
+
+if __name__ == "__main__":
+    main()
