@@ -60,6 +60,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def _measure(frame: DataFrame) -> tuple[int, int]:
     """The rows of a frame and roughly their bytes in memory, counted on the executors."""
+    frame = frame.toDF(*(f"column_{no}" for no in range(len(frame.columns))))
     width = F.lit(8 * (len(frame.columns) + 1))
     for field in frame.schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsieve.frames import concurrently, fits_at_a_time, local_frame
 from flowsieve.models import ClusterModel
 from flowsieve.operators.labels import class_dictionary, class_names
-from flowsieve.operators.metrics import Alignment, score_clustering
+from flowsieve.operators.metrics import Alignment, score_clustering, silhouette_counts
 from flowsieve.operators.perceptron import PerceptronSettings
 from flowsieve.operators.points import Points
 from flowsieve.operators.silhouette import model_silhouettes
@@ -27,7 +27,8 @@ def evaluate_model(
 ) -> DataFrame:
     """Silhouette, area under ROC and both F1 scores of a model per split, refitting nothing."""
     points = Points.of(examples, model.preprocessing, ["class_name", "split"])
-    return score_clustering(model_silhouettes(points, [model], per_split=True), align)
+    scored = model_silhouettes(points, [model], per_split=True)
+    return score_clustering(silhouette_counts(scored), align)
 
 
 def _report_rows(
