@@ -233,10 +233,11 @@ def _with_source_words(
         .select(F.col("doc_id").alias("source_id"), "block", words.cast("binary").alias("words"))
     )
     runs = F.sort_array(F.collect_list(F.array("first", "end", "shift"))).alias("runs")
+    per_block = probes.groupBy("doc_id", "source_id", "block").agg(runs)
+    # Runs without a source go around the join, in which null would be one hot key.
     return (
-        probes.groupBy("doc_id", "source_id", "block")
-        .agg(runs)
-        .join(sources, ["source_id", "block"], "left")
+        per_block.join(sources, ["source_id", "block"])
+        .unionByName(per_block.where("source_id is null"), allowMissingColumns=True)
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("source_id", "block", "words", "runs"))))
