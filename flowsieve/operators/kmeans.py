@@ -36,7 +36,7 @@ def _fit_centres(vectors: DataFrame, settings: KMeansSettings) -> tuple[np.ndarr
         weightCol=WEIGHT,
     )
     centres = np.array(estimator.fit(vectors).clusterCenters())
-    if len(centres) < settings.k and settings.init_steps < _MORE_SEEDING_STEPS:
+    if len(np.unique(centres, axis=0)) < settings.k and settings.init_steps < _MORE_SEEDING_STEPS:
         return _fit_centres(vectors, replace(settings, init_steps=_MORE_SEEDING_STEPS))
     return directions(centres) if settings.distance_measure == COSINE else centres, settings
 
