@@ -6,6 +6,9 @@ triple (left, centre, right) stands for them all. Only about 2n/t of n nodes hav
 more tokens (Peng, Wang and Deng, "Near-Duplicate Sequence Search at Scale").
 """
 
+from functools import cached_property
+from typing import Self
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
@@ -93,13 +96,44 @@ def _distinct_in_runs(columns: np.ndarray, width: int) -> np.ndarray:
     return coverage(first_run, rows + 1, len(columns) - width + 1)
 
 
-def sliding_jaccard(a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
-    """The Jaccard similarity of the sets ``a[i : i + width]`` and ``b[i : i + width]``."""
-    both = np.stack([a, b], axis=1)
-    in_a, in_b, in_any = (_distinct_in_runs(x, width) for x in (both[:, :1], both[:, 1:], both))
-    return (in_a + in_b - in_any) / in_any
-
-
-def sliding_equal(a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
-    """Whether ``a[i : i + width]`` equals ``b[i : i + width]``."""
-    return _sliding(np.logical_and, a == b, width)
+class Runs:
+    """The runs of ``width`` consecutive shingles in a text."""
+
+    def __init__(self, shingles: np.ndarray, width: int):
+        self.shingles, self.width = shingles, width
+
+    def __len__(self) -> int:
+        return max(len(self.shingles) - self.width + 1, 0)
+
+    @cached_property
+    def _set_sizes(self) -> np.ndarray:
+        return _distinct_in_runs(self.shingles[:, None], self.width)
+
+    @cached_property
+    def _sorted(self) -> np.ndarray:
+        return np.sort(self.shingles)
+
+    def compare(self, own: slice, source: Self, shift: int) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each ``own`` run equals the source's run ``shift`` places on, and the Jaccard
+        similarity of their sets.
+
+        That counts as 0 unless the source has the run's first and last shingle; otherwise a
+        passage would take in the innocent words around it.
+        """
+        a = self.shingles[own.start : own.stop + self.width - 1]
+        b = source.shingles[own.start + shift :][: len(a)]
+        equal = _sliding(np.logical_and, a == b, self.width)
+        if equal.all():
+            return equal, equal.astype(float)
+        shared = source._sorted.take(source._sorted.searchsorted(a), mode="clip") == a
+        has_both_ends = shared[: len(equal)] & shared[self.width - 1 :]
+        if (has_both_ends == equal).all():
+            return equal, equal.astype(float)
+        in_any = _distinct_in_runs(np.stack([a, b], axis=1), self.width)
+        in_each = self._set_sizes[own] + source._set_sizes[own.start + shift : own.stop + shift]
+        return equal, (in_each - in_any) / in_any * has_both_ends
+
+    def hashes(self, runs: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each of these runs."""
+        powers = np.cumprod(np.full(self.width, GOLDEN))
+        return np.convolve(mixed(self.shingles, 0), powers, "valid")[runs]

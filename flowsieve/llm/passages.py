@@ -250,60 +250,53 @@ def _verify(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], 1 << 18):
-            found = [row for doc in batch[rows].to_pylist() for row in _findings(doc, settings)]
+            found = [part for doc in batch[rows].to_pylist() for part in _findings(doc, settings)]
             if found:
-                yield pa.record_batch(list(zip(*found)), schema=_FINDINGS)
+                yield pa.concat_batches(found)
 
 
-def _findings(doc: dict, settings: PassageSettings) -> Iterator[tuple]:
+def _findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
     """The stretches of runs that resemble a source, then each old run not found verbatim."""
-    shingles = cw.shingle_hashes(split_words(doc["text"].encode()), settings.shingle_words)
-    characters = np.frombuffer(doc["text"].encode("utf-32-le"), np.uint32)
-    word_spans = true_runs((characters != 32) & ((characters < 9) | (characters > 13))).tolist()
-    width = settings.run_shingles
-    old, verbatim = np.zeros((2, max(len(shingles) - width + 1, 0)), bool)
 
-    def located(first_run: int, last_run: int) -> tuple[int, ...]:
-        end = last_run + settings.min_words
-        return doc["doc_id"], first_run, end, word_spans[first_run][0], word_spans[end - 1][1]
+    def runs_of(text: bytes | None) -> cw.Runs:
+        shingles = cw.shingle_hashes(split_words(text), settings.shingle_words)
+        return cw.Runs(shingles, settings.run_shingles)
 
+    runs, stretches = runs_of(doc["text"].encode()), []
+    old, verbatim = np.zeros((2, len(runs)), bool)
     for block in doc["blocks"]:
-        source = cw.shingle_hashes(split_words(block["words"]), settings.shingle_words)
+        source, tried = runs_of(block["words"]), set()
         for first, end, shift in block["runs"]:
             if shift is None:
                 old[first:end] = True
                 continue
             origin = block["block"] * _BLOCK_RUNS - shift
-            low, high = max(origin, 0), min(origin + len(source), len(shingles))
-            if high - low < width or verbatim[max(first, low) : min(end, high)].all():
+            low, high = max(origin, 0), max(min(origin + len(source), len(runs)), 0)
+            if shift in tried or verbatim[max(first, low) : min(end, high)].all():
                 continue
-            equal, similarity = _compared(shingles[low:high], source[low - origin :], width)
-            verbatim[low : low + len(equal)] |= equal
+            tried.add(shift)
+            equal, similarity = runs.compare(slice(low, high), source, -origin)
+            verbatim[low:high] |= equal
             for a, b in true_runs(similarity >= settings.similarity).tolist():
-                lowest = similarity[a:b].min()
-                yield *located(low + a, low + b - 1), block["source_id"], lowest, None
-
-    if len(runs := np.flatnonzero(old & ~verbatim)):
-        hashes = shingles[runs + width - 1]
-        for place in range(0, width - 1, settings.shingle_words):
-            hashes = cw.mixed(hashes, shingles[runs + place])
-        for run, run_hash in zip(runs.tolist(), hashes.view(np.int64).tolist()):
-            yield *located(run, run), None, 1.0, run_hash
+                stretches.append((low + a, low + b - 1, block["source_id"], similarity[a:b].min()))
 
+    if stretches:
+        firsts, lasts, sources, lowest = map(np.array, zip(*stretches))
+        yield _located(doc, firsts, lasts + settings.min_words, sources, lowest, None)
+    if len(rest := np.flatnonzero(old & ~verbatim)):
+        hashes = runs.hashes(rest).view(np.int64)
+        yield _located(doc, rest, rest + settings.min_words, None, np.ones(len(rest)), hashes)
 
-def _compared(own: np.ndarray, source: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per run, whether it equals the source's, and their similarity.
 
-    A run counts as 0 unless the source has its first and its last shingle; otherwise a passage
-    would take in the innocent words around it.
-    """
-    aligned = source[: len(own)]
-    equal = cw.sliding_equal(own, aligned, width)
-    if equal.all():
-        return equal, equal.astype(float)
-    shared = np.isin(own, source)
-    has_both_ends = shared[: len(equal)] & shared[width - 1 :]
-    return equal, cw.sliding_jaccard(own, aligned, width) * has_both_ends
+def _located(
+    doc: dict, first_words: np.ndarray, end_words: np.ndarray, *further: np.ndarray | None
+) -> pa.RecordBatch:
+    characters = np.frombuffer(doc["text"].encode("utf-32-le"), np.uint32)
+    starts, ends = true_runs((characters != 32) & ((characters < 9) | (characters > 13))).T
+    n = len(first_words)
+    places = [first_words, end_words, starts[first_words], ends[end_words - 1]]
+    rest = [pa.nulls(n, pa.int64()) if column is None else column for column in further]
+    return pa.record_batch([np.full(n, doc["doc_id"]), *places, *rest], schema=_FINDINGS)
 
 
 def _equal_runs(findings: DataFrame, workspace: Workspace) -> DataFrame:
