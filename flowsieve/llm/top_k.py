@@ -7,9 +7,8 @@ are too short to reach it. A task holds one block of queries and one bucket; nei
 broadcast or collected. :mod:`flowsieve.llm.bucket_search` prunes inside a bucket.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
 from math import ceil, log
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +30,6 @@ _ZERO_BAND = -10_000
 _ROUND_GROWTH = 16
 
 
-class _Band(NamedTuple):
-    """A band of lengths, the number of its vectors, and the range of its buckets."""
-
-    band: int
-    n_rows: int
-    first: int
-    end: int
-
-
 def top_k(
     queries: DataFrame,
     vectors: DataFrame,
@@ -69,20 +59,18 @@ def top_k(
         return _search_tile(visitors, residents, k, exclude_self)
 
     with Workspace(spark, "top-k") as workspace:
-        vectors, bands = _bucketed(workspace.store(_measured(vectors, number)), bucket_rows)
+        vectors, reaches = _bucketed(workspace.store(_measured(vectors, number)), bucket_rows)
         queries = workspace.store(_measured(queries, number))
         queries = queries.withColumnRenamed("vec_id", "query_id")
         n_blocks = max(1, ceil(queries.count() / block_queries))
         queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
 
         best = _ranked(local_frame(spark, [], schema), k)
-        for first, end in _rounds(bands, bucket_rows):
-            thresholds = best.where(F.col("rank") == k).selectExpr("query_id", "score as threshold")
-            active = workspace.store(
-                _with_reach(queries.join(thresholds, "query_id", "left"), bands, end).where(
-                    F.col("reach") > first
-                )
-            )
+        for first, end in _rounds(max(reaches.values(), default=0)):
+            if first == 0:
+                active = queries.selectExpr("*", f"cast(null as {number}) threshold", "1L reach")
+            else:
+                active = workspace.store(_with_reach(queries, best, k, reaches, first, end))
             bucket = F.explode(F.sequence(F.lit(first), F.col("reach") - 1)).alias("bucket")
             blocks = active.groupBy("block").agg(F.max("reach").alias("reach"))
             visitors = active.select("block", bucket, "query_id", "embedding", "threshold")
@@ -112,43 +100,49 @@ def _band(length: Column) -> Column:
     return F.coalesce(F.floor(F.log(length) / log(_BAND_RATIO)), F.lit(_ZERO_BAND))
 
 
-def _bucketed(vectors: DataFrame, bucket_rows: int) -> tuple[DataFrame, list[_Band]]:
-    """Cut each band of lengths by a hash of the id, so that many equal vectors spread evenly."""
+def _bucketed(vectors: DataFrame, bucket_rows: int) -> tuple[DataFrame, dict[int, int]]:
+    """Equally full buckets by falling length, and for each band how many buckets reach down to it.
+
+    Within a band, vectors are ordered by a hash of the id, so that many equal ones spread evenly.
+    """
     banded = vectors.withColumn("band", _band(F.col("length")))
-    bands, end = [], 0
-    for band, n_rows in sorted(banded.groupBy("band").count().collect(), reverse=True):
-        bands.append(_Band(band, n_rows, end, end := end + ceil(n_rows / bucket_rows)))
-    table = local_frame(vectors.sparkSession, bands, "band long, n_rows long, first long, end long")
-    bucket = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("end") - F.col("first"))
-    numbered = banded.join(F.broadcast(table), "band")
-    return numbered.select(bucket.alias("bucket"), "vec_id", "embedding"), bands
-
-
-def _rounds(bands: list[_Band], bucket_rows: int) -> list[tuple[int, int]]:
-    """Ranges of buckets: the first with a bucket's worth of vectors, then ever larger ones."""
-    borders, n_rows, wanted = [0], 0, bucket_rows
-    for band in bands:
-        while n_rows + band.n_rows >= wanted:
-            borders.append(band.first + ceil((wanted - n_rows) / bucket_rows))
-            wanted *= _ROUND_GROWTH
-        n_rows += band.n_rows
-    return list(pairwise(sorted({*borders, *(band.end for band in bands[-1:])})))
-
-
-def _with_reach(queries: DataFrame, bands: list[_Band], limit: int) -> DataFrame:
-    """Add ``reach``: the first bucket too short for a query's threshold, or else ``limit``."""
+    sizes = dict(banded.groupBy("band").count().collect())
+    n_rows = sum(sizes.values()) or 1
+    bucket_rows = ceil(n_rows / ceil(n_rows / bucket_rows))
+    places, reaches, n_longer = [], {}, 0
+    for band in range(max(sizes, default=-1), min(sizes, default=0) - 1, -1):
+        if band in sizes:
+            places.append((band, n_longer, sizes[band]))
+            n_longer += sizes[band]
+        reaches[band] = ceil(n_longer / bucket_rows)
+    table = local_frame(vectors.sparkSession, places, "band long, n_longer long, size long")
+    bucket = f"(n_longer + pmod(xxhash64(vec_id), size)) div {bucket_rows} as bucket"
+    placed = banded.join(F.broadcast(table), "band")
+    return placed.selectExpr(bucket, "vec_id", "embedding"), reaches
+
+
+def _rounds(n_buckets: int) -> Iterator[tuple[int, int]]:
+    """Ranges of buckets: the first bucket alone, then ever more."""
+    first, end = 0, 1
+    while first < n_buckets:
+        yield first, min(end, n_buckets)
+        first, end = end, end * _ROUND_GROWTH
+
+
+def _with_reach(
+    queries: DataFrame, best: DataFrame, k: int, reaches: dict[int, int], first: int, end: int
+) -> DataFrame:
+    """The queries that may still gain from bucket ``first``, each with its ``threshold`` and its
+    ``reach``: the first bucket that is too short for that, or else ``end``."""
+    thresholds = best.where(F.col("rank") == k).selectExpr("query_id", "score as threshold")
     shortest = F.try_divide(F.col("threshold") * (1 - SLACK), "length")
-    ends = [(band.band, band.end) for band in bands if band.first < limit]
-    reaches = [
-        (band, end)
-        for (upper, end), (lower, _) in pairwise([*ends, (ends[-1][0] - 1, None)])
-        for band in range(lower + 1, upper + 1)
-    ]
-    table = local_frame(queries.sparkSession, reaches, "band long, reach long")
+    table = local_frame(queries.sparkSession, reaches.items(), "band long, reach long")
     return (
-        queries.withColumn("band", F.greatest(_band(shortest), F.lit(ends[-1][0])))
+        queries.join(thresholds, "query_id", "left")
+        .withColumn("band", F.greatest(_band(shortest), F.lit(min(reaches))))
         .join(F.broadcast(table), "band")
-        .withColumn("reach", F.least("reach", F.lit(limit)))
+        .where(F.col("reach") > first)
+        .withColumn("reach", F.least("reach", F.lit(end)))
     )
 
 
