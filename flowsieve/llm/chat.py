@@ -17,6 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsieve.frames import broadcast_if_small
+from flowsieve.llm.workspace import stored
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 PART_SEPARATOR = "\n"
 TURNS_PER_SEGMENT = 256
@@ -195,37 +198,42 @@ def read_back(segments: DataFrame) -> DataFrame:
 
     Per conversation: ``n_turns``; ``turns_sha256`` of each role and text, each ended by a line
     feed; ``loss_chars`` and ``loss_sha256`` of all text under the loss mask; and
-    ``formatted_chars``. Segments are parsed where they lie. SHA-256 is sequential, so the last
-    step needs the text of one conversation to fit into a task.
+    ``formatted_chars``. Segments are parsed where they lie. Only conversations of several segments
+    are shuffled again: SHA-256 is sequential, so their text must come together in one task.
     """
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parsed = segments.withColumn("turns", parse_turns(formatted)).select(
         "conv_id",
-        F.struct(
-            F.col("segment").isNull(),
-            "segment",
-            F.array_join(lines, "").alias("turns"),
-            F.array_join(text_under(formatted, F.col("loss_spans")), "").alias("loss"),
-        ).alias("texts"),
+        "segment",
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(text_under(formatted, F.col("loss_spans")), "").alias("loss"),
         F.size("turns").alias("n_turns"),
         F.length(formatted).alias("formatted_chars"),
         "n_tokens",
     )
-    loss = F.array_join("texts.loss", "")
-    return (
-        parsed.groupBy("conv_id")
+
+    def concatenated(name: str) -> Column:
+        pieces = F.collect_list(F.struct(F.col("segment").isNull(), "segment", name))
+        return F.array_join(F.sort_array(pieces)[name], "").alias(name)
+
+    several = segments.groupBy(F.col("conv_id").alias("long_id")).count().where("count > 1")
+    long_ids = broadcast_if_small(stored(several, "long-conversations"))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    joined = (
+        parsed.join(long_ids, is_long, "left_semi")
+        .groupBy("conv_id")
         .agg(
-            F.sort_array(F.collect_list("texts")).alias("texts"),
+            *map(concatenated, ("lines", "loss")),
             *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_tokens")),
         )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("texts.turns", ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            "formatted_chars",
-            "n_tokens",
-        )
+    )
+    return joined.unionByName(parsed.join(long_ids, is_long, "left_anti").drop("segment")).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_tokens",
     )
