@@ -117,13 +117,14 @@ def format_conversations(
     trained_role: str = "assistant",
     turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> DataFrame:
-    """Format ``turns`` (conv_id, turn, role, parts) in one shuffle.
+    """Format ``turns`` (conv_id, turn, role, parts), shuffling their texts once.
 
     A row of the result is one ``segment`` of ``conv_id``: a range of ``turns_per_segment`` turn
     numbers, so that an endless conversation is spread over tasks. Its columns are ``formatted``;
     ``n_turns``; ``loss_spans`` (start, end), the texts of ``trained_role``; ``attachments``
     (number, type, uri, start, end, n_tokens) in order; and ``n_tokens``, the expanded size of all
-    parts. Offsets count code points from 0, and ends are exclusive.
+    parts. Offsets count the segment's code points from 0, and ends are exclusive. Attachments are
+    numbered through the whole conversation, so its text does not depend on the segment size.
 
     Every row is a turn, repeated ones too. Turns without a number come last, in a segment null,
     and ties go by role and then by parts. A null role is empty, as are null parts. Roles are
@@ -139,13 +140,18 @@ def format_conversations(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     role = F.coalesce("role", F.lit("")).alias("role")
+    turns = turns.select("conv_id", segment.alias("segment"), turn.alias("turn"), role, "parts")
+    whole_segment = turn_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A segment's count rides along as one more row, where a join would shuffle the texts again.
     parts = (
-        turns.select("conv_id", segment.alias("segment"), turn.alias("turn"), role, "parts")
+        turns.unionByName(_attachments_before(turns), allowMissingColumns=True)
+        .withColumn("last_number", F.coalesce(F.max("n_before").over(whole_segment), F.lit(0)))
+        .where("n_before is null")
         .withColumns({"turn_no": F.row_number().over(turn_order), "n_parts": F.size("parts")})
         .select("*", F.posexplode_outer("parts").alias("part_no", "part"))
         .drop("parts")
-        .withColumn("attached", F.coalesce(piece.type.isin(*PART_TYPES[1:]), F.lit(False)))
-        .withColumn("number", F.count_if("attached").over(so_far))
+        .withColumn("attached", _is_attachment(piece))
+        .withColumn("number", F.col("last_number") + F.count_if("attached").over(so_far))
     )
 
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
@@ -174,6 +180,23 @@ def format_conversations(
     )
 
 
+def _is_attachment(part: Column) -> Column:
+    return F.coalesce(part.type.isin(*PART_TYPES[1:]), F.lit(False))
+
+
+def _attachments_before(turns: DataFrame) -> DataFrame:
+    """``n_before`` for each segment whose attachments are not the first of their conversation."""
+    n_attachments = F.size(F.filter("parts", _is_attachment))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
+    return (
+        turns.where(n_attachments > 0)
+        .groupBy("conv_id", "segment")
+        .agg(F.sum(n_attachments).alias("n"))
+        .select("conv_id", "segment", (F.sum("n").over(in_order) - F.col("n")).alias("n_before"))
+        .where("n_before > 0")
+    )
+
+
 def parse_turns(formatted: Column) -> Column:
     """Read a formatted text back into an array of (role, text); placeholders stay as they are."""
 

@@ -105,3 +105,18 @@ def test_missing_parts_and_an_empty_table(spark):
 
     assert format_conversations(without).first().formatted == "<|im_start|>user\n<|im_end|>\n" * 2
     assert read_back(format_conversations(text_turns(spark, []))).isEmpty()
+
+
+def test_attachments_are_numbered_through_all_segments(spark):
+    numbers = [-5, 0, 1, 2, 7, 8, 30, None]
+    rows = [(conv_id, no, "user", "a.png") for conv_id in (1, None) for no in numbers]
+    kind = F.when(F.col("turn") == 7, "text").otherwise("image")
+    turns = text_turns(spark, rows).withColumn("parts", F.array(part(kind, uri=F.col("text"))))
+    formatted = format_conversations(turns, turns_per_segment=2)
+    segments = records(formatted.orderBy(F.asc_nulls_last("segment")))
+
+    for conv_id in (1, None):
+        own = [row for row in segments if row["conv_id"] == conv_id]
+        shown = [row["formatted"][a["start"] : a["end"]] for row in own for a in row["attachments"]]
+        assert shown == [f"<|image_{no}|>" for no in range(1, 8)]
+        assert sum(row["n_turns"] for row in own) == len(numbers)
