@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from flowsieve.frames import broadcast_if_small
 from flowsieve.llm.arrays import run_starts, whole_groups
 from flowsieve.llm.components import connected_components, unite
 from flowsieve.llm.golay import MAX_DISTANCE, GolayHash, is_first_meeting
@@ -76,9 +77,29 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The row with the smallest id of each group, unchanged and once. Rows without an id go."""
-    firsts = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id")
-    return docs.join(firsts, docs.doc_id == firsts.doc_id, "left_semi").dropDuplicates(["doc_id"])
+    """The row with the smallest id of each group, unchanged and once. Rows without an id go.
+
+    Of rows that share an id, the one with the smallest text stays among those that are no near
+    duplicate of a smaller id. Only such rows are regrouped; the others are just filtered.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    is_first = F.col("doc_id") == F.col("component_id")
+    is_sole_first = (F.count("*") == 1) & F.bool_and(is_first)
+    per_id = groups.groupBy("doc_id").agg(is_sole_first.alias("stays"))
+    doubtful = broadcast_if_small(stored(per_id.where("not stays").drop("stays"), "doubtful-ids"))
+    firsts = groups.where(is_first).join(doubtful, "doc_id", "left_semi").distinct()
+    firsts = broadcast_if_small(stored(firsts, "repeated-firsts"))
+
+    rows = docs.where("doc_id is not null").select("doc_id", F.struct("*").alias("row"))
+    order = F.struct("row.text", F.xxhash64(F.col("row").cast("string")))
+    chosen = (
+        rows.join(firsts, "doc_id", "left_semi")
+        .withColumn("fingerprint", simhash("row.text", shingle_words))
+        .join(firsts, ["doc_id", "fingerprint"])
+        .groupBy("doc_id")
+        .agg(F.min_by("row", order).alias("row"))
+    )
+    return rows.join(doubtful, "doc_id", "left_anti").union(chosen).select("row.*")
 
 
 def group_fingerprints(

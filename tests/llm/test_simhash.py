@@ -14,7 +14,7 @@ from flowsieve.llm.golay import GolayHash, is_first_meeting
 from flowsieve.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicates, simhash
 from flowsieve.llm.workspace import Workspace
 from tests.comparing import tuples
-from tests.llm.corpus import documents, prose, table
+from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
 
 def fingerprint(text: str | None) -> int:
@@ -111,3 +111,14 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, plain_tables):
     expected = [(no, f"{fingerprints[no]:016x}", root) for no, root in groups(fingerprints).items()]
 
     assert tuples(queries.near_duplicate_groups(spark, plain_tables)) == sorted(expected)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_of_rows_that_share_an_id_no_copy_displaces_an_original(spark, step):
+    a, b, c, d = sorted(" ".join(prose(seed, 80)) for seed in range(4))
+    rows = [(0, a), (1, a), (1, b), (2, c), (2, d), (3, a), (3, a)]
+    docs = with_clashing_columns(local_frame(spark, rows[::step], "doc_id long, text string"))
+    kept = drop_near_duplicates(docs)
+
+    assert kept.columns == docs.columns
+    assert tuples(kept, "doc_id", "text") == [(0, a), (1, b), (2, c)]
