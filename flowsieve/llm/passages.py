@@ -9,6 +9,10 @@
 The earliest holder of a min-hash may have only a fragment of a passage. So runs whose min-hashes
 are all old, but which step 4 did not find verbatim, are also compared with one another by their
 hash. Thereby no verbatim repeat is ever missed.
+
+Or the earliest holder is a distant ancestor of a passage that was edited again and again. So step 4
+also notes the edits that it sees, and what it left unmarked is compared with the earliest document
+that has the same edit.
 """
 
 from collections.abc import Iterator
@@ -22,16 +26,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowsieve.llm import compact_windows as cw
-from flowsieve.llm.arrays import rank_in_run, run_starts, text_slices, true_runs, whole_groups
+from flowsieve.llm.arrays import (
+    coverage,
+    rank_in_run,
+    run_starts,
+    text_slices,
+    true_runs,
+    whole_groups,
+)
 from flowsieve.llm.text import replace_spans, split_words
 from flowsieve.llm.workspace import Workspace, identified_texts, stored
 
 # A source is fetched in blocks of this many runs, never as a whole.
 _BLOCK_RUNS = 256
 _WORD = r"[^\x20\x09-\x0D]+"
+# A finding is a stretch like ``source_id``, an old run with its ``run_hash``, or an edit.
 _FINDINGS = pa.schema(
     dict.fromkeys(["doc_id", "first_word", "end_word", "start", "end"], pa.int64())
     | {"source_id": pa.int64(), "similarity": pa.float64(), "run_hash": pa.int64()}
+    | {"edit_hash": pa.int64(), "is_open": pa.bool_()}
 )
 
 
@@ -88,12 +101,15 @@ def duplicate_passages(docs: DataFrame, settings: PassageSettings = PassageSetti
                 "doc_id long, source_id long, shift long, first long, end long",
             )
         )
-        findings = workspace.store(
-            _with_source_words(candidates, texts, settings)
-            .join(texts, "doc_id")
-            .mapInArrow(partial(_verify, settings=settings), from_arrow_schema(_FINDINGS))
+        findings = workspace.store(_compared(candidates, texts, settings))
+        relatives = workspace.store(_links_by_edit(findings, settings, workspace))
+        involved = relatives.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+        their_texts = texts.join(workspace.lookup(involved.distinct()), "doc_id", "left_semi")
+        verified = (
+            findings.union(_compared(relatives, workspace.store(their_texts), settings))
+            .where("source_id is not null")
+            .unionByName(_equal_runs(findings, workspace))
         )
-        verified = findings.where("run_hash is null").unionByName(_equal_runs(findings, workspace))
         return stored(_merged(verified), "passages")
 
 
@@ -245,6 +261,14 @@ def _with_source_words(
     )
 
 
+def _compared(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    return (
+        _with_source_words(candidates, texts, settings)
+        .join(texts, "doc_id")
+        .mapInArrow(partial(_verify, settings=settings), from_arrow_schema(_FINDINGS))
+    )
+
+
 def _verify(
     batches: Iterator[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
@@ -256,14 +280,18 @@ def _verify(
 
 
 def _findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
-    """The stretches of runs that resemble a source, then each old run not found verbatim."""
+    """The stretches that resemble a source, each old run not found verbatim, and the edits.
+
+    An edit ``is_open`` if a run through it has a word that lies in none of the stretches.
+    """
 
     def runs_of(text: bytes | None) -> cw.Runs:
         shingles = cw.shingle_hashes(split_words(text), settings.shingle_words)
         return cw.Runs(shingles, settings.run_shingles)
 
-    runs, stretches = runs_of(doc["text"].encode()), []
-    old, verbatim = np.zeros((2, len(runs)), bool)
+    runs, n_words, stretches = runs_of(doc["text"].encode()), settings.min_words, []
+    old, verbatim, similar = np.zeros((3, len(runs)), bool)
+    edited = np.zeros(len(runs.shingles), bool)
     for block in doc["blocks"]:
         source, tried = runs_of(block["words"]), set()
         for first, end, shift in block["runs"]:
@@ -277,26 +305,70 @@ def _findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
             tried.add(shift)
             equal, similarity = runs.compare(slice(low, high), source, -origin)
             verbatim[low:high] |= equal
+            if not equal.all():
+                edited[runs.edits(slice(low, high), source)] = True
             for a, b in true_runs(similarity >= settings.similarity).tolist():
+                similar[low + a : low + b] = True
                 stretches.append((low + a, low + b - 1, block["source_id"], similarity[a:b].min()))
 
     if stretches:
         firsts, lasts, sources, lowest = map(np.array, zip(*stretches))
-        yield _located(doc, firsts, lasts + settings.min_words, sources, lowest, None)
+        yield _located(doc, firsts, lasts + n_words, source_id=sources, similarity=lowest)
     if len(rest := np.flatnonzero(old & ~verbatim)):
         hashes = runs.hashes(rest).view(np.int64)
-        yield _located(doc, rest, rest + settings.min_words, None, np.ones(len(rest)), hashes)
+        yield _located(doc, rest, rest + n_words, similarity=np.ones(len(rest)), run_hash=hashes)
+    if len(edits := np.flatnonzero(edited)):
+        hashes = runs.shingles[edits].view(np.int64)
+        yield _found(doc, edits, edit_hash=hashes, is_open=_is_open(edits, similar, settings))
+
+
+def _is_open(edits: np.ndarray, similar: np.ndarray, settings: PassageSettings) -> np.ndarray:
+    firsts, n_words = np.flatnonzero(similar), settings.min_words
+    unmarked = coverage(firsts, firsts + n_words, len(similar) + n_words - 1) == 0
+    return cw.overlaps(edits - settings.run_shingles + 1, edits + n_words, true_runs(unmarked).T)
 
 
 def _located(
-    doc: dict, first_words: np.ndarray, end_words: np.ndarray, *further: np.ndarray | None
+    doc: dict, first_words: np.ndarray, end_words: np.ndarray, **further: np.ndarray
 ) -> pa.RecordBatch:
     characters = np.frombuffer(doc["text"].encode("utf-32-le"), np.uint32)
     starts, ends = true_runs((characters != 32) & ((characters < 9) | (characters > 13))).T
+    places = {"end_word": end_words, "start": starts[first_words], "end": ends[end_words - 1]}
+    return _found(doc, first_words, **places, **further)
+
+
+def _found(doc: dict, first_words: np.ndarray, **further: np.ndarray) -> pa.RecordBatch:
     n = len(first_words)
-    places = [first_words, end_words, starts[first_words], ends[end_words - 1]]
-    rest = [pa.nulls(n, pa.int64()) if column is None else column for column in further]
-    return pa.record_batch([np.full(n, doc["doc_id"]), *places, *rest], schema=_FINDINGS)
+    columns = {field.name: pa.nulls(n, field.type) for field in _FINDINGS}
+    columns |= {"doc_id": np.full(n, doc["doc_id"]), "first_word": first_words, **further}
+    return pa.record_batch(list(columns.values()), schema=_FINDINGS)
+
+
+def _links_by_edit(
+    findings: DataFrame, settings: PassageSettings, workspace: Workspace
+) -> DataFrame:
+    """The runs through each open edit, to compare with the earliest document that has the edit."""
+    edits = findings.where("edit_hash is not null")
+    earliest = (
+        edits.groupBy("edit_hash")
+        .agg(
+            F.min(F.struct("doc_id", "first_word")).alias("earliest"),
+            F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_open_id"),
+        )
+        .where("earliest.doc_id < last_open_id")
+    )
+    before = f"least(first_word, earliest.first_word, {settings.run_shingles - 1})"
+    return (
+        edits.join(workspace.lookup(earliest), "edit_hash")
+        .where("is_open and earliest.doc_id < doc_id")
+        .selectExpr(
+            "doc_id",
+            "earliest.doc_id as source_id",
+            "earliest.first_word - first_word as shift",
+            f"first_word - {before} as first",
+            "first_word + 1 as end",
+        )
+    )
 
 
 def _equal_runs(findings: DataFrame, workspace: Workspace) -> DataFrame:

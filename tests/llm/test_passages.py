@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -33,6 +34,33 @@ def verbatim_repeats(docs, n: int) -> set[tuple[int, int]]:
     return repeated
 
 
+def near_repeats(docs, n: int = 50, k: int = 5, similarity: float = 0.8) -> set[tuple[int, int]]:
+    """The (doc_id, word) of every run of n words for which an earlier document has a run with
+    the same first and last shingle and a similar set of shingles."""
+    earlier, repeated = defaultdict(set), set()
+    for doc_id, text in sorted(docs):
+        words = text.encode().lower().split()
+        shingles = [hash(tuple(words[start : start + k])) for start in range(len(words) - k + 1)]
+        runs = [shingles[start : start + n - k + 1] for start in range(len(words) - n + 1)]
+        runs = [((run[0], run[-1]), frozenset(run)) for run in runs]
+        for start, (ends, own) in enumerate(runs):
+            if any(len(own & other) / len(own | other) >= similarity for other in earlier[ends]):
+                repeated.update((doc_id, place) for place in range(start, start + n))
+        for ends, own in runs:
+            earlier[ends].add(own)
+    return repeated
+
+
+def revisions(seed: int, n_texts: int, n_words: int, n_edits: int) -> list[str]:
+    """A text and its descendants, each an earlier one with a few more words replaced."""
+    draw, family = random.Random(seed), [prose(seed, n_words)]
+    while len(family) < n_texts:
+        family.append(list(draw.choice(family)))
+        for place in draw.sample(range(n_words), n_edits):
+            family[-1][place] = f"edit{draw.randrange(10**6)}"
+    return [" ".join(words) for words in family]
+
+
 def marked(passages) -> set[tuple[int, int]]:
     spans = tuples(passages, "doc_id", "first_word", "n_words")
     return {(doc_id, first + place) for doc_id, first, n in spans for place in range(n)}
@@ -119,6 +147,13 @@ def test_at_similarity_one_exactly_the_verbatim_repeats_are_marked(spark):
     assert marked(passages) == verbatim_repeats(rows, 12)
 
 
+def test_edits_of_edited_copies_are_found(spark):
+    rows = list(enumerate(text for seed in range(20) for text in revisions(seed, 25, 200, 7)))
+    found, expected = marked(duplicate_passages(documents(spark, rows))), near_repeats(rows)
+
+    assert len(found & expected) / len(expected) > 0.99
+
+
 def test_odd_documents_and_an_empty_table(spark):
     long = " ".join(prose(1, 40_000))
     rows = [(1, None), (2, ""), (3, long), (3, long), (4, long), (4, long), (None, long)]
@@ -147,3 +182,11 @@ def test_the_query_marks_all_repeats_and_nothing_foreign(spark, plain_tables):
         words = texts[row["doc_id"]][row["start"] : row["end"]].lower().split()
         known = [word for word in words if holders[word] & set(row["source_doc_ids"])]
         assert len(words) == row["n_words"] >= 50 and len(known) > 0.9 * len(words)
+
+
+def test_the_query_finds_what_brute_force_finds(spark, plain_tables):
+    folder = str(Path(plain_tables).with_name("sf0.01"))
+    docs = tuples(queries.read_table(spark, folder, "documents"), "doc_id", "text")
+    found, expected = marked(queries.repeated_passages(spark, folder)), near_repeats(docs)
+
+    assert len(found & expected) / len(expected) > 0.99
