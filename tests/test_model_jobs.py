@@ -15,6 +15,7 @@ from flowsieve.models import KMeansSettings, Preprocessing, Slot
 from flowsieve.operators.hierarchy import describe_hierarchy, fit_hierarchy
 from flowsieve.operators.kmeans import fit_kmeans
 from flowsieve.operators.mixture import MixtureSettings, fit_mixture
+from flowsieve.operators.perceptron import PerceptronSettings, fit_attack_detector
 from flowsieve.operators.points import Points, partitions_for
 from flowsieve.operators.projection import Projection, fit_projection
 from flowsieve.operators.topics import TopicSettings, fit_topics
@@ -54,6 +55,29 @@ def test_a_fit_does_not_depend_on_the_partitions_of_its_input(spark, tables):
     assert first.settings.n_partitions == partitions_for(1) < partitions_for(10**9)
 
 
+def topic_parameters(points: Points) -> np.ndarray:
+    return fit_topics(points, TopicSettings(k=4, max_iter=3)).parameters
+
+
+def mixture_covariances(points: Points) -> np.ndarray:
+    return fit_mixture(points, MixtureSettings(n_components=3, max_iter=3)).covariances
+
+
+def perceptron_weights(points: Points) -> np.ndarray:
+    return fit_attack_detector(points, PerceptronSettings((5,), 5)).network.weights.toArray()
+
+
+@pytest.mark.parametrize("fit", [topic_parameters, mixture_covariances, perceptron_weights])
+def test_a_baseline_does_not_depend_on_the_partitions_of_its_input(spark, tables, fit):
+    history = TrafficTables(spark, tables)
+    whole, scattered = (
+        fit(history.points(history.examples.repartition(n), "conn_id", "class_name"))
+        for n in (1, 9)
+    )
+
+    np.testing.assert_allclose(scattered, whole, rtol=1e-7, atol=1e-9)
+
+
 def test_a_replay_from_the_record_gives_the_same_model(spark, tables, traffic):
     original, replay = records(training.reproduce_fit(spark, tables), "run_name")
     points = bf.vectors(traffic.complete, traffic.slots)
