@@ -4,7 +4,7 @@
 2. Windows with the same min-hash are linked to the earliest of them. That is one link per window,
    so a passage that a million documents share gives no pairs among those documents.
 3. An interval join keeps the runs whose windows point to one document under enough hashes.
-4. Those runs are compared with that document's words.
+4. Those runs, and the whole aligned stretches around them, are compared with that document's words.
 
 The earliest holder of a min-hash may have only a fragment of a passage. So runs whose min-hashes
 are all old, but which step 4 did not find verbatim, are also compared with one another by their
@@ -18,6 +18,7 @@ that has the same edit.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowsieve.llm import compact_windows as cw
+from flowsieve.llm.alignment import chains, similar_stretches
 from flowsieve.llm.arrays import (
     coverage,
     rank_in_run,
@@ -51,9 +53,10 @@ _FINDINGS = pa.schema(
 @dataclass(frozen=True)
 class PassageSettings:
     """A run of ``min_words`` words is a duplicate if an earlier document has a run whose set of
-    ``shingle_words``-word shingles has a Jaccard ``similarity`` at least as high as this.
+    ``shingle_words``-word shingles has a Jaccard ``similarity`` at least as high as this. So is a
+    longer stretch, unless it leaves its source for a whole run. Both end in shared shingles.
 
-    It is checked if ``min_agreeing`` of its ``n_hashes`` min-hashes point to that document. With
+    A run is checked if ``min_agreeing`` of its ``n_hashes`` min-hashes point to that document. With
     the defaults a single run at the limit has a chance of 97 %, and longer passages more.
     """
 
@@ -235,7 +238,9 @@ def _with_source_words(
     candidates: DataFrame, texts: DataFrame, settings: PassageSettings
 ) -> DataFrame:
     """One row per document: for each block of a source, its words and the runs to compare."""
-    blocks = f"sequence((first + shift) div {_BLOCK_RUNS}, (end - 1 + shift) div {_BLOCK_RUNS})"
+    margin = 2 * settings.run_shingles
+    low, high = f"first + shift - least(first + shift, {margin})", f"end - 1 + shift + {margin}"
+    blocks = f"sequence(({low}) div {_BLOCK_RUNS}, ({high}) div {_BLOCK_RUNS})"
     probes = candidates.withColumn("block", F.explode_outer(F.expr(blocks)))
     wanted = probes.groupBy(F.col("source_id").alias("doc_id")).agg(
         F.collect_set("block").alias("blocks")
@@ -294,6 +299,7 @@ def _findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
     edited = np.zeros(len(runs.shingles), bool)
     for block in doc["blocks"]:
         source, tried = runs_of(block["words"]), set()
+        block["shingles"] = source.shingles
         for first, end, shift in block["runs"]:
             if shift is None:
                 old[first:end] = True
@@ -311,6 +317,9 @@ def _findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
                 similar[low + a : low + b] = True
                 stretches.append((low + a, low + b - 1, block["source_id"], similarity[a:b].min()))
 
+    firsts = np.flatnonzero(similar)
+    marked = coverage(firsts, firsts + n_words, len(runs) + n_words - 1) > 0
+    stretches += _longer_stretches(runs.shingles, doc["blocks"], marked, settings)
     if stretches:
         firsts, lasts, sources, lowest = map(np.array, zip(*stretches))
         yield _located(doc, firsts, lasts + n_words, source_id=sources, similarity=lowest)
@@ -322,6 +331,39 @@ def _findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
         yield _found(doc, edits, edit_hash=hashes, is_open=_is_open(edits, similar, settings))
 
 
+def _longer_stretches(
+    own: np.ndarray, blocks: list[dict], marked: np.ndarray, settings: PassageSettings
+) -> Iterator[tuple[int, int, int, float]]:
+    """(first run, last run, source, similarity) of the stretches that add ``marked`` words."""
+    width, tail = settings.run_shingles, settings.shingle_words - 1
+    for source_id, source, origins in _adjoining(blocks):
+        for origin in origins:
+            low = max(origin - len(source), 0)
+            high = max(origin + 2 * len(source), 0)
+            near, done = own[low:high], marked[low : high + tail]
+            if done.all():
+                continue
+            for chain in chains(near, source, low - origin, width):
+                if done[chain[0, 0] : chain[-1, 1] + tail].all():
+                    continue
+                found = similar_stretches(near, source, chain, width, settings.similarity)
+                for first, end, similarity in found:
+                    if not done[first : end + tail].all():
+                        done[first : end + tail] = True
+                        yield low + first, low + end - width, source_id, similarity
+
+
+def _adjoining(blocks: list[dict]) -> Iterator[tuple[int, np.ndarray, list[int]]]:
+    """Consecutive blocks as one: the source, their shingles, and where candidates lay the first."""
+    numbered = enumerate(block for block in blocks if block["source_id"] is not None)
+    for _, group in groupby(numbered, lambda row: (row[1]["source_id"], row[1]["block"] - row[0])):
+        joined = [block for _, block in group]
+        heads = [block["shingles"][:_BLOCK_RUNS] for block in joined[:-1]]
+        start = joined[0]["block"] * _BLOCK_RUNS
+        origins = sorted({start - shift for block in joined for *_, shift in block["runs"]})
+        yield joined[0]["source_id"], np.concatenate([*heads, joined[-1]["shingles"]]), origins
+
+
 def _is_open(edits: np.ndarray, similar: np.ndarray, settings: PassageSettings) -> np.ndarray:
     firsts, n_words = np.flatnonzero(similar), settings.min_words
     unmarked = coverage(firsts, firsts + n_words, len(similar) + n_words - 1) == 0

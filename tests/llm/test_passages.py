@@ -51,6 +51,23 @@ def near_repeats(docs, n: int = 50, k: int = 5, similarity: float = 0.8) -> set[
     return repeated
 
 
+def similar_words(copy: list[str], source: list[str], n: int = 50, k: int = 5) -> set[int]:
+    """The words of every stretch of n or more that resembles the same places of the source,
+    whatever its ends are."""
+    a, b = ([tuple(text[i : i + k]) for i in range(len(text) - k + 1)] for text in (copy, source))
+    words = set()
+    for start in range(len(a)):
+        own, other, both, reached = set(), set(), set(), start
+        for last in range(start, len(a)):
+            own.add(a[last])
+            other.add(b[last])
+            both.update((a[last], b[last]))
+            if last + k - start >= n and (len(own) + len(other) - len(both)) / len(both) >= 0.8:
+                reached = last + k
+        words.update(range(start, reached))
+    return words
+
+
 def revisions(seed: int, n_texts: int, n_words: int, n_edits: int) -> list[str]:
     """A text and its descendants, each an earlier one with a few more words replaced."""
     draw, family = random.Random(seed), [prose(seed, n_words)]
@@ -124,6 +141,37 @@ def test_exact_and_edited_passages_are_found_and_cut(spark):
     ]
 
 
+def test_a_passage_reaches_across_edits_of_several_words(spark):
+    short, long, other = prose(0, 100), prose(1, 330), prose(2, 120)
+    texts = [short, long, other]
+    texts += [[*prose(3, 30), *short[:49], "new", "name", *short[51:], *prose(4, 30)]]
+    texts += [[*long[:270], *"abc", *long[273:305], *"def", *long[308:]]]
+    texts += [[*other[:40], *"abcd", *other[40:80], *other[83:]]]
+    docs = documents(spark, [(no, " ".join(words)) for no, words in enumerate(texts)])
+
+    assert tuples(duplicate_passages(docs), "doc_id", "first_word", "n_words", "similarity") == [
+        (3, 30, 100, pytest.approx(90 / 102)),
+        (4, 0, 330, pytest.approx(312 / 340)),
+        (5, 0, 121, pytest.approx(105 / 128)),
+    ]
+
+
+def test_edits_of_several_words_against_brute_force(spark):
+    draw, rows, expected = random.Random(1), [], set()
+    for no in range(60):
+        source = prose(no, draw.randint(100, 600))
+        copy = list(source)
+        for place in draw.sample(range(5, len(copy) - 10), len(copy) // 80):
+            n_words = draw.randint(2, 5)
+            copy[place : place + n_words] = [f"edit{draw.random()}" for _ in range(n_words)]
+        rows += [(2 * no, " ".join(source)), (2 * no + 1, " ".join(copy))]
+        expected |= {(2 * no + 1, word) for word in similar_words(copy, source)}
+    found = marked(duplicate_passages(documents(spark, rows)))
+
+    assert len(found & expected) / len(expected) > 0.99
+    assert found <= expected
+
+
 def test_fragments_in_earlier_documents_do_not_hide_a_repeat(spark):
     passage = prose(0, 60)
     fragments = [[*prose(no, 70), *passage[no % 21 :][:40], *prose(-no, 70)] for no in range(1, 43)]
