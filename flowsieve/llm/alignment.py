@@ -4,14 +4,104 @@ An edit of several words can sink every short run through it, and yet be small f
 around it. Stretches begin and end with a shared shingle, so they take in no words beside them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from flowsieve.llm.arrays import run_starts
+from flowsieve.llm.arrays import run_starts, true_runs
+from flowsieve.llm.compact_windows import Runs
 
+# Keeps rounding from ruling out a stretch that lies exactly at the limit.
+_SLACK = 1e-3
 
-def chains(own: np.ndarray, source: np.ndarray, shift: int, width: int) -> list[np.ndarray]:
+
+def totals(values: np.ndarray) -> np.ndarray:
+    """The sum before each place along the last axis, and that of all."""
+    sums = np.zeros((*values.shape[:-1], values.shape[-1] + 1), np.result_type(values, np.int32))
+    np.cumsum(values, axis=-1, out=sums[..., 1:])
+    return sums
+
+
+def previous(shingles: np.ndarray) -> np.ndarray:
+    """The place of each shingle's previous occurrence, or else -1."""
+    order = np.argsort(shingles, kind="stable")
+    again = np.flatnonzero(shingles[order[1:]] == shingles[order[:-1]])
+    places = np.full(len(shingles), -1)
+    places[order[again + 1]] = order[again]
+    return places
+
+
+def within_reach(
+    shared: np.ndarray, seen: np.ndarray, width: int, tail: int, share: float
+) -> np.ndarray:
+    """Per row, a superset of the words in stretches with that ``share`` of ``shared`` shingles.
+
+    ``seen`` is :func:`previous` of the shingles, each of which has ``tail`` more words than one.
+    """
+    length, counts, is_new = shared.shape[1], totals(shared), seen < 0
+    weights = (shared - share) * is_new
+    weights[:, : length - width + 1][counts[:, width:] == counts[:, :-width]] = -2 * length
+    repeated = shared[:, ~is_new & is_new[seen]].sum(axis=1, keepdims=True)
+    scores = totals(weights)
+    starts = np.where(shared, scores[:, :-1], np.inf)[:, : length - width + 1]
+    ends = np.where(shared, scores[:, 1:], -np.inf)[:, width - 1 :]
+    ends += (1 - share) * repeated + _SLACK
+    lowest = np.full((len(shared), length + tail), np.inf)
+    highest = -lowest
+    np.copyto(lowest[:, : starts.shape[1]], starts, where=starts <= _highest_from(ends))
+    np.copyto(highest[:, -ends.shape[1] :], ends, where=ends >= np.minimum.accumulate(starts, 1))
+    return np.minimum.accumulate(lowest, axis=1) <= _highest_from(highest)
+
+
+def _highest_from(values: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(values[..., ::-1], axis=-1)[..., ::-1]
+
+
+def mark_more(
+    own: np.ndarray,
+    source: np.ndarray,
+    shifts: Sequence[int],
+    unmarked: np.ndarray,
+    width: int,
+    similarity: float,
+) -> Iterator[tuple[int, int, float]]:
+    """(first word, end word, similarity) of the runs and stretches along these ``shifts`` that
+    resemble the source and have ``unmarked`` words. Those are then marked."""
+    tail, drift = len(unmarked) - len(own), int(len(source) * (1 / similarity - 1)) + width
+    start, stop = max(-max(shifts) - drift, 0), max(len(source) - min(shifts) + drift, 0)
+    own, unmarked = own[start:stop], unmarked[start : stop + tail]
+    if len(own) < width or not len(source) or not unmarked.any():
+        return
+    runs, source_runs = Runs(own, width), Runs(source, width)
+    (possible,) = within_reach(source_runs.has(own)[None], previous(own), width, tail, similarity)
+
+    def is_wanted(first: int, end: int) -> bool:
+        return (possible[first : end + tail] & unmarked[first : end + tail]).any()
+
+    def along(shift: int) -> Iterator[tuple[int, int, float]]:
+        low, high = max(-shift, 0), min(len(source_runs) - shift, len(runs))
+        if low < high and is_wanted(low, high + width - 1):
+            _, scores = runs.compare(slice(low, high), source_runs, shift)
+            for a, b in true_runs(scores >= similarity).tolist():
+                yield low + a, low + b + width - 1, scores[a:b].min()
+        # Where the source repeats none of the shared shingles, every shift aligns alike.
+        if is_ambiguous or shift == start + shifts[0]:
+            for chain in _chains(own, source, shift, width):
+                if is_wanted(chain[0, 0], chain[-1, 1]) and chain.tobytes() not in tried:
+                    tried.add(chain.tobytes())
+                    yield from _similar_stretches(own, source, chain, width, similarity)
+
+    is_ambiguous, tried = runs.has(source[previous(source) >= 0]).any(), set()
+    for shift in shifts:
+        if not is_wanted(0, len(own)):
+            return
+        for first, end, score in along(start + shift):
+            if is_wanted(first, end):
+                unmarked[first : end + tail] = False
+                yield start + first, start + end + tail, score
+
+
+def _chains(own: np.ndarray, source: np.ndarray, shift: int, width: int) -> list[np.ndarray]:
     """The alignments that span ``width`` own shingles or more.
 
     Each has a row (own first, own end, source first, source end) per equal piece. Pieces follow
@@ -33,7 +123,7 @@ def chains(own: np.ndarray, source: np.ndarray, shift: int, width: int) -> list[
 
 
 def _equal_pieces(own: np.ndarray, source: np.ndarray, shift: int) -> np.ndarray:
-    """A shingle that the source repeats is matched where it is nearest to ``shift`` places on."""
+    """Repeated shingles are matched where they are nearest to ``shift`` places apart."""
     order = np.argsort(source, kind="stable")
     values = source[order]
     low, high = values.searchsorted(own), values.searchsorted(own, side="right")
@@ -42,23 +132,34 @@ def _equal_pieces(own: np.ndarray, source: np.ndarray, shift: int) -> np.ndarray
     after = (values.searchsorted(values) << 32 | order).searchsorted(low << 32 | aim)
     left, right = order[np.maximum(after - 1, low)], order[np.minimum(after, high - 1)]
     matches = np.where(aim - left <= right - aim, left, right)
+    if (matches[1:] == matches[:-1]).any():
+        rivals = run_starts(matches)
+        groups = np.repeat(rivals, np.diff(rivals, append=len(matches)))
+        nearest = np.lexsort((abs(matches - places - shift), groups))[rivals]
+        places, matches = places[nearest], matches[nearest]
     starts = run_starts(places - np.arange(len(places)), matches - places)
     lengths = np.diff(starts, append=len(places))
     places, matches = places[starts], matches[starts]
     return np.stack([places, places + lengths, matches, matches + lengths], axis=1)
 
 
-def similar_stretches(
+def _similar_stretches(
     own: np.ndarray, source: np.ndarray, chain: np.ndarray, width: int, similarity: float
 ) -> Iterator[tuple[int, int, float]]:
     """(first, end, Jaccard similarity) of the longest similar stretch from each piece of a chain,
     if it has ``width`` shingles and reaches beyond those before it."""
     borders = chain[:, :2].ravel(), chain[:, 2:].ravel()
     texts = [text[at[0] : at[-1]] for text, at in zip((own, source), borders)]
+    limits = _farthest_ends(chain, len(set(np.concatenate(texts).tolist())), similarity)
+    if not (starts := np.flatnonzero(limits >= chain[:, 0] + width).tolist()):
+        return
     parts = [np.repeat(np.arange(len(at) - 1), np.diff(at)) for at in borders]
     sets = [*map(_last_seen, texts, parts), _last_seen(*map(np.concatenate, (texts, parts)))]
     reached = 0
-    for no, first in enumerate(chain[:, 0].tolist()):
+    for no in starts:
+        if limits[no] <= reached:
+            continue
+        first = int(chain[no, 0])
         n_own, n_source, n_any = (
             np.bincount(part[(seen < 2 * no) & (2 * no <= part)], minlength=2 * len(chain))
             .cumsum()[2 * no :: 2]
@@ -69,8 +170,15 @@ def similar_stretches(
         if len(good):
             reached = int(ends[good[-1]])
             yield first, reached, float(scores[good[-1]])
-        if reached == ends[-1]:
-            return
+
+
+def _farthest_ends(chain: np.ndarray, n_distinct: int, similarity: float) -> np.ndarray:
+    """How far at most a similar stretch reaches from each piece; exact if no shingle repeats."""
+    equal = totals(chain[:, 1] - chain[:, 0])
+    before, after = chain[:, 0] + chain[:, 2] - equal[:-1], chain[:, 1] + chain[:, 3] - equal[1:]
+    slack = (1 + similarity) * (after[-1] - before[0] - n_distinct) + _SLACK
+    best = _highest_from(equal[1:] - similarity * after) + slack
+    return chain[(-best).searchsorted(similarity * before - equal[:-1], side="right") - 1, 1]
 
 
 def _last_seen(values: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -113,7 +113,7 @@ class Runs:
     def _sorted(self) -> np.ndarray:
         return np.sort(self.shingles)
 
-    def _has(self, shingles: np.ndarray) -> np.ndarray:
+    def has(self, shingles: np.ndarray) -> np.ndarray:
         return self._sorted.take(self._sorted.searchsorted(shingles), mode="clip") == shingles
 
     def compare(self, own: slice, source: Self, shift: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +128,7 @@ class Runs:
         equal = _sliding(np.logical_and, a == b, self.width)
         if equal.all():
             return equal, equal.astype(float)
-        shared = source._has(a)
+        shared = source.has(a)
         has_both_ends = shared[: len(equal)] & shared[self.width - 1 :]
         if (has_both_ends == equal).all():
             return equal, equal.astype(float)
@@ -136,14 +136,6 @@ class Runs:
         in_each = self._set_sizes[own] + source._set_sizes[own.start + shift : own.stop + shift]
         return equal, (in_each - in_any) / in_any * has_both_ends
 
-    def edits(self, own: slice, source: Self) -> np.ndarray:
-        """Where the ``own`` runs leave the source for less than a run: the places of the first
-        and the last shingle of each such gap."""
-        shared = np.flatnonzero(source._has(self.shingles[own.start : own.stop + self.width - 1]))
-        steps = np.diff(shared)
-        gaps = np.flatnonzero((steps > 1) & (steps <= self.width))
-        return own.start + np.concatenate([shared[gaps] + 1, shared[gaps + 1] - 1])
-
     def hashes(self, runs: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each of these runs."""
         powers = np.cumprod(np.full(self.width, GOLDEN))

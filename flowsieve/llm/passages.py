@@ -10,15 +10,15 @@ The earliest holder of a min-hash may have only a fragment of a passage. So runs
 are all old, but which step 4 did not find verbatim, are also compared with one another by their
 hash. Thereby no verbatim repeat is ever missed.
 
-Or the earliest holder is a distant ancestor of a passage that was edited again and again. So step 4
-also notes the edits that it sees, and what it left unmarked is compared with the earliest document
-that has the same edit.
+Nor need an edited passage resemble the earliest holder. So each window that still has an unmarked
+word meets all distinct earlier holders of its min-hash, in tiles that between them hold every
+pair. Those that can mark more words go through step 4 too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowsieve.llm import compact_windows as cw
-from flowsieve.llm.alignment import chains, similar_stretches
+from flowsieve.llm.alignment import mark_more
 from flowsieve.llm.arrays import (
     coverage,
     rank_in_run,
@@ -36,17 +36,25 @@ from flowsieve.llm.arrays import (
     true_runs,
     whole_groups,
 )
+from flowsieve.llm.holders import Tiles, contexts
 from flowsieve.llm.text import replace_spans, split_words
 from flowsieve.llm.workspace import Workspace, identified_texts, stored
 
 # A source is fetched in blocks of this many runs, never as a whole.
 _BLOCK_RUNS = 256
+# A tile holds two slices of about this many holders of a min-hash.
+_SLICE_HOLDERS = 4096
+_ROWS_AT_ONCE = 2048
 _WORD = r"[^\x20\x09-\x0D]+"
-# A finding is a stretch like ``source_id``, an old run with its ``run_hash``, or an edit.
+# A finding is a stretch like ``source_id``, or an old run with its ``run_hash``.
 _FINDINGS = pa.schema(
     dict.fromkeys(["doc_id", "first_word", "end_word", "start", "end"], pa.int64())
     | {"source_id": pa.int64(), "similarity": pa.float64(), "run_hash": pa.int64()}
-    | {"edit_hash": pa.int64(), "is_open": pa.bool_()}
+)
+_CANDIDATES = pa.schema(dict.fromkeys(["doc_id", "source_id", "shift", "first", "end"], pa.int64()))
+_HOLDERS = pa.schema(
+    dict.fromkeys(["min_hash", "doc_id", "centre"], pa.int64())
+    | dict.fromkeys(["context", "unmarked"], pa.binary())
 )
 
 
@@ -56,8 +64,9 @@ class PassageSettings:
     ``shingle_words``-word shingles has a Jaccard ``similarity`` at least as high as this. So is a
     longer stretch, unless it leaves its source for a whole run. Both end in shared shingles.
 
-    A run is checked if ``min_agreeing`` of its ``n_hashes`` min-hashes point to that document. With
-    the defaults a single run at the limit has a chance of 97 %, and longer passages more.
+    A run is first checked against a document that is the earliest holder of ``min_agreeing`` of
+    its ``n_hashes`` min-hashes, and while it has unmarked words against every earlier holder of
+    any. With the defaults a single run at the limit shares a min-hash with a chance of 99.8 %.
     """
 
     min_words: int = 50
@@ -81,9 +90,9 @@ class PassageSettings:
 def duplicate_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """The passages of ``docs`` (doc_id, text) that repeat a document with a smaller id.
 
-    A passage is a maximal union of duplicate runs. Its columns are ``doc_id``; ``start`` and the
-    exclusive ``end`` in code points; ``first_word`` and ``n_words``; ``source_doc_ids``, where its
-    runs were found; and the lowest ``similarity`` among those findings.
+    A passage is a maximal union of duplicate runs and stretches. Its columns are ``doc_id``;
+    ``start`` and the exclusive ``end`` in code points; ``first_word`` and ``n_words``;
+    ``source_doc_ids``, where they were found; and the lowest ``similarity`` among those findings.
 
     Words lie between ASCII white space, and A-Z are lower-cased. Repeats inside one document do
     not count. Null and short texts have no passages, rows without an id are left out, and
@@ -95,25 +104,26 @@ def duplicate_passages(docs: DataFrame, settings: PassageSettings = PassageSetti
             partial(_windows, settings=settings),
             "min_hash long, doc_id long, centre int, before int, n_runs int, rank byte",
         )
+        later = _later_windows(windows, workspace)
         candidates = workspace.store(
-            _links_to_earliest(windows, workspace)
+            _links_to_earliest(later)
             .repartition("doc_id")
             .sortWithinPartitions("doc_id", "source_id", "shift")
-            .mapInArrow(
-                partial(_interval_join, settings=settings),
-                "doc_id long, source_id long, shift long, first long, end long",
-            )
+            .mapInArrow(partial(_interval_join, settings=settings), from_arrow_schema(_CANDIDATES))
         )
-        findings = workspace.store(_compared(candidates, texts, settings))
-        relatives = workspace.store(_links_by_edit(findings, settings, workspace))
+        findings = workspace.store(_compared(candidates, texts, _findings, settings))
+        found = findings.where("source_id is not null")
+        found = found.unionByName(_equal_runs(findings, workspace))
+        as_spans = F.expr("collect_list(array(first_word, first_word + n_words))").alias("spans")
+        spans = workspace.lookup(_merged(found).groupBy("doc_id").agg(as_spans))
+        holders = workspace.store(_holders(later, spans, texts, settings, workspace))
+        relatives = workspace.store(_links_among(holders, settings, workspace))
         involved = relatives.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-        their_texts = texts.join(workspace.lookup(involved.distinct()), "doc_id", "left_semi")
-        verified = (
-            findings.union(_compared(relatives, workspace.store(their_texts), settings))
-            .where("source_id is not null")
-            .unionByName(_equal_runs(findings, workspace))
+        their_texts = workspace.store(
+            _texts_of(involved, texts, workspace).join(spans, "doc_id", "left")
         )
-        return stored(_merged(verified), "passages")
+        found = found.unionByName(_compared(relatives, their_texts, _further_findings, settings))
+        return stored(_merged(found), "passages")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -180,9 +190,8 @@ def _windows_of(docs: pa.RecordBatch, settings: PassageSettings) -> Iterator[pa.
         )
 
 
-def _links_to_earliest(windows: DataFrame, workspace: Workspace) -> DataFrame:
-    """For each window but the earliest of its min-hash: its runs ``[first, end)``, that earliest
-    window's document as ``source_id``, and the ``shift`` between the two.
+def _later_windows(windows: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each window but the earliest of its min-hash, with the place of that one as ``earliest``.
 
     Only two windows per batch take part in finding the earliest. The others of a frequent
     min-hash are spread by document, and learn the result from a join that Spark can split.
@@ -190,14 +199,17 @@ def _links_to_earliest(windows: DataFrame, workspace: Workspace) -> DataFrame:
     is_surplus, place = F.col("rank") == 2, F.struct("doc_id", "centre")
     together = Window.partitionBy("min_hash", F.when(is_surplus, F.col("doc_id")))
     in_order = together.orderBy("doc_id", "centre").rowsBetween(Window.unboundedPreceding, 0)
-    later = workspace.store(
-        windows.withColumn("earliest", F.first(place).over(in_order))
-        .where(is_surplus | (F.col("earliest") != place))
-        .withColumn("min_hash", F.when(F.col("rank") > 0, F.col("min_hash")))
-    )
+    placed = windows.withColumn("earliest", F.first(place).over(in_order))
+    later = workspace.store(placed.where(is_surplus | (F.col("earliest") != place)))
     frequent = workspace.lookup(later.where("rank = 1").select("min_hash", "earliest").distinct())
     surplus = later.where(is_surplus).drop("earliest").join(frequent, "min_hash")
-    return surplus.unionByName(later.where(~is_surplus)).selectExpr(
+    return surplus.unionByName(later.where(~is_surplus))
+
+
+def _links_to_earliest(later: DataFrame) -> DataFrame:
+    """Each window's runs ``[first, end)``, the earliest window's document as ``source_id``, and
+    the ``shift`` between the two."""
+    return later.selectExpr(
         "doc_id",
         "earliest.doc_id as source_id",
         "bigint(earliest.centre - centre) as shift",
@@ -266,29 +278,28 @@ def _with_source_words(
     )
 
 
-def _compared(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+def _compared(
+    candidates: DataFrame, texts: DataFrame, findings: Callable, settings: PassageSettings
+) -> DataFrame:
+    verify = partial(_verify, findings=partial(findings, settings=settings))
     return (
         _with_source_words(candidates, texts, settings)
         .join(texts, "doc_id")
-        .mapInArrow(partial(_verify, settings=settings), from_arrow_schema(_FINDINGS))
+        .mapInArrow(verify, from_arrow_schema(_FINDINGS))
     )
 
 
-def _verify(
-    batches: Iterator[pa.RecordBatch], settings: PassageSettings
-) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterator[pa.RecordBatch], findings: Callable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"], 1 << 18):
-            found = [part for doc in batch[rows].to_pylist() for part in _findings(doc, settings)]
-            if found:
+            # One document at a time, since each can bring many blocks.
+            docs = (batch.slice(row, 1).to_pylist()[0] for row in range(rows.start, rows.stop))
+            if found := [part for doc in docs for part in findings(doc)]:
                 yield pa.concat_batches(found)
 
 
 def _findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
-    """The stretches that resemble a source, each old run not found verbatim, and the edits.
-
-    An edit ``is_open`` if a run through it has a word that lies in none of the stretches.
-    """
+    """The stretches that resemble a source, and each old run not found verbatim."""
 
     def runs_of(text: bytes | None) -> cw.Runs:
         shingles = cw.shingle_hashes(split_words(text), settings.shingle_words)
@@ -296,7 +307,6 @@ def _findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
 
     runs, n_words, stretches = runs_of(doc["text"].encode()), settings.min_words, []
     old, verbatim, similar = np.zeros((3, len(runs)), bool)
-    edited = np.zeros(len(runs.shingles), bool)
     for block in doc["blocks"]:
         source, tried = runs_of(block["words"]), set()
         block["shingles"] = source.shingles
@@ -311,63 +321,57 @@ def _findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
             tried.add(shift)
             equal, similarity = runs.compare(slice(low, high), source, -origin)
             verbatim[low:high] |= equal
-            if not equal.all():
-                edited[runs.edits(slice(low, high), source)] = True
             for a, b in true_runs(similarity >= settings.similarity).tolist():
                 similar[low + a : low + b] = True
-                stretches.append((low + a, low + b - 1, block["source_id"], similarity[a:b].min()))
+                lowest = similarity[a:b].min()
+                stretches.append((low + a, low + b - 1 + n_words, lowest, block["source_id"]))
 
     firsts = np.flatnonzero(similar)
-    marked = coverage(firsts, firsts + n_words, len(runs) + n_words - 1) > 0
-    stretches += _longer_stretches(runs.shingles, doc["blocks"], marked, settings)
-    if stretches:
-        firsts, lasts, sources, lowest = map(np.array, zip(*stretches))
-        yield _located(doc, firsts, lasts + n_words, source_id=sources, similarity=lowest)
+    unmarked = coverage(firsts, firsts + n_words, len(runs) + n_words - 1) == 0
+    stretches += _more_stretches(runs.shingles, doc["blocks"], unmarked, settings)
+    yield from _stretches_found(doc, stretches)
     if len(rest := np.flatnonzero(old & ~verbatim)):
         hashes = runs.hashes(rest).view(np.int64)
         yield _located(doc, rest, rest + n_words, similarity=np.ones(len(rest)), run_hash=hashes)
-    if len(edits := np.flatnonzero(edited)):
-        hashes = runs.shingles[edits].view(np.int64)
-        yield _found(doc, edits, edit_hash=hashes, is_open=_is_open(edits, similar, settings))
-
-
-def _longer_stretches(
-    own: np.ndarray, blocks: list[dict], marked: np.ndarray, settings: PassageSettings
-) -> Iterator[tuple[int, int, int, float]]:
-    """(first run, last run, source, similarity) of the stretches that add ``marked`` words."""
-    width, tail = settings.run_shingles, settings.shingle_words - 1
-    for source_id, source, origins in _adjoining(blocks):
-        for origin in origins:
-            low = max(origin - len(source), 0)
-            high = max(origin + 2 * len(source), 0)
-            near, done = own[low:high], marked[low : high + tail]
-            if done.all():
-                continue
-            for chain in chains(near, source, low - origin, width):
-                if done[chain[0, 0] : chain[-1, 1] + tail].all():
-                    continue
-                found = similar_stretches(near, source, chain, width, settings.similarity)
-                for first, end, similarity in found:
-                    if not done[first : end + tail].all():
-                        done[first : end + tail] = True
-                        yield low + first, low + end - width, source_id, similarity
-
-
-def _adjoining(blocks: list[dict]) -> Iterator[tuple[int, np.ndarray, list[int]]]:
-    """Consecutive blocks as one: the source, their shingles, and where candidates lay the first."""
+
+
+def _further_findings(doc: dict, settings: PassageSettings) -> Iterator[pa.RecordBatch]:
+    """The stretches that resemble a source and add words to the document's ``spans``."""
+    words = split_words(doc["text"].encode())
+    for block in doc["blocks"]:
+        block["shingles"] = cw.shingle_hashes(split_words(block["words"]), settings.shingle_words)
+    own, unmarked = cw.shingle_hashes(words, settings.shingle_words), _unmarked(doc, len(words))
+    return _stretches_found(doc, list(_more_stretches(own, doc["blocks"], unmarked, settings)))
+
+
+def _unmarked(doc: dict, n_words: int) -> np.ndarray:
+    unmarked = np.ones(n_words, bool)
+    for first, end in doc["spans"] or []:
+        unmarked[first:end] = False
+    return unmarked
+
+
+def _more_stretches(
+    own: np.ndarray, blocks: list[dict], unmarked: np.ndarray, settings: PassageSettings
+) -> Iterator[tuple[int, int, float, int]]:
+    """(first word, end word, similarity, source) of the stretches that have ``unmarked`` words.
+    Consecutive blocks of a source are compared as one text."""
+    limits = settings.run_shingles, settings.similarity
     numbered = enumerate(block for block in blocks if block["source_id"] is not None)
     for _, group in groupby(numbered, lambda row: (row[1]["source_id"], row[1]["block"] - row[0])):
         joined = [block for _, block in group]
         heads = [block["shingles"][:_BLOCK_RUNS] for block in joined[:-1]]
+        source = np.concatenate([*heads, joined[-1]["shingles"]])
         start = joined[0]["block"] * _BLOCK_RUNS
-        origins = sorted({start - shift for block in joined for *_, shift in block["runs"]})
-        yield joined[0]["source_id"], np.concatenate([*heads, joined[-1]["shingles"]]), origins
+        shifts = sorted({shift - start for block in joined for *_, shift in block["runs"]})
+        for stretch in mark_more(own, source, shifts, unmarked, *limits):
+            yield *stretch, joined[0]["source_id"]
 
 
-def _is_open(edits: np.ndarray, similar: np.ndarray, settings: PassageSettings) -> np.ndarray:
-    firsts, n_words = np.flatnonzero(similar), settings.min_words
-    unmarked = coverage(firsts, firsts + n_words, len(similar) + n_words - 1) == 0
-    return cw.overlaps(edits - settings.run_shingles + 1, edits + n_words, true_runs(unmarked).T)
+def _stretches_found(doc: dict, stretches: list[tuple]) -> Iterator[pa.RecordBatch]:
+    if stretches:
+        firsts, ends, lowest, sources = map(np.array, zip(*stretches))
+        yield _located(doc, firsts, ends, source_id=sources, similarity=lowest)
 
 
 def _located(
@@ -386,30 +390,109 @@ def _found(doc: dict, first_words: np.ndarray, **further: np.ndarray) -> pa.Reco
     return pa.record_batch(list(columns.values()), schema=_FINDINGS)
 
 
-def _links_by_edit(
-    findings: DataFrame, settings: PassageSettings, workspace: Workspace
+def _texts_of(rows: DataFrame, texts: DataFrame, workspace: Workspace) -> DataFrame:
+    return texts.join(workspace.lookup(rows.select("doc_id").distinct()), "doc_id", "left_semi")
+
+
+def _holders(
+    later: DataFrame,
+    spans: DataFrame,
+    texts: DataFrame,
+    settings: PassageSettings,
+    workspace: Workspace,
 ) -> DataFrame:
-    """The runs through each open edit, to compare with the earliest document that has the edit."""
-    edits = findings.where("edit_hash is not null")
-    earliest = (
-        edits.groupBy("edit_hash")
-        .agg(
-            F.min(F.struct("doc_id", "first_word")).alias("earliest"),
-            F.max(F.when(F.col("is_open"), F.col("doc_id"))).alias("last_open_id"),
-        )
-        .where("earliest.doc_id < last_open_id")
+    """The contexts of the open windows, which have a word outside the ``spans``, and of all
+    earlier holders of their min-hashes."""
+    first = F.col("centre") - F.col("before")
+    end = first + F.col("n_runs") + settings.min_words - 1
+    is_marked = F.exists("spans", lambda span: (span[0] <= first) & (end <= span[1]))
+    windows = (
+        later.join(spans, "doc_id", "left")
+        .withColumn("is_open", F.expr("earliest.doc_id < doc_id") & ~is_marked.eqNullSafe(True))
+        .select("min_hash", "doc_id", "centre", "is_open", "earliest")
+    )
+    wanted = workspace.lookup(
+        windows.where("is_open")
+        .groupBy("min_hash", "earliest")
+        .agg(F.max("doc_id").alias("last_open_id"))
+    )
+    places = workspace.store(
+        windows.join(wanted, "min_hash")
+        .where("is_open or doc_id < last_open_id")
+        .select("min_hash", "doc_id", "centre", "is_open")
+        .union(wanted.selectExpr("min_hash", "earliest.doc_id", "earliest.centre", "false"))
     )
-    before = f"least(first_word, earliest.first_word, {settings.run_shingles - 1})"
     return (
-        edits.join(workspace.lookup(earliest), "edit_hash")
-        .where("is_open and earliest.doc_id < doc_id")
-        .selectExpr(
-            "doc_id",
-            "earliest.doc_id as source_id",
-            "earliest.first_word - first_word as shift",
-            f"first_word - {before} as first",
-            "first_word + 1 as end",
-        )
+        places.repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(array(min_hash, centre, int(is_open)))").alias("windows"))
+        .join(spans, "doc_id", "left")
+        .join(_texts_of(places, texts, workspace), "doc_id")
+        .mapInArrow(partial(_contexts, settings=settings), from_arrow_schema(_HOLDERS))
+    )
+
+
+def _contexts(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings
+) -> Iterator[pa.RecordBatch]:
+    def holders_in(doc: dict) -> Iterator[tuple]:
+        words = split_words(doc["text"].encode())
+        unmarked = _unmarked(doc, len(words))
+        windows = [row for row in doc["windows"] if row[1] + settings.shingle_words <= len(words)]
+        if windows:
+            centres = np.array([centre for _, centre, _ in windows])
+            sizes = settings.run_shingles, settings.shingle_words
+            for window, context, bits in zip(windows, *contexts(words, unmarked, centres, *sizes)):
+                min_hash, centre, is_open = window
+                yield min_hash, doc["doc_id"], centre, context, bits if is_open else None
+
+    parts = (batch[rows] for batch in batches for rows in text_slices(batch["text"], 1 << 18))
+    docs = (doc for part in parts for doc in part.to_pylist())
+    return _in_batches((holder for doc in docs for holder in holders_in(doc)), _HOLDERS)
+
+
+def _in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in batched(rows, _ROWS_AT_ONCE):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
+def _links_among(holders: DataFrame, settings: PassageSettings, workspace: Workspace) -> DataFrame:
+    """The runs of open windows to compare with further holders of their min-hashes.
+
+    The earliest of equal holders stands for all, since the others repeat it verbatim. A min-hash
+    with many distinct holders is cut into slices, and each pair of slices is a tile.
+    """
+    content = "context", "unmarked", F.when(F.col("unmarked").isNotNull(), F.col("centre"))
+    distinct = (
+        holders.groupBy("min_hash", *content)
+        .agg(F.min(F.struct("doc_id", "centre")).alias("place"))
+        .select("min_hash", "place.*", "context", "unmarked")
+    )
+    crowded = (
+        holders.groupBy("min_hash")
+        .agg(F.ceil(F.count_distinct(F.xxhash64(*content)) / _SLICE_HOLDERS).alias("n_slices"))
+        .where("n_slices > 1")
+    )
+    n_slices = F.coalesce("n_slices", F.lit(1))
+    own, other = F.pmod(F.xxhash64("doc_id", "centre"), n_slices), F.col("other")
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = _ROWS_AT_ONCE
+        parts = (batch[no : no + step] for batch in batches for no in range(0, len(batch), step))
+        for rows in whole_groups(parts, ["min_hash", "tile"]):
+            tiles = Tiles(rows, settings.run_shingles, settings.shingle_words, settings.similarity)
+            yield from _in_batches(tiles.links(), _CANDIDATES)
+
+    return (
+        distinct.join(workspace.lookup(crowded), "min_hash", "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        .where((n_slices == 1) | (own != other))
+        .withColumn("tile", F.least(own, other) * n_slices + F.greatest(own, other))
+        .select(*_HOLDERS.names, "tile")
+        .repartition("min_hash", "tile")
+        .sortWithinPartitions("min_hash", "tile", "doc_id", "centre")
+        .mapInArrow(links, from_arrow_schema(_CANDIDATES))
+        .distinct()
     )
 
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from flowsieve.llm import compact_windows as cw
 from flowsieve.llm import queries
+from flowsieve.llm.alignment import mark_more
 from flowsieve.llm.passages import PassageSettings, duplicate_passages, remove_passages
 from tests.comparing import records, tuples
 from tests.llm.corpus import documents, prose
@@ -112,6 +113,18 @@ def test_sliding_jaccard_equals_that_of_sets(pairs, width):
     ]
 
 
+@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 9)), min_size=5), st.integers(1, 5))
+def test_no_bound_rules_out_a_similar_run(pairs, width):
+    a, b = np.array(pairs).T
+    unmarked = np.ones(len(a), bool)
+    list(mark_more(a, b, [0], unmarked, width, 0.5))
+
+    for first in range(len(a) - width + 1):
+        x, y = set(a[first : first + width]), set(b[first : first + width])
+        if len(x & y) / len(x | y) >= 0.5 and a[first] in b and a[first + width - 1] in b:
+            assert not unmarked[first : first + width].any()
+
+
 def test_exact_and_edited_passages_are_found_and_cut(spark):
     passage = prose(0, 200)
     texts = {
@@ -181,6 +194,24 @@ def test_fragments_in_earlier_documents_do_not_hide_a_repeat(spark):
     assert tuples(passages, "doc_id", "n_words", "source_doc_ids") == [(43, 60, [42])]
 
 
+@pytest.mark.parametrize("slice_holders", [4096, 4])
+def test_fragments_in_earlier_documents_do_not_hide_an_edited_copy(
+    spark, monkeypatch, slice_holders
+):
+    monkeypatch.setattr("flowsieve.llm.passages._SLICE_HOLDERS", slice_holders)
+    short, long = prose(0, 60), prose(1000, 100)
+    pieces = [text[start:][:40] for text in (short, long) for start in range(len(text) - 39)] * 2
+    texts = [[*prose(no, 70), *piece, *prose(no + 500, 70)] for no, piece in enumerate(pieces, 1)]
+    texts += [short, [*short[:30], "changed", *short[31:]]]
+    texts += [long, [*long[:49], "new", "name", *long[51:]]]
+    docs = documents(spark, [(no, " ".join(words)) for no, words in enumerate(texts)])
+
+    assert tuples(duplicate_passages(docs), "doc_id", "n_words", "source_doc_ids") == [
+        (165, 60, [164]),
+        (167, 100, [166]),
+    ]
+
+
 def test_at_similarity_one_exactly_the_verbatim_repeats_are_marked(spark):
     draw, stock = random.Random(1), prose(0, 400, vocabulary=10**9)
 
