@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsieve.frames import broadcast_if_small
 from flowsieve.llm import toxicity
 from flowsieve.llm.decontamination import find_contamination
 from flowsieve.llm.packing import pack_documents
 from flowsieve.llm.passages import duplicate_passages
 from flowsieve.llm.pii import pii_spans
 from flowsieve.llm.pii_parsers import BASE_DETECTORS
-from flowsieve.llm.simhash import near_duplicates
+from flowsieve.llm.simhash import near_duplicates, simhash
 from flowsieve.llm.tokens import Tokenizer
 from flowsieve.llm.top_k import top_k
 from flowsieve.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -57,8 +58,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), Tokenizer(spark))
+    """Where each piece of each document lies in sequences of 2,048 tokens. No sequence holds two
+    documents of one group of near duplicates."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    by_fingerprint = F.map_from_entries(F.collect_set(F.struct("fingerprint", "component_id")))
+    copies = (
+        near_duplicates(docs)
+        .where("doc_id != component_id")
+        .groupBy("doc_id")
+        .agg(by_fingerprint.alias("components"))
+    )
+    # Rows that share an id can lie in different groups; their fingerprints tell them apart.
+    fingerprint = simhash(F.when(F.col("components").isNotNull(), F.col("text")))
+    grouped = docs.join(broadcast_if_small(stored(copies, "copies")), "doc_id", "left").withColumn(
+        "component_id", F.coalesce(F.try_element_at("components", fingerprint), "doc_id")
+    )
+    return pack_documents(grouped, Tokenizer(spark), cluster="component_id")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

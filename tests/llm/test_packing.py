@@ -105,3 +105,15 @@ def test_the_query_places_every_document(spark, plain_tables):
 
     assert len({piece["doc_id"] for piece in pieces}) == docs.count()
     assert sum(piece["n_tokens"] for piece in pieces) > 0.97 * CAPACITY * len(bins)
+
+
+def test_the_query_keeps_near_copies_apart(spark, tmp_path):
+    text, other = (" ".join(prose(seed, 40)) for seed in (1, 2))
+    rows = [(1, text, "a"), (2, text.upper(), "b"), (3, text.replace(" ", "  ", 1), "c")]
+    rows += [rows[1], (3, other, "d"), (4, None, "e"), (None, text, "f")]
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = records(queries.packed_documents(spark, str(tmp_path)), "source")
+
+    assert len({piece["bin_id"] for piece in pieces[:3]}) == 3
+    assert [piece["cluster_id"] for piece in pieces] == [1, 1, 1, 3, 4]
