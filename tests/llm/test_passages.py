@@ -1,4 +1,5 @@
 import random
+import time
 from collections import defaultdict
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from flowsieve.llm import compact_windows as cw
 from flowsieve.llm import queries
 from flowsieve.llm.alignment import mark_more
 from flowsieve.llm.passages import PassageSettings, duplicate_passages, remove_passages
+from flowsieve.llm.workspace import Workspace, short_lived_shuffles
 from tests.comparing import records, tuples
 from tests.llm.corpus import documents, prose
 
@@ -233,6 +235,35 @@ def test_edits_of_edited_copies_are_found(spark):
     assert len(found & expected) / len(expected) > 0.99
 
 
+def test_waves_change_no_passage(spark, monkeypatch):
+    monkeypatch.setattr("flowsieve.llm.passages._SLICE_HOLDERS", 4)
+    docs = documents(spark, list(enumerate(revisions(1, 15, 200, 7))))
+    at_once, store_in_waves = tuples(duplicate_passages(docs)), Workspace.store_in_waves
+
+    def in_two_waves(workspace, rows, key, step, wave_rows):
+        return store_in_waves(workspace, rows, key, step, rows.count() // 2 + 1)
+
+    monkeypatch.setattr(Workspace, "store_in_waves", in_two_waves)
+    assert tuples(duplicate_passages(docs)) == at_once != []
+
+
+def test_a_wave_leaves_no_shuffle_files(spark):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    before, rows = shuffle_files(), spark.range(900).selectExpr("id % 30 as key")
+    with short_lived_shuffles(spark), Workspace(spark, "waves") as workspace:
+        counts = workspace.store_in_waves(rows, rows.key, lambda r: r.groupBy("key").count(), 300)
+        assert tuples(counts) == [(key, 30) for key in range(30)]
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+
+    assert shuffle_files() <= before
+
+
 def test_odd_documents_and_an_empty_table(spark):
     long = " ".join(prose(1, 40_000))
     rows = [(1, None), (2, ""), (3, long), (3, long), (4, long), (4, long), (None, long)]
