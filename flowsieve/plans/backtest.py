@@ -1,7 +1,9 @@
 """Replaying the history: how would a model refitted every Monday have done in the week after?"""
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from flowsieve.layout import FeatureLayout
 from flowsieve.models import KMeansSettings
 from flowsieve.operators.assignment import assign
 from flowsieve.operators.kmeans import fit_kmeans
+from flowsieve.operators.points import partitions_for
 from flowsieve.operators.profiles import contingency, with_predicted_class
 from flowsieve.operators.splits import IS_TEST, IS_TRAIN
 from flowsieve.plans.training import prepare
@@ -53,7 +56,10 @@ def backtest_weekly(
     spark, timed = classed.sparkSession, classed.where("started_at is not null")
     sizes = aggregate(timed.selectExpr(f"{_MONDAY} as monday"), ["monday"], n_rows="count(*)")
     weeks = sorted(collect_at_most(sizes, MAX_WEEKS, "weeks"))
-    tests = [partial(_test_week, timed, layout, settings, week.monday) for week in weeks[1:]]
+    tests = []
+    for week, n_past in zip(weeks[1:], accumulate(week.n_rows for week in weeks)):
+        sized = replace(settings, n_partitions=settings.n_partitions or partitions_for(n_past))
+        tests.append(partial(_test_week, timed, layout, sized, week.monday))
     rows = concurrently(spark, tests, fits_at_a_time(spark, sum(week.n_rows for week in weeks)))
     schema = (
         "week_start date, n_train bigint, n_test bigint, centres array<array<double>>, "
