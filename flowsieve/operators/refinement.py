@@ -2,19 +2,24 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from flowsieve.errors import TooLargeError
 from flowsieve.frames import local_frame
+from flowsieve.functions.blocks import TARGET
 from flowsieve.functions.distances import EUCLIDEAN, directions
-from flowsieve.functions.moments import Moments
-from flowsieve.models import ClusterModel
+from flowsieve.functions.moments import Moments, centre_sums
+from flowsieve.models import MAX_MODEL_ENTRIES, ClusterModel
 from flowsieve.operators.assignment import check_encoding
 from flowsieve.operators.moments import cluster_moments
 from flowsieve.operators.points import Points
 
+_BLOCK_ROWS = 1000
+
 
 class Pull(NamedTuple):
     """How some rows act on a model, centre by centre.
@@ -47,14 +52,36 @@ def _pull(model: ClusterModel, clusters: Mapping[int, Moments]) -> Pull:
     sizes, costs, targets = np.zeros(len(centres), "i8"), np.zeros(len(centres)), centres.copy()
     for no, moments in clusters.items():
         sizes[no], costs[no], targets[no] = moments.n_rows, moments.cost(centres[no]), moments.mean
+    return _pull_towards(model, sizes, costs, targets)
+
+
+def _pull_towards(
+    model: ClusterModel, sizes: np.ndarray, costs: np.ndarray, targets: np.ndarray
+) -> Pull:
+    centres = model.grouping.centres
     if model.settings.distance_measure != EUCLIDEAN:
         costs, targets = costs / 2, directions(targets)
     return Pull(sizes, costs, targets, np.linalg.norm(targets - centres, axis=1))
 
 
+def _condensed_pulls(points: Points, models: Sequence[ClusterModel]) -> Iterator[Pull]:
+    groupings, start = [model.grouping for model in models], 0
+    shape = sum(grouping.n_clusters for grouping in groupings), 2 + points.preprocessing.width
+    if shape[0] * shape[1] > MAX_MODEL_ENTRIES:
+        raise TooLargeError(f"The means of {shape[0]:,} clusters do not fit into memory.")
+    totals = points.narrow_sum(partial(centre_sums, groupings=groupings), _BLOCK_ROWS)
+    totals = np.zeros(shape) if totals is None else totals.reshape(shape)
+    for model, grouping in zip(models, groupings):
+        own, start = totals[start : start + grouping.n_clusters], start + grouping.n_clusters
+        means = np.divide(own[:, 2:], own[:, :1], out=grouping.centres.copy(), where=own[:, :1] > 0)
+        yield _pull_towards(model, own[:, 0].astype("i8"), own[:, 1], means)
+
+
 def measure_pulls(points: Points, models: Sequence[ClusterModel]) -> list[Pull]:
     """Assign the points under every model, in one pass, and sum them up per centre."""
     check_encoding(points, models)
+    if models and TARGET in points.carried:
+        return list(_condensed_pulls(points, models))
     measures = [model.settings.distance_measure for model in models]
     groupings = {str(no): model.grouping for no, model in enumerate(models)}
     moments = cluster_moments(points, groupings, sorted(set(measures)))
@@ -76,7 +103,7 @@ def iterate(points: Points, starts: Sequence[Progress]) -> Iterator[list[Progres
     """Move all unfinished models to their rows' means, again and again, yielding after each pass.
 
     The models share every pass. Each pass starts from ``points`` itself, so no lineage builds up;
-    give it packed and cached points.
+    give it packed points, or for many centres condensed ones.
     """
     states = list(starts)
     while active := [no for no, state in enumerate(states) if not state.finished]:

@@ -74,7 +74,7 @@ def compare_iteration_limits(
         for model in models
     ]
     ends: dict[tuple[str, int], Progress] = {}
-    with points.where(IS_TRAIN).packed() as training:
+    with points.where(IS_TRAIN).condensed() as training:
         for states in iterate(training, starts):
             for state in states:
                 ends |= {(state.model.name, n): state for n in limits if state.n_iterations <= n}
