@@ -36,3 +36,10 @@ def test_a_backtest_sizes_its_fits_without_counting_again(spark, monkeypatch):
             backtest_weekly(rows.selectExpr("*", "'normal' as class_name"), LAYOUT)
 
     assert fit.call_args.args[1].n_partitions == 9
+
+
+def test_an_input_with_a_split_for_each_core_is_neither_shuffled_nor_cached(spark):
+    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
+    rows = wide.selectExpr("double(id) sent", "'web' service", "0D failures", "0D peers")
+    with Points.of(rows, PREPROCESSING).reused() as points:
+        assert not points.frame.is_cached and "Exchange" not in plan_of(points.frame)
