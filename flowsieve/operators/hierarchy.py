@@ -3,6 +3,7 @@
 from collections import deque
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,10 +48,11 @@ def fit_hierarchy(points: Points, settings: KMeansSettings = KMeansSettings()) -
         minDivisibleClusterSize=2,
         weightCol=WEIGHT,
     )
-    with cached(points.counted(settings.n_partitions).vectors()) as vectors:
+    with cached(points.counted(settings.n_partitions).vectors(), StorageLevel.DISK_ONLY) as vectors:
         if vectors.isEmpty():
             raise InputError("There are no rows to build a hierarchy of.")
-        return _tree_of(vectors.sparkSession, estimator.fit(vectors))
+        # Given the cached frame itself, Spark ML would decode all rows again in every iteration.
+        return _tree_of(vectors.sparkSession, estimator.fit(vectors.where("true")))
 
 
 def describe_hierarchy(points: Points, tree: ByDescent) -> DataFrame:

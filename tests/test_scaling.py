@@ -43,3 +43,13 @@ def test_an_input_with_a_split_for_each_core_is_neither_shuffled_nor_cached(spar
     rows = wide.selectExpr("double(id) sent", "'web' service", "0D failures", "0D peers")
     with Points.of(rows, PREPROCESSING).reused() as points:
         assert not points.frame.is_cached and "Exchange" not in plan_of(points.frame)
+
+
+def test_a_hierarchy_lets_spark_ml_keep_its_rows_decoded(spark):
+    def fit(estimator, rows):
+        # Spark ML caches the decoded rows only of an input that is not cached itself.
+        assert not (rows.storageLevel.useMemory or rows.storageLevel.useDisk)
+        raise Stopped
+
+    with patch.object(BisectingKMeans, "fit", fit), pytest.raises(Stopped):
+        fit_hierarchy(Points.of(separate_classes(spark), PREPROCESSING))
