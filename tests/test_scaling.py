@@ -53,3 +53,18 @@ def test_a_hierarchy_lets_spark_ml_keep_its_rows_decoded(spark):
 
     with patch.object(BisectingKMeans, "fit", fit), pytest.raises(Stopped):
         fit_hierarchy(Points.of(separate_classes(spark), PREPROCESSING))
+
+
+def test_rows_are_rewritten_for_a_replay_without_a_sort(spark, tables):
+    with (
+        patch.object(training.kmeans, "fit_kmeans", return_value=MODEL),
+        patch.object(training, "publish", side_effect=Stopped) as publish,
+        pytest.raises(Stopped),
+    ):
+        training.reproduce_fit(spark, tables)
+    rewritten, given = publish.call_args.args[0], TrafficTables(spark, tables).complete
+    new_order, old_order = (rows.select("conn_id").collect() for rows in (rewritten, given))
+
+    assert "Sort" not in plan_of(rewritten) and "RoundRobin" not in plan_of(rewritten)
+    assert rewritten.rdd.getNumPartitions() == 8
+    assert new_order != old_order and sorted(new_order) == sorted(old_order)
