@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from flowsieve.frames import local_frame
 from flowsieve.llm import queries
 from flowsieve.llm.packing import CAPACITY, best_fit, pack, pack_documents, sequences
-from flowsieve.llm.tokens import Tokenizer, load_encoding
+from flowsieve.llm.tokens import Tokenizer, _WordCounter, load_encoding
 from tests.comparing import records, tuples
 from tests.llm.corpus import prose, table
 
@@ -83,6 +85,17 @@ def test_counting_word_by_word_equals_encoding(spark, tokenizer):
     ]
 
 
+def test_new_words_are_encoded_together_and_only_once():
+    encoding = load_encoding()
+    texts = pa.array([" ".join(prose(seed, 200)) for seed in range(5)])
+    with patch.object(encoding, "encode_to_numpy", wraps=encoding.encode_to_numpy) as encode:
+        counter = _WordCounter(encoding)
+        counts = [counter.count_all(texts).tolist() for _ in range(2)]
+
+    assert counts == [[len(encoding.encode_ordinary(text)) for text in texts.to_pylist()]] * 2
+    assert encode.call_count == 1
+
+
 def test_sequences_hold_every_token_once(spark, tokenizer):
     texts = {0: None, 1: "", 2: "twin 🙂", 3: "twin 🙂", 4: " ".join(prose(1, 20_000)), 5: "a b c"}
     rows = [(no, text, None) for no, text in texts.items()]
