@@ -4,6 +4,7 @@ import numpy as np
 from pytest import approx
 
 from flowsieve.frames import local_frame
+from flowsieve.functions.blocks import read_narrow_blocks
 from flowsieve.functions.densities import Gaussians, weighted_moments
 from flowsieve.operators.points import Points
 from tests.narrow_rows import WIDTH, narrow_rows
@@ -28,3 +29,20 @@ def test_a_mixture_gets_the_moments_of_the_full_vectors():
     expected = [weighted_moments(vectors, share, mean) for share, mean in zip(shares, means)]
 
     assert gaussians.expected_moments(block) == approx(np.array(expected), rel=1e-9)
+
+
+def test_repeated_sums_scale_the_rows_only_once(spark, monkeypatch):
+    readings = spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        readings.add(1)
+        return read_narrow_blocks(*arguments)
+
+    monkeypatch.setattr("flowsieve.operators.points.read_narrow_blocks", counting)
+    rows = [(2, "web", 0, 7)] * 3 + [(-1, None, 4, 0), (None, "web", 1, 0), (0, None, 0, 0)]
+    points = Points.of(local_frame(spark, rows, FEATURES), PREPROCESSING)
+    with points.condensed(1) as condensed, condensed.repeated_sums(1) as total:
+        sums = [total(lambda b: np.bincount(b.slots, b.entries @ b.weights, 4)) for _ in range(3)]
+
+    assert np.array(sums).tolist() == [[5, 4, 0, 6]] * 3
+    assert readings.value == 1
