@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from flowsieve.frames import aggregate, cached, computed_once, local_frame
+from flowsieve.frames import aggregate, cached, computed_once, local_frame, task_count
 from flowsieve.functions.distances import COSINE
 from flowsieve.functions.draws import uniform
 from flowsieve.functions.labels import class_of
@@ -15,7 +15,7 @@ from flowsieve.layout import FeatureLayout
 from flowsieve.models import ClusterModel, KMeansSettings
 from flowsieve.operators.assignment import assign
 from flowsieve.operators.classifier import CLUSTER_NAMES
-from flowsieve.operators.features import fit_preprocessing
+from flowsieve.operators.features import fit_and_count, fit_preprocessing
 from flowsieve.operators.kmeans import describe_models, fit_each, fit_kmeans, for_every_centre
 from flowsieve.operators.labels import class_dictionary, reviewed_only, with_reviewed_class
 from flowsieve.operators.points import Points
@@ -134,11 +134,13 @@ def retrain(
     past = past.selectExpr(*columns, "class_name", "false as is_live")
     present = live.where(is_complete).selectExpr(*columns, "true as is_live")
     unlabelled = past.where("class_name is null").unionByName(present, allowMissingColumns=True)
-    with cached(reviewed_only(unlabelled, reviews)) as newly_labelled:
+    # A cache keeps all partitions of a shuffle, however small, and every pass pays for each.
+    reviewed = reviewed_only(unlabelled, reviews).coalesce(task_count(unlabelled))
+    with cached(reviewed) as newly_labelled:
         rows = past.where("class_name is not null").unionByName(newly_labelled)
-        preprocessing = fit_preprocessing(rows, layout)
+        preprocessing, n_rows = fit_and_count(rows, layout)
         points = Points.of(rows, preprocessing, ["conn_id", "class_name", "is_live"])
-        model = fit_kmeans(points, settings)
+        model = fit_kmeans(points.with_count(n_rows), settings)
         assigned = with_reviewed_class(assign(points, model), reviews)
         counts = computed_once(contingency(assigned, n_live="count_if(is_live)"))
     names = computed_once(name_clusters(counts, model))
