@@ -6,14 +6,17 @@ import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
+from flowsieve.models import KMeansSettings
 from flowsieve.operators.points import Points
 from flowsieve.operators.splits import IS_TEST, IS_TRAIN
-from flowsieve.plans import fitting
+from flowsieve.plans import fitting, training
 from flowsieve.sources.model_store import ModelStore
 from tests.small_data import LAYOUT, PREPROCESSING, at, live_rows, review_rows, separate_classes
 from tests.stopping import Stopped
 from tests.test_plans import settings
 
+SMALL = KMeansSettings(k=2, max_iter=2)
+
 
 def watched(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     """The rows, and the number of times that all of them have been read."""
@@ -56,3 +59,12 @@ def test_retraining_neither_counts_again_nor_keeps_empty_partitions(spark, tmp_p
         pytest.raises(Stopped),
     ):
         fitting.retrain(history, live, reviews, ModelStore(spark, str(tmp_path)))
+
+
+def test_tuning_reads_its_input_five_times_up_to_the_refitted_model(spark, tmp_path):
+    examples, passes = watched(separate_classes(spark))
+    with patch.object(training, "_save_as_best"):
+        (trial,) = training.tune(examples, LAYOUT, str(tmp_path), [SMALL]).trials.collect()
+
+    assert passes.value == pytest.approx(5)
+    assert trial.n_train + trial.n_validation == examples.where(IS_TRAIN).count()
