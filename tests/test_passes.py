@@ -11,7 +11,15 @@ from flowsieve.operators.points import Points
 from flowsieve.operators.splits import IS_TEST, IS_TRAIN
 from flowsieve.plans import fitting, training
 from flowsieve.sources.model_store import ModelStore
-from tests.small_data import LAYOUT, PREPROCESSING, at, live_rows, review_rows, separate_classes
+from tests.small_data import (
+    LAYOUT,
+    MODEL,
+    PREPROCESSING,
+    at,
+    live_rows,
+    review_rows,
+    separate_classes,
+)
 from tests.stopping import Stopped
 from tests.test_plans import settings
 
@@ -68,3 +76,12 @@ def test_tuning_reads_its_input_five_times_up_to_the_refitted_model(spark, tmp_p
 
     assert passes.value == pytest.approx(5)
     assert trial.n_train + trial.n_validation == examples.where(IS_TRAIN).count()
+
+
+def test_a_report_picks_out_the_test_rows_only_once(spark, tmp_path):
+    examples, passes = watched(separate_classes(spark))
+    points = Points.of(examples, PREPROCESSING, ["class_name", "split"])
+    (report,) = training.report_models(points, [MODEL], str(tmp_path)).collect()
+
+    assert passes.value == pytest.approx(2)
+    assert report.n_train + report.n_test == 600
