@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsieve.frames import concurrently, fits_at_a_time, local_frame
+from flowsieve.frames import concurrently, local_frame
 from flowsieve.models import ClusterModel
 from flowsieve.operators.labels import class_dictionary, class_names
 from flowsieve.operators.metrics import Alignment, score_clustering, silhouette_counts
@@ -65,6 +65,7 @@ def evaluate(
     layout, examples = load_examples(spark, names_path, data_path, output)
     classes, topics = class_names(class_dictionary(examples)), TopicSettings(model.settings.k)
     with prepare(examples, store.load_recipe() or layout).reused() as points:
+        # The fits cache only compressed blocks, so at any size they can fill each other's pauses.
         kmeans, lda, detector, predictor = concurrently(
             spark,
             [
@@ -73,7 +74,6 @@ def evaluate(
                 lambda: baselines.attack_detector_baseline(points, output, perceptron),
                 lambda: baselines.class_predictor_baseline(points, classes, output, perceptron),
             ],
-            fits_at_a_time(spark, examples.count()),
         )
     rows = [
         *_report_rows("kmeans", kmeans, _BOTH_SPLITS, _CLUSTERING_METRICS),

@@ -1,5 +1,6 @@
 """Steps whose cost shows only on large tables, checked by what they ask of Spark."""
 
+from threading import Barrier
 from unittest.mock import patch
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.ml.clustering import BisectingKMeans
 from flowsieve.models import KMeansSettings
 from flowsieve.operators.hierarchy import fit_hierarchy
 from flowsieve.operators.points import Points
+from flowsieve.plans import evaluation
 from flowsieve.plans.backtest import backtest_weekly
 from flowsieve.queries import training
 from flowsieve.queries.tables import TrafficTables
+from flowsieve.sources.model_store import ModelStore
 from tests.small_data import LAYOUT, MODEL, PREPROCESSING, at, live_rows, separate_classes
 from tests.stopping import Stopped
 from tests.test_plans import plan_of
@@ -68,3 +71,20 @@ def test_rows_are_rewritten_for_a_replay_without_a_sort(spark, tables):
     assert "Sort" not in plan_of(rewritten) and "RoundRobin" not in plan_of(rewritten)
     assert rewritten.rdd.getNumPartitions() == 8
     assert new_order != old_order and sorted(new_order) == sorted(old_order)
+
+
+def test_the_baselines_of_a_large_evaluation_run_side_by_side(spark, tmp_path, monkeypatch):
+    all_begun, examples = Barrier(3, timeout=20), separate_classes(spark)
+
+    def fit(*_):
+        all_begun.wait()
+        raise Stopped
+
+    monkeypatch.setattr("flowsieve.frames._BUSY_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(evaluation, "load_examples", lambda *_: (LAYOUT, examples))
+    for name in "topic_baseline", "attack_detector_baseline", "class_predictor_baseline":
+        monkeypatch.setattr(evaluation.baselines, name, fit)
+    ModelStore(spark, f"{tmp_path}/models").save(MODEL)
+
+    with pytest.raises(Stopped):
+        evaluation.evaluate(spark, "names", "data", f"{tmp_path}/models", "2", str(tmp_path))
