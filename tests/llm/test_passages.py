@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from flowsieve.llm import compact_windows as cw
 from flowsieve.llm import queries
 from flowsieve.llm.alignment import mark_more
-from flowsieve.llm.passages import PassageSettings, duplicate_passages, remove_passages
+from flowsieve.llm.passages import PassageSettings, _verify, duplicate_passages, remove_passages
 from flowsieve.llm.workspace import Workspace, short_lived_shuffles
 from tests.comparing import records, tuples
 from tests.llm.corpus import documents, prose
@@ -300,3 +300,20 @@ def test_the_query_finds_what_brute_force_finds(spark, plain_tables):
     found, expected = marked(queries.repeated_passages(spark, folder)), near_repeats(docs)
 
     assert len(found & expected) / len(expected) > 0.99
+
+
+def test_long_texts_are_compared_in_small_batches(spark, monkeypatch):
+    def in_small_batches(batches, findings):
+        for batch in batches:
+            if batch.nbytes > 3 << 20:
+                raise MemoryError(f"A batch has {batch.nbytes} bytes.")
+            yield from _verify([batch], findings)
+
+    monkeypatch.setattr("flowsieve.llm.passages._verify", in_small_batches)
+    text = f"concat('{' '.join(prose(0, 60))} ', id, repeat('x', 200000)) as text"
+    docs = spark.range(0, 30, 1, 1).selectExpr("id as doc_id", text)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    passages = duplicate_passages(docs)
+
+    assert tuples(passages, "doc_id", "n_words") == [(no, 60) for no in range(1, 30)]
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
