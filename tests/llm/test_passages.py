@@ -2,16 +2,24 @@ import random
 import time
 from collections import defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from flowsieve.frames import local_frame
 from flowsieve.llm import compact_windows as cw
 from flowsieve.llm import queries
 from flowsieve.llm.alignment import mark_more
-from flowsieve.llm.passages import PassageSettings, _verify, duplicate_passages, remove_passages
+from flowsieve.llm.passages import (
+    PassageSettings,
+    _distinct_links,
+    _verify,
+    duplicate_passages,
+    remove_passages,
+)
 from flowsieve.llm.workspace import Workspace, short_lived_shuffles
 from tests.comparing import records, tuples
 from tests.llm.corpus import documents, prose
@@ -317,3 +325,23 @@ def test_long_texts_are_compared_in_small_batches(spark, monkeypatch):
 
     assert tuples(passages, "doc_id", "n_words") == [(no, 60) for no in range(1, 30)]
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_links_to_the_same_blocks_at_the_same_shift_become_one(spark):
+    rows = [(2, 1, 0, first, first + 40) for first in range(200)] + [(2, 1, 3, 0, 40)]
+    links = local_frame(spark, rows, "doc_id long, source_id long, shift long, first long, end long")
+
+    assert tuples(_distinct_links(links, PassageSettings())) == [
+        (2, 1, 0, 0, 164),
+        (2, 1, 0, 125, 239),
+        (2, 1, 3, 0, 40),
+    ]
+
+
+def test_runs_that_no_shift_can_make_similar_are_not_compared():
+    own = np.arange(96)
+    source = np.where((45 <= own) & (own < 51), -own, own)
+    with patch.object(cw.Runs, "compare", side_effect=AssertionError):
+        found = list(mark_more(own, source, range(-5, 6), np.ones(100, bool), 46, 0.8))
+
+    assert found == [(0, 100, pytest.approx(90 / 102))]
