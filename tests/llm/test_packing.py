@@ -130,3 +130,22 @@ def test_the_query_keeps_near_copies_apart(spark, tmp_path):
 
     assert len({piece["bin_id"] for piece in pieces[:3]}) == 3
     assert [piece["cluster_id"] for piece in pieces] == [1, 1, 1, 3, 4]
+
+
+@pytest.mark.parametrize("slot_bits", [1, 19])
+def test_words_that_share_a_slot_or_a_beginning_keep_their_own_counts(monkeypatch, slot_bits):
+    monkeypatch.setattr("flowsieve.llm.tokens._SLOT_BITS", slot_bits)
+    words = ["x" * n + end for n in range(1, 30) for end in ("", "\0", "語", "7q")] + ["\0" * 24]
+    texts, counter = [f"a {word} {word}" for word in words], _WordCounter(load_encoding())
+    counts = [counter.count_all(pa.array(texts)).tolist() for _ in range(2)]
+
+    assert counts == [[len(counter.encode(text)) for text in texts]] * 2
+
+
+def test_recent_words_are_not_looked_up_one_by_one():
+    texts, counter = pa.array(["the quick brown fox"]), _WordCounter(load_encoding())
+    counts = counter.count_all(texts).tolist()
+    with patch.object(counter, "get", wraps=counter.get) as look_up:
+        assert counter.count_all(texts).tolist() == counts
+
+    assert look_up.call_count == 0

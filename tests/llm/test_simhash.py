@@ -4,6 +4,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -12,6 +14,8 @@ from flowsieve.llm import queries
 from flowsieve.llm.components import connected_components
 from flowsieve.llm.golay import GolayHash, is_first_meeting
 from flowsieve.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicates, simhash
+from flowsieve.llm.shingles import hashed_shingles
+from flowsieve.llm.text import split_words
 from flowsieve.llm.workspace import Workspace
 from tests.comparing import tuples
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
@@ -122,3 +126,17 @@ def test_of_rows_that_share_an_id_no_copy_displaces_an_original(spark, step):
 
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == [(0, a), (1, b), (2, c)]
+
+
+@example(["x" * size for size in range(70)], 3)
+@given(st.lists(st.text("aBÉ語🙂\0\x1c \t\n\v\f\r")), st.integers(1, 5))
+def test_shingles_hashed_together_equal_those_hashed_one_by_one(texts, n):
+    texts = [text.encode() for text in texts]
+    shingles = [
+        [b" ".join(words[i : i + n]) for i in range(max(len(words) - n + 1, bool(words)))]
+        for words in map(split_words, texts)
+    ]
+    hashes, counts = hashed_shingles(texts, n, 42)
+
+    assert counts.tolist() == list(map(len, shingles))
+    assert hashes.tolist() == [xxh64_intdigest(one, 42) for some in shingles for one in some]
