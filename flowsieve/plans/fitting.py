@@ -16,7 +16,12 @@ from flowsieve.models import ClusterModel, KMeansSettings
 from flowsieve.operators.assignment import assign
 from flowsieve.operators.classifier import CLUSTER_NAMES
 from flowsieve.operators.features import fit_and_count, fit_preprocessing
-from flowsieve.operators.kmeans import describe_models, fit_each, fit_kmeans, for_every_centre
+from flowsieve.operators.kmeans import (
+    describe_models,
+    fit_and_measure,
+    fit_kmeans,
+    for_every_centre,
+)
 from flowsieve.operators.labels import class_dictionary, reviewed_only, with_reviewed_class
 from flowsieve.operators.points import Points
 from flowsieve.operators.profiles import contingency, name_clusters
@@ -83,16 +88,14 @@ def fit_with_restarts(
     """Fit once per seed, against a poor local optimum, and save the cheapest model under its k."""
     starts = {f"seed-{seed}": replace(settings, seed=seed) for seed in sorted(seeds)}
     with points.carrying().reused() as points:
-        models = fit_each(points, starts, parallelism=len(starts))
-        pulls = measure_pulls(points, models)
-    costs = [pull.costs.sum() for pull in pulls]
-    best = models[costs.index(min(costs))]
+        fits = fit_and_measure(points, starts, parallelism=len(starts))
+    best, _, _ = min(fits, key=lambda fit: fit[2])
     store.save(replace(best, name=str(settings.k)))
     return local_frame(
         store.spark,
         [
-            (model.settings.seed, pull.sizes.sum(), list(model.centres), cost, model is best)
-            for model, pull, cost in zip(models, pulls, costs)
+            (model.settings.seed, n_rows, list(model.centres), cost, model is best)
+            for model, n_rows, cost in fits
         ],
         "seed int, n_rows bigint, centres array<array<double>>, cost double, is_best boolean",
     )

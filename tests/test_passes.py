@@ -1,17 +1,22 @@
 """How often the fitting jobs read their input, and in how many tasks."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
+from flowsieve.frames import local_frame
 from flowsieve.models import KMeansSettings
+from flowsieve.operators.features import fit_preprocessing
 from flowsieve.operators.points import Points
+from flowsieve.operators.refinement import measure_pulls
 from flowsieve.operators.splits import IS_TEST, IS_TRAIN
 from flowsieve.plans import fitting, training
 from flowsieve.sources.model_store import ModelStore
 from tests.small_data import (
+    FEATURES,
     LAYOUT,
     MODEL,
     PREPROCESSING,
@@ -19,6 +24,7 @@ from tests.small_data import (
     live_rows,
     review_rows,
     separate_classes,
+    separate_rows,
 )
 from tests.stopping import Stopped
 from tests.test_plans import settings
@@ -85,3 +91,17 @@ def test_a_report_picks_out_the_test_rows_only_once(spark, tmp_path):
 
     assert passes.value == pytest.approx(2)
     assert report.n_train + report.n_test == 600
+
+
+@pytest.mark.parametrize("measure, n_rows", [("euclidean", 602), ("cosine", 600)])
+def test_restarts_find_their_costs_without_another_pass(spark, tmp_path, measure, n_rows):
+    zeros = [(0.0, "other", 0.0, 0.0)] * 2
+    plain = local_frame(spark, [row[:-1] for row in separate_rows()] + zeros, FEATURES)
+    preprocessing = fit_preprocessing(separate_classes(spark), LAYOUT)
+    (rows, passes), store = watched(plain), ModelStore(spark, str(tmp_path))
+    points, starts = Points.of(rows, preprocessing), replace(SMALL, distance_measure=measure)
+    (best,) = fitting.fit_with_restarts(points, [1, 2], store, starts).where("is_best").collect()
+    (pull,) = measure_pulls(Points.of(plain, preprocessing), [store.load("2")])
+
+    assert (best.n_rows, best.cost) == (n_rows, pytest.approx(pull.costs.sum(), rel=1e-12))
+    assert passes.value == pytest.approx(2)
