@@ -6,11 +6,13 @@ from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pytest import approx
 
 from flowsieve.frames import local_frame
+from flowsieve.functions.blocks import ordered_in_parts
 from flowsieve.models import KMeansSettings, Preprocessing, Slot
 from flowsieve.operators.hierarchy import describe_hierarchy, fit_hierarchy
 from flowsieve.operators.kmeans import fit_kmeans
@@ -225,3 +227,23 @@ def test_the_mixture_notices_a_row_that_is_odd_only_in_its_narrowest_direction(s
 
     assert odd < min(tuples(mixture.score(points(usual)), "log_likelihood"))
     assert mixture.weights @ mixture.means == approx(usual.mean(axis=0))
+
+
+def test_equal_reduced_rows_are_stored_side_by_side_and_compressed(spark, tmp_path):
+    rows = web_rows(spark, *((no % 7, 0) for no in range(25_000))).coalesce(1)
+    projection = Projection(PREPROCESSING, np.zeros(4), np.eye(4)[:1])
+    store = ModelStore(spark, str(tmp_path))
+    projection.save(store, "axes", rows=projection.reduce(rows, ["sent"]))
+    stored = [(row.sent, row.coordinates) for row in store.table("axes", "rows").collect()]
+
+    assert stored == sorted((no % 7, [no % 7]) for no in range(25_000))
+    assert list(tmp_path.rglob("rows.parquet/*.zstd.parquet"))
+
+
+def test_ordering_in_parts_keeps_every_row(monkeypatch):
+    monkeypatch.setattr("flowsieve.functions.blocks._ORDERED_BYTES", 32)
+    values = [[4, 3], [], [2, 1], [None, 0]]
+    batches = [pa.record_batch({"x": pa.array(some, pa.int64())}) for some in values]
+    ordered = pa.Table.from_batches(ordered_in_parts(batches, "x"))
+
+    assert ordered["x"].to_pylist() == [1, 2, 3, 4, 0, None]
