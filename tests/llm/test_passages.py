@@ -329,7 +329,8 @@ def test_long_texts_are_compared_in_small_batches(spark, monkeypatch):
 
 def test_links_to_the_same_blocks_at_the_same_shift_become_one(spark):
     rows = [(2, 1, 0, first, first + 40) for first in range(200)] + [(2, 1, 3, 0, 40)]
-    links = local_frame(spark, rows, "doc_id long, source_id long, shift long, first long, end long")
+    schema = "doc_id long, source_id long, shift long, first long, end long"
+    links = local_frame(spark, rows, schema)
 
     assert tuples(_distinct_links(links, PassageSettings())) == [
         (2, 1, 0, 0, 164),
