@@ -5,14 +5,16 @@ from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from flowsieve.frames import local_frame
+from flowsieve.llm import alignment, queries
 from flowsieve.llm import compact_windows as cw
-from flowsieve.llm import queries
 from flowsieve.llm.alignment import mark_more
+from flowsieve.llm.holders import Tiles
 from flowsieve.llm.passages import (
     PassageSettings,
     _distinct_links,
@@ -346,3 +348,52 @@ def test_runs_that_no_shift_can_make_similar_are_not_compared():
         found = list(mark_more(own, source, range(-5, 6), np.ones(100, bool), 46, 0.8))
 
     assert found == [(0, 100, pytest.approx(90 / 102))]
+
+
+def test_a_repeated_line_does_not_make_a_distant_copy_worth_counting():
+    places = np.arange(600)
+    own = np.where((500 <= places) & (places < 520), places - 500, places)
+    source = np.where(places % 20 < 15, own, -places)
+    with patch.object(alignment, "_last_seen", side_effect=AssertionError):
+        assert list(mark_more(own, source, [0], np.ones(604, bool), 46, 0.8)) == []
+
+
+def test_shifts_that_align_alike_are_chained_once():
+    own = np.arange(200)
+    source = np.append(np.where(own % 20 < 15, own, -own), 0)
+    with patch.object(alignment, "_chains", wraps=alignment._chains) as chains:
+        assert list(mark_more(own, source, range(-20, 21), np.ones(204, bool), 46, 0.8)) == []
+
+    assert chains.call_count == 1
+
+
+@given(
+    st.lists(st.tuples(st.integers(0, 30), st.none() | st.integers(0, 30)), min_size=12),
+    st.integers(1, 8),
+    st.sampled_from([0.4, 0.6, 0.8]),
+)
+def test_no_bound_changes_the_similar_stretches(edits, width, similarity):
+    own, source = np.array([(old, old if new is None else new) for old, new in edits]).T
+
+    def stretches() -> list[tuple]:
+        return list(mark_more(own, source, [-2, 0], np.ones(len(own), bool), width, similarity))
+
+    def to_the_end(matches, chain):
+        return np.full(len(chain), chain[-1, 1])
+
+    bounded = stretches()
+    with patch.object(alignment._Matches, "farthest_ends", to_the_end):
+        assert stretches() == bounded
+
+
+def test_equal_windows_of_a_document_are_compared_once_and_all_linked():
+    centres, context = range(100, 400), np.full(189, 7, np.uint32).tobytes()
+    common = {"min_hash": 1, "tile": 0, "context": context}
+    rows = [{"doc_id": 1, "centre": 100, "unmarked": None}]
+    rows += [{"doc_id": 2, "centre": centre, "unmarked": b"\xff" * 24} for centre in centres]
+    tiles = Tiles(pa.RecordBatch.from_pylist([common | row for row in rows]), 46, 5, 0.8)
+    with patch("flowsieve.llm.holders.mark_more", wraps=mark_more) as compare:
+        links = np.hstack(list(tiles.links())).T.tolist()
+
+    assert links == [[2, 1, 100 - centre, centre - 92, centre + 48] for centre in centres]
+    assert compare.call_count == 1
